@@ -19,6 +19,11 @@ def exact_score(score: ColumnOrName) -> Column:
     return as_column(score).cast(_SCORE_DECIMAL)
 
 
+def exact_sum(score: ColumnOrName = "rating_score") -> Column:
+    """Aggregate: the exact decimal sum of scores."""
+    return F.sum(exact_score(score))
+
+
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """The exact quotient of two non-negative numbers, rounded half up; null if dividing by 0."""
     scale = 10**places
@@ -29,7 +34,7 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
 
 def rounded_mean(score: ColumnOrName, places: int = 2) -> Column:
     """Aggregate: the exact mean of scores, rounded half up."""
-    return rounded_ratio(F.sum(exact_score(score)), F.count(score), places)
+    return rounded_ratio(exact_sum(score), F.count(score), places)
 
 
 def rounded_stddev(score: ColumnOrName, places: int = 2) -> Column:

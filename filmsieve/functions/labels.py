@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filmsieve.functions import ColumnOrName, as_column
-from filmsieve.schema import HIGH_SCORE, MEDIUM_SCORE, MIN_VOTES
+from filmsieve.schema import ACCLAIMED_SCORE, HIGH_SCORE, MEDIUM_SCORE, MIN_VOTES
 
 # The levels of a scored film, best first.
 RATING_LEVELS = ("high", "medium", "low")
@@ -46,6 +46,16 @@ def production_class(countries: ColumnOrName, home: str = HOME_COUNTRY) -> Colum
     )
 
 
+def standing(score: ColumnOrName, side_of_median_votes: ColumnOrName) -> Column:
+    """``overlooked`` if acclaimed yet below the median votes, ``overhyped`` if low yet above."""
+    score, side = as_column(score), as_column(side_of_median_votes)
+    return (
+        F.when((score >= ACCLAIMED_SCORE) & (side < 0), "overlooked")
+        .when((score < MEDIUM_SCORE) & (side > 0), "overhyped")
+        .otherwise("ordinary")
+    )
+
+
 def has_trusted_rating(min_votes: int = MIN_VOTES) -> Column:
     """Whether the row's score is above zero, which means unrated, and rests on enough votes."""
     return (F.col("rating_score") > 0) & (F.col("rating_count") >= min_votes)

@@ -9,10 +9,11 @@ from filmsieve.functions import ColumnOrName
 
 # Bodies of regex character classes: the Unicode White_Space characters, and those together with
 # the four ASCII separator controls. A zero-width space (U+200B) is in neither.
-WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
+WHITE_SPACE = r"\p{IsWhite_Space}"
 WORD_SEPARATORS = WHITE_SPACE + r"\x1c-\x1f"
 
-_HAN = r"㐀-鿿"
+# The common Chinese characters.
+_HAN = r"\x{3400}-\x{9fff}"
 
 
 def words(text: ColumnOrName) -> Column:

@@ -102,10 +102,10 @@ def clamped_median_year(parsed: DataFrame) -> Column:
     one outside it outside, and bounds the aggregate's state to one counter per plausible year.
     """
     first, last = YEAR_RANGE
-    years = parsed.select(F.explode(F.array("year")).alias("year")).dropna()
-    clamped = f"least(greatest(year, {first - 1}), {last + 1})"
-    median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {clamped})")
-    return years.agg(median.cast("int")).scalar()
+    year = F.col("year")
+    clamped = F.when(year < first, first - 1).when(year > last, last + 1).otherwise(year)
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY clamped)")
+    return parsed.select(clamped.alias("clamped")).agg(median.cast("int")).scalar()
 
 
 def fill_missing(parsed: DataFrame, year: Column | int | None) -> DataFrame:
@@ -113,6 +113,12 @@ def fill_missing(parsed: DataFrame, year: Column | int | None) -> DataFrame:
     return fill_constants(parsed).withColumn("year", F.coalesce("year", F.lit(year)))
 
 
+def parse_and_fill(raw: DataFrame) -> DataFrame:
+    """The keyed records, parsed and filled, as they go into the range checks."""
+    parsed = parse_movies(raw)
+    return fill_missing(parsed, clamped_median_year(parsed))
+
+
 def _is_rated() -> Column:
     return F.isnotnull("rating_score") | F.isnotnull("rating_count")
 
@@ -174,6 +180,17 @@ def add_features(films: DataFrame) -> DataFrame:
     )
 
 
+def _surviving_films(filled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    unused = _irrelevant_columns(filled.columns, columns) if columns else []
+    order = survivor_order([name for name in filled.columns if name not in unused])
+    # Faulty records sort last and go after the shuffle. As a filter before it, their test would be
+    # pushed below the parsing and repeat it several times per row.
+    candidates = filled.withColumn(_REJECTED, value_fault().isNotNull()).drop(*unused)
+    survivors = dedup_by_key(candidates, ["movie_id"], [_REJECTED, *order])
+    movies = add_features(survivors.filter(~F.col(_REJECTED)).drop(_REJECTED))
+    return movies.select(*map(as_column, columns)) if columns else movies
+
+
 def clean_movies(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One typed row per film, with five derived features. Extra input columns pass through.
 
@@ -183,16 +200,7 @@ def clean_movies(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     Naming ``columns`` gives the same rows as selecting them afterwards, but lets the scan and the
     shuffle leave out the long text columns, which Spark would otherwise carry to break ties.
     """
-    parsed = parse_movies(raw)
-    filled = fill_missing(parsed, clamped_median_year(parsed))
-    unused = _irrelevant_columns(filled.columns, columns) if columns else []
-    order = survivor_order([name for name in filled.columns if name not in unused])
-    # Faulty records sort last and go after the shuffle. As a filter before it, their test would be
-    # pushed below the parsing and repeat it several times per row.
-    candidates = filled.withColumn(_REJECTED, value_fault().isNotNull()).drop(*unused)
-    survivors = dedup_by_key(candidates, ["movie_id"], [_REJECTED, *order])
-    movies = add_features(survivors.filter(~F.col(_REJECTED)).drop(_REJECTED))
-    return movies.select(*map(as_column, columns)) if columns else movies
+    return _surviving_films(parse_and_fill(raw), columns)
 
 
 def valid_movies(movies: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
@@ -200,6 +208,19 @@ def valid_movies(movies: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     return movies.filter(has_trusted_rating(min_votes))
 
 
+def clean_valid_movies(
+    raw: DataFrame, columns: Sequence[str] = (), min_votes: int = MIN_VOTES
+) -> DataFrame:
+    """``valid_movies`` of ``clean_movies``, without shuffling the records that have too few votes.
+
+    A film's record with the most votes wins, so those records can only win for an invalid film.
+    """
+    popular = parse_and_fill(raw).filter(F.col("rating_count") >= min_votes)
+    needed = list(dict.fromkeys([*columns, "rating_score", "rating_count"])) if columns else []
+    valid = _surviving_films(popular, needed).filter(F.col("rating_score") > 0)
+    return valid.select(*map(as_column, columns)) if columns else valid
+
+
 def with_director_list(movies: DataFrame) -> DataFrame:
     """Add ``directors_clean``, delimited by slashes only, and its pieces as ``directors_array``."""
     return movies.withColumns(

@@ -1,33 +1,50 @@
-"""Exact ranks and medians from value counts, without gathering any group's values in one place."""
+"""Exact ranks and medians from value counts, without gathering any group's rows in one place."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmsieve.operators.ordered import scan_groups
+from filmsieve.operators.ordered import NamedValues, scan_groups
 
 
-def value_distribution(frame: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct non-null ``value``, with three row counts.
+def cumulate(
+    counts: DataFrame, value: str, keys: Sequence[str] = (), totals: NamedValues | None = None
+) -> DataFrame:
+    """Add three row counts to a frame with one ``count`` per group and non-null number ``value``.
 
     ``below`` counts the group's rows with a smaller value, ``at_most`` adds those with this one,
-    and ``group_size`` counts all that have a value.
+    and ``group_size`` counts them all. ``totals`` names further values to sum over each group.
     """
-    counts = frame.filter(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    # Square roots cut the 32-bit integers into under 100,000 slices of under 100,000 values each.
+    root = F.floor(F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double"))))
     scanned = scan_groups(
-        counts, keys, [value], running={"at_most": "count"}, overall={"group_size": "count"}
+        counts,
+        keys,
+        [value],
+        running={"at_most": "count"},
+        overall={"group_size": "count", **(totals or {})},
+        slice_by=root,
     )
-    below = F.col("at_most") - F.col("count")
-    return scanned.select(*keys, value, below.alias("below"), "at_most", "group_size")
+    return scanned.withColumn("below", F.col("at_most") - F.col("count"))
+
+
+def value_distribution(frame: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct non-null ``value``, with the counts of ``cumulate``."""
+    return cumulate(frame.filter(F.isnotnull(value)).groupBy(*keys, value).count(), value, keys)
 
 
 def side_of_median() -> Column:
-    """-1, 0 or 1: whether a ``value_distribution`` row lies below, at or above the lower median."""
+    """-1, 0 or 1: whether a row of a distribution lies below, at or above the lower median."""
     size = F.col("group_size")
     return F.when(F.col("at_most") * 2 < size, -1).when(F.col("below") * 2 >= size, 1).otherwise(0)
 
 
+def share_at_most() -> Column:
+    """The fraction of its group whose value is at most that of a row of a distribution."""
+    return F.col("at_most") / F.col("group_size")
+
+
 def lower_median(
     frame: DataFrame, value: str, keys: Sequence[str] = (), accuracy: int | None = None
 ) -> DataFrame:

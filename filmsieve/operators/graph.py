@@ -1,0 +1,200 @@
+"""Graphs in which two nodes are linked by sharing a group, such as the directors of one film.
+
+A graph is kept as *memberships*, one row per group and node, never as pairs: a group of n nodes
+costs n rows instead of n squared. Every iteration stores its state on shared storage, so a lost
+executor repeats one step only. Joins between stored tables leave hubs to Spark's adaptive skew
+handling; joins that it cannot split are salted.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from filmsieve.operators.skew import fits_broadcast, hot_keys, join_lookup, skew_join
+from filmsieve.workspace import RollingState, materialize
+
+_STEPS_PER_CHECKPOINT = 4
+
+
+def memberships_of(frame: DataFrame, members: Column) -> DataFrame:
+    """The stored graph given by each row's array of distinct ``members``.
+
+    Rows with the same members form one ``group``, whose ``weight`` is their number. Each of its
+    ``size`` rows names one ``node``.
+    """
+    groups = (
+        frame.groupBy(F.sort_array(members).alias("members"))
+        .agg(F.count("*").alias("weight"))
+        .withColumns({"group": F.monotonically_increasing_id(), "size": F.size("members")})
+    )
+    rows = groups.select("group", "weight", "size", F.explode("members").alias("node"))
+    return materialize(rows, "memberships")
+
+
+def linked(memberships: DataFrame) -> DataFrame:
+    """The graph without the groups of one, which link nothing."""
+    return memberships.filter(F.col("size") > 1)
+
+
+def nodes(memberships: DataFrame) -> DataFrame:
+    """Every ``node`` once."""
+    return memberships.select("node").distinct()
+
+
+def degrees(memberships: DataFrame) -> DataFrame:
+    """Each node's exact number of different neighbours, as ``degree``.
+
+    The neighbours in a node's largest group are counted from that group's size. Only its other
+    groups are looked into, so one huge group is never expanded into pairs.
+    """
+    largest = memberships.groupBy("node").agg(F.max(F.struct("size", "group")).alias("home"))
+    homes = materialize(
+        largest.select("node", F.col("home.group").alias("home"), "home.size"), "homes"
+    )
+    neighbours = memberships.select("group", F.col("node").alias("neighbour"))
+    further = (
+        memberships.select("node", "group")
+        .join(homes, "node")
+        .filter(F.col("group") != F.col("home"))
+        .join(neighbours, "group")
+        .join(neighbours.withColumnRenamed("group", "home"), ["home", "neighbour"], "left_anti")
+        .groupBy("node")
+        .agg(F.count_distinct("neighbour").alias("further"))
+    )
+    degree = F.col("size") - 1 + F.coalesce("further", F.lit(0))
+    return homes.join(further, "node", "left").select("node", degree.alias("degree"))
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """Each node's ``component``, named after its smallest node, and the ``component_size``.
+
+    Every pass merges nodes into a pseudo-randomly chosen neighbour, which shrinks the graph by a
+    constant factor. So chains of any length take a logarithmic number of passes (Bögeholz, Brand
+    and Todor, "In-database connected component analysis", 2020).
+    """
+    anchor = F.min("node").over(Window.partitionBy("group"))
+    state = RollingState("edges")
+    edges = state.advance(_simplify(memberships.select("node", anchor.alias("other"))))
+    merges = []
+    while not edges.isEmpty():
+        leaders = _choose_leaders(edges, seed=len(merges))
+        merges.append(leaders)
+        edges = state.advance(_simplify(_follow(_follow(edges, "node", leaders), "other", leaders)))
+
+    roots = memberships.select("node", F.col("node").alias("leader")).limit(0)
+    for leaders in reversed(merges):
+        roots = _follow(leaders, "leader", roots)
+    roots = materialize(roots, "roots")
+    components = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    return join_lookup(roots, components, ["leader"], spread_by="node").drop("leader")
+
+
+def _simplify(edges: DataFrame) -> DataFrame:
+    """Each link once, without loops."""
+    ends = ["node", "other"]
+    return (
+        edges.filter(F.col("node") != F.col("other"))
+        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+        .distinct()
+    )
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the least hash among itself and its neighbours."""
+    node_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in ("node", "other"))
+    winner = F.when(node_hash <= other_hash, F.col("node")).otherwise(F.col("other"))
+    bid = F.struct(F.least(node_hash, other_hash), winner.alias("name")).alias("bid")
+    offers = edges.select(bid, F.explode(F.array("node", "other")).alias("node"))
+    return materialize(offers.groupBy("node").agg(F.min("bid")["name"].alias("leader")), "leaders")
+
+
+def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
+    joined = frame.join(renamed, column, "left")
+    return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
+
+
+def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """The least number of links, as ``hops``, from any ``node`` of ``sources`` to all it reaches.
+
+    A breadth-first search with one step per hop. Links go both ways, so a step can only lead back
+    into the last two levels, and the levels before those are never read again.
+    """
+    levels = [materialize(sources.select("node", F.lit(0).alias("hops")), "level")]
+    while not levels[-1].isEmpty():
+        touched = memberships.join(levels[-1], "node", "left_semi").select("group")
+        reached = memberships.join(touched, "group", "left_semi").select("node").distinct()
+        fresh = reached.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
+        levels.append(materialize(fresh.withColumn("hops", F.lit(len(levels))), "level"))
+    return reduce(DataFrame.union, levels)
+
+
+def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+    """Each node's ``rank``, with mean 1, where a link weighs as much as the groups that make it.
+
+    Iteration stops once the residual proves that every rank is within the relative ``tolerance``.
+    Links are symmetric, which allows Chebyshev acceleration: about a third of the usual steps.
+    """
+    if not 0 < damping < 1 or tolerance <= 0:
+        raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
+    checkpoints = RollingState("ranks")
+    strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
+    start = memberships.groupBy("node").agg(strength)
+    ranks = checkpoints.advance(start.withColumns({"rank": F.lit(1.0), "earlier": F.lit(1.0)}))
+    attach = _node_join(memberships, ranks)
+    momenta = _chebyshev_weights(damping)
+    while True:
+        for momentum in islice(momenta, _STEPS_PER_CHECKPOINT):
+            ranks = _rank_step(attach(ranks), damping, momentum)
+        ranks = checkpoints.advance(ranks)
+        if _rank_error(ranks, damping) <= tolerance:
+            return ranks.select("node", F.col("received").alias("rank"))
+
+
+def _node_join(memberships: DataFrame, nodes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Choose once how to join tables of the size of ``nodes`` to the memberships."""
+    if fits_broadcast(nodes):
+        return lambda state: memberships.join(F.broadcast(state), "node")
+    hubs = materialize(hot_keys(memberships, ["node"]), "hubs")
+    return lambda state: skew_join(memberships, state, ["node"], spread_by="group", hot=hubs)
+
+
+def _chebyshev_weights(radius: float) -> Iterator[float]:
+    """The best extrapolation weights for an iteration with real eigenvalues within ``radius``."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - weight * radius**2 / 4)
+        yield weight
+
+
+def _rank_step(members: DataFrame, damping: float, momentum: float) -> DataFrame:
+    """Pass rank through the groups into ``received``, and extrapolate the next ``rank`` from it."""
+    share = F.col("rank") / F.col("strength")
+    inflow = F.col("weight") * (F.sum(share).over(Window.partitionBy("group")) - share)
+    gathered = (
+        members.withColumn("inflow", inflow)
+        .groupBy("node")
+        .agg(
+            *[F.max(name).alias(name) for name in ("strength", "rank", "earlier")],
+            (1 - damping + damping * F.sum("inflow")).alias("received"),
+        )
+    )
+    extrapolated = F.col("earlier") + momentum * (F.col("received") - F.col("earlier"))
+    return gathered.withColumns({"rank": extrapolated, "earlier": F.col("rank")})
+
+
+def _rank_error(ranks: DataFrame, damping: float) -> float:
+    """A bound on the relative error of ``received``.
+
+    Measured in rank per unit of strength, a step shrinks the largest error by ``damping``.
+    """
+    residual = F.max(F.abs(F.col("received") - F.col("earlier")) / F.col("strength"))
+    leverage = F.max(F.col("strength") / F.greatest("received", F.lit(1 - damping)))
+    return ranks.agg(residual * leverage * damping / (1 - damping)).first()[0] or 0.0

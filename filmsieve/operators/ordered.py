@@ -10,6 +10,8 @@ from filmsieve.operators import skew
 from filmsieve.session import shuffle_partitions
 from filmsieve.workspace import materialize
 
+NamedValues = Mapping[str, ColumnOrName]
+
 _PLACE = "_place"
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -64,14 +66,35 @@ def all_but_first(
     )
 
 
+def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order`` with one parallel sort.
+
+    Each sorted slice counts its own rows, and a table with one row per slice says where it starts.
+    """
+    positions = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = materialize(ordered.withColumns(positions), "slices")
+    so_far = Window.orderBy(_SLICE)
+    shift = F.sum("rows").over(so_far) - F.col("rows") - F.col("first") + 1
+    shifts = (
+        sliced.groupBy(_SLICE)
+        .agg(F.count("*").alias("rows"), F.min(_PLACE).alias("first"))
+        .select(_SLICE, shift.alias("_shift"))
+    )
+    return sliced.join(F.broadcast(shifts), _SLICE).select(
+        *map(as_column, frame.columns), (F.col(_PLACE) + F.col("_shift")).alias(name)
+    )
+
+
 def scan_groups(
     frame: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     *,
-    running: Mapping[str, ColumnOrName] | None = None,
-    overall: Mapping[str, ColumnOrName] | None = None,
-    previous: Mapping[str, ColumnOrName] | None = None,
+    running: NamedValues | None = None,
+    overall: NamedValues | None = None,
+    previous: NamedValues | None = None,
+    slice_by: Column | None = None,
 ) -> DataFrame:
     """Window functions over groups that may be far too large for one task.
 
@@ -82,17 +105,23 @@ def scan_groups(
     * ``overall``: the sum of a non-null value over the whole group;
     * ``previous``: a value on the group's preceding row, null on the first.
 
-    Rows are cut into even, contiguous slices of the sort order and the windows run per slice. What
-    the other slices of a group contribute is then added from a small table of carries.
+    Rows are cut into contiguous slices of the sort order and the windows run per slice. What the
+    other slices of a group contribute is then added from a table of carries. Slices are made even
+    by sampling, unless ``slice_by`` gives a non-null number that never falls along the order.
     """
     running, overall, previous = running or {}, overall or {}, previous or {}
-    # Range bounds come from a sample, so the slices are stored before anything reads them twice.
-    sliced = materialize(
-        frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()), "slices"
-    ).withColumn(_GROUP, F.struct(F.lit(0), *keys))
+    sampled = slice_by is None
+    sliced = _even_slices(frame, [*keys, *order]) if sampled else frame.withColumn(_SLICE, slice_by)
+    # As a struct, null keys match each other in the join.
+    sliced = sliced.withColumn(_GROUP, F.struct(F.lit(0), *keys))
     carries = _carries(sliced, order, running, overall, previous)
+    if sampled:
+        # Only the first and the last group of an even slice can reach beyond it, so there are at
+        # most two carries per shuffle partition, whatever the size of the data.
+        carries = F.broadcast(carries)
+        sliced = sliced.repartitionById(shuffle_partitions(frame.sparkSession), _SLICE)
 
-    in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     added = {}
@@ -105,13 +134,18 @@ def scan_groups(
         added[name] = F.when(opens_slice, F.col(_carry(name))).otherwise(lagged)
 
     return (
-        sliced.repartitionById(shuffle_partitions(frame.sparkSession), _SLICE)
-        .join(F.broadcast(carries), [_SLICE, _GROUP], "left")
+        sliced.join(carries, [_SLICE, _GROUP], "left")
         .withColumns(added)
         .select(*map(as_column, frame.columns), *added)
     )
 
 
+def _even_slices(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    # Range bounds come from a sample, so the slices are stored before anything reads them twice.
+    numbered = frame.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    return materialize(numbered, "slices")
+
+
 def _carry(name: str) -> str:
     return f"_carry_{name}"
 
@@ -119,15 +153,11 @@ def _carry(name: str) -> str:
 def _carries(
     sliced: DataFrame,
     order: Sequence[ColumnOrName],
-    running: Mapping[str, ColumnOrName],
-    overall: Mapping[str, ColumnOrName],
-    previous: Mapping[str, ColumnOrName],
+    running: NamedValues,
+    overall: NamedValues,
+    previous: NamedValues,
 ) -> DataFrame:
-    """What each piece of a group that spans several slices needs from its other pieces.
-
-    Only the first and the last group of a slice can reach beyond it, so this has at most two rows
-    per shuffle partition, whatever the size of the data.
-    """
+    """What each piece of a group that spans several slices needs from its other pieces."""
     last_row = F.struct(*order)
     pieces = sliced.groupBy(_SLICE, _GROUP).agg(
         *[F.sum(value).alias(name) for name, value in {**running, **overall}.items()],

@@ -1,34 +1,46 @@
-"""Salting for keys that hold a large share of all rows."""
+"""Joins and salting for keys that hold a large share of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filmsieve.functions import ColumnOrName
+from filmsieve.workspace import materialize
 
 SALT = "_salt"
 SALT_COUNT = "_salt_count"
 _KEY_HASH = "_key_hash"
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 8192
 # Any key beyond the heaviest 10,000 holds less than 0.01% of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
-def hot_keys(
-    frame: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure ``frame`` and say whether its rows take up at most ``MAX_BROADCAST_BYTES``."""
+    row_bytes = F.lit(8 * (len(frame.columns) + 1))
+    for field in frame.schema:
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many salts each overweight key needs: at most ``MAX_HOT_KEYS`` rows of two numbers.
 
     Keys are identified by their hash. A collision merely salts a key that did not need it.
     """
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
     return (
         frame.groupBy(F.xxhash64(*keys).alias(_KEY_HASH))
         .count()
-        .filter(F.col("count") > rows_per_salt)
+        .filter(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), _KEY_HASH)
         .limit(MAX_HOT_KEYS)
         .select(_KEY_HASH, salts.alias(SALT_COUNT))
@@ -76,3 +88,18 @@ def skew_join(
     copies = _with_salt_count(lookup, keys, hot).withColumn(SALT, every_salt).drop(SALT_COUNT)
     shares = with_salt(facts, keys, hot, spread_by).drop(SALT_COUNT)
     return shares.join(copies, [*keys, SALT], how).drop(SALT)
+
+
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: ColumnOrName,
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Store and measure ``lookup``; broadcast it if it is small, else use ``skew_join``."""
+    lookup = materialize(lookup, "lookup")
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return skew_join(facts, lookup, keys, spread_by, how, hot)

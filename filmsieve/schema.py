@@ -47,13 +47,18 @@ def text_schema(columns: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in columns])
 
 
+RAW_SCHEMA = text_schema(RAW_COLUMNS)
+PACKED_FILE_SCHEMA = text_schema(["file_name", "content"])
+LINE_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), *text_schema(["file_name", "line_text"])]
+)
 UPDATE_SCHEMA = T.StructType(
     [
         T.StructField("update_id", T.LongType()),
         T.StructField("crawled_at", T.TimestampType()),
         T.StructField("received_at", T.TimestampType()),
         T.StructField("delisted", T.BooleanType()),
-        *text_schema(RAW_COLUMNS),
+        *RAW_SCHEMA,
     ]
 )
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmsieve.filesystem import locate
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -18,37 +20,45 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that serves ``path``, and the path as that file system wants it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern on any Hadoop file system."""
-    file_system, location = _locate(spark, pattern)
-    return [found.getPath().toString() for found in file_system.globStatus(location) or []]
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder under ``spark.checkpoint.dir`` and return its URI.
 
     That folder, and nothing else, is removed when the application ends.
     """
     name = f"filmsieve-{label}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, f"{_shared_root(spark)}/{name}")
+    file_system, location = locate(spark, f"{_shared_root(spark)}/{name}")
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return file_system.makeQualified(location).toString()
 
 
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.mode("append").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into a scratch Parquet table and return a scan of that table.
 
     This cuts the lineage, freezes anything non-deterministic, and gives later steps column pruning
     and true sizes for choosing joins.
     """
-    spark = frame.sparkSession
-    path = scratch_folder(spark, label)
-    frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, scratch_folder(frame.sparkSession, label))
+
+
+class RollingState:
+    """``materialize`` for the state of an iteration: storing a state frees the one before it."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._folder: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store ``state`` and return a scan of it. Earlier scans can no longer be read."""
+        spark = state.sparkSession
+        outdated, self._folder = self._folder, scratch_folder(spark, self._label)
+        stored = _store(state, self._folder)
+        if outdated:
+            file_system, location = locate(spark, outdated)
+            file_system.delete(location, True)
+        return stored
