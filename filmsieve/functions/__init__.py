@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name written so that Spark takes it literally, even if it holds dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: ColumnOrName) -> Column:
-    """A column as it is, or the column of exactly this name, even if the name holds dots."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    """A column as it is, or the column of exactly this name."""
+    return F.col(quoted(value)) if isinstance(value, str) else value

@@ -7,36 +7,40 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmsieve.functions import ColumnOrName
+from filmsieve.functions import ColumnOrName, as_column
 
 _PADDING = r"[\x00-\x20]*"
 _WHOLE_PART = rf"\A{_PADDING}([+-]?[0-9]+)(?:\.[0-9]*)?{_PADDING}\z"
 _DECIMAL = rf"\A{_PADDING}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_PADDING}\z"
 
 
-def _read(text: Column, data_type: str) -> Column:
+def _read(text: ColumnOrName, repaired: Column, data_type: str) -> Column:
+    """Cast ``repaired``, or the text itself if it is all digits: most values need no regex."""
+    digits = "0123456789." if data_type == "double" else "0123456789"
+    is_bare = F.ltrim(text, F.lit(digits)) == ""
     # A failing try_cast costs an exception inside the JVM, so the common failure is taken out.
-    return F.nullif(text, F.lit("")).try_cast(data_type)
+    number = F.when(is_bare, as_column(text)).otherwise(F.nullif(repaired, F.lit("")))
+    return number.try_cast(data_type)
 
 
 def parse_int_digits(text: ColumnOrName) -> Column:
     """The integer made of the text's ASCII digits; null if there are none or it overflows."""
-    return _read(F.regexp_replace(text, "[^0-9]", ""), "int")
+    return _read(text, F.regexp_replace(text, "[^0-9]", ""), "int")
 
 
 def parse_decimal_digits(text: ColumnOrName) -> Column:
     """The number made of the text's ASCII digits and dots; null if they form none."""
-    return _read(F.regexp_replace(text, "[^0-9.]", ""), "double")
+    return _read(text, F.regexp_replace(text, "[^0-9.]", ""), "double")
 
 
 def plain_int(text: ColumnOrName) -> Column:
     """The whole part of a plainly written, possibly padded number, if it fits 32 bits."""
-    return _read(F.regexp_extract(text, _WHOLE_PART, 1), "int")
+    return _read(text, F.regexp_extract(text, _WHOLE_PART, 1), "int")
 
 
 def plain_double(text: ColumnOrName) -> Column:
     """A plainly written, possibly padded, finite decimal number; an exponent is allowed."""
-    number = _read(F.regexp_extract(text, _DECIMAL, 1), "double")
+    number = _read(text, F.regexp_extract(text, _DECIMAL, 1), "double")
     return F.when(F.abs(number) < float("inf"), number)
 
 

@@ -16,9 +16,9 @@ from filmsieve.jobs.delivery import deliver_reports
 from filmsieve.jobs.publish import MOVIES
 from filmsieve.jobs.views import register_views
 from filmsieve.operators import cleaning, profiling
-from filmsieve.operators.distributions import lower_median
 from filmsieve.reports import countries, directors, genres, popularity, rankings, ratings
 from filmsieve.schema import REQUIRED_COLUMNS, require_columns
+from filmsieve.session import single_row
 from filmsieve.sources.csv_files import read_csv
 from filmsieve.sources.stored import Editions
 from filmsieve.workspace import materialize
@@ -100,7 +100,7 @@ def analyze_catalog(
         "parsed_schema": partial(profiling.describe_schema, parsed),
         "preview": partial(profiling.preview, parsed),
         "null_profile": partial(profiling.null_profile, parsed),
-        "median_year": partial(lower_median, parsed, "year"),
+        "median_year": partial(profiling.imputed_year, parsed),
         "cleaning_funnel": partial(profiling.cleaning_funnel, raw),
         "describe_numeric": partial(profiling.describe_numeric, movies),
     }
@@ -130,7 +130,7 @@ def control_totals(
         # The opening row gives an empty report its line too.
         opening = (F.lit(name), F.lit(0), F.lit(0 if report.count_column else None), F.lit(None))
         return rows.select(F.lit(name), F.lit(1), count.cast("long"), rating.cast("double")).union(
-            rows.sparkSession.range(0, 1, 1, 1).select(*opening)
+            single_row(rows.sparkSession, *opening)
         )
 
     figures = ("row_count", "count_total", "rating_total")

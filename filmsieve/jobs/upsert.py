@@ -38,8 +38,9 @@ class FilmTable:
             "crawled_at": F.lit(None).cast("timestamp"),
             "delisted": F.lit(False),
         }
-        notes = {"median_year": cleaning.median_year(cleaning.parse_movies(raw))}
-        self._table.add(_START, cleaning.clean_movies(raw).withColumns(no_update), notes)
+        median_year = cleaning.median_year(cleaning.parse_movies(raw))
+        films = cleaning.clean_movies(raw, missing_year=median_year).withColumns(no_update)
+        self._table.add(_START, films, {"median_year": median_year})
 
     def merge(self, deliveries: DataFrame, label: str) -> None:
         """Insert, replace and delist films; a batch whose ``label`` is known is skipped.

@@ -6,13 +6,12 @@ known. Substituting it leaves a small system in the contexts alone (the Schur co
 the executors add up in one pass. Its exact solution then gives every director's effect.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmsieve.models.matrices import summed_matrix
 from filmsieve.reports.directors import director_credits
 from filmsieve.schema import YEAR_RANGE
 from filmsieve.workspace import RollingState, materialize
@@ -99,37 +98,30 @@ def _solve_with_rare_genres(
 
 def _context_effects(cells: DataFrame, slots: int, penalty: float) -> np.ndarray:
     """Solve the normal equations that remain for the contexts once the directors are eliminated."""
+    # After the slots come the one shared by the rare genres, and then the right-hand side.
     target = slots + 1
+    size = slots + 2
 
-    def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((target + 1, target + 1))
-        for batch in batches:
-            owner = batch["career"].value_parent_indices().to_numpy()
-            year, genre, films, surplus = (
-                field.to_numpy() for field in batch["career"].flatten().flatten()
-            )
-            careers = np.zeros((batch.num_rows, target + 1))
-            for column, amount in ((year, films), (genre, films), (target, surplus)):
-                np.add.at(careers, (owner, column), amount)
-                np.add.at(system, (year, column), amount)
-                np.add.at(system, (genre, column), amount)
-            careers /= np.sqrt(np.bincount(owner, films) + penalty)[:, None]
-            system -= careers.T @ careers
-        row, column = np.nonzero(system)
-        yield pa.record_batch({"row": row, "column": column, "value": system[row, column]})
+    def equations(batch: pa.RecordBatch) -> np.ndarray:
+        owner = batch["career"].value_parent_indices().to_numpy()
+        year, genre, films, surplus = (
+            field.to_numpy() for field in batch["career"].flatten().flatten()
+        )
+        contexts, careers = np.zeros((size, size)), np.zeros((batch.num_rows, size))
+        for column, amount in ((year, films), (genre, films), (target, surplus)):
+            np.add.at(contexts, (year, column), amount)
+            np.add.at(contexts, (genre, column), amount)
+            np.add.at(careers, (owner, column), amount)
+        careers /= np.sqrt(np.bincount(owner, films) + penalty)[:, None]
+        return contexts - careers.T @ careers
 
     # A career has at most one cell per year and genre slot, however many films it spans.
-    sums = (
+    cell = F.struct("year_slot", "genre_slot", "films", "surplus")
+    per_director = (
         cells.groupBy("director", "year_slot", "genre_slot")
         .agg(F.sum("films").cast("double").alias("films"), F.sum("surplus").alias("surplus"))
         .groupBy("director")
-        .agg(F.collect_list(F.struct("year_slot", "genre_slot", "films", "surplus")).alias("career"))
-        .select("career")
-        .mapInArrow(equations, "row long, column long, value double")
-        .groupBy("row", "column")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+        .agg(F.collect_list(cell).alias("career"))
     )
-    system = np.zeros((target + 1, target + 1))
-    system[sums["row"].to_numpy(), sums["column"].to_numpy()] = sums["value"].to_numpy()
+    system = summed_matrix(per_director.select("career"), size, equations)
     return np.linalg.solve(system[:slots, :slots] + penalty * np.eye(slots), system[:slots, target])

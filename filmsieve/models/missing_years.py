@@ -42,7 +42,7 @@ def _errors(tested: DataFrame, training: DataFrame) -> DataFrame:
     def mean_error(guess: str) -> Column:
         return F.avg(F.abs(F.col(guess) - F.col("known_year")))
 
-    median = clamped_median_year(training.select(F.col("known_year").alias("year")))
+    median = clamped_median_year(training.select(F.col("known_year").alias("year"))).scalar()
     return tested.withColumn("median", median).agg(
         F.count("*").alias("test_films"),
         mean_error("predicted_year").alias("mean_error"),

@@ -25,18 +25,20 @@ def film_segments(valid: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     k-means iterates over the weighted cells. All ``k`` segments are used if there are enough points.
     """
     points = _standardised(materialize(valid.select(*FILM_COLUMNS), "films"))
-    cell = [F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES]
+    position = [F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES]
     cells = materialize(
-        points.groupBy(*cell)
+        points.groupBy(*position)
         .agg(F.array(*map(F.avg, _AXES)).alias("features"), F.count("*").alias("weight"))
         .select("features", "weight"),
         "cells",
     )
-    centres: list[Point] = [(0.0, 0.0, 0.0)]
-    if not cells.isEmpty():
-        vectors = cells.withColumn("features", array_to_vector(F.col("features")))
-        model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=0.01).fit(vectors)
-        centres = _fill_segments(points, [centre.tolist() for centre in model.clusterCenters()], k)
+    centres = [cell["features"] for cell in cells.take(k + 1)]
+    if len(centres) > k:
+        # Unlike the default start, a random one always has k centres, which MLlib relies on.
+        k_means = KMeans(k=k, seed=seed, initMode="random", weightCol="weight", maxIter=100, tol=0.01)
+        model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("features"))))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    centres = _fill_segments(points, centres, k) if centres else [(0.0, 0.0, 0.0)]
     return points.select(*FILM_COLUMNS, _nearest(centres)["segment"].alias("segment"))
 
 

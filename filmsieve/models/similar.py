@@ -7,16 +7,15 @@ keeps its k + 1 smallest holders, and every film looks up its own subsets. Whate
 a list shares with me, k listed films match it, so no better neighbour is lost.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmsieve.functions.lists import distinct_countries, distinct_directors, distinct_genres
+from filmsieve.operators.barriers import with_computed
 from filmsieve.operators.ordered import top_per_group
 from filmsieve.operators.skew import join_lookup
 from filmsieve.schema import UNKNOWN
-from filmsieve.session import shuffle_partitions
+from filmsieve.session import spread
 from filmsieve.workspace import materialize
 
 INPUT_COLUMNS = ("movie_id", "decade", "genres_array", "countries", "directors")
@@ -73,54 +72,54 @@ def _tag_list() -> Column:
 
 def _subsets(profiles: DataFrame, subset_tags: int) -> DataFrame:
     """One row per profile and subset: a hash of the ``subset`` and how many tags are ``shared``."""
-    spread = profiles.repartition(shuffle_partitions(profiles.sparkSession), "profile")
-    hashed = spread.select(
-        "profile", F.transform(F.split("tags", _TAG_SEPARATOR), lambda t: F.xxhash64(t)).alias("hashes")
-    ).withColumn("size", F.size("hashes"))
-    # A positive choice is a bit mask over the first tags; a negative one names one further tag.
-    choice = F.col("choice")
-    all_bits = F.pow(F.lit(2), F.least("size", F.lit(subset_tags))).cast("int") - 1
-    choices = F.sequence(F.least(subset_tags - F.col("size"), F.lit(0)), all_bits)
-    chosen = [F.coalesce(F.get("hashes", bit), F.lit(0)) * F.getbit(choice, F.lit(bit)) for bit in range(subset_tags)]
-    return (
-        hashed.withColumn("choice", F.explode_outer(choices))
-        .filter(choice != 0)
-        .select(
-            "profile",
-            "size",
-            F.when(choice > 0, reduce(lambda a, b: a.bitwiseXOR(b), chosen))
-            .otherwise(F.element_at("hashes", choice))
-            .alias("subset"),
-            F.when(choice > 0, F.bit_count(choice)).otherwise(1).alias("shared"),
-        )
-    )
+    hashes = F.transform(F.split("tags", _TAG_SEPARATOR), lambda tag: F.xxhash64(tag))
+    hashed = spread(profiles).withColumn("hashes", hashes).withColumn("size", F.size("hashes"))
+    # Choices below 2^subset_tags are bit masks over the first tags; each later one is a further tag.
+    first_tags = F.least("size", F.lit(subset_tags))
+    choices = F.pow(F.lit(2), first_tags).cast("int") - 1 + F.col("size") - first_tags
+    is_mask = F.col("choice") < 2**subset_tags
+    masked = " ^ ".join(f"if(getbit(choice, {i}) = 1, hashes[{i}], 0)" for i in range(subset_tags))
+    further = F.get("hashes", F.col("choice") - 2**subset_tags + subset_tags)
+    chosen = hashed.withColumn("choice", F.explode(F.sequence(F.lit(1), choices)))
+    keyed = with_computed(chosen, "subset", F.when(is_mask, F.expr(masked)).otherwise(further))
+    shared = F.when(is_mask, F.bit_count("choice")).otherwise(1).alias("shared")
+    return keyed.select("profile", "size", "subset", shared)
+
+
+def _overlap(partner_size: Column) -> Column:
+    """The similarity with a partner of this size if the subset is all that they share."""
+    return F.col("shared") / (F.col("size") + partner_size - F.col("shared"))
 
 
 def _partner_profiles(profiles: DataFrame, count: int, subset_tags: int) -> DataFrame:
     """For each ``profile``, the ``partner`` profiles that hold its most similar films."""
     subsets = _subsets(profiles, subset_tags)
-    holder = F.struct(F.col("profile").alias("partner"), F.col("size").alias("partner_size"))
+    holder = F.struct(F.col("size").alias("partner_size"), F.col("profile").alias("partner"))
     shortlists = materialize(
         top_per_group(subsets, ["subset"], ["size", "profile"], count)
         .groupBy("subset")
-        .agg(F.collect_list(holder).alias("holders"))
-        .filter(F.size("holders") > 1),
+        .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
+        .filter(F.size("holders") > 1)
+        .select("subset", "holders.partner", "holders.partner_size"),
         "shortlists",
     )
-    overlap = F.col("shared") / (F.col("size") + F.col("partner_size") - F.col("shared"))
+    # A full list proves a floor for the k-th best similarity, below which no holder can matter.
+    proven = F.coalesce(_overlap(F.get("partner_size", count - 1)), F.lit(0.0))
+    by_profile = Window.partitionBy("profile")
+    # Overlaps understate the similarities of a profile with further tags, so it keeps every holder.
+    is_wide = F.col("size") > subset_tags
     candidates = (
         subsets.join(shortlists, "subset")
-        .select("profile", "size", "shared", F.inline("holders"))
-        .filter(F.col("profile") != F.col("partner"))
+        .withColumn("floor", F.max(proven).over(by_profile))
+        .select("profile", "size", "shared", "floor", F.inline(F.arrays_zip("partner", "partner_size")))
+        .withColumn("overlap", _overlap(F.col("partner_size")))
+        .filter((F.col("profile") != F.col("partner")) & ((F.col("overlap") >= F.col("floor")) | is_wide))
         .groupBy("profile", "size", "partner")
-        .agg(F.max(overlap).alias("overlap"))
-    )
-    # The overlap understates the similarity for a profile with further tags, so it keeps them all.
-    place = F.row_number().over(Window.partitionBy("profile").orderBy(F.desc("overlap"), "partner"))
-    kept = candidates.withColumn("place", place).filter(
-        (F.col("place") < count) | (F.col("size") > subset_tags)
+        .agg(F.max("overlap").alias("overlap"))
+        .withColumn("place", F.row_number().over(by_profile.orderBy(F.desc("overlap"), "partner")))
+        .filter((F.col("place") < count) | is_wide)
     )
-    return kept.select("profile", "partner").union(profiles.select("profile", "profile"))
+    return candidates.select("profile", "partner").union(profiles.select("profile", "profile"))
 
 
 def _nearest_films(profiles: DataFrame, partners: DataFrame, count: int) -> DataFrame:

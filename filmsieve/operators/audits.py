@@ -8,6 +8,7 @@ from filmsieve.functions.lists import distinct_directors
 from filmsieve.functions.numbers import PLAIN_READERS, STRIPPING_READERS
 from filmsieve.functions.text import match_title
 from filmsieve.operators import cleaning
+from filmsieve.operators.barriers import with_computed
 from filmsieve.operators.ordered import all_but_first
 from filmsieve.operators.skew import hot_keys, join_lookup
 from filmsieve.workspace import materialize
@@ -21,7 +22,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     as it came.
     """
     raw = cleaning.drop_corrupt_records(raw)
-    median = cleaning.clamped_median_year(cleaning.parse_movies(raw))
+    median = cleaning.median_year(cleaning.parse_movies(raw))
     is_empty = F.coalesce(*[F.col("raw")[name].cast("string") for name in raw.columns]).isNull()
     reason = (
         F.when(is_empty, "empty")
@@ -29,7 +30,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         .otherwise(cleaning.value_fault())
     )
     parsed = cleaning.parse_numbers(raw.withColumn("raw", F.struct("*")))
-    judged = cleaning.fill_missing(parsed, median).withColumn("reason", reason)
+    judged = with_computed(cleaning.fill_missing(parsed, median), "reason", reason)
     duplicates = all_but_first(
         judged.filter(F.isnull("reason")),
         ["movie_id"],

@@ -2,16 +2,19 @@
 
 The single steps work on any frame. ``clean_movies`` is the whole cleaning, and ``plain_valid_rows``
 is the light alternative that repairs nothing.
+
+Nearly every plan starts here and each column operation is a round trip to the JVM, so the fixed
+expressions are built once and reused.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmsieve.functions import ColumnOrName, as_column
+from filmsieve.functions import ColumnOrName, as_column, quoted
 from filmsieve.functions.labels import decade, has_trusted_rating, rating_level
 from filmsieve.functions.lists import (
     count_countries,
@@ -20,6 +23,7 @@ from filmsieve.functions.lists import (
     split_genres,
 )
 from filmsieve.functions.numbers import PLAIN_READERS, STRIPPING_READERS
+from filmsieve.operators.barriers import filter_computed
 from filmsieve.operators.distributions import lower_median
 from filmsieve.operators.ordered import first_per_group
 from filmsieve.schema import (
@@ -44,7 +48,43 @@ FEATURES = {
     "decade": ("year", decade),
 }
 
-_REJECTED = "_rejected"
+
+def clean_movies(
+    raw: DataFrame, columns: Sequence[str] = (), missing_year: int | None = None
+) -> DataFrame:
+    """One typed row per film, with five derived features. Extra input columns pass through.
+
+    Numbers are parsed, missing values filled, unrated and implausible records dropped, and of a
+    film's remaining records the one with the most votes is kept. Missing years take
+    ``missing_year``, by default the median of the others.
+
+    Naming ``columns`` gives the same rows as selecting them afterwards, but lets the scan and the
+    shuffle leave out the long text columns, which Spark would otherwise carry to break ties.
+    """
+    return _select(_surviving_films(_parse_and_fill(raw, missing_year), columns), columns)
+
+
+def valid_movies(movies: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """The films whose rating can be trusted: a score above zero from enough votes."""
+    return movies.filter(has_trusted_rating(min_votes))
+
+
+def clean_valid_movies(
+    raw: DataFrame, columns: Sequence[str] = (), min_votes: int = MIN_VOTES
+) -> DataFrame:
+    """``valid_movies`` of ``clean_movies``, without shuffling the records that have too few votes.
+
+    A film's record with the most votes wins, so those records can only win for an invalid film.
+    """
+    popular = _parse_and_fill(raw).filter(F.col("rating_count") >= min_votes)
+    films = _surviving_films(popular, [*columns, "rating_score"] if columns else [])
+    return _select(valid_movies(films, min_votes), columns)
+
+
+def plain_valid_rows(raw: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Keyed records with a plainly written year and a trusted rating; repeats and outliers stay."""
+    converted = cast_lenient(require_key(raw))
+    return filter_computed(converted, has_trusted_rating(min_votes) & F.isnotnull("year"))
 
 
 def drop_corrupt_records(frame: DataFrame, marker: str = CORRUPT_RECORD) -> DataFrame:
@@ -66,7 +106,14 @@ def require_key(frame: DataFrame, key: str = "movie_id") -> DataFrame:
 
 def parse_numbers(raw: DataFrame) -> DataFrame:
     """Turn the four noisy number columns into numbers by stripping what is not a digit."""
-    return raw.withColumns({name: read(name) for name, read in STRIPPING_READERS.items()})
+    return raw.withColumns({name: _stripped_number(name) for name in STRIPPING_READERS})
+
+
+def cast_lenient(
+    raw: DataFrame, columns: Sequence[str] = ("year", "rating_score", "rating_count")
+) -> DataFrame:
+    """Convert number columns as they are written; anything that is not a number gives null."""
+    return raw.withColumns({name: PLAIN_READERS[name](name) for name in columns})
 
 
 def parse_movies(raw: DataFrame) -> DataFrame:
@@ -77,10 +124,8 @@ def parse_movies(raw: DataFrame) -> DataFrame:
 
 def fill_constants(frame: DataFrame, fills: Mapping[str, str] = TEXT_FILLS) -> DataFrame:
     """Replace nulls by a constant per column; columns that the frame lacks are skipped."""
-    present = {name: value for name, value in fills.items() if name in frame.columns}
-    return frame.withColumns(
-        {name: F.coalesce(name, F.lit(value)) for name, value in present.items()}
-    )
+    present = {quoted(name): value for name, value in fills.items() if name in frame.columns}
+    return frame.fillna(present)
 
 
 def impute_median(frame: DataFrame, column: str = "year", accuracy: int | None = None) -> DataFrame:
@@ -89,23 +134,25 @@ def impute_median(frame: DataFrame, column: str = "year", accuracy: int | None =
     return frame.withColumn(column, F.coalesce(column, median))
 
 
-def median_year(parsed: DataFrame) -> int | None:
-    """The year that cleaning gives to records without one: the lower median of the others."""
-    row = lower_median(parsed, "year").first()
-    return row["median"] if row else None
+def clamped_median_year(parsed: DataFrame) -> DataFrame:
+    """One row with the lower ``median`` year, or the year next to the range if it lies outside.
 
+    That is all a caller needs who drops implausible years anyway, and clamping bounds the state of
+    the aggregate to one counter per plausible year.
+    """
+    first, last = YEAR_RANGE
+    clamped = f"if(year < {first}, {first - 1}, if(year > {last}, {last + 1}, year)) AS year"
+    median = "int(percentile_disc(0.5) WITHIN GROUP (ORDER BY year)) AS median"
+    return parsed.selectExpr(clamped).selectExpr(median)
 
-def clamped_median_year(parsed: DataFrame) -> Column:
-    """``median_year`` as a lazy subquery, for callers that drop years out of range anyway.
 
-    Years are clamped to just outside the range. That leaves a median within the range unchanged and
-    one outside it outside, and bounds the aggregate's state to one counter per plausible year.
-    """
+def median_year(parsed: DataFrame) -> int | None:
+    """The year that cleaning gives to records without one: the lower median of the others."""
     first, last = YEAR_RANGE
-    year = F.col("year")
-    clamped = F.when(year < first, first - 1).when(year > last, last + 1).otherwise(year)
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY clamped)")
-    return parsed.select(clamped.alias("clamped")).agg(median.cast("int")).scalar()
+    median = clamped_median_year(parsed).first()["median"]
+    if median is None or first <= median <= last:
+        return median
+    return lower_median(parsed, "year").first()["median"]
 
 
 def fill_missing(parsed: DataFrame, year: Column | int | None) -> DataFrame:
@@ -113,36 +160,24 @@ def fill_missing(parsed: DataFrame, year: Column | int | None) -> DataFrame:
     return fill_constants(parsed).withColumn("year", F.coalesce("year", F.lit(year)))
 
 
-def parse_and_fill(raw: DataFrame) -> DataFrame:
-    """The keyed records, parsed and filled, as they go into the range checks."""
-    parsed = parse_movies(raw)
-    return fill_missing(parsed, clamped_median_year(parsed))
-
-
-def _is_rated() -> Column:
-    return F.isnotnull("rating_score") | F.isnotnull("rating_count")
-
-
-def _in_range(column: str, ranges: Ranges = VALUE_RANGES) -> Column:
-    return F.coalesce(F.col(column).between(*ranges[column]), F.lit(True))
-
-
 def drop_unrated(frame: DataFrame) -> DataFrame:
     """Drop the rows that have neither a score nor votes."""
-    return frame.filter(_is_rated())
+    return filter_computed(frame, _is_rated())
 
 
 def filter_ranges(frame: DataFrame, ranges: Ranges = VALUE_RANGES) -> DataFrame:
     """Keep the rows whose values are null or within their column's inclusive bounds."""
-    return frame.filter(reduce(and_, (_in_range(name, ranges) for name in ranges), F.lit(True)))
+    checks = (_in_range(name, *bounds) for name, bounds in ranges.items())
+    return filter_computed(frame, reduce(and_, checks, F.lit(True)))
 
 
+@cache
 def value_fault() -> Column:
     """Why ``drop_unrated`` or ``filter_ranges`` would drop a parsed row; null if neither would."""
     return (
         F.when(~_is_rated(), "no_rating")
-        .when(~_in_range("year"), "year_range")
-        .when(~_in_range("rating_score"), "score_range")
+        .when(~_in_range("year", *YEAR_RANGE), "year_range")
+        .when(~_in_range("rating_score", *VALUE_RANGES["rating_score"]), "score_range")
     )
 
 
@@ -153,92 +188,80 @@ def dedup_by_key(
     return first_per_group(frame, keys, order) if order else frame.dropDuplicates(list(keys))
 
 
-def _tie_breakers(columns: Sequence[str]) -> list[str]:
-    ordered = [name for name in RAW_COLUMNS if name in columns]
-    ordered += [name for name in columns if name not in RAW_COLUMNS]
-    return [name for name in ordered if name not in ("movie_id", "rating_count")]
-
-
 def survivor_order(columns: Sequence[str]) -> list[Column]:
     """Which record of a film wins: most votes, then the other columns ascending, nulls last."""
-    others = [as_column(name).asc_nulls_last() for name in _tie_breakers(columns)]
-    return [F.desc_nulls_last("rating_count"), *others]
-
-
-def _irrelevant_columns(columns: Sequence[str], wanted: Sequence[str]) -> list[str]:
-    """The tie-breakers after the last wanted one: they only part rows that agree in all wanted."""
-    sources = {FEATURES[name][0] if name in FEATURES else name for name in wanted}
-    breakers = _tie_breakers(columns)
-    last_needed = max((i for i, name in enumerate(breakers) if name in sources), default=-1)
-    return breakers[last_needed + 1 :]
+    return [F.desc_nulls_last("rating_count"), *map(_ascending, _tie_breakers(columns))]
 
 
 def add_features(films: DataFrame) -> DataFrame:
     """Add every one of ``FEATURES`` whose source column is there."""
     return films.withColumns(
-        {name: make(source) for name, (source, make) in FEATURES.items() if source in films.columns}
+        {name: _feature(name) for name, (source, _) in FEATURES.items() if source in films.columns}
     )
 
 
-def _surviving_films(filled: DataFrame, columns: Sequence[str]) -> DataFrame:
-    unused = _irrelevant_columns(filled.columns, columns) if columns else []
-    order = survivor_order([name for name in filled.columns if name not in unused])
-    # Faulty records sort last and go after the shuffle. As a filter before it, their test would be
-    # pushed below the parsing and repeat it several times per row.
-    candidates = filled.withColumn(_REJECTED, value_fault().isNotNull()).drop(*unused)
-    survivors = dedup_by_key(candidates, ["movie_id"], [_REJECTED, *order])
-    movies = add_features(survivors.filter(~F.col(_REJECTED)).drop(_REJECTED))
-    return movies.select(*map(as_column, columns)) if columns else movies
+def with_director_list(movies: DataFrame) -> DataFrame:
+    """Add ``directors_clean``, delimited by slashes only, and its pieces as ``directors_array``."""
+    return movies.withColumns(
+        {
+            "directors_clean": normalize_directors("directors"),
+            "directors_array": split_directors("directors"),
+        }
+    )
 
 
-def clean_movies(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One typed row per film, with five derived features. Extra input columns pass through.
+def _parse_and_fill(raw: DataFrame, missing_year: int | None = None) -> DataFrame:
+    parsed = parse_movies(raw)
+    year = clamped_median_year(parsed).scalar() if missing_year is None else missing_year
+    return fill_missing(parsed, year)
 
-    Numbers are parsed, missing values filled, unrated and implausible records dropped, and of a
-    film's remaining records the one with the most votes is kept.
 
-    Naming ``columns`` gives the same rows as selecting them afterwards, but lets the scan and the
-    shuffle leave out the long text columns, which Spark would otherwise carry to break ties.
-    """
-    return _surviving_films(parse_and_fill(raw), columns)
+def _surviving_films(filled: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    plausible = filter_ranges(drop_unrated(filled))
+    if wanted:
+        plausible = plausible.drop(*_irrelevant_columns(filled.columns, wanted))
+    return add_features(dedup_by_key(plausible, ["movie_id"], survivor_order(plausible.columns)))
 
 
-def valid_movies(movies: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
-    """The films whose rating can be trusted: a score above zero from enough votes."""
-    return movies.filter(has_trusted_rating(min_votes))
+def _select(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return frame.select(*map(quoted, columns)) if columns else frame
 
 
-def clean_valid_movies(
-    raw: DataFrame, columns: Sequence[str] = (), min_votes: int = MIN_VOTES
-) -> DataFrame:
-    """``valid_movies`` of ``clean_movies``, without shuffling the records that have too few votes.
+def _tie_breakers(columns: Sequence[str]) -> list[str]:
+    ordered = [name for name in RAW_COLUMNS if name in columns]
+    ordered += [name for name in columns if name not in RAW_COLUMNS]
+    return [name for name in ordered if name not in ("movie_id", "rating_count")]
 
-    A film's record with the most votes wins, so those records can only win for an invalid film.
-    """
-    popular = parse_and_fill(raw).filter(F.col("rating_count") >= min_votes)
-    needed = list(dict.fromkeys([*columns, "rating_score", "rating_count"])) if columns else []
-    valid = _surviving_films(popular, needed).filter(F.col("rating_score") > 0)
-    return valid.select(*map(as_column, columns)) if columns else valid
 
+def _irrelevant_columns(columns: Sequence[str], wanted: Sequence[str]) -> list[str]:
+    """The tie-breakers after the last wanted one: they only part rows that agree in all wanted."""
+    sources = {FEATURES[name][0] if name in FEATURES else name for name in wanted}
+    breakers = _tie_breakers(columns)
+    last_needed = max((i for i, name in enumerate(breakers) if name in sources), default=-1)
+    return breakers[last_needed + 1 :]
 
-def with_director_list(movies: DataFrame) -> DataFrame:
-    """Add ``directors_clean``, delimited by slashes only, and its pieces as ``directors_array``."""
-    return movies.withColumns(
-        {
-            "directors_clean": normalize_directors("directors"),
-            "directors_array": split_directors("directors"),
-        }
-    )
 
+@cache
+def _stripped_number(name: str) -> Column:
+    return STRIPPING_READERS[name](name)
 
-def cast_lenient(
-    raw: DataFrame, columns: Sequence[str] = ("year", "rating_score", "rating_count")
-) -> DataFrame:
-    """Convert number columns as they are written; anything that is not a number gives null."""
-    return raw.withColumns({name: PLAIN_READERS[name](name) for name in columns})
 
+@cache
+def _feature(name: str) -> Column:
+    source, derive = FEATURES[name]
+    return derive(source)
 
-def plain_valid_rows(raw: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
-    """Keyed records with a plainly written year and a trusted rating; repeats and outliers stay."""
-    converted = cast_lenient(require_key(raw))
-    return converted.filter(has_trusted_rating(min_votes) & F.isnotnull("year"))
+
+@cache
+def _is_rated() -> Column:
+    return F.isnotnull("rating_score") | F.isnotnull("rating_count")
+
+
+@cache
+def _in_range(column: str, lowest: float, highest: float) -> Column:
+    return F.coalesce(as_column(column).between(lowest, highest), F.lit(True))
+
+
+@cache
+def _ascending(column: str) -> Column:
+    return F.asc_nulls_last(quoted(column))

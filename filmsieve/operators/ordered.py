@@ -58,9 +58,12 @@ def all_but_first(
         hot = skew.hot_keys(frame, keys)
     shares = skew.with_salt(frame, keys, hot, F.spark_partition_id())
     placed = shares.withColumn(_PLACE, _place([*keys, skew.SALT], order))
-    finalists = placed.filter((F.col(_PLACE) == 1) & (F.col(skew.SALT_COUNT) > 1))
+    leads_share = F.col(_PLACE) == 1
+    final_round = F.when(leads_share, -1).otherwise(F.col(skew.SALT))
     return (
-        placed.unionByName(finalists.withColumn(_PLACE, _place(keys, order)))
+        placed.filter(~leads_share | (F.col(skew.SALT_COUNT) > 1))
+        .withColumn(skew.SALT, final_round)
+        .withColumn(_PLACE, F.greatest(_PLACE, _place([*keys, skew.SALT], order)))
         .filter(F.col(_PLACE) > 1)
         .drop(_PLACE, skew.SALT, skew.SALT_COUNT)
     )

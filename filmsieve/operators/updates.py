@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmsieve.functions.periods import week_start
+from filmsieve.operators.barriers import with_computed
 from filmsieve.operators.cleaning import parse_numbers, value_fault
 from filmsieve.operators.distributions import value_distribution
 from filmsieve.operators.entries import unnest
@@ -25,7 +26,7 @@ def judge_updates(deliveries: DataFrame) -> DataFrame:
         .when(F.isnull("crawled_at"), "no_crawl_time")
         .when(~F.col("delisted"), value_fault())
     )
-    return parse_numbers(deliveries).withColumn("reason", reason)
+    return with_computed(parse_numbers(deliveries), "reason", reason)
 
 
 def accepted_deliveries(deliveries: DataFrame) -> DataFrame:

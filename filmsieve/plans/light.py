@@ -7,13 +7,14 @@ from filmsieve.jobs.year_average import cached_ratings
 from filmsieve.operators.cleaning import plain_valid_rows
 from filmsieve.plans.inputs import raw_records
 from filmsieve.reports.ratings import year_average
+from filmsieve.session import single_row
 
 
 def cached_valid_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the validly rated raw records into the cache and count them."""
     with cached_ratings(raw_records(spark, data_dir)) as ratings:
         valid_count = F.lit(ratings.count()).cast("long")
-    return spark.range(1, numPartitions=1).select(valid_count.alias("valid_count"))
+    return single_row(spark, valid_count.alias("valid_count"))
 
 
 def plain_year_average(spark: SparkSession, data_dir: str) -> DataFrame:

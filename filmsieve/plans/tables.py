@@ -6,7 +6,7 @@ from filmsieve.jobs import history, publish, views
 from filmsieve.jobs.ingest import load_archive
 from filmsieve.jobs.upsert import FilmTable
 from filmsieve.operators import updates
-from filmsieve.operators.cleaning import median_year
+from filmsieve.operators.cleaning import clean_movies, median_year
 from filmsieve.plans.inputs import films, parsed_records, raw_records
 from filmsieve.sources.tables import read_table
 from filmsieve.workspace import materialize, scratch_folder
@@ -51,10 +51,12 @@ def yearly_trend_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The stored editions of the yearly trend, one for each week of the feed."""
+    median = median_year(parsed_records(spark, data_dir))
+    columns = ("movie_id", "year", "rating_score", "rating_count")
     return history.refresh_yearly_trend(
-        films(spark, data_dir, "movie_id", "year", "rating_score", "rating_count"),
+        clean_movies(raw_records(spark, data_dir), columns, median),
         read_table(spark, data_dir, "movie_updates"),
-        median_year(parsed_records(spark, data_dir)),
+        median,
         output or scratch_folder(spark, "trend"),
     )
 

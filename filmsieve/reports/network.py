@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filmsieve.functions.lists import distinct_directors
 from filmsieve.operators import graph
+from filmsieve.session import single_row
 
 
 def director_components(movies: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def director_distances(movies: DataFrame) -> DataFrame:
     crews = graph.memberships_of(movies, distinct_directors())
     best = graph.degrees(crews).orderBy(F.desc("degree"), "node").first()
     hub = F.lit(best["node"] if best else None).cast("string")
-    start = movies.sparkSession.range(1).select(hub.alias("node"))
+    start = single_row(movies.sparkSession, hub.alias("node"))
     return (
         graph.nodes(crews)
         .join(graph.hops_from(graph.linked(crews), start), "node", "left")

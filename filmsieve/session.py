@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs run many plans that share stages; the default of 100 classes recompiles them often.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream lists the files of each batch anew, by default with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
@@ -32,6 +34,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def single_row(spark: SparkSession, *values: Column) -> DataFrame:
+    """A frame of one row of constants, made without starting a Python worker."""
+    return spark.range(1, numPartitions=1).select(*values)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Repartition a scan that is too small to occupy every core, before costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the user has not chosen."""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmsieve.operators.entries import unnest
+from filmsieve.operators.barriers import with_computed
 from filmsieve.schema import CORRUPT_RECORD, RAW_COLUMNS
 from filmsieve.sources.csv_files import read_csv
 from filmsieve.sources.packed import field_texts, field_value, list_files, record_texts
@@ -29,7 +29,7 @@ def _fault_counts(surplus_fields: Column, fields: Column, key: Column) -> list[C
 
 def audit_packed(files: DataFrame, width: int = len(RAW_COLUMNS)) -> DataFrame:
     """Audit a packed table of files whose records should have ``width`` fields."""
-    sized = unnest(files, F.array(F.octet_length("content").cast("long")), "byte_size")
+    sized = with_computed(files, "byte_size", F.octet_length("content").cast("long"))
     records = sized.withColumn("record", F.explode_outer(record_texts("content")))
     counts = _fault_counts(
         F.array_size("fields") - width, F.slice("fields", 1, width), field_value(F.get("fields", 0))
