@@ -105,12 +105,13 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
+    """Where each node ends up after three moves to the neighbour with the least hash, if lower."""
     node_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in ("node", "other"))
     winner = F.when(node_hash <= other_hash, F.col("node")).otherwise(F.col("other"))
     bid = F.struct(F.least(node_hash, other_hash), winner.alias("name")).alias("bid")
     offers = edges.select(bid, F.explode(F.array("node", "other")).alias("node"))
-    return materialize(offers.groupBy("node").agg(F.min("bid")["name"].alias("leader")), "leaders")
+    nearest = materialize(offers.groupBy("node").agg(F.min("bid")["name"].alias("leader")), "bids")
+    return materialize(_follow(_follow(nearest, "leader", nearest), "leader", nearest), "leaders")
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
