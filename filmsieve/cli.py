@@ -112,6 +112,8 @@ def _stream(spark: SparkSession, args: Namespace) -> Results:
         stream = text_files.stream_lines(spark, args.source, args.files_per_batch)
     else:
         stream = tables.stream_table(spark, args.source, "movie_updates", args.files_per_batch)
+        if args.max_disorder:
+            stream = stream.withWatermark("received_at", args.max_disorder)
     inputs = [publish.read_movies(spark, args.catalog)] if kind is GenreActivity else []
     live = kind(spark, args.output, *inputs)
     live.start(stream, args.every).awaitTermination()
@@ -154,6 +156,10 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "table", "source", "output")
     stream.add_argument("--every", help="keep running with this trigger, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=tables.FILES_PER_BATCH)
+    stream.add_argument(
+        "--max-disorder",
+        help="bound the state: updates land at most this far out of order, such as '2 days'",
+    )
     stream.add_argument("--catalog", help=f"for genre-activity: {_HELP['catalog']}")
     query = command("query", _query, "name", "data_dir")
     query.add_argument("--output", help=_HELP["output"])

@@ -8,6 +8,7 @@ from filmsieve.schema import ACCLAIMED_SCORE, HIGH_SCORE, MEDIUM_SCORE, MIN_VOTE
 
 # The levels of a scored film, best first.
 RATING_LEVELS = ("high", "medium", "low")
+UNSCORED_LEVEL = "unknown"
 
 # The catalogue's home country, and the report labels of the four production classes.
 HOME_COUNTRY = "中国"
@@ -25,7 +26,7 @@ def rating_level(score: ColumnOrName) -> Column:
         F.when(score < MEDIUM_SCORE, low)
         .when(score < HIGH_SCORE, medium)
         .when(score.isNotNull(), high)
-        .otherwise("unknown")
+        .otherwise(UNSCORED_LEVEL)
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filmsieve.functions.lists import distinct_countries, distinct_directors, distinct_genres
 from filmsieve.models.holdout import is_training
-from filmsieve.operators.skew import join_lookup
+from filmsieve.operators.skew import measured_join
 from filmsieve.workspace import materialize
 
 # The regression has one coefficient for each of the most common tags.
@@ -49,16 +49,17 @@ def estimate(
         (F.col("label") - F.col("usual")).alias("residual"),
         F.explode_outer("crew").alias("director"),
     )
-    careers = (
+    careers = materialize(
         credits.dropna(subset=["director", "residual"])
         .groupBy("director")
-        .agg(F.sum("residual").alias("residuals"), F.count("*").alias("films"))
+        .agg(F.sum("residual").alias("residuals"), F.count("*").alias("films")),
+        "careers",
     )
     other_residuals = F.col("residuals") - F.coalesce("residual", F.lit(0.0))
     other_films = F.col("films") - F.isnotnull("residual").cast("int")
     effect = F.when(other_films > 0, other_residuals / (other_films + damping))
     return (
-        join_lookup(credits, careers, ["director"], spread_by=F.struct(*keep), how="left")
+        measured_join(credits, careers, ["director"], spread_by=F.struct(*keep), how="left")
         .groupBy(*keep)
         .agg((F.max("usual") + F.coalesce(F.avg(effect), F.lit(0.0))).alias("estimate"))
     )

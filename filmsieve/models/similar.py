@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from filmsieve.functions.lists import distinct_countries, distinct_directors, distinct_genres
 from filmsieve.operators.barriers import with_computed
 from filmsieve.operators.ordered import top_per_group
-from filmsieve.operators.skew import join_lookup
+from filmsieve.operators.skew import measured_join
 from filmsieve.schema import UNKNOWN
 from filmsieve.session import spread
 from filmsieve.workspace import materialize
@@ -41,10 +41,10 @@ def similar_films(valid: DataFrame, k: int = 5, subset_tags: int = 10) -> DataFr
         "profiles",
     )
     partners = _partner_profiles(profiles, k + 1, subset_tags)
-    nearest = _nearest_films(profiles, partners, k + 1)
+    nearest = materialize(_nearest_films(profiles, partners, k + 1), "nearest")
     others = F.filter("nearest", lambda film: film["similar_movie_id"] != F.col("movie_id"))
     return (
-        join_lookup(films, nearest, ["tags"], spread_by="movie_id")
+        measured_join(films, nearest, ["tags"], spread_by="movie_id")
         .select("movie_id", F.posexplode(F.slice(others, 1, k)).alias("position", "film"))
         .select(
             "movie_id",

@@ -10,7 +10,7 @@ from filmsieve.functions.text import match_title
 from filmsieve.operators import cleaning
 from filmsieve.operators.barriers import with_computed
 from filmsieve.operators.ordered import all_but_first
-from filmsieve.operators.skew import hot_keys, join_lookup
+from filmsieve.operators.skew import hot_keys, measured_join
 from filmsieve.workspace import materialize
 
 
@@ -132,5 +132,5 @@ def relisted_films(movies: DataFrame) -> DataFrame:
         )
         .filter(F.col("listing_count") > 1)
     )
-    relisted = join_lookup(listings, groups, identity, spread_by="movie_id")
+    relisted = measured_join(listings, materialize(groups, "groups"), identity, spread_by="movie_id")
     return relisted.select("movie_id", "main_movie_id", "listing_count")

@@ -2,36 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmsieve.operators.ordered import NamedValues, scan_groups
 
 
 def cumulate(
-    counts: DataFrame, value: str, keys: Sequence[str] = (), totals: NamedValues | None = None
+    counts: DataFrame,
+    value: str,
+    keys: Sequence[str] = (),
+    few_values: bool = False,
+    totals: NamedValues | None = None,
 ) -> DataFrame:
     """Add three row counts to a frame with one ``count`` per group and non-null number ``value``.
 
     ``below`` counts the group's rows with a smaller value, ``at_most`` adds those with this one,
     and ``group_size`` counts them all. ``totals`` names further values to sum over each group.
+
+    A group's values are shared among tasks, unless there are ``few_values``, as on a rating scale.
     """
-    # Square roots cut the 32-bit integers into under 100,000 slices of under 100,000 values each.
-    root = F.floor(F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double"))))
-    scanned = scan_groups(
-        counts,
-        keys,
-        [value],
-        running={"at_most": "count"},
-        overall={"group_size": "count", **(totals or {})},
-        slice_by=root,
-    )
+    overall = {"group_size": "count", **(totals or {})}
+    if few_values:
+        group = Window.partitionBy(*keys)
+        sums = {name: F.sum(amount).over(group) for name, amount in overall.items()}
+        scanned = counts.withColumns({"at_most": F.sum("count").over(group.orderBy(value)), **sums})
+    else:
+        # Square roots cut the 32-bit integers into under 100,000 slices of under 100,000 values.
+        root = F.floor(F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double"))))
+        scanned = scan_groups(
+            counts, keys, [value], running={"at_most": "count"}, overall=overall, slice_by=root
+        )
     return scanned.withColumn("below", F.col("at_most") - F.col("count"))
 
 
-def value_distribution(frame: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+def value_distribution(
+    frame: DataFrame, value: str, keys: Sequence[str] = (), few_values: bool = False
+) -> DataFrame:
     """One row per group and distinct non-null ``value``, with the counts of ``cumulate``."""
-    return cumulate(frame.filter(F.isnotnull(value)).groupBy(*keys, value).count(), value, keys)
+    counts = frame.filter(F.isnotnull(value)).groupBy(*keys, value).count()
+    return cumulate(counts, value, keys, few_values)
 
 
 def side_of_median() -> Column:

@@ -13,7 +13,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmsieve.operators.skew import fits_broadcast, hot_keys, join_lookup, skew_join
+from filmsieve.operators.skew import fits_broadcast, hot_keys, measured_join, skew_join
 from filmsieve.workspace import RollingState, materialize
 
 _STEPS_PER_CHECKPOINT = 4
@@ -91,7 +91,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return join_lookup(roots, components, ["leader"], spread_by="node").drop("leader")
+    named = measured_join(roots, components, ["leader"], spread_by="node")
+    return named.drop("leader")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,10 +60,10 @@ def all_but_first(
     shares = skew.with_salt(frame, keys, hot, F.spark_partition_id())
     placed = shares.withColumn(_PLACE, _place([*keys, skew.SALT], order))
     leads_share = F.col(_PLACE) == 1
-    final_round = F.when(leads_share, -1).otherwise(F.col(skew.SALT))
+    meeting_place = F.when(leads_share, -1).otherwise(F.col(skew.SALT))
     return (
         placed.filter(~leads_share | (F.col(skew.SALT_COUNT) > 1))
-        .withColumn(skew.SALT, final_round)
+        .withColumn(skew.SALT, meeting_place)
         .withColumn(_PLACE, F.greatest(_PLACE, _place([*keys, skew.SALT], order)))
         .filter(F.col(_PLACE) > 1)
         .drop(_PLACE, skew.SALT, skew.SALT_COUNT)
@@ -72,21 +73,18 @@ def all_but_first(
 def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 in ``order`` with one parallel sort.
 
-    Each sorted slice counts its own rows, and a table with one row per slice says where it starts.
+    Each sorted slice counts its own rows, and one number per slice says where it starts.
     """
     positions = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(ordered.withColumns(positions), "slices")
-    so_far = Window.orderBy(_SLICE)
-    shift = F.sum("rows").over(so_far) - F.col("rows") - F.col("first") + 1
-    shifts = (
-        sliced.groupBy(_SLICE)
-        .agg(F.count("*").alias("rows"), F.min(_PLACE).alias("first"))
-        .select(_SLICE, shift.alias("_shift"))
-    )
-    return sliced.join(F.broadcast(shifts), _SLICE).select(
-        *map(as_column, frame.columns), (F.col(_PLACE) + F.col("_shift")).alias(name)
-    )
+    extents = sorted(sliced.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect())
+    shifts, start = np.zeros(extents[-1][0] + 1 if extents else 1, np.int64), 1
+    for number, first_place, rows in extents:
+        shifts[number] = start - first_place
+        start += rows
+    numbered = sliced.withColumn(name, F.col(_PLACE) + F.get(F.lit(shifts), _SLICE))
+    return numbered.drop(_SLICE, _PLACE)
 
 
 def scan_groups(

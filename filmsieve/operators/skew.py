@@ -90,7 +90,7 @@ def skew_join(
     return shares.join(copies, [*keys, SALT], how).drop(SALT)
 
 
-def join_lookup(
+def measured_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
@@ -98,8 +98,10 @@ def join_lookup(
     how: str = "inner",
     hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Store and measure ``lookup``; broadcast it if it is small, else use ``skew_join``."""
-    lookup = materialize(lookup, "lookup")
+    """Broadcast ``lookup`` if it measures small, and otherwise use ``skew_join``.
+
+    Measuring evaluates ``lookup`` once more, so store it first if it is costly.
+    """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return skew_join(facts, lookup, keys, spread_by, how, hot)

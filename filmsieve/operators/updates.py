@@ -11,7 +11,7 @@ from filmsieve.operators.cleaning import parse_numbers, value_fault
 from filmsieve.operators.distributions import value_distribution
 from filmsieve.operators.entries import unnest
 from filmsieve.operators.ordered import first_per_group, scan_groups
-from filmsieve.operators.skew import join_lookup
+from filmsieve.operators.skew import measured_join
 from filmsieve.workspace import materialize
 
 
@@ -138,5 +138,5 @@ def weekly_vote_gains(movies: DataFrame, deliveries: DataFrame) -> DataFrame:
     ranks = value_distribution(gains, "vote_gain", ["week_start"]).select(
         *keys, (F.col("group_size") - F.col("at_most") + 1).alias("gain_rank")
     )
-    ranked = join_lookup(gains, ranks, keys, spread_by="movie_id", how="left")
+    ranked = measured_join(gains, materialize(ranks, "ranks"), keys, "movie_id", how="left")
     return ranked.select(*gains.columns, "gain_rank")

@@ -1,4 +1,3 @@
--- The exact median, which the query's sketch equals while a year has under 20,000 films.
 -- uses: valid_movies
 SELECT movie_id, year, title, rating_score, rating_count,
     quantile_disc(rating_count, 0.5) OVER (PARTITION BY year) AS median_rating_count

@@ -45,7 +45,7 @@ def genre_stats(valid: DataFrame) -> DataFrame:
     score = exact_score("rating_score")
     median = F.max(F.when(side_of_median() == 0, score))
     return (
-        cumulate(counts, "rating_score", ["genre"])
+        cumulate(counts, "rating_score", ["genre"], few_values=True)
         .groupBy("genre")
         .agg(
             F.sum("count").alias("movie_count"),
@@ -163,7 +163,7 @@ def genre_country_decade_totals(valid: DataFrame) -> DataFrame:
 
 
 def vote_quantiles(
-    valid: DataFrame, percentiles: Sequence[int] = VOTE_PERCENTILES, accuracy: int = 1000
+    valid: DataFrame, percentiles: Sequence[int] = VOTE_PERCENTILES, accuracy: int = 400
 ) -> DataFrame:
     """Percentiles of the votes in every genre, each within n / ``accuracy`` places of exact."""
     fractions = [percentile / 100 for percentile in percentiles]

@@ -13,7 +13,7 @@ from filmsieve.operators.distributions import (
     value_distribution,
 )
 from filmsieve.operators.entries import unnest
-from filmsieve.operators.skew import hot_keys, join_lookup
+from filmsieve.operators.skew import hot_keys, measured_join
 from filmsieve.workspace import materialize
 
 RECENT_YEARS = (2014, 2023)
@@ -25,11 +25,14 @@ OVERHYPED_LABEL = "叫座不叫好"
 # Each standing with its label and its side of the median votes.
 _CATEGORIES = {"overlooked": (OVERLOOKED_LABEL, -1), "overhyped": (OVERHYPED_LABEL, 1)}
 
+# Columns with few distinct values, unlike the votes.
+_SCALES = ("rating_score",)
+
 
 def join_yearly_median(
-    valid: DataFrame, years: tuple[int, int] = RECENT_YEARS, accuracy: int | None = 40_000
+    valid: DataFrame, years: tuple[int, int] = RECENT_YEARS, accuracy: int | None = None
 ) -> DataFrame:
-    """Each film of those years beside its year's median votes; exact if ``accuracy`` is None."""
+    """Each film of those years beside its year's median votes, as ``lower_median`` finds them."""
     films = valid.filter(F.col("year").between(*years))
     # One row per year of the range, so safe to broadcast.
     medians = F.broadcast(lower_median(films, "rating_count", ["year"], accuracy))
@@ -87,8 +90,9 @@ def film_year_standing(valid: DataFrame) -> DataFrame:
     placed = films
     for value, figures in places.items():
         keys = ["year", value]
-        lookup = value_distribution(films, value, ["year"]).select(*keys, *figures)
-        placed = join_lookup(placed, lookup, keys, "movie_id", hot=hot_keys(films, keys))
+        distribution = value_distribution(films, value, ["year"], few_values=value in _SCALES)
+        lookup = materialize(distribution.select(*keys, *figures), "shares")
+        placed = measured_join(placed, lookup, keys, "movie_id", hot=hot_keys(films, keys))
     verdict = standing("rating_score", "side").alias("standing")
     return placed.select("movie_id", "year", "score_share", "votes_share", verdict)
 
@@ -104,9 +108,9 @@ def popularity_score_correlation(valid: DataFrame) -> DataFrame:
     cells = centred = materialize(counts, "cells")
     for value, measure in (("rating_score", F.col), ("rating_count", F.log)):
         keys = ["scope", value]
-        lookup = _deviations(cells, value, measure(value))
+        lookup = materialize(_deviations(cells, value, measure(value)), "deviations")
         cell = F.struct("rating_score", "rating_count")
-        centred = join_lookup(centred, lookup, keys, cell, hot=hot_keys(cells, keys))
+        centred = measured_join(centred, lookup, keys, cell, hot=hot_keys(cells, keys))
     figures = [
         F.coalesce(F.sum("count"), F.lit(0)).alias("movie_count"),
         _correlation("rating_score_offset", "rating_count_offset").alias("pearson"),
@@ -120,7 +124,8 @@ def popularity_score_correlation(valid: DataFrame) -> DataFrame:
 def _deviations(cells: DataFrame, value: str, measure: Column) -> DataFrame:
     """How far each value's measure and mean rank lie from the means of its scope."""
     counts = cells.groupBy("scope", value).agg(F.sum("count").alias("count"))
-    placed = cumulate(counts, value, ["scope"], totals={"measured": measure * F.col("count")})
+    totals = {"measured": measure * F.col("count")}
+    placed = cumulate(counts, value, ["scope"], few_values=value in _SCALES, totals=totals)
     size = F.col("group_size")
     # A constant must give exactly 0 rather than rounding noise.
     offset = F.when(F.col("count") < size, measure - F.col("measured") / size).otherwise(0.0)

@@ -1,10 +1,10 @@
 """How scores and votes are spread over the catalogue and over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmsieve.functions.exact import rounded_mean, rounded_ratio
-from filmsieve.functions.labels import RATING_LEVELS
+from filmsieve.functions.labels import RATING_LEVELS, UNSCORED_LEVEL
 
 TREND_YEARS = (2000, 2020)
 
@@ -17,11 +17,20 @@ def rating_level_counts(movies: DataFrame) -> DataFrame:
 
 def rating_level_share(valid: DataFrame) -> DataFrame:
     """The number and percentage of films per rating level, best level first."""
-    counts = valid.groupBy("rating_level").agg(F.count("*").alias("movie_count"))
-    # The window sees one row per level.
-    total = F.sum("movie_count").over(Window.partitionBy())
-    shares = counts.withColumn("percentage", rounded_ratio(F.col("movie_count") * 100, total, 2))
-    return shares.orderBy(F.array_position(F.lit(list(RATING_LEVELS)), F.col("rating_level")))
+    levels = [
+        F.struct(
+            F.lit(level).alias("rating_level"),
+            F.count_if(F.col("rating_level") == level).alias("movie_count"),
+        )
+        for level in (*RATING_LEVELS, UNSCORED_LEVEL)
+    ]
+    return (
+        valid.agg(F.array(*levels).alias("levels"), F.count("*").alias("films"))
+        .select(F.inline("levels"), "films")
+        .filter(F.col("movie_count") > 0)
+        .withColumn("percentage", rounded_ratio(F.col("movie_count") * 100, "films", 2))
+        .drop("films")
+    )
 
 
 def decade_avg_rating(movies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmsieve.functions.lists import distinct_genres, with_total
 from filmsieve.functions.text import has_words, words
 from filmsieve.operators.ordered import top_per_group
-from filmsieve.operators.skew import join_lookup
+from filmsieve.operators.skew import measured_join
 from filmsieve.workspace import materialize
 
 # A frequent-items sketch with m counters is off by less than 3.5 n / m.
@@ -83,7 +83,7 @@ def genre_summary_words(movies: DataFrame, k: int = 10) -> DataFrame:
     )
     usage = counts.filter(F.isnotnull("word")).withColumn("all_films", in_any_genre)
     films, genre_size = (F.col(name).cast("decimal(18,0)") for name in ("films", "genre_size"))
-    scored = join_lookup(usage.filter(F.isnotnull("genre")), sizes, ["genre"], "word").withColumn(
+    scored = measured_join(usage.filter(F.isnotnull("genre")), sizes, ["genre"], "word").withColumn(
         "surplus", F.col("genre_films") * films - genre_size * F.col("all_films")
     )
     leaders = top_per_group(scored, ["genre"], [F.desc("surplus"), "word"], k)

@@ -5,18 +5,22 @@ the fields by position; without it, the names come from the header of one of the
 """
 
 from collections.abc import Sequence
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmsieve.functions import ColumnOrName, as_column
+from filmsieve.functions import as_column
 from filmsieve.schema import CORRUPT_RECORD, RAW_COLUMNS, text_schema
+from filmsieve.sources.csv_splitting import PIECE_COLUMNS, split_large_files
+from filmsieve.sources.listing import file_name
 from filmsieve.sources.tables import FILES_PER_BATCH
 
+# One task reads this much in well under a minute; larger files are cut into pieces first.
+MAX_FILE_BYTES = 512 * 1024 * 1024
+
 # Spark's own detection of line ends merges records in a file that mixes LF and CRLF, and rewrites
 # line breaks inside quotes. So records end at LF here, and a CR before it is removed afterwards.
-_DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
+_DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
 
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
@@ -24,23 +28,28 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.csv(path, header=True, escape='"').columns
 
 
-def file_name(uri: ColumnOrName = "_metadata.file_path") -> Column:
-    """The last part of a file's URI as plain text; by default, that of the row's own file."""
-    encoded = F.substring_index(uri, "/", -1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
 def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    strict: bool = False,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """One row per record, after its ``file_name``. Quoted fields may hold line breaks.
 
     With ``strict``, a record with too few or too many fields also has its text in the column
-    ``CORRUPT_RECORD``. Files are read in parallel, but each one by a single task.
+    ``CORRUPT_RECORD``. A file above ``max_file_bytes`` is shared among many tasks.
     """
     columns = columns or header_columns(spark, path)
-    schema = text_schema([*columns, CORRUPT_RECORD] if strict else columns)
-    return _tidy(spark.read.csv(path, schema, multiLine=True, **_DIALECT), columns)
+    fields = [*columns, CORRUPT_RECORD] if strict else columns
+    files = spark.read.csv(path, text_schema(fields), header=True, multiLine=True, **_DIALECT)
+    folder = split_large_files(spark, path, max_file_bytes)
+    if folder is None:
+        return _trim_line_ends(_named(files), columns)
+    small = _named(files.filter(F.col("_metadata.file_size") <= max_file_bytes))
+    piece_schema = text_schema([*fields, *PIECE_COLUMNS])
+    pieces = spark.read.csv(folder, piece_schema, multiLine=True, **_DIALECT).drop("piece")
+    return _trim_line_ends(small.unionByName(pieces), columns)
 
 
 def read_csv_lines(
@@ -48,11 +57,12 @@ def read_csv_lines(
 ) -> DataFrame:
     """One row per line, after its ``file_name``.
 
-    Large files are split across tasks and unused columns are skipped, at the price that a quoted
-    line break cuts its record in two.
+    This is the faster read, as it skips unused columns and splits large files without copying them.
+    The price is that a quoted line break cuts its record in two.
     """
     columns = columns or header_columns(spark, path)
-    return _tidy(spark.read.csv(path, text_schema(columns), **_DIALECT), columns)
+    lines = spark.read.csv(path, text_schema(columns), header=True, **_DIALECT)
+    return _trim_line_ends(_named(lines), columns)
 
 
 def stream_csv(
@@ -61,24 +71,26 @@ def stream_csv(
     files_per_batch: int = FILES_PER_BATCH,
     columns: Sequence[str] = RAW_COLUMNS,
 ) -> DataFrame:
-    """``read_csv`` as a stream of the files that land in ``folder``."""
+    """``read_csv`` as a stream of the files that land in ``folder``, each read by one task."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _tidy(reader.csv(folder, text_schema(columns), multiLine=True, **_DIALECT), columns)
+    files = reader.csv(folder, text_schema(columns), header=True, multiLine=True, **_DIALECT)
+    return _trim_line_ends(_named(files), columns)
 
 
-def _tidy(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the file name, drop empty CRLF lines, and take the CR off each record's last field."""
+def _named(records: DataFrame) -> DataFrame:
+    return records.select(file_name().alias("file_name"), "*")
+
+
+def _trim_line_ends(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop empty CRLF lines, and take the CR off the field that ends each CRLF record."""
     fields = [as_column(name) for name in columns]
-    ends = [after.isNull() for _, after in zip_longest(fields, fields[1:], fillvalue=F.lit(None))]
-    trimmed = {
-        name: F.when(is_last & field.endswith("\r"), F.left(field, F.length(field) - 1)).otherwise(
-            field
-        )
-        for name, field, is_last in zip(columns, fields, ends, strict=True)
-    }
-    return (
-        records.select(file_name().alias("file_name"), "*")
-        .filter(~(fields[0].eqNullSafe("\r") & ends[0]))
-        .withColumns(trimmed)
-        .withColumns({name: F.nullif(as_column(name), F.lit("")) for name in columns})
-    )
+    is_last = [*[following.isNull() for following in fields[1:]], F.lit(True)]
+    is_empty_line = fields[0].eqNullSafe("\r") & is_last[0]
+    trimmed = dict(zip(columns, map(_without_cr, fields, is_last), strict=True))
+    return records.filter(~is_empty_line).withColumns(trimmed)
+
+
+def _without_cr(field: Column, is_last: Column) -> Column:
+    # Null if nothing but the CR is there.
+    before_cr = F.regexp_substr(field, F.lit(r"(?s)\A.+(?=\r\z)"))
+    return F.when(is_last & field.endswith("\r"), before_cr).otherwise(field)

@@ -1,0 +1,65 @@
+"""Cutting oversized CSV files into pieces that many tasks can read.
+
+Spark gives a file with quoted line breaks to a single task, because a line end in the middle of it
+may lie inside quotes. But most lines with a quote end outside quotes however they began, and lines
+without one change nothing. So the file is scanned as plain lines, in parallel blocks, and is cut
+after each block whose end is provably the end of a record.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from filmsieve.sources.csv_syntax import ENDS_IN_OPEN_QUOTES
+from filmsieve.sources.listing import file_name
+from filmsieve.workspace import materialize, scratch_folder
+
+# The partition columns of a folder of pieces.
+PIECE_COLUMNS = ("file_name", "piece")
+
+
+def split_large_files(spark: SparkSession, path: str, max_bytes: int) -> str | None:
+    """Write the files above ``max_bytes`` as headerless pieces; return their folder, if any."""
+    large = spark.read.text(path, lineSep="\n").filter(F.col("_metadata.file_size") > max_bytes)
+    if large.isEmpty():
+        return None
+    lines = materialize(
+        large.select(
+            "value",
+            file_name().alias("file_name"),
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+        ),
+        "lines",
+    )
+    # One small row per block of the scan, which Spark's own plan has already held.
+    placed = lines.join(F.broadcast(_pieces(lines)), ["file", "block"])
+    is_header = (F.col("block") == 0) & (F.col("position") == F.col("first_position"))
+    folder = scratch_folder(spark, "pieces")
+    (
+        placed.filter(~is_header)
+        .repartition("piece")
+        .sortWithinPartitions(*PIECE_COLUMNS, "block", "position")
+        .select(*PIECE_COLUMNS, "value")
+        .write.partitionBy(*PIECE_COLUMNS)
+        .mode("append")
+        .text(folder, lineSep="\n")
+    )
+    return folder
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """The ``piece`` that each block of each file belongs to."""
+    opens = F.col("value").rlike(ENDS_IN_OPEN_QUOTES)
+    stays_open = F.concat(F.lit('"'), "value").rlike(ENDS_IN_OPEN_QUOTES)
+    matters = F.col("value").contains('"') & (opens | ~stays_open)
+    blocks = lines.groupBy("file", "block").agg(
+        F.min("position").alias("first_position"),
+        F.max_by(~opens, F.when(matters, F.col("position"))).alias("ends_closed"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    closed_before = F.last("ends_closed", ignorenulls=True).over(
+        in_file.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    first_block = F.max(F.when(F.coalesce(closed_before, F.lit(True)), F.col("block"))).over(in_file)
+    return blocks.withColumn("piece", F.concat_ws("-", "file", first_block))

@@ -12,27 +12,12 @@ from pyspark.sql import functions as F
 from filmsieve.functions import ColumnOrName, as_column
 from filmsieve.operators.entries import unnest
 from filmsieve.schema import REQUIRED_COLUMNS
-from filmsieve.sources.csv_files import file_name
+from filmsieve.sources.csv_syntax import BYTE_ORDER_MARK, FIELD, QUOTED_TEXT, RECORD
+from filmsieve.sources.listing import file_name, list_files
 
 # Columns that older exports may have, beyond the required ones.
 OPTIONAL_COLUMNS = ("summary", "original_title", "runtime")
 
-# Possessive quantifiers keep Java's matcher off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = r"\x{feff}"
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``byte_size`` of every file, without opening any."""
-    files = spark.read.format("binaryFile").load(path)
-    sized = files.select(file_name().alias("file_name"), F.col("length").alias("byte_size"))
-    # A scan skips empty files, so the names come from Spark's listing instead.
-    uris = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    names = uris.select(file_name("uri").alias("file_name")).distinct()
-    return names.join(sized, "file_name", "left").fillna({"byte_size": 0})
-
 
 def pack_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder of small text files as a packed table. Each file must fit into a task's memory."""
@@ -45,25 +30,25 @@ def pack_files(spark: SparkSession, path: str) -> DataFrame:
 
 def record_texts(content: ColumnOrName) -> Column:
     """The text of every record after the header, without line ends and empty lines."""
-    pattern = rf"(?:\A{_BYTE_ORDER_MARK})?+({_RECORD})(?:\r?\n|\z)"
+    pattern = rf"(?:\A{BYTE_ORDER_MARK})?+({RECORD})(?:\r?\n|\z)"
     records = F.regexp_extract_all(content, F.lit(pattern), 1)
     return F.array_remove(F.slice(records, 2, F.octet_length(content)), "")
 
 
 def field_texts(record: ColumnOrName) -> Column:
     """A record's fields as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
 
 
 def field_value(field: Column) -> Column:
     """The value of a field as it is written; null if it is empty."""
-    inside = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1)
+    inside = F.regexp_extract(field, rf'\A"({QUOTED_TEXT})', 1)
     value = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
     return F.nullif(value.otherwise(field), F.lit(""))
 
 
 def _with_header(files: DataFrame, required: Sequence[str]) -> DataFrame:
-    line = F.regexp_extract("content", rf"\A{_BYTE_ORDER_MARK}?+({_RECORD})", 1)
+    line = F.regexp_extract("content", rf"\A{BYTE_ORDER_MARK}?+({RECORD})", 1)
     named = files.withColumn("header", F.transform(field_texts(line), field_value))
     return named.withColumn("missing_columns", F.array_except(F.lit(list(required)), "header"))
 

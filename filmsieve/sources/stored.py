@@ -148,15 +148,9 @@ class MergedTable:
         merged = self._merge(touched).select(*base.columns)
         return merged.unionByName(base.join(changed, self._keys, "left_anti"))
 
-    def rows_before(self, label: str, wanted: DataFrame) -> DataFrame | None:
-        """The rows that match a row of ``wanted`` in its columns, as batch ``label`` finds them.
-
-        Those columns must never change for a key. None if there is no earlier batch.
-        """
-        earlier = [part for part in self._live_parts() if _label(part) != label]
-        if not earlier:
-            return None
-        return self._merge(self._parts.read(*earlier).join(wanted, wanted.columns, "left_semi"))
+    def versions_before(self, label: str) -> DataFrame:
+        """The rows that batch ``label`` finds, also when it is repeated, not yet merged by key."""
+        return self._parts.read(*[part for part in self._existing_parts() if _label(part) != label])
 
     def superseded(self) -> list[str]:
         """The folders that a later attempt or a later base has replaced."""

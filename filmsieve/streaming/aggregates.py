@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from filmsieve.functions.periods import is_late, period_start
 from filmsieve.operators.updates import accepted_deliveries, judge_updates
 from filmsieve.reports.words import word_counts
-from filmsieve.streaming.live import LiveAggregate
+from filmsieve.streaming.live import LiveAggregate, each_update_once
 
 _HOUR = timedelta(hours=1)
 
@@ -30,10 +30,9 @@ class LatestFilms(LiveAggregate):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         update = F.struct("crawled_at", "update_id", "delisted", *self._VALUES).alias("update")
+        crawls = accepted_deliveries(stream).select("update_id", "received_at", "movie_id", update)
         return (
-            accepted_deliveries(stream)
-            .select("update_id", "movie_id", update)
-            .dropDuplicates(["update_id"])
+            each_update_once(crawls)
             .groupBy("movie_id")
             .agg(F.max("update").alias("last"), F.count("*").alias("update_count"))
             .select("movie_id", "last.*", "update_count")
@@ -55,18 +54,16 @@ class HourlyQuality(LiveAggregate):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         hour = period_start("received_at", _HOUR).alias("hour_start")
-        # A stream cannot count distinct values, so each update adds one row that has its flags.
-        first_deliveries = (
-            judge_updates(stream)
-            .select(
-                hour,
-                "update_id",
-                F.isnotnull("reason").alias("rejected"),
-                "delisted",
-                is_late(_HOUR).alias("late"),
-            )
-            .dropDuplicates(["update_id"])
+        flagged = judge_updates(stream).select(
+            hour,
+            "update_id",
+            "received_at",
+            "delisted",
+            F.isnotnull("reason").alias("rejected"),
+            is_late(_HOUR).alias("late"),
         )
+        # A stream cannot count distinct values, so each update adds one row that has its flags.
+        first_deliveries = each_update_once(flagged).drop("received_at")
         return (
             first_deliveries.unionByName(stream.select(hour), allowMissingColumns=True)
             .groupBy("hour_start")

@@ -11,7 +11,7 @@ from filmsieve.functions.periods import is_late, period_start
 from filmsieve.operators.updates import accepted_deliveries
 from filmsieve.schema import UNKNOWN
 from filmsieve.sources.stored import Editions, MergedTable
-from filmsieve.streaming.live import LiveTable, batch_label
+from filmsieve.streaming.live import LiveTable, batch_label, each_update_once
 from filmsieve.workspace import materialize
 
 WINDOW_HOURS = 24
@@ -54,13 +54,9 @@ class GenreActivity(LiveTable):
             self.windows.add(label, _window_tallies(on_time, catalogue))
 
         too_late = is_late(ALLOWED_DELAY).alias("too_late")
-        return (
-            accepted_deliveries(stream)
-            .filter(~F.col("delisted"))
-            .select("update_id", "movie_id", "crawled_at", "received_at", "rating_score", too_late)
-            .dropDuplicates(["update_id"])
-            .writeStream.foreachBatch(apply)
-        )
+        listed = accepted_deliveries(stream).filter(~F.col("delisted"))
+        columns = ("update_id", "movie_id", "crawled_at", "received_at", "rating_score")
+        return each_update_once(listed.select(*columns, too_late)).writeStream.foreachBatch(apply)
 
 
 def _window_tallies(crawls: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -73,7 +69,7 @@ def _window_tallies(crawls: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.sum(score).alias("scores"),
     )
     # An outer join would shuffle the whole catalogue for every batch; this only scans it.
-    crawled = catalogue.join(crawls.select("movie_id"), "movie_id", "left_semi")
+    crawled = catalogue.join(crawls.select("movie_id").distinct(), "movie_id", "left_semi")
     per_genre = (
         per_film.join(crawled, "movie_id", "left")
         .withColumn("genre", F.explode_outer("genres"))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from filmsieve.operators.cleaning import parse_movies
 from filmsieve.operators.updates import judge_updates
 from filmsieve.schema import RAW_COLUMNS, UPDATE_SCHEMA, text_schema
-from filmsieve.streaming.live import LiveTable
+from filmsieve.streaming.live import LiveTable, each_update_once
 
 
 class _AppendedTable(LiveTable):
@@ -52,8 +52,7 @@ class CleanUpdates(_AppendedTable):
     partition_by = ("verdict",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # No watermark: a delivery may be repeated after any time, and none may be dropped as late.
-        once = stream.dropDuplicates(["update_id"]).withColumn("raw", F.struct(*RAW_COLUMNS))
+        once = each_update_once(stream).withColumn("raw", F.struct(*RAW_COLUMNS))
         rejected = F.isnotnull("reason")
         return judge_updates(once).withColumns(
             {

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filmsieve.functions.labels import has_trusted_rating, rating_level
 from filmsieve.operators.ordered import first_per_group, scan_groups
-from filmsieve.operators.updates import accepted_deliveries
-from filmsieve.sources.stored import MergedTable
-from filmsieve.streaming.live import LiveTable, batch_label
+from filmsieve.operators.skew import measured_join
+from filmsieve.operators.updates import accepted_deliveries, newest_first
+from filmsieve.streaming.live import LiveTable, batch_label, stamped, upsert_table
 
 # A film's timeline is cut into pieces of this length, so that no task has to sort all of it.
 _SLICE_SECONDS = 3600
@@ -24,7 +24,7 @@ class LevelChanges(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.verdicts = MergedTable(spark, f"{output}/verdicts", ["update_id"], _last_verdicts)
+        self.verdicts = upsert_table(spark, f"{output}/verdicts", ["update_id"])
 
     def read(self) -> DataFrame:
         changes = self.verdicts.read().filter(F.col("old_level") != F.col("new_level"))
@@ -40,24 +40,31 @@ class LevelChanges(LiveTable):
 
     def _apply(self, crawls: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        known = self.verdicts.rows_before(label, crawls.select("movie_id"))
-        rows = crawls.withColumns({"is_new": F.lit(True), "logged": F.lit(None).cast("string")})
-        if known is not None:
-            rows = rows.union(known.select(*crawls.columns, F.lit(False), "old_level"))
-        timelines = rows.groupBy(*crawls.columns).agg(
-            F.every("is_new").alias("is_new"), F.max("logged").alias("logged")
+        # Only stored rows have a batch id, so they win over a repeated delivery.
+        unjudged = {"old_level": F.lit(None), "batch_id": F.lit(None), "settled": F.lit(False)}
+        rows = crawls.withColumns(unjudged)
+        if batch_id:
+            rows = rows.unionByName(_of_crawled_films(self.verdicts.versions_before(label), crawls))
+        # Of a film's settled updates only the last one is needed, as the level to start from.
+        timelines = first_per_group(
+            rows.withColumn("open_id", F.when(~F.col("settled"), F.col("update_id"))),
+            ["movie_id", "open_id"],
+            [*newest_first(), F.desc_nulls_last("batch_id")],
         )
         judged = scan_groups(
-            timelines,
+            timelines.withColumnRenamed("old_level", "logged"),
             ["movie_id"],
             ["crawled_at", "update_id"],
             previous={"old_level": "new_level"},
             slice_by=F.floor(F.unix_seconds("crawled_at") / _SLICE_SECONDS),
         )
-        changed = judged.filter(F.col("is_new") | ~F.col("old_level").eqNullSafe(F.col("logged")))
-        stamp = F.lit(batch_id).cast("long").alias("batch_id")
-        self.verdicts.add(label, changed.select(*crawls.columns, "old_level", stamp))
+        is_news = F.isnull("batch_id") | ~F.col("old_level").eqNullSafe(F.col("logged"))
+        changed = judged.filter(~F.col("settled") & is_news).select(*crawls.columns, "old_level")
+        self.verdicts.add(label, stamped(changed, batch_id))
 
 
-def _last_verdicts(rows: DataFrame) -> DataFrame:
-    return first_per_group(rows, ["update_id"], [F.desc("batch_id")])
+def _of_crawled_films(stored: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The stored rows of the batch's films; ``settled`` if they precede all of the film's crawls."""
+    since = crawls.groupBy("movie_id").agg(F.min("crawled_at").alias("since"))
+    found = measured_join(stored, since, ["movie_id"], spread_by="update_id")
+    return found.withColumn("settled", F.col("crawled_at") < F.col("since")).drop("since")

@@ -1,6 +1,8 @@
 """What all live tables share: starting, resuming, and storing the changes of each batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,28 @@ STATE_SETTINGS = {
 
 
 def batch_label(batch_id: int) -> str:
-    """The label under which a micro-batch is stored."""
-    return f"batch-{batch_id}"
+    """The label under which a micro-batch is stored. Labels sort in the order of the batches."""
+    return f"batch-{batch_id:010d}"
+
+
+def each_update_once(deliveries: DataFrame) -> DataFrame:
+    """Drop repeated deliveries from a stream, which are equal in ``update_id`` and ``received_at``.
+
+    Every update is remembered for good, unless the stream has a watermark on ``received_at``. That
+    bounds the state, and loses nothing as long as files land in order of receipt within its delay.
+    """
+    return deliveries.dropDuplicates(["update_id", "received_at"])
+
+
+def upsert_table(spark: SparkSession, root: str, keys: Sequence[str]) -> MergedTable:
+    """A table of ``stamped`` rows, in which a later batch replaces the rows with the same keys."""
+    newest = partial(first_per_group, keys=keys, order=[F.desc("batch_id")])
+    return MergedTable(spark, root, keys, newest)
+
+
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows with the ``batch_id`` that has produced them."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
 class LiveTable(ABC):
@@ -59,7 +81,7 @@ class LiveAggregate(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.table = MergedTable(spark, f"{output}/table", self.keys, self._newest)
+        self.table = upsert_table(spark, f"{output}/table", self.keys)
 
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
@@ -72,8 +94,4 @@ class LiveAggregate(LiveTable):
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        stamped = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self.table.add(batch_label(batch_id), stamped)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, [F.desc("batch_id")])
+        self.table.add(batch_label(batch_id), stamped(changed, batch_id))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filmsieve.operators import yearly_totals
 from filmsieve.operators.updates import accepted_deliveries, latest_per_film
-from filmsieve.sources.stored import MergedTable
+from filmsieve.sources.stored import Editions, MergedTable
 from filmsieve.streaming.live import LiveTable, batch_label
 
 
@@ -14,17 +14,17 @@ class YearAverage(LiveTable):
     """Valid films, mean score and votes per year, counting each film by its last update.
 
     A stream cannot withdraw a row from an aggregate. So each batch looks up its own films, stores
-    those that it supersedes together with their former entry, and adds the difference to the
-    yearly totals. A repeated or outdated update supersedes nothing.
+    those that it supersedes together with their former entry, and publishes the previous batch's
+    totals plus the difference. A repeated or outdated update supersedes nothing.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.films = MergedTable(spark, f"{output}/films", ["movie_id"], latest_per_film)
-        self.totals = MergedTable(spark, f"{output}/totals", ["year"], yearly_totals.add_up)
+        self.totals = Editions(spark, f"{output}/totals")
 
     def read(self) -> DataFrame:
-        return self.totals.read().select(
+        return self.totals.read(max(self.totals.names(), default=batch_label(0))).select(
             "year",
             F.col("films").alias("valid_count"),
             (F.col("scores").cast("double") / F.col("films")).alias("mean_score"),
@@ -38,15 +38,20 @@ class YearAverage(LiveTable):
 
     def _apply(self, crawls: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
-        known = self.films.rows_before(label, crawls.select("movie_id"))
-        version = F.struct("crawled_at", "update_id")
-        held = (crawls.limit(0) if known is None else known).select(
-            "movie_id", version.alias("held"), F.col("entry").alias("former_entry")
-        )
-        newer = (
-            latest_per_film(crawls)
-            .join(held, "movie_id", "left")
-            .filter(F.isnull("held") | (version > F.col("held")))
-        )
-        replaced = self.films.add(label, newer.drop("held"))
-        self.totals.add(label, yearly_totals.changes(replaced, "former_entry", "entry"))
+        stored = self.films.versions_before(label) if batch_id else crawls.limit(0)
+        replaced = self.films.add(label, _replacements(crawls, stored))
+        totals = yearly_totals.changes(replaced, "former_entry", "entry")
+        if batch_id:
+            totals = totals.unionByName(self.totals.read(batch_label(batch_id - 1)))
+        self.totals.publish(label, yearly_totals.add_up(totals))
+
+
+def _replacements(crawls: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each film's last crawl if it is newer than the stored one, with that one's entry."""
+    version = F.struct("crawled_at", "update_id")
+    known = stored.join(crawls.select("movie_id").distinct(), "movie_id", "left_semi")
+    held = latest_per_film(known).select(
+        "movie_id", version.alias("held"), F.col("entry").alias("former_entry")
+    )
+    compared = latest_per_film(crawls).join(held, "movie_id", "left")
+    return compared.filter(F.isnull("held") | (version > F.col("held"))).drop("held")

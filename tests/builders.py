@@ -1,5 +1,6 @@
 """Small inputs for tests. Every film, name and text in them is made up."""
 
+import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -76,9 +77,12 @@ def feed_frame(spark: SparkSession, deliveries: Iterable[Mapping]) -> DataFrame:
 
 
 def add_parquet_file(folder: Path, rows: Iterable[Mapping], schema: T.StructType) -> None:
-    """Add one more file with these rows to a folder."""
+    """Add a file with these rows to a folder, dated so that a stream takes it after the others."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(_arrow(rows, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    number = len(list(folder.iterdir()))
+    path = folder / f"part-{number}.parquet"
+    pq.write_table(_arrow(rows, schema), path)
+    os.utime(path, (FEED_START.timestamp() + number,) * 2)
 
 
 def write_files(folder: Path, contents: Mapping[str, str]) -> str:

@@ -38,6 +38,21 @@ def test_which_records_are_corrupt_does_not_depend_on_the_columns_read(spark, ex
     assert_rows(sound.select("year"), [(row[3],) for row in expected])
 
 
+def test_an_oversized_file_is_read_by_many_tasks_with_the_same_result(
+    spark, exports, tmp_path, configure
+):
+    bodies = [content.partition("\n")[2] for content in exports.values()]
+    bodies += ["9,no quotes at all\n" * 3000, '8,5" disk,7"\n' * 2001, '7,"a\n"",\n,"\n' * 2000]
+    files = {"large +%20.csv": "\n".join([HEADER, *bodies]), "007": f"{HEADER}\n1\n"}
+    folder = write_files(tmp_path, files)
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    records = csv_files.read_csv(spark, folder, strict=True, max_file_bytes=1000)
+    assert records.rdd.getNumPartitions() > 10
+    assert_rows(records.drop(CORRUPT_RECORD), brute_force.scanned(files))
+    sound = records.filter(records[CORRUPT_RECORD].isNull())
+    assert sound.count() == len(brute_force.scanned(files, sound_only=True))
+
+
 def test_column_names_come_from_the_header(spark, tmp_path):
     files = {"a.csv": "", "b.csv": "\N{ZERO WIDTH NO-BREAK SPACE}id,run.time\r\n1,90\r\n"}
     records = csv_files.read_csv(spark, write_files(tmp_path, files))

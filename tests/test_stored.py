@@ -58,8 +58,8 @@ def test_batches_count_once_through_repeats_compaction_and_retention(spark, tmp_
             shutil.rmtree(folder.removeprefix("file:"))
     assert len(list(tmp_path.glob("*/*"))) <= 3
     assert_rows(table.read(), [("every", 6), *[(f"only{number}", number) for number in range(6)]])
-    wanted = amounts(spark, every=0, only5=0).select("key")
-    assert_rows(table.rows_before("batch-5", wanted), [("every", 5)])
+    earlier = added_up(table.versions_before("batch-5"))
+    assert_rows(earlier.filter("key IN ('every', 'only5')"), [("every", 5)])
 
 
 def test_rolling_state_frees_the_previous_step(spark):

@@ -21,7 +21,7 @@ from filmsieve.streaming.level_changes import LevelChanges
 from filmsieve.streaming.year_average import YearAverage
 from tests import awkward
 from tests.builders import add_parquet_file, at, update, write_files
-from tests.compare import assert_rows, connect
+from tests.compare import assert_rows, connect, rows_of
 
 FEED = awkward.deliveries()
 
@@ -176,6 +176,19 @@ def test_late_updates_correct_and_then_withdraw_a_logged_change(deliver):
     assert_rows(log_after((3, 8)), [(2, "low", "medium"), (3, "medium", "high")])
 
 
+@pytest.mark.parametrize("kind", [CleanUpdates, HourlyQuality, LatestFilms])
+def test_a_watermark_bounds_the_state_without_changing_the_result(spark, deliver, tmp_path, kind):
+    days = [[update(day, "a", crawled=24 * day)] for day in (0, 5, 10, 0)]
+    expected = rows_of(deliver(kind, days).read())
+    feed = stream_table(spark, str(tmp_path / "feed"), "movie_updates", 1)
+    bounded = kind(spark, str(tmp_path / "bounded"))
+    query = bounded.start(feed.withWatermark("received_at", "2 days"))
+    query.awaitTermination()
+    assert_rows(bounded.read(), expected)
+    states = query.lastProgress.stateOperators
+    assert [state.numRowsTotal for state in states if state.operatorName == "dedupe"] == [1]
+
+
 def test_word_counts(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a.txt": "a b a\n\n", "b.txt": "a b a\nA"})
     live = WordCounts(spark, str(tmp_path / "out"))
