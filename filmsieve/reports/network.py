@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmsieve import graph
 from filmsieve.functions.lists import distinct_directors
-from filmsieve.operators import graph
 from filmsieve.session import single_row
 
 

@@ -13,7 +13,14 @@ from tests.awkward import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # No generated class lives long enough here for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+    }
     session = build_session("filmsieve-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

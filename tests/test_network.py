@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from filmsieve.graph import distances
 from filmsieve.reports import network
 from tests import brute_force
 from tests.builders import frame
@@ -59,6 +60,16 @@ def test_a_long_chain_is_one_component(spark):
     assert_rows(networks, [("d000", 301)] * 301)
 
 
+@pytest.mark.parametrize(("length", "max_tail_rows"), [(1000, 10_000), (8, 10)])
+def test_distances_along_a_long_ring(spark, monkeypatch, length, max_tail_rows):
+    monkeypatch.setattr(distances, "STEPS_BEFORE_TAILS", 2)
+    monkeypatch.setattr(distances, "MAX_TAIL_ROWS", max_tail_rows)
+    credits = [(f"d{n}/d{(n + 1) % length}",) for n in range(length)] + [("far/away",)]
+    found = network.director_distances(frame(spark, credits, "directors string")).drop("hub")
+    expected = [(f"d{n}", min(n, length - n)) for n in range(length)]
+    assert_rows(found, [*expected, ("far", None), ("away", None)])
+
+
 def test_without_links_the_smallest_name_is_the_hub(spark):
     loners = frame(spark, [("b",), ("a",)], "directors string")
     assert_rows(network.director_distances(loners), [("a", "a", 0), ("b", "a", None)])
