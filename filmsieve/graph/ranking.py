@@ -24,7 +24,8 @@ def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float =
     checkpoints = RollingState("ranks")
     strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
     start = memberships.groupBy("node").agg(strength).filter(F.col("strength") > 0)
-    ranks = checkpoints.advance(start.withColumns({"rank": F.lit(1.0), "earlier": F.lit(None).cast("double")}))
+    first_guess = {"rank": F.lit(1.0), "earlier": F.lit(None).cast("double")}
+    ranks = checkpoints.advance(start.withColumns(first_guess))
     attach, step = _node_join(memberships, ranks), _rank_step(damping)
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):

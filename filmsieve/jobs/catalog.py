@@ -1,7 +1,7 @@
 """The two main jobs: clean a folder of catalogue CSV files, and clean and analyse it.
 
-Both parse the files once and clean the records once. They store the films as ``<output>/movies`` and
-every report under ``<output>/reports``, and all reports read that one stored table.
+Both parse the files once and clean the records once. They store the films as ``<output>/movies``
+and every report under ``<output>/reports``, and all reports read that one stored table.
 """
 
 import logging

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filmsieve.functions.exact import rounded_ratio
 from filmsieve.functions.periods import week_start
 from filmsieve.operators import updates, yearly_totals
+from filmsieve.operators.cleaning import fill_missing
 from filmsieve.reports.ratings import TREND_YEARS
 from filmsieve.sources.stored import Editions
 from filmsieve.workspace import materialize
@@ -61,31 +62,20 @@ def refresh_yearly_trend(
 
 def _weekly_changes(movies: DataFrame, deliveries: DataFrame, median_year: int | None) -> DataFrame:
     """By how much each week changes each year's totals; the catalogue itself has a null week."""
-    crawls = (
-        updates.accepted_deliveries(deliveries)
-        .withColumn("year", F.coalesce("year", F.lit(median_year)))
-        .select(
-            "movie_id",
-            week_start("received_at").alias("week"),
-            F.struct(
-                "crawled_at", "update_id", yearly_totals.entry(~F.col("delisted")).alias("entry")
-            ).alias("version"),
-        )
+    dated = fill_missing(updates.accepted_deliveries(deliveries), median_year)
+    entry = yearly_totals.entry(~F.col("delisted")).alias("entry")
+    weekly = dated.groupBy("movie_id", week_start("received_at").alias("week")).agg(
+        F.max(F.struct("crawled_at", "update_id", entry)).alias("version")
     )
-    listed = movies.select("movie_id", yearly_totals.entry().alias("listed"))
+    # Without a crawl time, the catalogue's version of a film sorts before all of its updates.
+    original = F.struct(yearly_totals.entry().alias("entry")).alias("version")
+    versions = weekly.unionByName(movies.select("movie_id", original), allowMissingColumns=True)
     # A film has one row per week here, however often it was crawled.
     by_week = Window.partitionBy("movie_id").orderBy("week")
-    held = F.max("version").over(by_week.rowsBetween(Window.unboundedPreceding, -1))
-    versions = (
-        crawls.groupBy("movie_id", "week")
-        .agg(F.max("version").alias("version"))
-        .unionByName(
-            listed.select("movie_id", F.struct(F.col("listed").alias("entry")).alias("version")),
-            allowMissingColumns=True,
-        )
-        .select("week", held["entry"].alias("old"), F.greatest(held, "version")["entry"].alias("new"))
-    )
-    return yearly_totals.changes(versions, "old", "new", "week")
+    before = F.max("version").over(by_week.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.greatest(before, "version")
+    moves = versions.select("week", before["entry"].alias("old"), after["entry"].alias("new"))
+    return yearly_totals.changes(moves, "old", "new", "week")
 
 
 def _edition(changes: DataFrame, monday: date, years: tuple[int, int]) -> DataFrame:

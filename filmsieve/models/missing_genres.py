@@ -34,7 +34,8 @@ def infer_missing_genres(movies: DataFrame) -> Outcome:
         ),
         "summaries",
     )
-    genres = [row["genre"] for row in top_genres(films.filter(is_training()), _MAX_GENRES).collect()]
+    taught = top_genres(films.filter(is_training()), _MAX_GENRES)
+    genres = [row["genre"] for row in taught.collect()]
     most_common = F.lit(genres[0] if genres else None).cast("string")
 
     def hit_rates(tested: DataFrame, _: DataFrame) -> DataFrame:

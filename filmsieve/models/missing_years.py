@@ -24,8 +24,9 @@ def infer_missing_years(raw: DataFrame) -> Outcome:
         .agg(F.min(F.when(F.col("year").between(*YEAR_RANGE), F.col("year"))).alias("known_year"))
     )
     films = clean_movies(raw, ["movie_id", "genres_array", "countries", "directors"])
+    dated = films.join(crawled_years, "movie_id")
     estimates = additive.estimate(
-        films.join(crawled_years, "movie_id").withColumn("subset", subset(F.isnotnull("known_year"))),
+        dated.withColumn("subset", subset(F.isnotnull("known_year"))),
         target="known_year",
         tags=additive.content_tags(),
         keep=["movie_id", "subset", "known_year"],

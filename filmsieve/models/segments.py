@@ -22,7 +22,7 @@ def film_segments(valid: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     """Each film's ``segment``, from 0, by k-means on standardised year, score and log votes.
 
     The films are first counted into a fine grid, whose size does not grow with the catalogue, and
-    k-means iterates over the weighted cells. All ``k`` segments are used if there are enough points.
+    k-means iterates over the weighted cells. All ``k`` segments are used if enough films differ.
     """
     points = _standardised(materialize(valid.select(*FILM_COLUMNS), "films"))
     position = [F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES]
@@ -35,7 +35,9 @@ def film_segments(valid: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     centres = [cell["features"] for cell in cells.take(k + 1)]
     if len(centres) > k:
         # Unlike the default start, a random one always has k centres, which MLlib relies on.
-        k_means = KMeans(k=k, seed=seed, initMode="random", weightCol="weight", maxIter=100, tol=0.01)
+        k_means = KMeans(
+            k=k, seed=seed, initMode="random", weightCol="weight", maxIter=100, tol=0.01
+        )
         model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("features"))))
         centres = [centre.tolist() for centre in model.clusterCenters()]
     centres = _fill_segments(points, centres, k) if centres else [(0.0, 0.0, 0.0)]

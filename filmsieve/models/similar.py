@@ -74,7 +74,7 @@ def _subsets(profiles: DataFrame, subset_tags: int) -> DataFrame:
     """One row per profile and subset: a hash of the ``subset`` and how many tags are ``shared``."""
     hashes = F.transform(F.split("tags", _TAG_SEPARATOR), lambda tag: F.xxhash64(tag))
     hashed = spread(profiles).withColumn("hashes", hashes).withColumn("size", F.size("hashes"))
-    # Choices below 2^subset_tags are bit masks over the first tags; each later one is a further tag.
+    # Choices below 2^subset_tags are bit masks over the first tags; the rest are further tags.
     first_tags = F.least("size", F.lit(subset_tags))
     choices = F.pow(F.lit(2), first_tags).cast("int") - 1 + F.col("size") - first_tags
     is_mask = F.col("choice") < 2**subset_tags
@@ -91,29 +91,34 @@ def _overlap(partner_size: Column) -> Column:
     return F.col("shared") / (F.col("size") + partner_size - F.col("shared"))
 
 
-def _partner_profiles(profiles: DataFrame, count: int, subset_tags: int) -> DataFrame:
-    """For each ``profile``, the ``partner`` profiles that hold its most similar films."""
-    subsets = _subsets(profiles, subset_tags)
+def _shortlists(subsets: DataFrame, count: int) -> DataFrame:
+    """For each shared ``subset``, its ``count`` smallest holders and their sizes, as two arrays."""
     holder = F.struct(F.col("size").alias("partner_size"), F.col("profile").alias("partner"))
-    shortlists = materialize(
+    return (
         top_per_group(subsets, ["subset"], ["size", "profile"], count)
         .groupBy("subset")
         .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
         .filter(F.size("holders") > 1)
-        .select("subset", "holders.partner", "holders.partner_size"),
-        "shortlists",
+        .select("subset", "holders.partner", "holders.partner_size")
     )
+
+
+def _partner_profiles(profiles: DataFrame, count: int, subset_tags: int) -> DataFrame:
+    """For each ``profile``, the ``partner`` profiles that hold its most similar films."""
+    subsets = _subsets(profiles, subset_tags)
+    looked_up = subsets.join(materialize(_shortlists(subsets, count), "shortlists"), "subset")
+    by_profile = Window.partitionBy("profile")
     # A full list proves a floor for the k-th best similarity, below which no holder can matter.
     proven = F.coalesce(_overlap(F.get("partner_size", count - 1)), F.lit(0.0))
-    by_profile = Window.partitionBy("profile")
     # Overlaps understate the similarities of a profile with further tags, so it keeps every holder.
     is_wide = F.col("size") > subset_tags
+    holders = F.inline(F.arrays_zip("partner", "partner_size"))
     candidates = (
-        subsets.join(shortlists, "subset")
-        .withColumn("floor", F.max(proven).over(by_profile))
-        .select("profile", "size", "shared", "floor", F.inline(F.arrays_zip("partner", "partner_size")))
+        looked_up.withColumn("floor", F.max(proven).over(by_profile))
+        .select("profile", "size", "shared", "floor", holders)
+        .filter(F.col("profile") != F.col("partner"))
         .withColumn("overlap", _overlap(F.col("partner_size")))
-        .filter((F.col("profile") != F.col("partner")) & ((F.col("overlap") >= F.col("floor")) | is_wide))
+        .filter((F.col("overlap") >= F.col("floor")) | is_wide)
         .groupBy("profile", "size", "partner")
         .agg(F.max("overlap").alias("overlap"))
         .withColumn("place", F.row_number().over(by_profile.orderBy(F.desc("overlap"), "partner")))
@@ -123,7 +128,7 @@ def _partner_profiles(profiles: DataFrame, count: int, subset_tags: int) -> Data
 
 
 def _nearest_films(profiles: DataFrame, partners: DataFrame, count: int) -> DataFrame:
-    """For each profile's ``tags``, the ``nearest`` films with their exact similarity, best first."""
+    """For each profile's ``tags``, the ``nearest`` films and exact similarities, best first."""
     mine, theirs = (F.split(tags, _TAG_SEPARATOR) for tags in ("tags", "partner_tags"))
     similarity = F.size(F.array_intersect(mine, theirs)) / F.size(F.array_union(mine, theirs))
     scored = (

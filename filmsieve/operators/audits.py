@@ -124,13 +124,9 @@ def relisted_films(movies: DataFrame) -> DataFrame:
         (F.col("match_title") != "") & F.isnotnull("year") & (F.col("crew") != "")
     )
     precedence = F.struct(F.isnull("rating_count"), -F.col("rating_count"), "movie_id")
-    groups = (
-        listings.groupBy(*identity)
-        .agg(
-            F.min(precedence)["movie_id"].alias("main_movie_id"),
-            F.count("*").alias("listing_count"),
-        )
-        .filter(F.col("listing_count") > 1)
+    groups = listings.groupBy(*identity).agg(
+        F.min(precedence)["movie_id"].alias("main_movie_id"), F.count("*").alias("listing_count")
     )
-    relisted = measured_join(listings, materialize(groups, "groups"), identity, spread_by="movie_id")
+    repeated = materialize(groups.filter(F.col("listing_count") > 1), "repeated-listings")
+    relisted = measured_join(listings, repeated, identity, spread_by="movie_id")
     return relisted.select("movie_id", "main_movie_id", "listing_count")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmsieve.functions import ColumnOrName
-from filmsieve.workspace import materialize
 
 SALT = "_salt"
 SALT_COUNT = "_salt_count"

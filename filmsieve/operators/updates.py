@@ -30,7 +30,7 @@ def judge_updates(deliveries: DataFrame) -> DataFrame:
 
 
 def accepted_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The parsed deliveries that pass the checks. An update delivered twice is still there twice."""
+    """The parsed deliveries that pass the checks. Repeated deliveries all stay."""
     return judge_updates(deliveries).filter(F.isnull("reason")).drop("reason")
 
 

@@ -19,7 +19,7 @@ def entry(listed: Column | bool = True) -> Column:
 
 
 def changes(replacements: DataFrame, old: str, new: str, *keys: str) -> DataFrame:
-    """Signed ``films``, ``scores`` and ``votes`` per year, where entries ``new`` replace ``old``."""
+    """Signed ``films``, ``scores`` and ``votes`` per year, as entries ``new`` replace ``old``."""
     moves = F.explode(F.create_map(F.lit(-1), old, F.lit(1), new)).alias("sign", "entry")
     sign = F.col("sign")
     return (

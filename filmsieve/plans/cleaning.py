@@ -32,7 +32,7 @@ def parse_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_constants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed records with ``Unknown`` for missing lists and empty text for missing summaries."""
+    """The parsed records with ``Unknown`` for missing lists and no null summaries."""
     return cleaning.fill_constants(parsed_records(spark, data_dir))
 
 

@@ -32,7 +32,7 @@ def director_influence(movies: DataFrame) -> DataFrame:
 
 
 def director_distances(movies: DataFrame) -> DataFrame:
-    """Each director's ``hops`` from the ``hub``, who has the most partners; null if out of reach."""
+    """Each director's ``hops`` from the ``hub``, who has the most partners; null if unlinked."""
     crews = graph.memberships_of(movies, distinct_directors())
     best = graph.degrees(crews).orderBy(F.desc("degree"), "node").first()
     hub = F.lit(best["node"] if best else None).cast("string")

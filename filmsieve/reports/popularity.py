@@ -130,7 +130,9 @@ def _deviations(cells: DataFrame, value: str, measure: Column) -> DataFrame:
     # A constant must give exactly 0 rather than rounding noise.
     offset = F.when(F.col("count") < size, measure - F.col("measured") / size).otherwise(0.0)
     rank = (F.col("below") + F.col("at_most") - size) / 2
-    return placed.select("scope", value, offset.alias(f"{value}_offset"), rank.alias(f"{value}_rank"))
+    return placed.select(
+        "scope", value, offset.alias(f"{value}_offset"), rank.alias(f"{value}_rank")
+    )
 
 
 def _correlation(first: str, second: str) -> Column:

@@ -61,5 +61,5 @@ def _pieces(lines: DataFrame) -> DataFrame:
     closed_before = F.last("ends_closed", ignorenulls=True).over(
         in_file.rowsBetween(Window.unboundedPreceding, -1)
     )
-    first_block = F.max(F.when(F.coalesce(closed_before, F.lit(True)), F.col("block"))).over(in_file)
-    return blocks.withColumn("piece", F.concat_ws("-", "file", first_block))
+    opening_block = F.when(F.coalesce(closed_before, F.lit(True)), F.col("block"))
+    return blocks.withColumn("piece", F.concat_ws("-", "file", F.max(opening_block).over(in_file)))

@@ -72,8 +72,6 @@ def records_by_header(
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
     accepted = _with_header(files, required).filter(F.size("missing_columns") == 0)
     records = unnest(accepted.withColumn("places", places), record_texts("content"), "record")
-    written = records.withColumn("fields", field_texts("record")).select(
-        "file_name",
-        *[F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(columns)],
-    )
-    return written.withColumns({name: field_value(as_column(name)) for name in columns})
+    written = [F.get("fields", F.col("places")[n]).alias(name) for n, name in enumerate(columns)]
+    named = records.withColumn("fields", field_texts("record")).select("file_name", *written)
+    return named.withColumns({name: field_value(as_column(name)) for name in columns})

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from filmsieve.filesystem import create_text, find_paths, read_text
+from filmsieve.functions import quoted
 
 _MANIFEST = "_manifest.json"
 
@@ -86,9 +87,8 @@ class Editions:
         return json.loads(read_text(self.spark, f"{folder}/{_MANIFEST}"))
 
     def _scan(self, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
-        # Spark moves partition columns to the end; ``to`` puts them back.
-        stored = self.spark.read.schema(schema).parquet(*folders)
-        return stored.to(T.StructType([stored.schema[name] for name in schema.names]))
+        # Spark moves partition columns to the end; the selection puts them back.
+        return self.spark.read.schema(schema).parquet(*folders).select(*map(quoted, schema.names))
 
 
 class MergedTable:
@@ -144,8 +144,9 @@ class MergedTable:
             return base
         changes = self._parts.read(*live[1:])
         changed = changes.select(*self._keys)
-        touched = changes.unionByName(base.join(changed, self._keys, "left_semi"))
-        merged = self._merge(touched).select(*base.columns)
+        replaced = base.join(changed, self._keys, "left_semi")
+        touched = changes.unionByName(replaced, allowMissingColumns=True)
+        merged = self._merge(touched).select(*map(quoted, base.columns))
         return merged.unionByName(base.join(changed, self._keys, "left_anti"))
 
     def versions_before(self, label: str) -> DataFrame:

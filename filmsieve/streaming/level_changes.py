@@ -64,7 +64,7 @@ class LevelChanges(LiveTable):
 
 
 def _of_crawled_films(stored: DataFrame, crawls: DataFrame) -> DataFrame:
-    """The stored rows of the batch's films; ``settled`` if they precede all of the film's crawls."""
+    """The stored rows of the batch's films; ``settled`` if older than the film's new crawls."""
     since = crawls.groupBy("movie_id").agg(F.min("crawled_at").alias("since"))
     found = measured_join(stored, since, ["movie_id"], spread_by="update_id")
     return found.withColumn("settled", F.col("crawled_at") < F.col("since")).drop("since")

@@ -31,7 +31,7 @@ _ODD_VALUES = {
     "rating_score": [None, "", ".", "0", "10", "10.1", "8.5/10", "8.075", "-6", "1e0", "NaN", "7."],
     "rating_count": _COUNTS,
     "collect_count": _COUNTS,
-    "genres": [None, "", " ", "Unknown", "a/Unknown", "a,b,a", f"{_WIDE_SPACE}b\t/ c d,", "a/b/c/e"],
+    "genres": [None, "", " ", "Unknown", "a/Unknown", "a,b,a", f"{_NBSP}b\t/ c d,", "a/b/c/e"],
     "countries": [None, "", "Unknown", "X,", "X, Y,X", "X/中国", "中国香港,Y, Unknown", "\tX,Z"],
     "directors": [None, "", "Unknown", "A, B", "B/A/B", "C//", " Unknown/D", f"A{_NBSP}"],
     "summary": _TEXTS,

@@ -48,7 +48,8 @@ def by_header(files: Mapping[str, str]) -> list[tuple]:
     columns = (*REQUIRED_COLUMNS, "summary", "original_title", "runtime")
     rows = []
     for name, content in files.items():
-        header, *records = csv_records(content.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")) or [[]]
+        unmarked = content.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+        header, *records = csv_records(unmarked) or [[]]
         if set(REQUIRED_COLUMNS) <= set(header):
             for fields in records:
                 values = dict(reversed(list(zip(header, fields, strict=False))))
@@ -93,14 +94,16 @@ def adjusted_scores(valid: Iterable) -> dict[str, float]:
     unknowns = defaultdict(lambda: len(unknowns))
     observed, scores = [], []
     for film in valid:
+        context = [("year", film.year), ("genre", *film.genres_array[:1])]
         for director in names(film.directors):
-            effects = [("director", director), ("year", film.year), ("genre", *film.genres_array[:1])]
+            effects = [("director", director), *context]
             observed.append([unknowns[effect] for effect in effects])
             scores.append(film.rating_score)
     design = np.zeros((len(scores), len(unknowns)))
     np.put_along_axis(design, np.array(observed), 1, axis=1)
     mean = np.mean(scores)
-    solved = np.linalg.solve(design.T @ design + 5 * np.eye(len(unknowns)), design.T @ (scores - mean))
+    system = design.T @ design + 5 * np.eye(len(unknowns))
+    solved = np.linalg.solve(system, design.T @ (scores - mean))
     return {key[1]: mean + solved[index] for key, index in unknowns.items() if key[0] == "director"}
 
 

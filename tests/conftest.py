@@ -1,14 +1,15 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from filmsieve.operators import skew
 from filmsieve.plans.inputs import films
 from filmsieve.session import build_session
 from filmsieve.workspace import materialize
 from tests.awkward import write_tables
+from tests.sessions import changed_settings, large_scale_plans
 
 
 @pytest.fixture(scope="session")
@@ -51,30 +52,11 @@ def awkward_movies(spark, awkward_dir):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Make small inputs take the paths meant for large ones: salts, many slices, no broadcasts."""
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-        }
-    )
+def as_if_large(spark):
+    with large_scale_plans(spark):
+        yield

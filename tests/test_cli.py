@@ -22,7 +22,8 @@ def test_a_cleaned_catalogue_serves_later_commands(run, tmp_path, awkward_dir):
     assert "|short|" in run("sql", catalog, "SELECT title FROM valid_movies WHERE movie_id = '2'")
     assert "genre_entries" in run("publish", catalog, tmp_path / "published")
     feed = f"{awkward_dir}/movie_updates.parquet"
-    assert "Unknown" in run("stream", "genre-activity", feed, tmp_path / "live", "--catalog", catalog)
+    windows = run("stream", "genre-activity", feed, tmp_path / "live", "--catalog", catalog)
+    assert "Unknown" in windows
 
 
 def test_file_commands(run, tmp_path):

@@ -64,7 +64,10 @@ TEXT_CASES = {
         "": labels.IMPORTED,
         "美国,英国": labels.OTHER_PRODUCTION,
     },
-    text.words: {f"a\tA{WIDE_SPACE}a a,{ZERO_WIDTH}b": ["a", "A", "a", f"a,{ZERO_WIDTH}b"], " ": []},
+    text.words: {
+        f"a\tA{WIDE_SPACE}a a,{ZERO_WIDTH}b": ["a", "A", "a", f"a,{ZERO_WIDTH}b"],
+        " ": [],
+    },
     text.terms: {"Snow, 雪山下。x2": ["snow", "x", "雪山", "山下"]},
     text.match_title: {f" The{WIDE_SPACE}Film: II+$": "thefilmii", "É。": "É。", None: None},
 }
@@ -108,7 +111,8 @@ def test_stripping_reads_the_digits_of_any_text(spark, texts):
 def test_rounded_mean_is_the_exact_mean_rounded_half_up(spark, groups):
     groups = [[80, 81, 81, 81], *groups]
     rows = [(key, tenths / 10) for key, group in enumerate(groups) for tenths in group]
-    means = frame(spark, rows, "key int, score double").groupBy("key").agg(exact.rounded_mean("score"))
+    scores = frame(spark, rows, "key int, score double")
+    means = scores.groupBy("key").agg(exact.rounded_mean("score"))
     assert dict(means.collect()) == {
         key: floor(Fraction(10 * sum(group), len(group)) + Fraction(1, 2)) / 100
         for key, group in enumerate(groups)
@@ -121,7 +125,8 @@ def test_rounded_stddev_rounds_an_exact_half_up(spark):
 
 
 def test_rounded_ratio_is_null_when_dividing_by_zero(spark):
-    assert evaluate(spark, lambda n: exact.rounded_ratio(F.lit(1), n, 2), [8, 0], "int") == [0.13, None]
+    ratios = evaluate(spark, lambda n: exact.rounded_ratio(F.lit(1), n, 2), [8, 0], "int")
+    assert ratios == [0.13, None]
 
 
 def test_weeks_start_on_monday_in_utc_whatever_the_session_zone(spark, configure):

@@ -13,7 +13,7 @@ from filmsieve.plans.statements import statement
 from filmsieve.schema import RAW_COLUMNS
 from filmsieve.sources.stored import Editions
 from tests import awkward, brute_force
-from tests.builders import HEADER, cleaned, feed_frame, raw_frame, record, update, write_files
+from tests.builders import cleaned, feed_frame, raw_frame, record, update, write_files
 from tests.compare import assert_matches_sql, assert_rows, connect
 
 WEEK = 7 * 24
@@ -22,7 +22,7 @@ WEEK = 7 * 24
 @pytest.fixture(scope="module")
 def analysis(spark, tmp_path_factory):
     """A run over CSV files, its output folder, and the same records as Parquet tables."""
-    records = [{name: value or None for name, value in row.items()} for row in awkward.raw_records()]
+    records = [{name: row[name] or None for name in RAW_COLUMNS} for row in awkward.raw_records()]
     source, output = tmp_path_factory.mktemp("csv"), str(tmp_path_factory.mktemp("out"))
     for part in range(3):
         with open(source / f"{part}.csv", "w", newline="", encoding="utf-8") as file:
@@ -105,7 +105,8 @@ def test_the_strict_load_quarantines_the_whole_text_of_corrupt_records(spark, tm
     source = write_files(tmp_path / "in", awkward.CSV_FILES)
     sound, corrupt = ingest.load_strictly(spark, source, str(tmp_path / "out"))
     assert_rows(sound, brute_force.scanned(awkward.CSV_FILES, sound_only=True))
-    assert sorted((name, *brute_force.csv_records(text)) for name, text in corrupt.collect()) == sorted(
+    quarantined = [(name, *brute_force.csv_records(text)) for name, text in corrupt.collect()]
+    assert sorted(quarantined) == sorted(
         (name, fields)
         for name, content in awkward.CSV_FILES.items()
         for fields in brute_force.csv_records(content)

@@ -52,7 +52,8 @@ def test_genres_from_summaries_beat_the_most_common_genre(sample_movies):
 
 def test_years_from_directors_beat_the_median(spark, sample_dir, sample_movies):
     predictions, (figures,) = missing_years.infer_missing_years(raw_records(spark, sample_dir))
-    assert predictions.filter("predicted_year BETWEEN 1900 AND 2026").count() == sample_movies.count()
+    plausible = predictions.filter("predicted_year BETWEEN 1900 AND 2026")
+    assert plausible.count() == sample_movies.count()
     assert figures.mean_error < 0.6 * figures.baseline_mean_error
 
 
@@ -64,7 +65,8 @@ def test_the_known_year_comes_from_any_record_of_the_film(spark):
         record(11, year=None),
     ]
     predictions, _ = missing_years.infer_missing_years(raw_frame(spark, records))
-    assert_rows(predictions.drop("predicted_year"), [("10", "test", 1999), ("11", "unlabelled", None)])
+    expected = [("10", "test", 1999), ("11", "unlabelled", None)]
+    assert_rows(predictions.drop("predicted_year"), expected)
 
 
 @pytest.mark.parametrize("ids", [[10, 15], [1, 10], range(40)], ids=["none", "one", "all alike"])

@@ -1,6 +1,7 @@
 """The co-direction network against plain graph searches and a direct linear solve."""
 
 import random
+from contextlib import nullcontext
 
 import pytest
 
@@ -9,6 +10,7 @@ from filmsieve.reports import network
 from tests import brute_force
 from tests.builders import frame
 from tests.compare import assert_rows
+from tests.sessions import large_scale_plans, side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -23,32 +25,37 @@ def tangle(spark):
     return frame(spark, [(names,) for names in credits], "directors string")
 
 
-@pytest.fixture(params=["tangle", "tangle as if large", "sample"])
-def movies(request):
-    if request.param == "sample":
-        return request.getfixturevalue("sample_movies")
-    if request.param.endswith("large"):
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue("tangle")
+@pytest.fixture(scope="module", params=["sample_movies", "tangle"])
+def analysed(request, spark):
+    """Who works with whom, and the three reports' rows; the tangle takes large-scale plans."""
+    movies = request.getfixturevalue(request.param)
+    reports = {
+        "components": lambda: network.director_components(movies).collect(),
+        "distances": lambda: network.director_distances(movies).collect(),
+        "influence": lambda: network.director_influence(movies).collect(),
+    }
+    with large_scale_plans(spark) if request.param == "tangle" else nullcontext():
+        return brute_force.links(movies.collect()), side_by_side(reports)
 
 
-def test_components(movies):
-    graph = brute_force.links(movies.collect())
-    reached = {director: brute_force.hops(graph, director) for director in graph}
+def test_components(analysed):
+    graph, reports = analysed
+    reached = {director: brute_force.hops(graph, director) for director in sorted(graph)}
     expected = [(director, min(others), len(others)) for director, others in reached.items()]
-    assert_rows(network.director_components(movies), expected)
+    assert sorted(reports["components"].result()) == expected
 
 
-def test_distances(movies):
-    graph = brute_force.links(movies.collect())
+def test_distances(analysed):
+    graph, reports = analysed
     hub = min(graph, key=lambda director: (-len(graph[director]), director))
     hops = brute_force.hops(graph, hub)
-    assert_rows(network.director_distances(movies), [(name, hub, hops.get(name)) for name in graph])
+    expected = [(director, hub, hops.get(director)) for director in sorted(graph)]
+    assert sorted(reports["distances"].result()) == expected
 
 
-def test_influence(movies):
-    graph = brute_force.links(movies.collect())
-    rows = network.director_influence(movies).collect()
+def test_influence(analysed):
+    graph, reports = analysed
+    rows = reports["influence"].result()
     assert all(row.partner_count == len(graph[row.director]) for row in rows)
     found = {row.director: row.influence for row in rows}
     assert found == pytest.approx(brute_force.influence(graph), rel=5e-4)

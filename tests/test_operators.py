@@ -18,7 +18,10 @@ def lopsided(spark):
     """Rows of which half share one key; null is a key too."""
     rng = random.Random(3)
     keys = rng.choices(["hot", None, *"abcdefgh"], [50, 18, *[4] * 8], k=600)
-    rows = [(key, step, rng.randint(-50, 50), rng.choice([None, "x", "y"])) for step, key in enumerate(keys)]
+    rows = [
+        (key, step, rng.randint(-50, 50), rng.choice([None, "x", "y"]))
+        for step, key in enumerate(keys)
+    ]
     return frame(spark, rows, "key string, step int, amount int, note string")
 
 
@@ -94,7 +97,9 @@ def test_lower_median_handles_negative_values_and_null_keys(lopsided):
 
 def test_frequent_sets_do_not_enumerate_the_subsets_of_a_long_basket(spark):
     rng = random.Random(4)
-    baskets = [(sorted(rng.sample(range(9), rng.randint(1, 8))), rng.randint(1, 3)) for _ in range(40)]
+    baskets = [
+        (sorted(rng.sample(range(9), rng.randint(1, 8))), rng.randint(1, 3)) for _ in range(40)
+    ]
     counts = Counter()
     for items, count in [*baskets, (range(9), 1)]:
         for size in range(1, 10):

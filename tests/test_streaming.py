@@ -90,9 +90,9 @@ def test_every_update_is_stored_once_as_accepted_or_quarantined(follow, accepted
 
 def test_latest_films(follow, accepted):
     counts = Counter(crawl.movie_id for crawl in accepted)
-    columns = ("movie_id", "update_id", "crawled_at", "title", "year", "rating_score", "rating_count")
+    columns = ("update_id", "crawled_at", "title", "year", "rating_score", "rating_count")
     expected = [
-        (*[getattr(last, name) for name in columns], counts[last.movie_id])
+        (last.movie_id, *[getattr(last, name) for name in columns], counts[last.movie_id])
         for last in {crawl.movie_id: crawl for crawl in accepted}.values()
         if not last.delisted
     ]
@@ -208,6 +208,7 @@ def test_every_csv_file_is_taken_in_once(spark, tmp_path):
     write_files(tmp_path / "in", awkward.CSV_FILES)
     live.catch_up(stream_csv(spark, folder, files_per_batch=2))
     forget_last_commit(tmp_path / "out")
-    write_files(tmp_path / "in", {f"copy of {name}": text for name, text in awkward.CSV_FILES.items()})
+    copies = {f"copy of {name}": text for name, text in awkward.CSV_FILES.items()}
+    write_files(tmp_path / "in", copies)
     expected = parse_movies(read_csv(spark, folder, RAW_COLUMNS)).collect()
     assert_rows(live.catch_up(stream_csv(spark, folder)), expected)
