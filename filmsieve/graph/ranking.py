@@ -10,6 +10,7 @@ from filmsieve.operators.skew import fits_broadcast, hot_keys, skew_join
 from filmsieve.workspace import RollingState, materialize
 
 _STEPS_PER_CHECKPOINT = 4
+_HUB_STRENGTH = 100
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -69,8 +70,10 @@ def _rank_step(damping: float) -> Step:
 def _rank_error(ranks: DataFrame, damping: float) -> float:
     """A bound on the relative error of ``received``.
 
-    Measured in rank per unit of strength, a step shrinks the largest error by ``damping``.
+    A residual of 1 everywhere adds up to rank / (1 - damping), and one of the node's strength to
+    strength / (1 - damping). Measuring in a mix of the two suits hubs as well as ordinary nodes.
     """
-    residual = F.max(F.abs(F.col("received") - F.col("earlier")) / F.col("strength"))
-    leverage = F.max(F.col("strength") / F.greatest("received", F.lit(1 - damping)))
-    return ranks.agg(residual * leverage * damping / (1 - damping)).first()[0] or 0.0
+    hub_allowance = F.col("strength") / _HUB_STRENGTH
+    residual = F.max(F.abs(F.col("received") - F.col("earlier")) / (1 + hub_allowance))
+    effect = F.max(1 + hub_allowance / F.greatest("received", F.lit(1 - damping)))
+    return ranks.agg(residual * effect / (1 - damping)).first()[0] or 0.0

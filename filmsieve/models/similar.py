@@ -94,11 +94,15 @@ def _overlap(partner_size: Column) -> Column:
 def _shortlists(subsets: DataFrame, count: int) -> DataFrame:
     """For each shared ``subset``, its ``count`` smallest holders and their sizes, as two arrays."""
     holder = F.struct(F.col("size").alias("partner_size"), F.col("profile").alias("partner"))
+    order = ["size", "profile"]
+    # Most subsets have a single holder, and dropping those is cheaper than listing them.
+    next_holder = F.lead("profile").over(Window.partitionBy("subset").orderBy(*order))
     return (
-        top_per_group(subsets, ["subset"], ["size", "profile"], count)
+        top_per_group(subsets, ["subset"], order, count)
+        .withColumn("next_holder", next_holder)
+        .filter((F.col("place") > 1) | F.isnotnull("next_holder"))
         .groupBy("subset")
         .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
-        .filter(F.size("holders") > 1)
         .select("subset", "holders.partner", "holders.partner_size")
     )
 
@@ -112,13 +116,14 @@ def _partner_profiles(profiles: DataFrame, count: int, subset_tags: int) -> Data
     proven = F.coalesce(_overlap(F.get("partner_size", count - 1)), F.lit(0.0))
     # Overlaps understate the similarities of a profile with further tags, so it keeps every holder.
     is_wide = F.col("size") > subset_tags
+    floor = F.when(is_wide, 0.0).otherwise(F.max(proven).over(by_profile))
     holders = F.inline(F.arrays_zip("partner", "partner_size"))
     candidates = (
-        looked_up.withColumn("floor", F.max(proven).over(by_profile))
+        looked_up.withColumn("floor", floor)
+        .filter(_overlap(F.get("partner_size", 0)) >= F.col("floor"))
         .select("profile", "size", "shared", "floor", holders)
-        .filter(F.col("profile") != F.col("partner"))
         .withColumn("overlap", _overlap(F.col("partner_size")))
-        .filter((F.col("overlap") >= F.col("floor")) | is_wide)
+        .filter((F.col("overlap") >= F.col("floor")) & (F.col("profile") != F.col("partner")))
         .groupBy("profile", "size", "partner")
         .agg(F.max("overlap").alias("overlap"))
         .withColumn("place", F.row_number().over(by_profile.orderBy(F.desc("overlap"), "partner")))

@@ -6,6 +6,7 @@ from filmsieve.jobs.ingest import quarantine_rejects
 from filmsieve.operators import audits, profiling
 from filmsieve.plans.inputs import films, parsed_records, raw_records
 from filmsieve.sources.file_audit import audit_packed
+from filmsieve.sources.packed import refused_files
 from filmsieve.sources.tables import read_table
 from filmsieve.workspace import scratch_folder
 
@@ -45,6 +46,11 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_packed(read_table(spark, data_dir, "movie_files"))
 
 
+def archive_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive files that cannot be loaded, each with the required columns that it lacks."""
+    return refused_files(read_table(spark, data_dir, "archive_files"))
+
+
 def number_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stripping and plain reading disagree about a number."""
     return audits.number_parse_audit(raw_records(spark, data_dir))

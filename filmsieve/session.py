@@ -5,15 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs run many plans that share stages; the default of 100 classes recompiles them often.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+# These give way to the cluster's configuration and to ``--conf``.
+_FALLBACK_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # A stream lists the files of each batch anew, by default with one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
@@ -26,7 +28,9 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, _FALLBACK_SETTINGS)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -48,11 +52,16 @@ def spread(scan: DataFrame) -> DataFrame:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the user has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

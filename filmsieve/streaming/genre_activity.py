@@ -12,7 +12,6 @@ from filmsieve.operators.updates import accepted_deliveries
 from filmsieve.schema import UNKNOWN
 from filmsieve.sources.stored import Editions, MergedTable
 from filmsieve.streaming.live import LiveTable, batch_label, each_update_once
-from filmsieve.workspace import materialize
 
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
@@ -25,9 +24,9 @@ _TALLIES = ("update_count", "scored", "scores")
 class GenreActivity(LiveTable):
     """The number of updates and their mean score per window of crawl time and genre.
 
-    Genres come from the cleaned ``movies``; a film without any counts as ``Unknown``. An update is
-    too late by its own delay between crawl and receipt rather than by a watermark, so the verdict
-    does not depend on batch sizes, and such updates are kept instead of lost.
+    Genres come from the cleaned ``movies`` of the first start; a film without any counts as
+    ``Unknown``. An update is too late by its own delay between crawl and receipt rather than by a
+    watermark, so the verdict does not depend on batch sizes, and such updates are kept, not lost.
     """
 
     def __init__(self, spark: SparkSession, output: str, movies: DataFrame) -> None:
@@ -45,8 +44,7 @@ class GenreActivity(LiveTable):
         return self._intake.read(*self._intake.names()).filter("too_late").drop("too_late")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        genres = self.movies.select("movie_id", distinct_genres().alias("genres"))
-        catalogue = materialize(genres, "film-genres")
+        catalogue = self._film_genres()
 
         def apply(crawls: DataFrame, batch_id: int) -> None:
             label = batch_label(batch_id)
@@ -58,6 +56,14 @@ class GenreActivity(LiveTable):
         columns = ("update_id", "movie_id", "crawled_at", "received_at", "rating_score")
         return each_update_once(listed.select(*columns, too_late)).writeStream.foreachBatch(apply)
 
+    def _film_genres(self) -> DataFrame:
+        """The genres as they were at the first start, so that a repeated batch counts the same."""
+        shelf = Editions(self.spark, f"{self.output}/catalogue")
+        if shelf.names():
+            return shelf.read("genres")
+        genres = self.movies.select("movie_id", distinct_genres().alias("genres"))
+        return shelf.publish("genres", genres)
+
 
 def _window_tallies(crawls: DataFrame, catalogue: DataFrame) -> DataFrame:
     # Reduced to one row per film and slide first, so a much-crawled film cannot skew the join.
