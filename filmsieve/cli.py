@@ -53,7 +53,7 @@ def _clean(spark: SparkSession, args: Namespace) -> Results:
 def _analyze(spark: SparkSession, args: Namespace) -> Results:
     """Clean catalogue CSV files and deliver all nineteen reports."""
     run = catalog.analyze_catalog(spark, args.source, args.output)
-    return {**run.profile, **run.reports, "control_totals": catalog.control_totals(run.reports)}
+    return {**run.profile, **run.reports, "control_totals": run.totals}
 
 
 def _sql(spark: SparkSession, args: Namespace) -> Results:
@@ -140,6 +140,7 @@ def _parser() -> ArgumentParser:
             choices = _CHOICES.get(argument)
             added.add_argument(argument, choices=choices, metavar=argument, help=_HELP[argument])
         added.add_argument("--rows", type=int, default=50, help="rows to print of each result")
+        added.add_argument("--log-level", default="WARN", help="how much Spark itself logs")
         return added
 
     command("clean", _clean, "source", "output")
@@ -179,6 +180,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("filmsieve").setLevel(logging.INFO)
     spark = build_session(f"filmsieve {args.command}")
+    spark.sparkContext.setLogLevel(args.log_level)
     for title, result in args.run(spark, args).items():
         print(title)
         result.show(args.rows, truncate=60)

@@ -17,7 +17,7 @@ _DECIMAL = rf"\A{_PADDING}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9
 def _read(text: ColumnOrName, repaired: Column, data_type: str) -> Column:
     """Cast ``repaired``, or the text itself if it is all digits: most values need no regex."""
     digits = "0123456789." if data_type == "double" else "0123456789"
-    is_bare = F.ltrim(text, F.lit(digits)) == ""
+    is_bare = F.btrim(text, F.lit(digits)) == ""
     # A failing try_cast costs an exception inside the JVM, so the common failure is taken out.
     number = F.when(is_bare, as_column(text)).otherwise(F.nullif(repaired, F.lit("")))
     return number.try_cast(data_type)

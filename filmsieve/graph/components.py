@@ -1,11 +1,15 @@
 """Connected components by repeated contraction."""
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmsieve.operators.skew import measured_join
 from filmsieve.workspace import RollingState, materialize
 
+# Passes over fewer links than this would cost more in scheduling than one task needs to finish.
+MAX_REMAINING_LINKS = 50_000
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each linked node's ``component``, named after its smallest node, and ``component_size``.
@@ -18,20 +22,18 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     state = RollingState("edges")
     edges = state.advance(_simplify(memberships.select("node", anchor.alias("other"))))
     merges = []
-    while not edges.isEmpty():
+    while not merges or edges.count() > MAX_REMAINING_LINKS:
         leaders = _choose_leaders(edges, seed=len(merges))
         merges.append(leaders)
         edges = state.advance(_simplify(_follow(_follow(edges, "node", leaders), "other", leaders)))
 
-    roots = memberships.select("node", F.col("node").alias("leader")).limit(0)
+    roots = materialize(_merge_remainder(edges), "roots")
     for leaders in reversed(merges):
-        roots = _follow(leaders, "leader", roots)
-    roots = materialize(roots, "roots")
+        roots = materialize(_follow(leaders, "leader", roots), "roots")
     components = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    named = measured_join(roots, components, ["leader"], spread_by="node")
-    return named.drop("leader")
+    return measured_join(roots, components, ["leader"], spread_by="node").drop("leader")
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -59,3 +61,22 @@ def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
     joined = frame.join(renamed, column, "left")
     return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
+
+
+def _merge_remainder(edges: DataFrame) -> DataFrame:
+    """One ``leader`` for all nodes that the few remaining links connect, by union-find."""
+
+    def merge(links: pd.DataFrame) -> pd.DataFrame:
+        leader = {}
+
+        def find(node):
+            while leader.setdefault(node, node) != node:
+                leader[node] = leader[leader[node]]
+                node = leader[node]
+            return node
+
+        for node, other in zip(links["node"], links["other"], strict=True):
+            leader[find(node)] = find(other)
+        return pd.DataFrame({"node": list(leader), "leader": list(map(find, leader))})
+
+    return edges.groupBy().applyInPandas(merge, edges.toDF("node", "leader").schema)

@@ -12,13 +12,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmsieve.jobs.delivery import deliver_reports
+from filmsieve.jobs.delivery import deliver_reports, in_order
 from filmsieve.jobs.publish import MOVIES
-from filmsieve.jobs.views import register_views
+from filmsieve.jobs.views import ALL_FILMS, BEST_FILMS, VALID_FILMS, named_relations, register_views
 from filmsieve.operators import cleaning, profiling
 from filmsieve.reports import countries, directors, genres, popularity, rankings, ratings
 from filmsieve.schema import REQUIRED_COLUMNS, require_columns
-from filmsieve.session import single_row
 from filmsieve.sources.csv_files import read_csv
 from filmsieve.sources.stored import Editions
 from filmsieve.workspace import materialize
@@ -32,107 +31,109 @@ class Report:
 
     relation: str
     build: Callable[[DataFrame], DataFrame]
-    count_column: str | None = "movie_count"
     rating_column: str | None = None
+    count_column: str | None = "movie_count"
 
 
 ANALYSIS_REPORTS = {
-    "decade_avg_rating": Report("movies", ratings.decade_avg_rating, None, "mean_score"),
-    "rating_level_counts": Report("movies", ratings.rating_level_counts),
-    "top_genres": Report("movies", genres.top_genres),
-    "valid_coverage": Report("movies", profiling.valid_coverage, "valid_count"),
-    "rating_level_share": Report("valid_movies", ratings.rating_level_share),
-    "top_rated_genres": Report("high_rate_movies", genres.top_genres),
-    "top_rated_countries": Report("high_rate_movies", countries.top_countries),
-    "top_rated_decades": Report("high_rate_movies", ratings.decade_counts),
-    "most_rated": Report("valid_movies", rankings.most_rated, "rating_count", "rating_score"),
-    "yearly_trend": Report("valid_movies", ratings.yearly_trend, "total_movies", "avg_rating"),
-    "decade_top_genres": Report("valid_movies", genres.decade_top_genres),
-    "genre_pairs": Report("valid_movies", genres.genre_pairs, "pair_count"),
-    **{
-        build.__name__: Report("valid_movies", build, rating_column="avg_rating")
-        for build in (
-            popularity.acclaim_vs_popularity,
-            genres.genre_stats,
-            countries.country_stats,
-            countries.coproduction_stats,
-            directors.prolific_directors,
-            directors.best_directors,
-            directors.steadiest_directors,
-        )
-    },
+    "decade_avg_rating": Report(ALL_FILMS, ratings.decade_avg_rating, "mean_score", None),
+    "rating_level_counts": Report(ALL_FILMS, ratings.rating_level_counts),
+    "valid_coverage": Report(ALL_FILMS, profiling.valid_coverage, None, "valid_count"),
+    "rating_level_share": Report(VALID_FILMS, ratings.rating_level_share),
+    "most_rated": Report(VALID_FILMS, rankings.most_rated, "rating_score", "rating_count"),
+    "yearly_trend": Report(VALID_FILMS, ratings.yearly_trend, "avg_rating", "total_movies"),
+    "acclaim_vs_popularity": Report(VALID_FILMS, popularity.acclaim_vs_popularity, "avg_rating"),
+    "top_genres": Report(ALL_FILMS, genres.top_genres),
+    "genre_stats": Report(VALID_FILMS, genres.genre_stats, "avg_rating"),
+    "decade_top_genres": Report(VALID_FILMS, genres.decade_top_genres),
+    "genre_pairs": Report(VALID_FILMS, genres.genre_pairs, None, "pair_count"),
+    "country_stats": Report(VALID_FILMS, countries.country_stats, "avg_rating"),
+    "coproduction_stats": Report(VALID_FILMS, countries.coproduction_stats, "avg_rating"),
+    "prolific_directors": Report(VALID_FILMS, directors.prolific_directors, "avg_rating"),
+    "best_directors": Report(VALID_FILMS, directors.best_directors, "avg_rating"),
+    "steadiest_directors": Report(VALID_FILMS, directors.steadiest_directors, "avg_rating"),
+    "top_rated_genres": Report(BEST_FILMS, genres.top_genres),
+    "top_rated_countries": Report(BEST_FILMS, countries.top_countries),
+    "top_rated_decades": Report(BEST_FILMS, ratings.decade_counts),
 }
 
 
 @dataclass(frozen=True)
-class CatalogRun:
-    """What a run has stored: the films, the reports on the cleaning, and those of the analysis."""
+class Cleaning:
+    """The stored films, and the stored reports on how they were cleaned."""
 
     movies: DataFrame
     profile: dict[str, DataFrame]
+
+
+@dataclass(frozen=True)
+class Analysis(Cleaning):
+    """A cleaning, the stored reports on its films, and their ``control_totals``."""
+
     reports: dict[str, DataFrame]
+    totals: DataFrame
 
 
 def clean_catalog(
     spark: SparkSession, source: str, output: str, columns: Sequence[str] | None = None
-) -> CatalogRun:
+) -> Cleaning:
     """Clean the CSV files at ``source``, report on the cleaning, and name the films for SQL."""
-    return analyze_catalog(spark, source, output, columns, reports={})
-
-
-def analyze_catalog(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    columns: Sequence[str] | None = None,
-    reports: Mapping[str, Report] = ANALYSIS_REPORTS,
-) -> CatalogRun:
-    """Do what ``clean_catalog`` does, and deliver every one of ``reports`` as well."""
     records = read_csv(spark, source, columns).drop("file_name")
     require_columns(records, REQUIRED_COLUMNS)
     raw = materialize(records, "records")
     parsed = cleaning.parse_movies(raw)
-    logger.info("parsed schema: %s", parsed.schema.simpleString())
-    movies = Editions(spark, output).publish(MOVIES, cleaning.clean_movies(raw))
-    relations = register_views(movies)
-
+    median_year = cleaning.median_year(parsed)
+    logger.info("parsed as %s; missing years take %s", parsed.schema.simpleString(), median_year)
+    films = cleaning.clean_movies(raw, missing_year=median_year)
+    movies = Editions(spark, output).publish(MOVIES, films)
+    register_views(movies)
     profile = {
         "parsed_schema": partial(profiling.describe_schema, parsed),
         "preview": partial(profiling.preview, parsed),
         "null_profile": partial(profiling.null_profile, parsed),
-        "median_year": partial(profiling.imputed_year, parsed),
+        "median_year": partial(spark.sql, "SELECT int(?) AS median_year", [median_year]),
         "cleaning_funnel": partial(profiling.cleaning_funnel, raw),
         "describe_numeric": partial(profiling.describe_numeric, movies),
     }
-    analysis = {
-        name: partial(report.build, relations[report.relation]) for name, report in reports.items()
+    return Cleaning(movies, _ordered(deliver_reports(report_shelf(spark, output), profile)))
+
+
+def analyze_catalog(
+    spark: SparkSession, source: str, output: str, columns: Sequence[str] | None = None
+) -> Analysis:
+    """Do what ``clean_catalog`` does, and deliver every one of ``ANALYSIS_REPORTS`` as well."""
+    cleaned = clean_catalog(spark, source, output, columns)
+    relations = named_relations(cleaned.movies)
+    builders = {
+        name: partial(report.build, relations[report.relation])
+        for name, report in ANALYSIS_REPORTS.items()
     }
-    stored = deliver_reports(Editions(spark, f"{output}/reports"), profile | analysis)
-    return CatalogRun(
-        movies, {name: stored[name] for name in profile}, {name: stored[name] for name in analysis}
-    )
+    stored = deliver_reports(report_shelf(spark, output), builders)
+    return Analysis(cleaned.movies, cleaned.profile, _ordered(stored), control_totals(stored))
+
 
+def report_shelf(spark: SparkSession, output: str) -> Editions:
+    """Where the jobs keep the reports of that output folder."""
+    return Editions(spark, f"{output}/reports")
 
-def control_totals(
-    delivered: Mapping[str, DataFrame], reports: Mapping[str, Report] = ANALYSIS_REPORTS
-) -> DataFrame:
+
+def control_totals(delivered: Mapping[str, DataFrame]) -> DataFrame:
     """One row per delivered report: its rows, and the sums of its counts and of its scores.
 
     Comparing these between two runs shows at a glance which reports have changed.
     """
-
-    def entries(name: str) -> DataFrame:
-        report, rows = reports[name], delivered[name]
-        count, rating = (
-            F.col(column) if column else F.lit(None)
-            for column in (report.count_column, report.rating_column)
-        )
-        # The opening row gives an empty report its line too.
-        opening = (F.lit(name), F.lit(0), F.lit(0 if report.count_column else None), F.lit(None))
-        return rows.select(F.lit(name), F.lit(1), count.cast("long"), rating.cast("double")).union(
-            single_row(rows.sparkSession, *opening)
-        )
-
+    entries, openings = [], []
+    for name, rows in delivered.items():
+        report = ANALYSIS_REPORTS[name]
+        count, rating = (column or "NULL" for column in (report.count_column, report.rating_column))
+        entries.append(rows.selectExpr(f"'{name}'", "1", f"bigint({count})", f"double({rating})"))
+        # An opening row gives an empty report its line too.
+        openings.append(f"('{name}', 0, {0 if report.count_column else 'NULL'}, NULL)")
+    opened = entries[0].sparkSession.sql(f"VALUES {', '.join(openings)}")
     figures = ("row_count", "count_total", "rating_total")
-    lines = reduce(DataFrame.union, map(entries, delivered)).toDF("report", *figures)
+    lines = reduce(DataFrame.union, entries, opened).toDF("report", *figures)
     return lines.groupBy("report").agg(*[F.sum(name).alias(name) for name in figures])
+
+
+def _ordered(stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: in_order(report) for name, report in stored.items()}

@@ -21,13 +21,13 @@ _REPORTS_AT_ONCE = 6
 def deliver_reports(
     shelf: Editions, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Build each report, publish it under its name, and return them all as stored."""
+    """Build and publish each report under its name; return them as stored, with ``ROW_ORDER``."""
 
     def deliver(name: str) -> DataFrame:
         numbered = reports[name]().withColumn(ROW_ORDER, F.monotonically_increasing_id())
         stored = shelf.publish(name, numbered)
         logger.info("delivered %s to %s", name, shelf.root)
-        return _in_order(stored)
+        return stored
 
     with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:
         # Wrapped once per report, so that each thread has job properties of its own.
@@ -40,8 +40,9 @@ def deliver_reports(
 
 def read_report(shelf: Editions, name: str) -> DataFrame:
     """A delivered report, with its rows in their original order."""
-    return _in_order(shelf.read(name))
+    return in_order(shelf.read(name))
 
 
-def _in_order(stored: DataFrame) -> DataFrame:
+def in_order(stored: DataFrame) -> DataFrame:
+    """A stored report sorted by ``ROW_ORDER``, without that column."""
     return stored.orderBy(ROW_ORDER).drop(ROW_ORDER)

@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame
 from filmsieve.operators.cleaning import valid_movies, with_director_list
 from filmsieve.reports.rankings import top_rated
 
+ALL_FILMS = "movies"
+VALID_FILMS = "valid_movies"
+BEST_FILMS = "high_rate_movies"
+CREDITED_FILMS = "valid_movies_with_dir"
+
 # A statement over all four relations: which of them hold each film, and its list of directors.
 FILM_MEMBERSHIP = """
     SELECT film.movie_id,
@@ -19,18 +24,21 @@ FILM_MEMBERSHIP = """
 """
 
 
-def register_views(movies: DataFrame) -> dict[str, DataFrame]:
-    """Name the cleaned, the valid and the top-rated films, and the valid ones with directors."""
+def named_relations(movies: DataFrame) -> dict[str, DataFrame]:
+    """The cleaned, the valid and the top-rated films, and the valid ones with director lists."""
     valid = valid_movies(movies)
-    relations = {
-        "movies": movies,
-        "valid_movies": valid,
-        "high_rate_movies": top_rated(valid),
-        "valid_movies_with_dir": with_director_list(valid),
+    return {
+        ALL_FILMS: movies,
+        VALID_FILMS: valid,
+        BEST_FILMS: top_rated(valid),
+        CREDITED_FILMS: with_director_list(valid),
     }
-    for name, relation in relations.items():
+
+
+def register_views(movies: DataFrame) -> None:
+    """Offer the ``named_relations`` of these films to SQL in their session."""
+    for name, relation in named_relations(movies).items():
         relation.createOrReplaceTempView(name)
-    return relations
 
 
 def run_sql(movies: DataFrame, statement: str) -> DataFrame:

@@ -110,6 +110,7 @@ def _shortlists(subsets: DataFrame, count: int) -> DataFrame:
 def _partner_profiles(profiles: DataFrame, count: int, subset_tags: int) -> DataFrame:
     """For each ``profile``, the ``partner`` profiles that hold its most similar films."""
     subsets = _subsets(profiles, subset_tags)
+    # With the lists stored, both sides are plain shuffles, in which Spark splits the hot subsets.
     looked_up = subsets.join(materialize(_shortlists(subsets, count), "shortlists"), "subset")
     by_profile = Window.partitionBy("profile")
     # A full list proves a floor for the k-th best similarity, below which no holder can matter.

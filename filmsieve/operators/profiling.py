@@ -10,7 +10,6 @@ from filmsieve.functions.exact import rounded_ratio
 from filmsieve.functions.labels import has_trusted_rating
 from filmsieve.operators import cleaning
 from filmsieve.schema import CORRUPT_RECORD, MIN_VOTES
-from filmsieve.session import single_row
 
 PREVIEW_COLUMNS = (
     "movie_id",
@@ -41,12 +40,6 @@ def preview(parsed: DataFrame, rows: int = 5) -> DataFrame:
     return parsed.select(*PREVIEW_COLUMNS).orderBy(*order).limit(rows)
 
 
-def imputed_year(parsed: DataFrame) -> DataFrame:
-    """One row with the ``median_year`` that cleaning gives to the records without a year."""
-    median = F.lit(cleaning.median_year(parsed)).cast("int")
-    return single_row(parsed.sparkSession, median.alias("median_year"))
-
-
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """One row: how many records are left after each cleaning stage, and how many were removed."""
     median = cleaning.clamped_median_year(cleaning.parse_movies(raw)).scalar()

@@ -9,6 +9,7 @@ after each block whose end is provably the end of a record.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filmsieve.operators.skew import measured_join
 from filmsieve.sources.csv_syntax import ENDS_IN_OPEN_QUOTES
 from filmsieve.sources.listing import file_name
 from filmsieve.workspace import materialize, scratch_folder
@@ -32,8 +33,8 @@ def split_large_files(spark: SparkSession, path: str, max_bytes: int) -> str | N
         ),
         "lines",
     )
-    # One small row per block of the scan, which Spark's own plan has already held.
-    placed = lines.join(F.broadcast(_pieces(lines)), ["file", "block"])
+    pieces = materialize(_pieces(lines), "blocks")
+    placed = measured_join(lines, pieces, ["file", "block"], spread_by="position")
     is_header = (F.col("block") == 0) & (F.col("position") == F.col("first_position"))
     folder = scratch_folder(spark, "pieces")
     (

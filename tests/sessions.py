@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
+from filmsieve.graph import components
 from filmsieve.operators import skew
 
 
@@ -33,8 +34,11 @@ def large_scale_plans(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
     }
-    limits = patch.multiple(skew, MAX_BROADCAST_BYTES=0, ROWS_PER_SALT=3)
-    with limits, changed_settings(spark, settings):
+    with (
+        changed_settings(spark, settings),
+        patch.multiple(skew, MAX_BROADCAST_BYTES=0, ROWS_PER_SALT=3),
+        patch.multiple(components, MAX_REMAINING_LINKS=0),
+    ):
         yield
 
 

@@ -44,7 +44,7 @@ def test_the_analysis_stores_the_cleaned_films_and_their_profile(spark, analysis
 @pytest.mark.parametrize("name", catalog.ANALYSIS_REPORTS)
 def test_every_report_is_stored_in_full_and_in_order(spark, analysis, name):
     _, output, tables = analysis
-    stored = read_report(Editions(spark, f"{output}/reports"), name)
+    stored = read_report(catalog.report_shelf(spark, output), name)
     ordered = name not in ("acclaim_vs_popularity", "coproduction_stats")
     assert_matches_sql(stored, statement(name), tables, ordered)
 
@@ -58,7 +58,7 @@ def test_control_totals_add_up_each_report(analysis):
             totals = connection.sql(f"SELECT count(*), {sums} FROM ({statement(name)})")
             expected.append((name, *totals.fetchall()[0]))
     assert len(expected) == 19
-    assert_rows(catalog.control_totals(run.reports), expected)
+    assert_rows(run.totals, expected)
 
 
 def test_empty_reports_have_control_totals_too(analysis):
@@ -72,7 +72,7 @@ def test_cleaning_follows_the_header_and_names_the_films_for_sql(spark, tmp_path
     header = ",".join(["runtime", *reversed(RAW_COLUMNS[:-1])])
     source = write_files(tmp_path / "in", {"a.csv": f"{header}\n90,d,c,g,1,200,8.7分,1994,t,7\n"})
     run = catalog.clean_catalog(spark, source, str(tmp_path / "out"))
-    assert run.reports == {}
+    assert_rows(run.profile["median_year"], [(1994,)])
     films = spark.sql("SELECT movie_id, runtime, rating_score, decade FROM movies")
     assert_rows(films, [("7", "90", 8.7, 1990)])
 

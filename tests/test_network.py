@@ -5,7 +5,7 @@ from contextlib import nullcontext
 
 import pytest
 
-from filmsieve.graph import distances
+from filmsieve.graph import components, distances
 from filmsieve.reports import network
 from tests import brute_force
 from tests.builders import frame
@@ -61,7 +61,8 @@ def test_influence(analysed):
     assert found == pytest.approx(brute_force.influence(graph), rel=5e-4)
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_is_one_component_after_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(components, "MAX_REMAINING_LINKS", 5)
     chain = frame(spark, [(f"d{n:03}/d{n + 1:03}",) for n in range(300)], "directors string")
     networks = network.director_components(chain).select("network", "network_size")
     assert_rows(networks, [("d000", 301)] * 301)
