@@ -1,6 +1,7 @@
 """PageRank with a proven error bound."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import sqrt
 
 from pyspark.sql import DataFrame, Window
@@ -25,44 +26,60 @@ def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float =
     checkpoints = RollingState("ranks")
     strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
     start = memberships.groupBy("node").agg(strength).filter(F.col("strength") > 0)
-    first_guess = {"rank": F.lit(1.0), "earlier": F.lit(None).cast("double")}
+    first_guess = {
+        "rank": F.lit(1.0),
+        "earlier": F.lit(None).cast("double"),
+        "overshoot": F.lit(2.0),
+    }
     ranks = checkpoints.advance(start.withColumns(first_guess))
-    attach, step = _node_join(memberships, ranks), _rank_step(damping)
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            ranks = step(attach(ranks))
-        ranks = checkpoints.advance(ranks)
-        if _rank_error(ranks, damping) <= tolerance:
-            return ranks.select("node", F.col("received").alias("rank"))
-
-
-def _node_join(memberships: DataFrame, nodes: DataFrame) -> Step:
+    step = _rank_step(damping)
+    with _node_join(memberships, ranks) as attach:
+        while True:
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                ranks = step(attach(ranks))
+            ranks = checkpoints.advance(ranks)
+            if _rank_error(ranks, damping) <= tolerance:
+                return ranks.select("node", F.col("received").alias("rank"))
+
+
+@contextmanager
+def _node_join(memberships: DataFrame, nodes: DataFrame) -> Iterator[Step]:
     """Choose once how to join tables of the size of ``nodes`` to the memberships."""
-    if fits_broadcast(nodes):
-        return lambda state: memberships.join(F.broadcast(state), "node")
-    hubs = materialize(hot_keys(memberships, ["node"]), "hubs")
-    return lambda state: skew_join(memberships, state, ["node"], spread_by="group", hot=hubs)
+    if not fits_broadcast(nodes):
+        hubs = materialize(hot_keys(memberships, ["node"]), "hubs")
+        yield lambda state: skew_join(memberships, state, ["node"], spread_by="group", hot=hubs)
+        return
+    # A broadcast join keeps this layout, which spares every step the shuffle by group.
+    tasks = max(memberships.rdd.getNumPartitions(), 2)
+    by_group = memberships.repartition(tasks, "group").sortWithinPartitions("group").cache()
+    try:
+        yield lambda state: by_group.join(F.broadcast(state), "node")
+    finally:
+        by_group.unpersist()
 
 
 def _rank_step(damping: float) -> Step:
     """Pass rank through the groups into ``received``, and extrapolate the next ``rank`` from it.
 
-    Links are symmetric, so the iteration has real eigenvalues, and overshooting by the right factor
-    (the second-order Richardson method) takes under a third of the usual number of steps.
+    Links are symmetric, so the iteration has real eigenvalues, and overshooting by the right
+    factors (Chebyshev acceleration) takes under a third of the usual number of steps.
     """
-    overshoot = 2 / (1 + sqrt(1 - damping**2))
     rank, earlier, received = F.col("rank"), F.col("earlier"), F.col("received")
     share = rank / F.col("strength")
     inflow = F.col("weight") * (F.sum(share).over(Window.partitionBy("group")) - share)
     gathered = [
-        *[F.max(name).alias(name) for name in ("strength", "rank", "earlier")],
+        *[F.max(name).alias(name) for name in ("strength", "rank", "earlier", "overshoot")],
         (1 - damping + damping * F.sum("inflow")).alias("received"),
     ]
-    extrapolated = F.coalesce(earlier + overshoot * (received - earlier), received)
+    advanced = {
+        "rank": F.coalesce(earlier + F.col("overshoot") * (received - earlier), received),
+        "earlier": rank,
+        "overshoot": 1 / (1 - F.col("overshoot") * damping**2 / 4),
+    }
 
     def step(members: DataFrame) -> DataFrame:
         per_node = members.withColumn("inflow", inflow).groupBy("node").agg(*gathered)
-        return per_node.withColumns({"rank": extrapolated, "earlier": rank})
+        return per_node.withColumns(advanced)
 
     return step
 

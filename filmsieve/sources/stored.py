@@ -6,6 +6,7 @@ no reader uses any more are listed by ``superseded``, for a retention policy to
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from filmsieve.filesystem import create_text, find_paths, read_text
 from filmsieve.functions import quoted
 
 _MANIFEST = "_manifest.json"
+_PLAIN_NAME = re.compile(r"[\w-]+")
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,8 @@ class Editions:
         ``check`` sees the written rows before any reader does, and stops the publication by
         raising. ``notes`` are small JSON values to keep with the table.
         """
+        if not _PLAIN_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} cannot be a folder name; use letters, digits, '-' and '_'")
         earlier = find_paths(self.spark, f"{self.root}/{name}/*-*")
         number = int(basename(earlier[-1]).partition("-")[0]) + 1 if earlier else 1
         folder = f"{self.root}/{name}/{number:06d}-{uuid.uuid4().hex[:12]}"
@@ -127,6 +131,8 @@ class MergedTable:
 
         Adding the last batch again replaces it, so a job may repeat that batch after a stop.
         """
+        if label == self._BASE:
+            raise ValueError(f"the label {label!r} is reserved")
         live = self._live_parts()
         if live and _label(live[-1]) == label:
             return self._parts.publish(live[-1], rows, notes=notes)

@@ -155,6 +155,13 @@ def test_a_late_update_does_not_revive_a_delisted_film(spark, tmp_path):
     assert_rows(table.read().select("movie_id", "last_update_id"), [("2", None)])
 
 
+def test_extra_catalogue_columns_survive_a_merge(spark, tmp_path):
+    table = FilmTable(spark, str(tmp_path))
+    table.start_from(raw_frame(spark, [record(1), record(2)]).withColumn("runtime", F.lit("90")))
+    table.merge(feed_frame(spark, [update(7, 1, crawled=5)]), "first")
+    assert_rows(table.read().select("movie_id", "runtime"), [("1", None), ("2", "90")])
+
+
 def test_only_unfinished_grown_or_named_weeks_are_refreshed(spark, tmp_path):
     movies, shelf = cleaned(spark, [record(1, year=2001)]), Editions(spark, str(tmp_path))
     feed = [

@@ -62,6 +62,12 @@ def test_batches_count_once_through_repeats_compaction_and_retention(spark, tmp_
     assert_rows(earlier.filter("key IN ('every', 'only5')"), [("every", 5)])
 
 
+@pytest.mark.parametrize("label", ["base", "../up", "a*"])
+def test_labels_that_would_corrupt_the_layout_are_refused(spark, tmp_path, label):
+    with pytest.raises(ValueError):
+        MergedTable(spark, str(tmp_path), ["key"], added_up).add(label, amounts(spark, a=1))
+
+
 def test_rolling_state_frees_the_previous_step(spark):
     state = RollingState("test")
     first = state.advance(spark.range(3))
