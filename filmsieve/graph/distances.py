@@ -29,13 +29,18 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             tails = _tails(memberships, levels)
             if tails.groupBy("component").count().filter(F.col("count") > MAX_TAIL_ROWS).isEmpty():
                 return _union([*levels, _walk(tails)])
-        touched = memberships.join(levels[-1], "node", "left_semi").select("group")
-        reached = memberships.join(touched, "group", "left_semi").select("node").distinct()
-        fresh = reached.join(_union(levels[-2:]), "node", "left_anti")
-        levels.append(materialize(fresh.withColumn("hops", F.lit(len(levels))), "level"))
+        levels.append(materialize(_next_level(memberships, levels), "level"))
     return _union(levels)
 
 
+def _next_level(memberships: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    hops = len(levels)
+    touched = memberships.join(levels[-1], "node", "left_semi").select("group")
+    reached = memberships.join(touched, "group", "left_semi").select("node", F.lit(hops))
+    least = _union([*levels[-2:], reached]).groupBy("node").agg(F.min("hops").alias("hops"))
+    return least.filter(F.col("hops") == hops)
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, frames)
 
