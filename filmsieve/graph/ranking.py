@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from math import sqrt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmsieve.operators.audits import rejected_rows
 from filmsieve.operators.cleaning import drop_corrupt_records
-from filmsieve.schema import CORRUPT_RECORD, RAW_COLUMNS
+from filmsieve.schema import CORRUPT_RECORD
 from filmsieve.sources.csv_files import read_csv
 from filmsieve.sources.packed import records_by_header, refused_files
 from filmsieve.sources.stored import Editions
@@ -25,9 +25,9 @@ class Load(NamedTuple):
 
 
 def load_strictly(
-    spark: SparkSession, source: str, output: str, columns: Sequence[str] = RAW_COLUMNS
+    spark: SparkSession, source: str, output: str, columns: Sequence[str] | None = None
 ) -> Load:
-    """Pass on the CSV records that have exactly these columns; quarantine the text of the others.
+    """Pass on the CSV records that have one field per column; quarantine the text of the others.
 
     One pass over the files writes ``<output>/records``, split into sound and corrupt ones.
     """

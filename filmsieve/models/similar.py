@@ -1,10 +1,10 @@
 """Each film's most similar films, by the Jaccard similarity of their tags.
 
 A few tags, such as drama or the 2010s, are on a large share of all films, so comparing the films
-that share a tag would be quadratic. The search rests on this instead: among the films that contain
-a given subset of my tags, those with the fewest tags are the most similar to me. So every subset
-keeps its k + 1 smallest holders, and every film looks up its own subsets. Whatever a film left off
-a list shares with me, k listed films match it, so no better neighbour is lost.
+that share a tag would be quadratic. But of the films that hold a given subset of a film's tags, the
+ones with the fewest tags are guaranteed the highest similarity to it. So every subset lists its
+k + 1 smallest holders, and every film looks up its own subsets. No better neighbour is lost: for
+any holder left off a list, k listed ones are at least as similar.
 """
 
 from pyspark.sql import Column, DataFrame, Window

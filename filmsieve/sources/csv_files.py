@@ -13,7 +13,7 @@ from filmsieve.functions import as_column
 from filmsieve.schema import CORRUPT_RECORD, RAW_COLUMNS, text_schema
 from filmsieve.sources.csv_splitting import PIECE_COLUMNS, split_large_files
 from filmsieve.sources.listing import file_name
-from filmsieve.sources.tables import FILES_PER_BATCH
+from filmsieve.sources.tables import FILES_PER_BATCH, landing_files
 
 # One task reads this much in well under a minute; larger files are cut into pieces first.
 MAX_FILE_BYTES = 512 * 1024 * 1024
@@ -25,7 +25,10 @@ _DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
     """The column names in the header of one of the files."""
-    return spark.read.csv(path, header=True, escape='"').columns
+    columns = spark.read.csv(path, header=True, escape='"').columns
+    if not columns:
+        raise ValueError(f"no file at {path} has a header")
+    return columns
 
 
 def read_csv(
@@ -72,7 +75,7 @@ def stream_csv(
     columns: Sequence[str] = RAW_COLUMNS,
 ) -> DataFrame:
     """``read_csv`` as a stream of the files that land in ``folder``, each read by one task."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = landing_files(spark, files_per_batch)
     files = reader.csv(folder, text_schema(columns), header=True, multiLine=True, **_DIALECT)
     return _trim_line_ends(_named(files), columns)
 

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmsieve.functions import as_column
 from filmsieve.operators.barriers import with_computed
 from filmsieve.schema import CORRUPT_RECORD, RAW_COLUMNS
-from filmsieve.sources.csv_files import read_csv
+from filmsieve.sources.csv_files import header_columns, read_csv
 from filmsieve.sources.packed import field_texts, field_value, list_files, record_texts
 
 
@@ -38,12 +39,14 @@ def audit_packed(files: DataFrame, width: int = len(RAW_COLUMNS)) -> DataFrame:
     return split.groupBy("file_name", "byte_size").agg(*counts)
 
 
-def audit_folder(spark: SparkSession, path: str, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
+def audit_folder(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Audit a folder of files of any size, with the same reader that loads them."""
+    columns = columns or header_columns(spark, path)
+    fields = [as_column(name) for name in columns]
     surplus = F.coalesce(F.array_size(field_texts(CORRUPT_RECORD)) - len(columns), F.lit(0))
     counts = (
         read_csv(spark, path, columns, strict=True)
         .groupBy("file_name")
-        .agg(*_fault_counts(surplus, F.array(*columns), F.col(columns[0])))
+        .agg(*_fault_counts(surplus, F.array(*fields), fields[0]))
     )
     return list_files(spark, path).join(counts, "file_name", "left").fillna(0)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from filmsieve.schema import LINE_SCHEMA, PACKED_FILE_SCHEMA, RAW_SCHEMA, UPDATE_SCHEMA
 
@@ -22,9 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def landing_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for the files that land in a folder, whatever their modification times.
+
+    By default, Spark silently skips a file that is a week older than the newest it has seen.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that land in ``folder`` with the columns of table ``name``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return landing_files(spark, files_per_batch).schema(TABLE_SCHEMAS[name]).parquet(folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmsieve.sources.tables import FILES_PER_BATCH
+from filmsieve.sources.tables import FILES_PER_BATCH, landing_files
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -14,5 +14,4 @@ def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """``read_lines`` as a stream of the files that land in ``folder``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).toDF("line_text")
+    return landing_files(spark, files_per_batch).text(folder).toDF("line_text")

@@ -1,5 +1,7 @@
 """The readers against Python's own CSV reader."""
 
+import random
+
 import pytest
 
 from filmsieve.schema import CORRUPT_RECORD, RAW_COLUMNS, REQUIRED_COLUMNS
@@ -60,6 +62,33 @@ def test_column_names_come_from_the_header(spark, tmp_path):
     assert_rows(records, [("b.csv", "1", "90")])
 
 
+def test_files_without_any_header_are_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="has a header"):
+        csv_files.read_csv(spark, write_files(tmp_path, {"a.csv": ""}))
+
+
+def test_random_well_formed_files_survive_every_reader(spark, tmp_path, configure):
+    rng = random.Random(7)
+    pieces = ["a", " ", "\t", ",", '"', '"', "\n", "\r\n", "\\", "#", "雪"]
+
+    def field():
+        value = "".join(rng.choices(pieces, k=rng.randint(0, 4)))
+        needs_quotes = rng.random() < 0.2 or any(mark in value for mark in ',"\n')
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+    def line():
+        width = rng.choice([1, 2, 9, 10, 10, 10, 11])
+        return ",".join(field() for _ in range(width)) + rng.choice(["\n", "\r\n"])
+
+    files = {f"{n}.csv": f"{HEADER}\n" + "".join(line() for _ in range(500)) for n in range(4)}
+    folder, expected = write_files(tmp_path, files), brute_force.scanned(files)
+    assert_rows(csv_files.read_csv(spark, folder), expected)
+    assert_rows(file_audit.audit_folder(spark, folder), brute_force.audited(files))
+    assert_rows(packed.records_by_header(packed_table(spark, files)), brute_force.by_header(files))
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    assert_rows(csv_files.read_csv(spark, folder, max_file_bytes=0), expected)
+
+
 def test_reading_by_line_cuts_a_record_at_a_quoted_line_break(spark, tmp_path):
     content = 'a,b,c\r\n1,"x, ""y""","open, still\nrest",z\r\n\r\n  \n2,5" disk,c,surplus\n3,\r\n'
     records = csv_files.read_csv_lines(spark, write_files(tmp_path, {"f.csv": content}))

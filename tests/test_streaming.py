@@ -1,5 +1,6 @@
 """Live tables against plain Python over the whole feed, with a crash and a restart on the way."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
@@ -201,7 +202,7 @@ def test_word_counts(spark, tmp_path):
     query.stop()
 
 
-def test_every_csv_file_is_taken_in_once(spark, tmp_path):
+def test_every_csv_file_is_taken_in_once_however_old(spark, tmp_path):
     live = IngestedRecords(spark, str(tmp_path / "out"))
     folder = write_files(tmp_path / "in", {"nothing.csv": ""})
     assert_rows(live.catch_up(stream_csv(spark, folder)), [])
@@ -210,5 +211,7 @@ def test_every_csv_file_is_taken_in_once(spark, tmp_path):
     forget_last_commit(tmp_path / "out")
     copies = {f"copy of {name}": text for name, text in awkward.CSV_FILES.items()}
     write_files(tmp_path / "in", copies)
+    for name in copies:
+        os.utime(tmp_path / "in" / name, (1e9, 1e9))
     expected = parse_movies(read_csv(spark, folder, RAW_COLUMNS)).collect()
     assert_rows(live.catch_up(stream_csv(spark, folder)), expected)
