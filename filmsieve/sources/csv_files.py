@@ -15,8 +15,9 @@ from filmsieve.sources.csv_splitting import PIECE_COLUMNS, split_large_files
 from filmsieve.sources.listing import file_name
 from filmsieve.sources.tables import FILES_PER_BATCH, landing_files
 
-# One task reads this much in well under a minute; larger files are cut into pieces first.
-MAX_FILE_BYTES = 512 * 1024 * 1024
+# Cutting a file up is several times the work of reading it, so it pays only where one task would
+# otherwise keep a cluster waiting for minutes.
+MAX_FILE_BYTES = 4 * 1024**3
 
 # Spark's own detection of line ends merges records in a file that mixes LF and CRLF, and rewrites
 # line breaks inside quotes. So records end at LF here, and a CR before it is removed afterwards.

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from filmsieve.functions import ColumnOrName
 
 
-def file_name(uri: ColumnOrName = "_metadata.file_path") -> Column:
-    """The last part of a file's URI as plain text; by default, that of the row's own file."""
-    encoded = F.substring_index(uri, "/", -1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def file_name(encoded: ColumnOrName = "_metadata.file_name") -> Column:
+    """A file's name as plain text rather than as in its URI; by default, the row's own file."""
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(F.contains(encoded, F.lit("%")), decoded), encoded)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -18,5 +18,5 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     sized = files.select(file_name().alias("file_name"), F.col("length").alias("byte_size"))
     # A scan skips empty files, so the names come from Spark's listing instead.
     uris = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    names = uris.select(file_name("uri").alias("file_name")).distinct()
+    names = uris.select(file_name(F.substring_index("uri", "/", -1)).alias("file_name")).distinct()
     return names.join(sized, "file_name", "left").fillna({"byte_size": 0})
