@@ -45,7 +45,7 @@ def director_adjusted_scores(
     genres = [row[0] for row in by_size.orderBy(F.desc("films"), "genre").take(direct_genres + 1)]
     common = genres[:direct_genres]
     slots = _YEAR_SLOTS + len(common)
-    # All other genres share one more slot, whose effect is held at 0.
+    # All other genres share one more slot.
     place = F.array_position(F.lit(common).cast("array<string>"), F.col("genre")).cast("int")
     cells = totals.withColumns(
         {
@@ -53,51 +53,61 @@ def director_adjusted_scores(
             "surplus": F.col("scores") - F.col("films") * mean,
         }
     )
-    solve = _solve_with_rare_genres if len(genres) > len(common) else _solve
-    directors, _ = solve(cells, slots, penalty)
+    if len(genres) > len(common):
+        directors = _refine_rare_genres(cells, slots, penalty)
+    else:
+        directors = _director_effects(cells, _context_effects(cells, slots, penalty), penalty)
     adjusted_score = (mean + F.col("effect")).alias("adjusted_score")
     return directors.select("director", "movie_count", adjusted_score)
 
 
-def _solve(cells: DataFrame, slots: int, penalty: float) -> tuple[DataFrame, Column]:
-    """Each director's ``effect``, and what is left of a cell's surplus after year and genre."""
-    effects = F.lit(np.append(_context_effects(cells, slots, penalty), 0.0))
-    context = F.get(effects, "year_slot") + F.get(effects, "genre_slot")
-    unexplained = F.col("surplus") - F.col("films") * context
-    directors = cells.groupBy("director").agg(
+def _director_effects(cells: DataFrame, contexts: Column, penalty: float) -> DataFrame:
+    """Each director's ``effect``, given the array of the contexts' effects."""
+    explained = F.col("films") * (F.get(contexts, "year_slot") + F.get(contexts, "genre_slot"))
+    return cells.groupBy("director").agg(
         F.sum("films").alias("movie_count"),
-        (F.sum(unexplained) / (F.sum("films") + penalty)).alias("effect"),
+        (F.sum(F.col("surplus") - explained) / (F.sum("films") + penalty)).alias("effect"),
     )
-    return directors, unexplained
 
 
-def _solve_with_rare_genres(
-    cells: DataFrame, slots: int, penalty: float
-) -> tuple[DataFrame, Column]:
-    """``_solve`` and an update of the genres without a slot, in turn (block coordinate descent)."""
+def _refine_rare_genres(cells: DataFrame, slots: int, penalty: float) -> DataFrame:
+    """``_director_effects`` after solving in turn for the rare genres and for everything else."""
     is_rare = F.col("genre_slot") == slots
     rare, state = cells.filter(is_rare), RollingState("rare-genres")
     offsets = state.advance(rare.select("genre").distinct().withColumn("offset", F.lit(0.0)))
-    moved = np.inf
+    rare_genres, offset_sum, moved = offsets.count(), 0.0, np.inf
     while True:
-        offset_cells = rare.join(offsets.select("genre", "offset"), "genre").withColumn(
-            "surplus", F.col("surplus") - F.col("films") * F.col("offset")
+        with_offset = rare.join(offsets.select("genre", "offset"), "genre")
+        remainder = F.col("surplus") - F.col("films") * F.col("offset")
+        rest = cells.filter(~is_rare).unionByName(
+            with_offset.withColumn("surplus", remainder).drop("offset")
         )
-        all_cells = cells.filter(~is_rare).unionByName(offset_cells.drop("offset"))
-        directors, unexplained = _solve(all_cells, slots, penalty)
+        contexts = _context_effects(rest, slots, penalty, rare_genres, offset_sum)
+        directors = _director_effects(rest, contexts, penalty)
         if moved < _SETTLED:
-            return directors, unexplained
-        left = unexplained + F.col("films") * (F.col("offset") - F.col("effect"))
+            return directors
+        left = F.col("surplus") - F.col("films") * (F.get(contexts, "year_slot") + F.col("effect"))
         offsets = state.advance(
-            offset_cells.join(directors, "director")
+            with_offset.join(directors, "director")
             .groupBy("genre", F.col("offset").alias("before"))
             .agg((F.sum(left) / (F.sum("films") + penalty)).alias("offset"))
         )
-        moved = offsets.agg(F.max(F.abs(F.col("offset") - F.col("before")))).first()[0]
+        step = F.abs(F.col("offset") - F.col("before"))
+        offset_sum, moved = offsets.agg(F.sum("offset"), F.max(step)).first()
 
 
-def _context_effects(cells: DataFrame, slots: int, penalty: float) -> np.ndarray:
-    """Solve the normal equations that remain for the contexts once the directors are eliminated."""
+def _context_effects(
+    cells: DataFrame, slots: int, penalty: float, rare_genres: int = 1, offset_sum: float = 0.0
+) -> Column:
+    """The array of effects by slot. The last is a shift of all the rare genres' offsets at once."""
+    system = _reduced_equations(cells, slots, penalty)
+    penalties = penalty * np.diag([1] * slots + [rare_genres])
+    right_side = system[:-1, -1] - penalty * np.array([0] * slots + [offset_sum])
+    return F.lit(np.linalg.solve(system[:-1, :-1] + penalties, right_side))
+
+
+def _reduced_equations(cells: DataFrame, slots: int, penalty: float) -> np.ndarray:
+    """The normal equations that remain for the contexts once the directors are eliminated."""
     # After the slots come the one shared by the rare genres, and then the right-hand side.
     target = slots + 1
     size = slots + 2
@@ -123,5 +133,4 @@ def _context_effects(cells: DataFrame, slots: int, penalty: float) -> np.ndarray
         .groupBy("director")
         .agg(F.collect_list(cell).alias("career"))
     )
-    system = summed_matrix(per_director.select("career"), size, equations)
-    return np.linalg.solve(system[:slots, :slots] + penalty * np.eye(slots), system[:slots, target])
+    return summed_matrix(per_director.select("career"), size, equations)
