@@ -103,6 +103,7 @@ class MergedTable:
     ``compact_after`` batches, the merged rows are stored as a new base.
     """
 
+    compact_after = 20
     _BASE = "base"
 
     def __init__(
@@ -111,12 +112,10 @@ class MergedTable:
         root: str,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 20,
     ) -> None:
         self._parts = Editions(spark, root)
         self._keys = list(keys)
         self._merge = merge
-        self._compact_after = compact_after
 
     def labels(self) -> set[str]:
         """The labels of the batches taken in so far."""
@@ -137,7 +136,7 @@ class MergedTable:
         if live and _label(live[-1]) == label:
             return self._parts.publish(live[-1], rows, notes=notes)
         number = int(live[-1].partition("_")[0]) + 1 if live else 0
-        if len(live) > self._compact_after:
+        if len(live) > self.compact_after:
             self._parts.publish(f"{number:010d}_{self._BASE}", self.read(), notes=self.notes())
             number += 1
         return self._parts.publish(f"{number:010d}_{label}", rows, notes=notes)

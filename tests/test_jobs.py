@@ -11,7 +11,7 @@ from filmsieve.jobs.delivery import read_report
 from filmsieve.jobs.upsert import FilmTable
 from filmsieve.plans.statements import statement
 from filmsieve.schema import RAW_COLUMNS
-from filmsieve.sources.stored import Editions
+from filmsieve.sources.stored import Editions, MergedTable
 from tests import awkward, brute_force
 from tests.builders import cleaned, feed_frame, raw_frame, record, update, write_files
 from tests.compare import assert_matches_sql, assert_rows, connect
@@ -147,7 +147,8 @@ def test_merging_does_not_depend_on_batches_replays_or_restarts(spark, awkward_d
     assert_matches_sql(table.read(), statement("catalog_upsert"), awkward_dir)
 
 
-def test_a_late_update_does_not_revive_a_delisted_film(spark, tmp_path):
+def test_a_late_update_does_not_revive_a_delisted_film(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(MergedTable, "compact_after", 1)
     table = FilmTable(spark, str(tmp_path))
     table.start_from(raw_frame(spark, [record(1), record(2)]))
     table.merge(feed_frame(spark, [update(7, 1, crawled=5, delisted=True)]), "first")

@@ -49,7 +49,8 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
 
 
 def test_batches_count_once_through_repeats_compaction_and_retention(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), ["key"], added_up, compact_after=2)
+    table = MergedTable(spark, str(tmp_path), ["key"], added_up)
+    table.compact_after = 2
     for number in range(6):
         batch = amounts(spark, every=1, **{f"only{number}": number})
         table.add(f"batch-{number}", batch)

@@ -13,6 +13,7 @@ from filmsieve.operators.cleaning import parse_movies
 from filmsieve.plans.statements import statement
 from filmsieve.schema import RAW_COLUMNS, UPDATE_SCHEMA
 from filmsieve.sources.csv_files import read_csv, stream_csv
+from filmsieve.sources.stored import MergedTable
 from filmsieve.sources.tables import stream_table
 from filmsieve.sources.text_files import stream_lines
 from filmsieve.streaming.aggregates import HourlyQuality, LatestFilms, WordCounts
@@ -28,7 +29,7 @@ FEED = awkward.deliveries()
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(configure):
+def few_state_partitions_in_an_odd_time_zone(configure):
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.session.timeZone": "Asia/Kathmandu"})
 
 
@@ -64,8 +65,9 @@ def deliver(spark, tmp_path):
 
 
 @pytest.fixture
-def follow(deliver, tmp_path):
-    """A function that runs the awkward feed in three batches, crashing after the second."""
+def follow(deliver, tmp_path, monkeypatch):
+    """A function that runs the feed in three batches, crashing and compacting after the second."""
+    monkeypatch.setattr(MergedTable, "compact_after", 1)
 
     def run(kind, *inputs):
         deliver(kind, [FEED[0::3], FEED[1::3]], *inputs)
