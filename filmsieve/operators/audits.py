@@ -83,27 +83,23 @@ def _fingerprint(name: str) -> Column:
 def duplicate_conflicts(parsed: DataFrame) -> DataFrame:
     """The ids that occur more than once, and the columns in which their records disagree.
 
-    Values are compared within one id by 64-bit fingerprints, which keeps the long text columns out
-    of the shuffle.
+    Most ids occur once, so the repeated ones are found first, from the id column alone. Their
+    values are compared by 64-bit fingerprints, which keeps long text out of the shuffle.
     """
+    counts = parsed.groupBy("movie_id").agg(F.count("*").alias("row_count"))
+    repeated = materialize(counts.filter(F.col("row_count") > 1), "repeated-ids")
     compared = [name for name in parsed.columns if name != "movie_id"]
     prints = {f"_print_{position}": name for position, name in enumerate(compared)}
-    versions = parsed.groupBy(
-        "movie_id",
-        "rating_count",
-        *[_fingerprint(name).alias(alias) for alias, name in prints.items()],
-    ).count()
+    fingerprints = [_fingerprint(name).alias(alias) for alias, name in prints.items()]
+    records = parsed.select("movie_id", "rating_count", *fingerprints)
+    # Exact copies differ in nothing but where they were read.
+    versions = measured_join(records, repeated, ["movie_id"], F.spark_partition_id()).distinct()
     differing = [F.when(F.min(alias) < F.max(alias), name) for alias, name in prints.items()]
-    return (
-        versions.groupBy("movie_id")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("version_count"),
-            F.array_compact(F.array(*differing)).alias("differing_columns"),
-            F.min("rating_count").alias("min_votes"),
-            F.max("rating_count").alias("max_votes"),
-        )
-        .filter(F.col("row_count") > 1)
+    return versions.groupBy("movie_id", "row_count").agg(
+        F.count("*").alias("version_count"),
+        F.array_compact(F.array(*differing)).alias("differing_columns"),
+        F.min("rating_count").alias("min_votes"),
+        F.max("rating_count").alias("max_votes"),
     )
 
 
