@@ -1,82 +1,73 @@
-"""Connected components by repeated contraction."""
+"""Connected components by hooking and pointer jumping."""
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmsieve.operators.skew import measured_join
+from filmsieve.operators.skew import hot_keys, join_for, measured_join
 from filmsieve.workspace import RollingState, materialize
 
-# Passes over fewer links than this would cost more in scheduling than one task needs to finish.
-MAX_REMAINING_LINKS = 50_000
+_JUMPS_PER_PASS = 2
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """Each linked node's ``component``, named after its smallest node, and ``component_size``.
-
-    Every pass merges nodes into a pseudo-randomly chosen neighbour, which shrinks the graph by a
-    constant factor. So chains of any length take a logarithmic number of passes (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
-    """
-    anchor = F.min("node").over(Window.partitionBy("group"))
-    state = RollingState("edges")
-    edges = state.advance(_simplify(memberships.select("node", anchor.alias("other"))))
-    merges = []
-    while not merges or edges.count() > MAX_REMAINING_LINKS:
-        leaders = _choose_leaders(edges, seed=len(merges))
-        merges.append(leaders)
-        edges = state.advance(_simplify(_follow(_follow(edges, "node", leaders), "other", leaders)))
-
-    roots = materialize(_merge_remainder(edges), "roots")
-    for leaders in reversed(merges):
-        roots = materialize(_follow(leaders, "leader", roots), "roots")
-    components = roots.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
+    """Each linked node's ``component``, named after its smallest node, and ``component_size``."""
+    anchors = materialize(memberships.groupBy("group").agg(F.min("node").alias("other")), "anchors")
+    roots = component_roots(measured_join(memberships, anchors, ["group"], spread_by="node"))
+    size = (F.count("*") + 1).alias("component_size")
+    sizes = materialize(roots.groupBy("root").agg(size), "sizes")
+    return (
+        measured_join(roots, sizes, ["root"], spread_by="node")
+        .unionByName(sizes.withColumn("node", F.col("root")))
+        .select("node", F.col("root").alias("component"), "component_size")
     )
-    return measured_join(roots, components, ["leader"], spread_by="node").drop("leader")
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    """Each link once, without loops."""
+def component_roots(links: DataFrame) -> DataFrame:
+    """For every ``node`` that links lead to a smaller one, the smallest of those as ``root``.
+
+    ``links`` has the columns ``node`` and ``other``, in any direction and with any repeats. In each
+    pass a node takes its smallest neighbour as parent and jumps on to that one's ancestors, and its
+    other links move to the ancestors of their ends. The links never grow in number, and chains
+    shrink by a constant factor, until only stars are left. Minima are reduced before the shuffle,
+    and joins are salted where they are not broadcast, so a hub or a giant component is no burden.
+    """
+    link_state, parent_state, tree_state = map(RollingState, ("links", "parents", "trees"))
+    while True:
+        links = link_state.advance(_downward(links))
+        parents = parent_state.advance(
+            links.groupBy("node").agg(F.min("other").alias("parent"), F.count("*").alias("links"))
+        )
+        trees = tree_state.advance(_with_ancestors(parents))
+        if trees.filter((F.col("links") > 1) | (F.col("root") != F.col("parent"))).isEmpty():
+            return trees.select("node", "root")
+        links = _between_ancestors(links, trees).union(trees.select("node", "root"))
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Each link once, from its larger to its smaller end, without loops."""
     ends = ["node", "other"]
     return (
-        edges.filter(F.col("node") != F.col("other"))
-        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+        links.filter(F.col("node") != F.col("other"))
+        .select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
         .distinct()
     )
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Where each node ends up after three moves to the neighbour with the least hash, if lower."""
-    node_hash, other_hash = (F.xxhash64(F.lit(seed), end) for end in ("node", "other"))
-    winner = F.when(node_hash <= other_hash, F.col("node")).otherwise(F.col("other"))
-    bid = F.struct(F.least(node_hash, other_hash), winner.alias("name")).alias("bid")
-    offers = edges.select(bid, F.explode(F.array("node", "other")).alias("node"))
-    nearest = materialize(offers.groupBy("node").agg(F.min("bid")["name"].alias("leader")), "bids")
-    return materialize(_follow(_follow(nearest, "leader", nearest), "leader", nearest), "leaders")
-
-
-def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_next"))
-    joined = frame.join(renamed, column, "left")
-    return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
-
-
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """One ``leader`` for all nodes that the few remaining links connect, by union-find."""
-
-    def merge(links: pd.DataFrame) -> pd.DataFrame:
-        leader = {}
-
-        def find(node):
-            while leader.setdefault(node, node) != node:
-                leader[node] = leader[leader[node]]
-                node = leader[node]
-            return node
-
-        for node, other in zip(links["node"], links["other"], strict=True):
-            leader[find(node)] = find(other)
-        return pd.DataFrame({"node": list(leader), "leader": list(map(find, leader))})
-
-    return edges.groupBy().applyInPandas(merge, edges.toDF("node", "leader").schema)
+def _with_ancestors(parents: DataFrame) -> DataFrame:
+    """Add ``root``: where a node's parent ends up after a few more moves from child to parent."""
+    moves = parents.select(F.col("node").alias("root"), F.col("parent").alias("next"))
+    join = join_for(moves)
+    trees = parents.withColumn("root", F.col("parent"))
+    for _ in range(_JUMPS_PER_PASS):
+        moved = join(trees, moves, ["root"], spread_by="node", how="left")
+        trees = moved.withColumn("root", F.coalesce("next", "root")).drop("next")
+    return trees
+
+
+def _between_ancestors(links: DataFrame, trees: DataFrame) -> DataFrame:
+    """The links that do not lead to a parent, with both ends moved to their ancestors."""
+    join = join_for(trees)
+    far_ends = trees.select(F.col("node").alias("other"), F.col("root").alias("other_root"))
+    spare = join(links, trees, ["node"], "other").filter(F.col("other") != F.col("parent"))
+    moved = join(spare, far_ends, ["other"], "node", "left", hot_keys(links, ["other"]))
+    return moved.select(F.col("root"), F.coalesce("other_root", "other")).toDF("node", "other")

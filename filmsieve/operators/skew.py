@@ -1,6 +1,6 @@
 """Joins and salting for keys that hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +89,22 @@ def skew_join(
     return shares.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def _broadcast_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: ColumnOrName,
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    return facts.join(F.broadcast(lookup), list(keys), how)
+
+
+def join_for(lookup: DataFrame) -> Callable[..., DataFrame]:
+    """Measure ``lookup`` once, and return the join that ``measured_join`` would use for it."""
+    return _broadcast_join if fits_broadcast(lookup) else skew_join
+
+
 def measured_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -101,6 +117,4 @@ def measured_join(
 
     Measuring evaluates ``lookup`` once more, so store it first if it is costly.
     """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return skew_join(facts, lookup, keys, spread_by, how, hot)
+    return join_for(lookup)(facts, lookup, keys, spread_by, how, hot)

@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at the scale of some thousand films."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -7,7 +7,6 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from filmsieve.graph import components
 from filmsieve.operators import skew
 
 
@@ -37,7 +36,6 @@ def large_scale_plans(spark: SparkSession) -> Iterator[None]:
     with (
         changed_settings(spark, settings),
         patch.multiple(skew, MAX_BROADCAST_BYTES=0, ROWS_PER_SALT=3),
-        patch.multiple(components, MAX_REMAINING_LINKS=0),
     ):
         yield
 
