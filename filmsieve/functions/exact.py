@@ -12,6 +12,7 @@ from filmsieve.functions import ColumnOrName, as_column
 
 # Holds every digit of a score, and its sum has room for 10^14 of them.
 _SCORE_DECIMAL = "decimal(21,16)"
+_JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def exact_score(score: ColumnOrName) -> Column:
@@ -48,3 +49,9 @@ def rounded_stddev(score: ColumnOrName, places: int = 2) -> Column:
 def count_and_rating() -> list[Column]:
     """The two aggregates of most reports: ``movie_count`` and the rounded ``avg_rating``."""
     return [F.count("*").alias("movie_count"), rounded_mean("rating_score").alias("avg_rating")]
+
+
+def content_checksum() -> Column:
+    """An aggregate that depends on every value of every row, but not on the order of the rows."""
+    # As JSON, because a plain hash skips nulls and so misses a value that moves to another column.
+    return F.sum(F.xxhash64(F.to_json(F.struct("*"), _JSON_TIMES)).cast("decimal(28,0)"))

@@ -39,16 +39,16 @@ def refresh_yearly_trend(
     """Store the yearly trend as it stood at the end of each week of the feed; return all editions.
 
     An edition reflects only the updates received by then, in which a missing year counts as
-    ``median_year``. Only the weeks that are missing, have received more since, or are named in
+    ``median_year``. Only the weeks that are missing, whose deliveries differ now, or are named in
     ``redo`` by their Monday are written. However many those are, the films are read once.
     """
     shelf = Editions(movies.sparkSession, output)
     published = shelf.names()
-    weeks = updates.deliveries_per_week(deliveries)
+    weeks = updates.weekly_checksums(deliveries)
     changes, received = None, 0
-    for monday, count in weeks.items():
-        received += count
-        name, notes = monday.isoformat(), {"deliveries": received}
+    for monday, checksum in weeks.items():
+        received += checksum
+        name, notes = monday.isoformat(), {"checksum": received}
         if monday not in redo and name in published and shelf.notes(name) == notes:
             continue
         if changes is None:
@@ -57,7 +57,7 @@ def refresh_yearly_trend(
         logger.info("stored the edition of %s", name)
     if not weeks:
         return movies.sparkSession.createDataFrame([], _EDITION_SCHEMA)
-    return shelf.read(*shelf.names())
+    return shelf.read()
 
 
 def _weekly_changes(movies: DataFrame, deliveries: DataFrame, median_year: int | None) -> DataFrame:

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from filmsieve.operators import cleaning
 from filmsieve.operators.updates import (
     accepted_deliveries,
-    deliveries_per_week,
     latest_per_film,
     received_in_week,
+    weekly_checksums,
 )
 from filmsieve.sources.stored import MergedTable
 
 logger = logging.getLogger(__name__)
 
-_START = "catalogue"
-
 
 class FilmTable:
     """Cleaned films under ``root``, each with the time and id of the update that supplied it.
@@ -31,7 +29,7 @@ class FilmTable:
 
     def start_from(self, raw: DataFrame) -> None:
         """Store the cleaned catalogue as the starting table, unless the table exists already."""
-        if self._table.labels():
+        if self._table.batches():
             return
         no_update = {
             "update_id": F.lit(None).cast("long"),
@@ -40,28 +38,32 @@ class FilmTable:
         }
         median_year = cleaning.median_year(cleaning.parse_movies(raw))
         films = cleaning.clean_movies(raw, missing_year=median_year).withColumns(no_update)
-        self._table.add(_START, films, {"median_year": median_year})
+        self._table.add(0, films, {"median_year": median_year, "weeks": {}})
 
-    def merge(self, deliveries: DataFrame, label: str) -> None:
-        """Insert, replace and delist films; a batch whose ``label`` is known is skipped.
+    def merge(self, deliveries: DataFrame) -> None:
+        """Insert, replace and delist films. Merging deliveries again changes nothing.
 
         A missing year takes the median of the catalogue that the table started from.
         """
-        if label in self._table.labels():
-            logger.info("batch %s is merged already", label)
-            return
-        notes = self._table.notes()
-        newest = latest_per_film(accepted_deliveries(deliveries)).drop("received_at")
-        films = cleaning.add_features(cleaning.fill_missing(newest, notes["median_year"]))
-        self._table.add(label, films, notes)
-        logger.info("merged batch %s", label)
+        self._add(deliveries, self._table.notes())
 
     def merge_by_week(self, deliveries: DataFrame) -> None:
-        """Merge a stored feed week by week, skipping the weeks that have not grown since."""
-        for monday, count in deliveries_per_week(deliveries).items():
-            self.merge(deliveries.filter(received_in_week(monday)), f"week-{monday}-of-{count}")
+        """Merge a stored feed week by week, skipping a week last merged with the same content."""
+        notes = self._table.notes()
+        for monday, checksum in weekly_checksums(deliveries).items():
+            if notes["weeks"].get(monday.isoformat()) == checksum:
+                logger.info("the week of %s is merged already", monday)
+                continue
+            notes["weeks"][monday.isoformat()] = checksum
+            self._add(deliveries.filter(received_in_week(monday)), notes)
+            logger.info("merged the week of %s", monday)
 
     def read(self) -> DataFrame:
         """The listed films. ``last_update_id`` is null for those that no update has touched."""
         listed = self._table.read().filter(~F.col("delisted")).drop("crawled_at", "delisted")
         return listed.withColumnRenamed("update_id", "last_update_id")
+
+    def _add(self, deliveries: DataFrame, notes: dict) -> None:
+        newest = latest_per_film(accepted_deliveries(deliveries)).drop("received_at")
+        films = cleaning.add_features(cleaning.fill_missing(newest, notes["median_year"]))
+        self._table.add(self._table.batches(), films, notes)

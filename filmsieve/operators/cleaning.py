@@ -50,7 +50,7 @@ FEATURES = {
 
 
 def clean_movies(
-    raw: DataFrame, columns: Sequence[str] = (), missing_year: int | None = None
+    raw: DataFrame, columns: Sequence[str] = (), missing_year: Column | int | None = None
 ) -> DataFrame:
     """One typed row per film, with five derived features. Extra input columns pass through.
 
@@ -210,7 +210,7 @@ def with_director_list(movies: DataFrame) -> DataFrame:
     )
 
 
-def _parse_and_fill(raw: DataFrame, missing_year: int | None = None) -> DataFrame:
+def _parse_and_fill(raw: DataFrame, missing_year: Column | int | None = None) -> DataFrame:
     parsed = parse_movies(raw)
     year = clamped_median_year(parsed).scalar() if missing_year is None else missing_year
     return fill_missing(parsed, year)

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmsieve.functions.exact import content_checksum
 from filmsieve.functions.periods import week_start
 from filmsieve.operators.barriers import with_computed
 from filmsieve.operators.cleaning import parse_numbers, value_fault
@@ -44,10 +45,10 @@ def latest_per_film(updates: DataFrame, *within: str) -> DataFrame:
     return first_per_group(updates, ["movie_id", *within], newest_first())
 
 
-def deliveries_per_week(deliveries: DataFrame) -> dict[date, int]:
-    """The number of deliveries received in each week, by the week's Monday, in calendar order."""
-    counts = deliveries.groupBy(week_start("received_at")).count()
-    return dict(sorted(counts.collect()))
+def weekly_checksums(deliveries: DataFrame) -> dict[date, int]:
+    """A checksum of what was received in each week, by the week's Monday, in calendar order."""
+    checksums = deliveries.groupBy(week_start("received_at")).agg(content_checksum())
+    return {monday: int(checksum) for monday, checksum in sorted(checksums.collect())}
 
 
 def received_in_week(monday: date) -> Column:

@@ -52,6 +52,9 @@ PACKED_FILE_SCHEMA = text_schema(["file_name", "content"])
 LINE_SCHEMA = T.StructType(
     [T.StructField("line_id", T.LongType()), *text_schema(["file_name", "line_text"])]
 )
+PLOT_SCHEMA = T.StructType(
+    [T.StructField("plot_id", T.LongType()), *text_schema(["movie_id", "plot"])]
+)
 UPDATE_SCHEMA = T.StructType(
     [
         T.StructField("update_id", T.LongType()),

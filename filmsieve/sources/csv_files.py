@@ -1,100 +1,123 @@
 """Catalogue CSV files with a header line, read with every column as text.
 
 Short records are padded with nulls, long ones are cut, and empty fields are null. ``columns`` names
-the fields by position; without it, the names come from the header of one of the files.
+the fields by position; without it, the names come from the header, on which all files must agree.
+
+Spark's CSV parser is not used: it merges records in files that mix LF and CRLF, fails beyond a
+fixed number of fields, and gives a file with quoted line breaks to a single task.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmsieve.functions import as_column
-from filmsieve.schema import CORRUPT_RECORD, RAW_COLUMNS, text_schema
-from filmsieve.sources.csv_splitting import PIECE_COLUMNS, split_large_files
+from filmsieve.operators.barriers import with_computed
+from filmsieve.schema import CORRUPT_RECORD
+from filmsieve.sources.csv_records import PLACE_COLUMNS, is_record, located_lines, pieces_of, settled
+from filmsieve.sources.csv_syntax import field_texts, field_value
 from filmsieve.sources.listing import file_name
 from filmsieve.sources.tables import FILES_PER_BATCH, landing_files
-
-# Cutting a file up is several times the work of reading it, so it pays only where one task would
-# otherwise keep a cluster waiting for minutes.
-MAX_FILE_BYTES = 4 * 1024**3
-
-# Spark's own detection of line ends merges records in a file that mixes LF and CRLF, and rewrites
-# line breaks inside quotes. So records end at LF here, and a CR before it is removed afterwards.
-_DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
-
-
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of one of the files."""
-    columns = spark.read.csv(path, header=True, escape='"').columns
-    if not columns:
+from filmsieve.workspace import materialize
+
+_LOOSE_PIECE = "_loose_piece"
+
+
+def header_columns(spark: SparkSession, path: str, must_agree: bool = True) -> list[str]:
+    """The column names in the files' most common header. By default, any other is refused."""
+    first_lines = (
+        located_lines(spark.read.text(path, lineSep="\n"))
+        .filter(F.col("block") == 0)
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file", "file_name")
+        .agg(F.min_by("text", "position").alias("text"))
+    )
+    headers = (
+        first_lines.groupBy(F.transform(field_texts(_without_line_end()), field_value).alias("names"))
+        .agg(F.count("*").alias("files"), F.min("file_name").alias("example"))
+        .orderBy(F.desc("files"), "example")
+        .take(2)
+    )
+    if not headers:
         raise ValueError(f"no file at {path} has a header")
-    return columns
+    usual, *others = headers
+    if others and must_agree:
+        raise ValueError(
+            f"the header of {others[0]['example']} differs from that of {usual['example']};"
+            " load such files as an archive, which matches columns by name"
+        )
+    names = usual["names"]
+    return [name if name and name not in names[:n] else f"_c{n}" for n, name in enumerate(names)]
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] | None = None,
-    strict: bool = False,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, strict: bool = False
 ) -> DataFrame:
     """One row per record, after its ``file_name``. Quoted fields may hold line breaks.
 
-    With ``strict``, a record with too few or too many fields also has its text in the column
-    ``CORRUPT_RECORD``. A file above ``max_file_bytes`` is shared among many tasks.
+    Files of any size are read in parallel blocks, once, into a scratch table. With ``strict``, a
+    record with too few or too many fields also has its text in the column ``CORRUPT_RECORD``.
     """
-    columns = columns or header_columns(spark, path)
-    fields = [*columns, CORRUPT_RECORD] if strict else columns
-    files = spark.read.csv(path, text_schema(fields), header=True, multiLine=True, **_DIALECT)
-    folder = split_large_files(spark, path, max_file_bytes)
-    if folder is None:
-        return _trim_line_ends(_named(files), columns)
-    small = _named(files.filter(F.col("_metadata.file_size") <= max_file_bytes))
-    piece_schema = text_schema([*fields, *PIECE_COLUMNS])
-    pieces = spark.read.csv(folder, piece_schema, multiLine=True, **_DIALECT).drop("piece")
-    return _trim_line_ends(small.unionByName(pieces), columns)
+    lines = located_lines(spark.read.text(path, lineSep="\n"))
+    return records_of(lines, columns or header_columns(spark, path), strict)
 
 
 def read_csv_lines(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per line, after its ``file_name``.
+    """One row per line that is not blank, after its ``file_name``.
 
-    This is the faster read, as it skips unused columns and splits large files without copying them.
-    The price is that a quoted line break cuts its record in two.
+    This is the faster read, as it stores nothing and runs no Python. The price is that a quoted
+    line break cuts its record in two.
     """
     columns = columns or header_columns(spark, path)
-    lines = spark.read.csv(path, text_schema(columns), header=True, **_DIALECT)
-    return _trim_line_ends(_named(lines), columns)
+    # No line holds this separator, so the reader only takes off the headers and the blank lines.
+    lines = spark.read.csv(path, "text string", sep="\n", quote="", header=True, lineSep="\n")
+    split = _with_fields(lines.withColumn("file_name", file_name()))
+    return split.select("file_name", *_named_fields(columns, strict=False))
 
 
 def stream_csv(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int = FILES_PER_BATCH,
-    columns: Sequence[str] = RAW_COLUMNS,
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """``read_csv`` as a stream of the files that land in ``folder``, each read by one task."""
-    reader = landing_files(spark, files_per_batch)
-    files = reader.csv(folder, text_schema(columns), header=True, multiLine=True, **_DIALECT)
-    return _trim_line_ends(_named(files), columns)
+    """The lines of the files that land in ``folder``; ``records_of`` reads each batch of them."""
+    return located_lines(landing_files(spark, files_per_batch).text(folder, lineSep="\n"))
+
+
+def records_of(lines: DataFrame, columns: Sequence[str], strict: bool = False) -> DataFrame:
+    """What ``read_csv`` gives, from the ``located_lines`` of whole files."""
+    fields = _named_fields(columns, strict)
+    loose = F.when(~is_record(), F.struct(*PLACE_COLUMNS, "text")).alias(_LOOSE_PIECE)
+    pieces = _with_fields(pieces_of(lines).filter(~(is_record() & _is_empty_line())))
+    stored = materialize(pieces.select("file_name", *fields, loose), "records")
+    records = stored.filter(F.isnull(_LOOSE_PIECE)).drop(_LOOSE_PIECE)
+    left_over = stored.filter(F.isnotnull(_LOOSE_PIECE)).select("file_name", f"{_LOOSE_PIECE}.*")
+    if left_over.isEmpty():
+        return stored.drop(_LOOSE_PIECE)
+    at_seams = _with_fields(settled(left_over).filter(~_is_empty_line()))
+    return records.union(materialize(at_seams.select("file_name", *fields), "records"))
+
+
+def _is_empty_line() -> Column:
+    return F.col("text").isin("", "\r")
+
+
+def _without_line_end() -> Column:
+    """``text`` without the CR of a CRLF. A quoted CR is never last, as its quote follows it."""
+    return F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
 
 
-def _named(records: DataFrame) -> DataFrame:
-    return records.select(file_name().alias("file_name"), "*")
+def _with_fields(records: DataFrame) -> DataFrame:
+    return with_computed(records, "fields", field_texts(_without_line_end()))
 
 
-def _trim_line_ends(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop empty CRLF lines, and take the CR off the field that ends each CRLF record."""
-    fields = [as_column(name) for name in columns]
-    is_last = [*[following.isNull() for following in fields[1:]], F.lit(True)]
-    is_empty_line = fields[0].eqNullSafe("\r") & is_last[0]
-    trimmed = dict(zip(columns, map(_without_cr, fields, is_last), strict=True))
-    return records.filter(~is_empty_line).withColumns(trimmed)
+def _named_fields(columns: Sequence[str], strict: bool) -> list[Column]:
+    named = [_field(position).alias(name) for position, name in enumerate(columns)]
+    misfit = F.when(F.size("fields") != len(columns), _without_line_end())
+    return [*named, misfit.alias(CORRUPT_RECORD)] if strict else named
 
 
-def _without_cr(field: Column, is_last: Column) -> Column:
-    # Null if nothing but the CR is there.
-    before_cr = F.regexp_substr(field, F.lit(r"(?s)\A.+(?=\r\z)"))
-    return F.when(is_last & field.endswith("\r"), before_cr).otherwise(field)
+@cache
+def _field(position: int) -> Column:
+    return field_value(F.get("fields", position))

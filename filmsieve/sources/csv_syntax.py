@@ -1,9 +1,14 @@
-"""Regular expressions for the catalogue's CSV dialect.
+"""The catalogue's CSV dialect, as regular expressions and column expressions.
 
 A field may stand in double quotes, within which quotes are doubled. A quote anywhere else is an
 ordinary character. Possessive quantifiers keep Java's matcher off the stack on long fields.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from filmsieve.functions import ColumnOrName
+
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
 
@@ -11,3 +16,15 @@ FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+{_BARE_TEXT}'
 RECORD = rf"{FIELD}(?:,{FIELD})*+"
 ENDS_IN_OPEN_QUOTES = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
 BYTE_ORDER_MARK = r"\x{feff}"
+
+
+def field_texts(record: ColumnOrName) -> Column:
+    """A record's fields as they are written, quotes included. There may be any number of them."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+
+
+def field_value(field: Column) -> Column:
+    """The value of a field as it is written; null if it is empty."""
+    inside = F.regexp_extract(field, rf'\A"({QUOTED_TEXT})', 1)
+    value = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+    return F.when(~field.isin("", '"', '""'), value.otherwise(field))

@@ -14,7 +14,9 @@ from filmsieve.functions import as_column
 from filmsieve.operators.barriers import with_computed
 from filmsieve.schema import CORRUPT_RECORD, RAW_COLUMNS
 from filmsieve.sources.csv_files import header_columns, read_csv
-from filmsieve.sources.packed import field_texts, field_value, list_files, record_texts
+from filmsieve.sources.csv_syntax import field_texts, field_value
+from filmsieve.sources.listing import list_files
+from filmsieve.sources.packed import record_texts
 
 
 def _fault_counts(surplus_fields: Column, fields: Column, key: Column) -> list[Column]:
@@ -41,7 +43,7 @@ def audit_packed(files: DataFrame, width: int = len(RAW_COLUMNS)) -> DataFrame:
 
 def audit_folder(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Audit a folder of files of any size, with the same reader that loads them."""
-    columns = columns or header_columns(spark, path)
+    columns = columns or header_columns(spark, path, must_agree=False)
     fields = [as_column(name) for name in columns]
     surplus = F.coalesce(F.array_size(field_texts(CORRUPT_RECORD)) - len(columns), F.lit(0))
     counts = (

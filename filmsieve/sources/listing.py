@@ -16,7 +16,9 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` and ``byte_size`` of every file, without opening any."""
     files = spark.read.format("binaryFile").load(path)
     sized = files.select(file_name().alias("file_name"), F.col("length").alias("byte_size"))
-    # A scan skips empty files, so the names come from Spark's listing instead.
-    uris = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    # A scan skips empty files, so the names come from Spark's listing instead, within the JVM.
+    listed = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(listed, strings).toDF(), spark).toDF("uri")
     names = uris.select(file_name(F.substring_index("uri", "/", -1)).alias("file_name")).distinct()
     return names.join(sized, "file_name", "left").fillna({"byte_size": 0})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filmsieve.functions import ColumnOrName, as_column
 from filmsieve.operators.entries import unnest
 from filmsieve.schema import REQUIRED_COLUMNS
-from filmsieve.sources.csv_syntax import BYTE_ORDER_MARK, FIELD, QUOTED_TEXT, RECORD
+from filmsieve.sources.csv_syntax import BYTE_ORDER_MARK, RECORD, field_texts, field_value
 from filmsieve.sources.listing import file_name, list_files
 
 # Columns that older exports may have, beyond the required ones.
@@ -35,18 +35,6 @@ def record_texts(content: ColumnOrName) -> Column:
     return F.array_remove(F.slice(records, 2, F.octet_length(content)), "")
 
 
-def field_texts(record: ColumnOrName) -> Column:
-    """A record's fields as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-
-
-def field_value(field: Column) -> Column:
-    """The value of a field as it is written; null if it is empty."""
-    inside = F.regexp_extract(field, rf'\A"({QUOTED_TEXT})', 1)
-    value = F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-    return F.nullif(value.otherwise(field), F.lit(""))
-
-
 def _with_header(files: DataFrame, required: Sequence[str]) -> DataFrame:
     line = F.regexp_extract("content", rf"\A{BYTE_ORDER_MARK}?+({RECORD})", 1)
     named = files.withColumn("header", F.transform(field_texts(line), field_value))

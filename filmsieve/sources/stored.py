@@ -8,7 +8,8 @@ no reader uses any more are listed by ``superseded``, for a retention policy to
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from posixpath import basename, dirname
 from typing import Any
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from filmsieve.filesystem import create_text, find_paths, read_text
 from filmsieve.functions import quoted
+from filmsieve.sources import buckets
 
 _MANIFEST = "_manifest.json"
 _PLAIN_NAME = re.compile(r"[\w-]+")
@@ -30,6 +32,20 @@ class Editions:
     spark: SparkSession
     root: str
 
+    @contextmanager
+    def attempt(
+        self, name: str, schema: T.StructType, notes: Mapping[str, Any] | None = None
+    ) -> Iterator[str]:
+        """A new folder to write a table to. It is published if the block ends without an error."""
+        if not _PLAIN_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} cannot be a folder name; use letters, digits, '-' and '_'")
+        earlier = find_paths(self.spark, f"{self.root}/{name}/*-*")
+        number = int(basename(earlier[-1]).partition("-")[0]) + 1 if earlier else 1
+        folder = f"{self.root}/{name}/{number:06d}-{uuid.uuid4().hex[:12]}"
+        yield folder
+        manifest = {"schema": schema.jsonValue(), "notes": dict(notes or {})}
+        create_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+
     def publish(
         self,
         name: str,
@@ -44,17 +60,12 @@ class Editions:
         ``check`` sees the written rows before any reader does, and stops the publication by
         raising. ``notes`` are small JSON values to keep with the table.
         """
-        if not _PLAIN_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} cannot be a folder name; use letters, digits, '-' and '_'")
-        earlier = find_paths(self.spark, f"{self.root}/{name}/*-*")
-        number = int(basename(earlier[-1]).partition("-")[0]) + 1 if earlier else 1
-        folder = f"{self.root}/{name}/{number:06d}-{uuid.uuid4().hex[:12]}"
-        frame.write.parquet(folder, partitionBy=list(partition_by))
-        stored = self._scan(frame.schema, [folder])
-        if check:
-            check(stored)
-        manifest = {"schema": frame.schema.jsonValue(), "notes": dict(notes or {})}
-        create_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest))
+        options = buckets.WRITE_OPTIONS if buckets.BUCKET in frame.columns else {}
+        with self.attempt(name, frame.schema, notes) as folder:
+            frame.write.options(**options).parquet(folder, partitionBy=list(partition_by))
+            stored = self._scan(frame.schema, [folder])
+            if check:
+                check(stored)
         return stored
 
     def names(self) -> list[str]:
@@ -62,8 +73,10 @@ class Editions:
         return sorted(self._current_folders("*"))
 
     def read(self, *names: str) -> DataFrame:
-        """The rows of one table, or of several unpartitioned ones with the same columns."""
-        folders = [self.folder(name) for name in names]
+        """The rows of one table, or of several or (by default) all that have the same columns."""
+        folders = [self.folder(name) for name in names] or [*self._current_folders("*").values()]
+        if not folders:
+            raise FileNotFoundError(f"nothing is published in {self.root}")
         return self._scan(T.StructType.fromJson(self._manifest(folders[0])["schema"]), folders)
 
     def notes(self, name: str) -> dict[str, Any]:
@@ -71,7 +84,7 @@ class Editions:
         return self._manifest(self.folder(name))["notes"]
 
     def folder(self, name: str) -> str:
-        """Where a table's Parquet files are, for readers that do not use this class."""
+        """Where a table's files are, for readers that do not use this class."""
         folder = self._current_folders(name).get(name)
         if folder is None:
             raise FileNotFoundError(f"nothing is published as {name} in {self.root}")
@@ -96,15 +109,17 @@ class Editions:
 
 
 class MergedTable:
-    """A keyed table that takes changes in batches, at a cost that depends on the batch alone.
+    """A keyed table that takes changes in numbered batches, at a cost that depends on the batch.
 
     Batches are stored as they come. ``merge`` turns any mix of stored rows into one row per key,
-    with the same columns, and is applied on reading, to the changed keys only. After
-    ``compact_after`` batches, the merged rows are stored as a new base.
+    with the same columns, and is applied on reading, to the changed keys only. Once there are more
+    than ``compact_after`` parts that hold equally many batches, they are merged into one, so a row
+    is rewritten a logarithmic number of times. Each batch names the parts that are in use after it,
+    and the next batch starts from that list. With ``found_by``, parts are laid out in buckets of
+    that column for ``versions_before``.
     """
 
-    compact_after = 20
-    _BASE = "base"
+    compact_after = 7
 
     def __init__(
         self,
@@ -112,68 +127,83 @@ class MergedTable:
         root: str,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
+        found_by: str | None = None,
     ) -> None:
         self._parts = Editions(spark, root)
         self._keys = list(keys)
         self._merge = merge
+        self._found_by = found_by
 
-    def labels(self) -> set[str]:
-        """The labels of the batches taken in so far."""
-        return {_label(part) for part in self._parts.names()} - {self._BASE}
+    def batches(self) -> int:
+        """How many batches the table has taken in, which is also the number of the next one."""
+        return max((int(name) + 1 for name in self._parts.names() if name.isdigit()), default=0)
 
     def notes(self) -> dict[str, Any]:
         """The notes that the last batch was added with."""
-        return self._parts.notes(self._existing_parts()[-1])
+        return self._parts.notes(_batch_name(self._last_batch()))["notes"]
 
-    def add(self, label: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
-        """Take in a batch with one row per non-null key, and return it as stored.
+    def add(self, number: int, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
+        """Take in batch ``number``, with one row per non-null key, and return it as stored.
 
-        Adding the last batch again replaces it, so a job may repeat that batch after a stop.
+        Numbers count up from 0. Adding the last batch again replaces it, so a job may repeat that
+        batch after a stop.
         """
-        if label == self._BASE:
-            raise ValueError(f"the label {label!r} is reserved")
-        live = self._live_parts()
-        if live and _label(live[-1]) == label:
-            return self._parts.publish(live[-1], rows, notes=notes)
-        number = int(live[-1].partition("_")[0]) + 1 if live else 0
-        if len(live) > self.compact_after:
-            self._parts.publish(f"{number:010d}_{self._BASE}", self.read(), notes=self.notes())
-            number += 1
-        return self._parts.publish(f"{number:010d}_{label}", rows, notes=notes)
+        name = _batch_name(number)
+        parts = {**self._compacted(self._parts_after(number - 1), name), name: 1}
+        manifest = {"parts": parts, "notes": dict(notes or {})}
+        return self._parts.publish(name, self._laid_out(rows), notes=manifest).drop(buckets.BUCKET)
 
     def read(self) -> DataFrame:
         """The current rows. While the changes are small, the base is scanned but not shuffled."""
-        live = self._existing_parts()
-        base = self._parts.read(live[0])
-        if len(live) == 1:
+        return self._merged(*self._parts_after(self._last_batch()))
+
+    def versions_before(self, number: int, wanted: DataFrame) -> DataFrame:
+        """What batch ``number`` finds in the buckets of the ``wanted`` rows, not merged by key."""
+        stored = self._parts.read(*self._parts_after(number - 1))
+        return buckets.in_buckets_of(stored, wanted, self._found_by)
+
+    def superseded(self) -> list[str]:
+        """The folders that a later attempt or a compaction has replaced."""
+        last = self._last_batch()
+        # The last batch may be repeated, and then starts from the parts before it again.
+        needed = {*self._parts_after(last), *self._parts_after(last - 1)}
+        merged = [n for n in self._parts.names() if n not in needed and n < _batch_name(last)]
+        return sorted([*self._parts.superseded(), *map(self._parts.folder, merged)])
+
+    def _last_batch(self) -> int:
+        if batches := self.batches():
+            return batches - 1
+        raise FileNotFoundError(f"no batch has been stored in {self._parts.root}")
+
+    def _parts_after(self, number: int) -> dict[str, int]:
+        """The parts in use after a batch, oldest first, with the number of batches in each."""
+        return self._parts.notes(_batch_name(number))["parts"] if number >= 0 else {}
+
+    def _compacted(self, parts: dict[str, int], batch: str) -> dict[str, int]:
+        size, due = 1, []
+        while len(peers := [n for n in parts if parts[n] == size]) + bool(due) > self.compact_after:
+            due = peers + due
+            size = sum(map(parts.get, due))
+        if not due:
+            return parts
+        name = f"{batch}-base"
+        self._parts.publish(name, self._laid_out(self._merged(*due), across_files=True))
+        return {part: held for part, held in parts.items() if part not in due} | {name: size}
+
+    def _laid_out(self, rows: DataFrame, across_files: bool = False) -> DataFrame:
+        return buckets.in_bucket_order(rows, self._found_by, across_files) if self._found_by else rows
+
+    def _merged(self, oldest: str, *later: str) -> DataFrame:
+        base = self._parts.read(oldest).drop(buckets.BUCKET)
+        if not later:
             return base
-        changes = self._parts.read(*live[1:])
+        changes = self._parts.read(*later).drop(buckets.BUCKET)
         changed = changes.select(*self._keys)
         replaced = base.join(changed, self._keys, "left_semi")
         touched = changes.unionByName(replaced, allowMissingColumns=True)
         merged = self._merge(touched).select(*map(quoted, base.columns))
         return merged.unionByName(base.join(changed, self._keys, "left_anti"))
 
-    def versions_before(self, label: str) -> DataFrame:
-        """The rows that batch ``label`` finds, also when it is repeated, not yet merged by key."""
-        return self._parts.read(*[part for part in self._existing_parts() if _label(part) != label])
-
-    def superseded(self) -> list[str]:
-        """The folders that a later attempt or a later base has replaced."""
-        merged = sorted(set(self._parts.names()) - set(self._live_parts()))
-        return sorted([*self._parts.superseded(), *map(self._parts.folder, merged)])
-
-    def _live_parts(self) -> list[str]:
-        parts = self._parts.names()
-        bases = [index for index, part in enumerate(parts) if _label(part) == self._BASE]
-        return parts[max(bases, default=0) :]
-
-    def _existing_parts(self) -> list[str]:
-        live = self._live_parts()
-        if not live:
-            raise FileNotFoundError(f"no batch has been stored in {self._parts.root}")
-        return live
-
 
-def _label(part: str) -> str:
-    return part.partition("_")[2]
+def _batch_name(number: int) -> str:
+    return f"{number:010d}"

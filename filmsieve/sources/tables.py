@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from filmsieve.schema import LINE_SCHEMA, PACKED_FILE_SCHEMA, RAW_SCHEMA, UPDATE_SCHEMA
+from filmsieve.schema import LINE_SCHEMA, PACKED_FILE_SCHEMA, PLOT_SCHEMA, RAW_SCHEMA, UPDATE_SCHEMA
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "raw_movies": RAW_SCHEMA,
     "movie_files": PACKED_FILE_SCHEMA,
     "archive_files": PACKED_FILE_SCHEMA,
+    "dump_files": PACKED_FILE_SCHEMA,
+    "film_plots": PLOT_SCHEMA,
     "movie_updates": UPDATE_SCHEMA,
     "text_lines": LINE_SCHEMA,
 }

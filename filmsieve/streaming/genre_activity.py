@@ -10,6 +10,7 @@ from filmsieve.functions.lists import distinct_genres
 from filmsieve.functions.periods import is_late, period_start
 from filmsieve.operators.updates import accepted_deliveries
 from filmsieve.schema import UNKNOWN
+from filmsieve.sources.buckets import in_bucket_order, in_buckets_of
 from filmsieve.sources.stored import Editions, MergedTable
 from filmsieve.streaming.live import LiveTable, batch_label, each_update_once
 
@@ -41,15 +42,15 @@ class GenreActivity(LiveTable):
 
     def set_aside(self) -> DataFrame:
         """The updates that came too late to be counted."""
-        return self._intake.read(*self._intake.names()).filter("too_late").drop("too_late")
+        return self._intake.read().filter("too_late").drop("too_late")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         catalogue = self._film_genres()
 
         def apply(crawls: DataFrame, batch_id: int) -> None:
-            label = batch_label(batch_id)
-            on_time = self._intake.publish(label, crawls).filter(~F.col("too_late"))
-            self.windows.add(label, _window_tallies(on_time, catalogue))
+            on_time = self._intake.publish(batch_label(batch_id), crawls).filter(~F.col("too_late"))
+            genres = in_buckets_of(catalogue, on_time, "movie_id")
+            self.windows.add(batch_id, _window_tallies(on_time, genres))
 
         too_late = is_late(ALLOWED_DELAY).alias("too_late")
         listed = accepted_deliveries(stream).filter(~F.col("delisted"))
@@ -62,7 +63,7 @@ class GenreActivity(LiveTable):
         if shelf.names():
             return shelf.read("genres")
         genres = self.movies.select("movie_id", distinct_genres().alias("genres"))
-        return shelf.publish("genres", genres)
+        return shelf.publish("genres", in_bucket_order(genres, "movie_id", across_files=True))
 
 
 def _window_tallies(crawls: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def _window_tallies(crawls: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.count(score).alias("scored"),
         F.sum(score).alias("scores"),
     )
-    # An outer join would shuffle the whole catalogue for every batch; this only scans it.
+    # An outer join would also shuffle the films that merely share a bucket with crawled ones.
     crawled = catalogue.join(crawls.select("movie_id").distinct(), "movie_id", "left_semi")
     per_genre = (
         per_film.join(crawled, "movie_id", "left")

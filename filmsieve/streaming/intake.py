@@ -1,65 +1,41 @@
 """Append-only tables: parsed CSV records, and the validated feed."""
 
-from abc import abstractmethod
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from filmsieve.operators.cleaning import parse_movies
 from filmsieve.operators.updates import judge_updates
-from filmsieve.schema import RAW_COLUMNS, UPDATE_SCHEMA, text_schema
-from filmsieve.streaming.live import LiveTable, each_update_once
-
-
-class _AppendedTable(LiveTable):
-    """Rows appended by Spark's file sink, whose log hides the files of unfinished batches."""
-
-    input_schema: T.StructType
-    partition_by: tuple[str, ...] = ()
-
-    @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The rows to append."""
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.transform(stream).writeStream.format("parquet")
-        return writer.partitionBy(*self.partition_by).option("path", f"{self.output}/table")
-
-    def _stored(self) -> DataFrame:
-        # Declared, because a table to which no row has been appended has no file to infer from.
-        schema = self.transform(self.spark.createDataFrame([], self.input_schema)).schema
-        return self.spark.read.schema(schema).parquet(f"{self.output}/table")
+from filmsieve.schema import RAW_COLUMNS, UPDATE_SCHEMA
+from filmsieve.sources.csv_files import records_of
+from filmsieve.sources.stored import Editions
+from filmsieve.streaming.live import LiveTable, batch_label, each_update_once
+from filmsieve.workspace import scratch_scope
 
 
-class IngestedRecords(_AppendedTable):
+class IngestedRecords(LiveTable):
     """The keyed, parsed records of every CSV file that has landed; feed it ``stream_csv``."""
 
-    input_schema = text_schema(["file_name", *RAW_COLUMNS])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_movies(stream)
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output)
+        self.batches = Editions(spark, f"{output}/table")
 
     def read(self) -> DataFrame:
-        return self._stored()
+        return self.batches.read()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._append)
 
+    def _append(self, lines: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.batches.publish(batch_label(batch_id), parse_movies(records_of(lines, RAW_COLUMNS)))
 
-class CleanUpdates(_AppendedTable):
-    """Every update of the feed once, typed, and either accepted or quarantined with a reason."""
 
-    input_schema = UPDATE_SCHEMA
-    partition_by = ("verdict",)
+class CleanUpdates(LiveTable):
+    """Every update of the feed once, typed, and either accepted or quarantined with a reason.
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        once = each_update_once(stream).withColumn("raw", F.struct(*RAW_COLUMNS))
-        rejected = F.isnotnull("reason")
-        return judge_updates(once).withColumns(
-            {
-                "raw": F.when(rejected, F.col("raw")),
-                "verdict": F.when(rejected, "quarantined").otherwise("accepted"),
-            }
-        )
+    Rows are appended by Spark's file sink, whose log hides the files of unfinished batches.
+    """
 
     def read(self) -> DataFrame:
         return self._stored().filter(F.col("verdict") == "accepted").select(*UPDATE_SCHEMA.names)
@@ -67,3 +43,23 @@ class CleanUpdates(_AppendedTable):
     def quarantined(self) -> DataFrame:
         """The rejected updates, each with its ``reason`` and, in ``raw``, its text as it came."""
         return self._stored().filter(F.col("verdict") == "quarantined").drop("verdict")
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = _with_verdict(stream).writeStream.format("parquet")
+        return writer.partitionBy("verdict").option("path", f"{self.output}/table")
+
+    def _stored(self) -> DataFrame:
+        # Declared, because a table to which no row has been appended has no file to infer from.
+        schema = _with_verdict(self.spark.createDataFrame([], UPDATE_SCHEMA)).schema
+        return self.spark.read.schema(schema).parquet(f"{self.output}/table")
+
+
+def _with_verdict(deliveries: DataFrame) -> DataFrame:
+    once = each_update_once(deliveries).withColumn("raw", F.struct(*RAW_COLUMNS))
+    rejected = F.isnotnull("reason")
+    return judge_updates(once).withColumns(
+        {
+            "raw": F.when(rejected, F.col("raw")),
+            "verdict": F.when(rejected, "quarantined").otherwise("accepted"),
+        }
+    )

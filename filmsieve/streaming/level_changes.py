@@ -8,7 +8,7 @@ from filmsieve.functions.labels import has_trusted_rating, rating_level
 from filmsieve.operators.ordered import first_per_group, scan_groups
 from filmsieve.operators.skew import measured_join
 from filmsieve.operators.updates import accepted_deliveries, newest_first
-from filmsieve.streaming.live import LiveTable, batch_label, stamped, upsert_table
+from filmsieve.streaming.live import LiveTable, stamped, upsert_table
 
 # A film's timeline is cut into pieces of this length, so that no task has to sort all of it.
 _SLICE_SECONDS = 3600
@@ -24,7 +24,7 @@ class LevelChanges(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.verdicts = upsert_table(spark, f"{output}/verdicts", ["update_id"])
+        self.verdicts = upsert_table(spark, f"{output}/verdicts", ["update_id"], found_by="movie_id")
 
     def read(self) -> DataFrame:
         changes = self.verdicts.read().filter(F.col("old_level") != F.col("new_level"))
@@ -39,12 +39,12 @@ class LevelChanges(LiveTable):
         return crawls.writeStream.foreachBatch(self._apply)
 
     def _apply(self, crawls: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
         # Only stored rows have a batch id, so they win over a repeated delivery.
         unjudged = {"old_level": F.lit(None), "batch_id": F.lit(None), "settled": F.lit(False)}
         rows = crawls.withColumns(unjudged)
         if batch_id:
-            rows = rows.unionByName(_of_crawled_films(self.verdicts.versions_before(label), crawls))
+            stored = self.verdicts.versions_before(batch_id, crawls)
+            rows = rows.unionByName(_of_crawled_films(stored, crawls))
         # Of a film's settled updates only the last one is needed, as the level to start from.
         timelines = first_per_group(
             rows.withColumn("open_id", F.when(~F.col("settled"), F.col("update_id"))),
@@ -60,7 +60,7 @@ class LevelChanges(LiveTable):
         )
         is_news = F.isnull("batch_id") | ~F.col("old_level").eqNullSafe(F.col("logged"))
         changed = judged.filter(~F.col("settled") & is_news).select(*crawls.columns, "old_level")
-        self.verdicts.add(label, stamped(changed, batch_id))
+        self.verdicts.add(batch_id, stamped(changed, batch_id))
 
 
 def _of_crawled_films(stored: DataFrame, crawls: DataFrame) -> DataFrame:

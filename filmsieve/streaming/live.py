@@ -19,6 +19,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# How Spark marks the event time column of a stream.
+_WATERMARK = "spark.watermarkDelayMs"
 
 
 def batch_label(batch_id: int) -> str:
@@ -27,18 +29,22 @@ def batch_label(batch_id: int) -> str:
 
 
 def each_update_once(deliveries: DataFrame) -> DataFrame:
-    """Drop repeated deliveries from a stream, which are equal in ``update_id`` and ``received_at``.
+    """Drop repeated deliveries from a stream, however late they come.
 
-    Every update is remembered for good, unless the stream has a watermark on ``received_at``. That
-    bounds the state, and loses nothing as long as files land in order of receipt within its delay.
+    Every update is remembered for good. A watermark would bound that state, but it would also
+    discard new updates that land late, so a stream that has one is refused.
     """
+    if any(_WATERMARK in field.metadata for field in deliveries.schema):
+        raise ValueError("a watermark would silently drop late updates; pass the stream without one")
     return deliveries.dropDuplicates(["update_id", "received_at"])
 
 
-def upsert_table(spark: SparkSession, root: str, keys: Sequence[str]) -> MergedTable:
+def upsert_table(
+    spark: SparkSession, root: str, keys: Sequence[str], found_by: str | None = None
+) -> MergedTable:
     """A table of ``stamped`` rows, in which a later batch replaces the rows with the same keys."""
     newest = partial(first_per_group, keys=keys, order=[F.desc("batch_id")])
-    return MergedTable(spark, root, keys, newest)
+    return MergedTable(spark, root, keys, newest, found_by)
 
 
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -94,4 +100,4 @@ class LiveAggregate(LiveTable):
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.add(batch_label(batch_id), stamped(changed, batch_id))
+        self.table.add(batch_id, stamped(changed, batch_id))

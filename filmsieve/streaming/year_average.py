@@ -20,7 +20,9 @@ class YearAverage(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.films = MergedTable(spark, f"{output}/films", ["movie_id"], latest_per_film)
+        self.films = MergedTable(
+            spark, f"{output}/films", ["movie_id"], latest_per_film, found_by="movie_id"
+        )
         self.totals = Editions(spark, f"{output}/totals")
 
     def read(self) -> DataFrame:
@@ -37,13 +39,12 @@ class YearAverage(LiveTable):
         return crawls.writeStream.foreachBatch(self._apply)
 
     def _apply(self, crawls: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        stored = self.films.versions_before(label) if batch_id else crawls.limit(0)
-        replaced = self.films.add(label, _replacements(crawls, stored))
+        stored = self.films.versions_before(batch_id, crawls) if batch_id else crawls.limit(0)
+        replaced = self.films.add(batch_id, _replacements(crawls, stored))
         totals = yearly_totals.changes(replaced, "former_entry", "entry")
         if batch_id:
             totals = totals.unionByName(self.totals.read(batch_label(batch_id - 1)))
-        self.totals.publish(label, yearly_totals.add_up(totals))
+        self.totals.publish(batch_label(batch_id), yearly_totals.add_up(totals))
 
 
 def _replacements(crawls: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from filmsieve.filesystem import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
@@ -23,13 +28,31 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder under ``spark.checkpoint.dir`` and return its URI.
 
-    That folder, and nothing else, is removed when the application ends.
+    That folder, and nothing else, is removed when the application or a ``scratch_scope`` ends.
     """
     name = f"filmsieve-{label}-{uuid.uuid4().hex}"
     file_system, location = locate(spark, f"{_shared_root(spark)}/{name}")
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    qualified = file_system.makeQualified(location)
+    file_system.deleteOnExit(qualified)
+    folder = qualified.toString()
+    if scope := _scope.get():
+        scope.callback(_remove_scratch, spark, folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of a block, the scratch folders that this thread has made within it."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def _store(frame: DataFrame, folder: str) -> DataFrame:
@@ -59,6 +82,16 @@ class RollingState:
         outdated, self._folder = self._folder, scratch_folder(spark, self._label)
         stored = _store(state, self._folder)
         if outdated:
-            file_system, location = locate(spark, outdated)
-            file_system.delete(location, True)
+            _remove_scratch(spark, outdated)
         return stored
+
+
+class GrowingTable:
+    """A scratch table that an iteration adds to, so that its result is one scan however long."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = scratch_folder(spark, label)
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` and return a scan of all rows so far."""
+        return _store(rows, self._folder)

@@ -66,6 +66,11 @@ CSV_FILES = {
     ),
     "long field.csv": f'{HEADER}\n6,t,2001,5,100,,,,,"' + 'word, ""x""\n' * 5000 + '",extra\n',
 }
+EXACTING_FILES = {
+    "returns.csv": f'{HEADER}\r\n"\r",,2001,8,100,1,g,c,d,"end\r"\r\n2,"a\r",\n3,"b\r"',
+    "wide.csv": f"{HEADER}\n4,{'x,' * 21_000}\r\n5,after\n",
+}
+
 ARCHIVE_FILES = {
     "empty.csv": "",
     "lacks.csv": "movie_id,Title,year\n1,a,2000\n",
@@ -114,13 +119,17 @@ def deliveries(count: int = 600) -> list[dict]:
 
 
 def write_tables(folder: Path, **replaced: list[dict]) -> str:
-    """Write all five tables, in three files each, and return their folder."""
+    """Write the tables, in three files each, and return their folder."""
     lines = [text for text in _TEXTS if text is not None] * 2
     tables = {
         "raw_movies": raw_records(),
         "movie_updates": deliveries(),
         "movie_files": [{"file_name": n, "content": text} for n, text in CSV_FILES.items()],
         "archive_files": [{"file_name": n, "content": text} for n, text in ARCHIVE_FILES.items()],
+        "film_plots": [
+            {"plot_id": number, "movie_id": row["movie_id"], "plot": row["summary"]}
+            for number, row in enumerate(raw_records())
+        ],
         "text_lines": [
             {"line_id": number, "file_name": "a.txt", "line_text": line}
             for number, line in enumerate(lines)

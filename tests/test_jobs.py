@@ -140,10 +140,10 @@ def test_invalid_films_are_never_published(spark, awkward_movies, tmp_path, colu
 
 def test_merging_does_not_depend_on_batches_replays_or_restarts(spark, awkward_dir, tmp_path):
     raw, feed = raw_frame(spark, awkward.raw_records()), awkward.deliveries()
-    for label, part in [("c", 2), ("a", 0), ("c", 2), ("b", 1), ("a-again", 0)]:
+    for part in (2, 0, 2, 1, 0):
         table = FilmTable(spark, str(tmp_path))
         table.start_from(raw)
-        table.merge(feed_frame(spark, feed[part::3]), label)
+        table.merge(feed_frame(spark, feed[part::3]))
     assert_matches_sql(table.read(), statement("catalog_upsert"), awkward_dir)
 
 
@@ -151,15 +151,24 @@ def test_a_late_update_does_not_revive_a_delisted_film(spark, tmp_path, monkeypa
     monkeypatch.setattr(MergedTable, "compact_after", 1)
     table = FilmTable(spark, str(tmp_path))
     table.start_from(raw_frame(spark, [record(1), record(2)]))
-    table.merge(feed_frame(spark, [update(7, 1, crawled=5, delisted=True)]), "first")
-    table.merge(feed_frame(spark, [update(8, 1, crawled=4, received=99)]), "late")
+    table.merge(feed_frame(spark, [update(7, 1, crawled=5, delisted=True)]))
+    table.merge(feed_frame(spark, [update(8, 1, crawled=4, received=99)]))
     assert_rows(table.read().select("movie_id", "last_update_id"), [("2", None)])
 
 
+def test_two_feeds_of_one_size_in_one_week_both_count_and_a_replay_does_not(spark, tmp_path):
+    table = FilmTable(spark, str(tmp_path))
+    table.start_from(raw_frame(spark, [record(1)]))
+    for update_id, name in [(1, "a"), (2, "b"), (2, "b")]:
+        table.merge_by_week(feed_frame(spark, [update(update_id, name, crawled=5)]))
+    assert_rows(table.read().select("movie_id"), [("1",), ("a",), ("b",)])
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_extra_catalogue_columns_survive_a_merge(spark, tmp_path):
     table = FilmTable(spark, str(tmp_path))
     table.start_from(raw_frame(spark, [record(1), record(2)]).withColumn("runtime", F.lit("90")))
-    table.merge(feed_frame(spark, [update(7, 1, crawled=5)]), "first")
+    table.merge(feed_frame(spark, [update(7, 1, crawled=5)]))
     assert_rows(table.read().select("movie_id", "runtime"), [("1", None), ("2", "90")])
 
 
@@ -178,6 +187,7 @@ def test_only_unfinished_grown_or_named_weeks_are_refreshed(spark, tmp_path):
 
     assert refresh(feed[:1]) == ["2026-03-02"]
     assert refresh(feed[:2]) == ["2026-03-09"]
+    assert refresh([*feed[:2], update(4, 3, crawled=WEEK)]) == ["2026-03-09"]
     assert refresh(feed) == ["2026-03-09"]
     assert refresh(feed) == []
     assert refresh(feed, redo=[date(2026, 3, 2)]) == ["2026-03-02"]

@@ -9,7 +9,7 @@ from filmsieve.sources import csv_files, file_audit, packed
 from filmsieve.sources.tables import read_table
 from filmsieve.sources.text_files import read_lines
 from tests import brute_force
-from tests.awkward import ARCHIVE_FILES, CSV_FILES
+from tests.awkward import ARCHIVE_FILES, CSV_FILES, EXACTING_FILES
 from tests.builders import HEADER, frame, write_files
 from tests.compare import assert_rows
 
@@ -40,7 +40,7 @@ def test_which_records_are_corrupt_does_not_depend_on_the_columns_read(spark, ex
     assert_rows(sound.select("year"), [(row[3],) for row in expected])
 
 
-def test_an_oversized_file_is_read_by_many_tasks_with_the_same_result(
+def test_a_large_file_is_read_by_many_tasks_with_the_same_result(
     spark, exports, tmp_path, configure
 ):
     bodies = [content.partition("\n")[2] for content in exports.values()]
@@ -48,13 +48,37 @@ def test_an_oversized_file_is_read_by_many_tasks_with_the_same_result(
     files = {"large +%20.csv": "\n".join([HEADER, *bodies]), "007": f"{HEADER}\n1\n"}
     folder = write_files(tmp_path, files)
     configure({"spark.sql.files.maxPartitionBytes": "20000"})
-    records = csv_files.read_csv(spark, folder, strict=True, max_file_bytes=1000)
-    assert records.rdd.getNumPartitions() > 10
+    records = csv_files.read_csv(spark, folder, strict=True)
+    assert len(records.inputFiles()) > 10
     assert_rows(records.drop(CORRUPT_RECORD), brute_force.scanned(files))
     sound = records.filter(records[CORRUPT_RECORD].isNull())
     assert sound.count() == len(brute_force.scanned(files, sound_only=True))
 
 
+def test_quoted_carriage_returns_and_any_number_of_fields(spark, tmp_path):
+    folder, expected = write_files(tmp_path, EXACTING_FILES), brute_force.scanned(EXACTING_FILES)
+    assert_rows(csv_files.read_csv(spark, folder), expected)
+    assert_rows(csv_files.read_csv_lines(spark, folder), expected)
+    assert_rows(file_audit.audit_folder(spark, folder), brute_force.audited(EXACTING_FILES))
+
+
+def test_blocks_may_begin_anywhere_in_a_record(spark, tmp_path, configure):
+    # Lines that hold nothing but a quote read just as well from inside as from outside of quotes.
+    ambiguous = f'"\n\n1,looks,whole,{"x" * 900}\r\n"\n4,{"y" * 700}\n'
+    spanning = '2,"' + "on and on\n" * 1500 + '"\r\n\r\n3,plain\n'
+    files = {"a.csv": f"{HEADER}\n{ambiguous * 15}{spanning}{ambiguous * 5}"}
+    configure({"spark.sql.files.maxPartitionBytes": "3500"})
+    records = csv_files.read_csv(spark, write_files(tmp_path, files), RAW_COLUMNS)
+    assert_rows(records, brute_force.scanned(files))
+
+
+@pytest.mark.parametrize("read", [csv_files.read_csv, csv_files.read_csv_lines])
+def test_a_file_with_another_header_is_named_and_refused(spark, tmp_path, read):
+    files = {"a.csv": "id,title\n1,x", "b.csv": '"id",title\r\n2,y', "c.csv": "title,id\nz,3"}
+    with pytest.raises(ValueError, match="header of c.csv differs"):
+        read(spark, write_files(tmp_path, files))
+
+
 def test_column_names_come_from_the_header(spark, tmp_path):
     files = {"a.csv": "", "b.csv": "\N{ZERO WIDTH NO-BREAK SPACE}id,run.time\r\n1,90\r\n"}
     records = csv_files.read_csv(spark, write_files(tmp_path, files))
@@ -69,11 +93,11 @@ def test_files_without_any_header_are_refused(spark, tmp_path):
 
 def test_random_well_formed_files_survive_every_reader(spark, tmp_path, configure):
     rng = random.Random(7)
-    pieces = ["a", " ", "\t", ",", '"', '"', "\n", "\r\n", "\\", "#", "雪"]
+    pieces = ["a", " ", "\t", ",", '"', '"', "\n", "\r\n", "\r", "\\", "#", "雪"]
 
     def field():
         value = "".join(rng.choices(pieces, k=rng.randint(0, 4)))
-        needs_quotes = rng.random() < 0.2 or any(mark in value for mark in ',"\n')
+        needs_quotes = rng.random() < 0.2 or any(mark in value for mark in ',"\r\n')
         return '"' + value.replace('"', '""') + '"' if needs_quotes else value
 
     def line():
@@ -86,7 +110,7 @@ def test_random_well_formed_files_survive_every_reader(spark, tmp_path, configur
     assert_rows(file_audit.audit_folder(spark, folder), brute_force.audited(files))
     assert_rows(packed.records_by_header(packed_table(spark, files)), brute_force.by_header(files))
     configure({"spark.sql.files.maxPartitionBytes": "3000"})
-    assert_rows(csv_files.read_csv(spark, folder, max_file_bytes=0), expected)
+    assert_rows(csv_files.read_csv(spark, folder), expected)
 
 
 def test_reading_by_line_cuts_a_record_at_a_quoted_line_break(spark, tmp_path):

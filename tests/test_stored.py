@@ -1,14 +1,17 @@
 """Stored and scratch tables under reruns, failures and compaction."""
 
+import hashlib
 import shutil
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from filmsieve.sources import stored
 from filmsieve.sources.stored import Editions, MergedTable
-from filmsieve.workspace import RollingState, scratch_folder
+from filmsieve.workspace import RollingState, materialize, scratch_folder, scratch_scope
 from tests.builders import frame
 from tests.compare import assert_rows
 
@@ -49,24 +52,51 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
 
 
 def test_batches_count_once_through_repeats_compaction_and_retention(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), ["key"], added_up)
-    table.compact_after = 2
+    table = MergedTable(spark, str(tmp_path), ["key"], added_up, found_by="key")
+    table.compact_after = 1
     for number in range(6):
         batch = amounts(spark, every=1, **{f"only{number}": number})
-        table.add(f"batch-{number}", batch)
-        table.add(f"batch-{number}", batch)
-        for folder in table.superseded():
-            shutil.rmtree(folder.removeprefix("file:"))
+        for _ in range(2):
+            table.add(number, batch)
+            for folder in table.superseded():
+                shutil.rmtree(folder.removeprefix("file:"))
     assert len(list(tmp_path.glob("*/*"))) <= 3
     assert_rows(table.read(), [("every", 6), *[(f"only{number}", number) for number in range(6)]])
-    earlier = added_up(table.versions_before("batch-5"))
-    assert_rows(earlier.filter("key IN ('every', 'only5')"), [("every", 5)])
+    assert_rows(added_up(table.versions_before(5, batch)), [("every", 5)])
 
 
-@pytest.mark.parametrize("label", ["base", "../up", "a*"])
-def test_labels_that_would_corrupt_the_layout_are_refused(spark, tmp_path, label):
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), ["key"], added_up, found_by="key")
+    rows = spark.range(1_000_000, numPartitions=1)
+    table.add(0, rows.select(F.md5(F.col("id").cast("string")).alias("key"), "id"))
+    found = table.versions_before(1, amounts(spark, **{hashlib.md5(b"7").hexdigest(): 1}))
+    assert 7 in {row.id for row in found.collect()}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 50_000
+
+
+def test_a_batch_does_not_list_the_earlier_ones(spark, tmp_path, monkeypatch):
+    table = MergedTable(spark, str(tmp_path), ["key"], added_up, found_by="key")
+    table.add(0, amounts(spark, a=1))
+    listing = Mock(wraps=stored.find_paths)
+    monkeypatch.setattr(stored, "find_paths", listing)
+    table.add(1, table.versions_before(1, amounts(spark, a=2)))
+    assert not any(call.args[1].startswith(f"{tmp_path}/*") for call in listing.call_args_list)
+
+
+@pytest.mark.parametrize("name", ["", "../up", "a*"])
+def test_names_that_would_corrupt_the_layout_are_refused(spark, tmp_path, name):
     with pytest.raises(ValueError):
-        MergedTable(spark, str(tmp_path), ["key"], added_up).add(label, amounts(spark, a=1))
+        Editions(spark, str(tmp_path)).publish(name, amounts(spark, a=1))
+
+
+def test_a_scope_frees_only_its_own_scratch_tables(spark):
+    outer = materialize(spark.range(1), "test")
+    with scratch_scope():
+        inner = materialize(outer, "test")
+    assert_rows(outer, [(0,)])
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        inner.collect()
 
 
 def test_rolling_state_frees_the_previous_step(spark):

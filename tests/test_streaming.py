@@ -21,9 +21,9 @@ from filmsieve.streaming.genre_activity import GenreActivity
 from filmsieve.streaming.intake import CleanUpdates, IngestedRecords
 from filmsieve.streaming.level_changes import LevelChanges
 from filmsieve.streaming.year_average import YearAverage
-from tests import awkward
+from tests import awkward, brute_force
 from tests.builders import add_parquet_file, at, update, write_files
-from tests.compare import assert_rows, connect, rows_of
+from tests.compare import assert_rows, connect
 
 FEED = awkward.deliveries()
 
@@ -180,16 +180,15 @@ def test_late_updates_correct_and_then_withdraw_a_logged_change(deliver):
 
 
 @pytest.mark.parametrize("kind", [CleanUpdates, HourlyQuality, LatestFilms])
-def test_a_watermark_bounds_the_state_without_changing_the_result(spark, deliver, tmp_path, kind):
-    days = [[update(day, "a", crawled=24 * day)] for day in (0, 5, 10, 0)]
-    expected = rows_of(deliver(kind, days).read())
-    feed = stream_table(spark, str(tmp_path / "feed"), "movie_updates", 1)
-    bounded = kind(spark, str(tmp_path / "bounded"))
-    query = bounded.start(feed.withWatermark("received_at", "2 days"))
-    query.awaitTermination()
-    assert_rows(bounded.read(), expected)
-    states = query.lastProgress.stateOperators
-    assert [state.numRowsTotal for state in states if state.operatorName == "dedupe"] == [1]
+def test_a_watermark_is_refused_because_it_would_lose_updates(spark, tmp_path, kind):
+    feed = stream_table(spark, str(tmp_path), "movie_updates").withWatermark("received_at", "2 days")
+    with pytest.raises(ValueError, match="watermark"):
+        kind(spark, str(tmp_path / "out")).start(feed)
+
+
+def test_a_new_update_is_kept_however_late_it_lands(deliver):
+    days = [[update(day, "a", crawled=24 * day)] for day in (0, 5, 10, 1, 0)]
+    assert_rows(deliver(CleanUpdates, days).read().select("update_id"), [(0,), (1,), (5,), (10,)])
 
 
 def test_word_counts(spark, tmp_path):
@@ -217,3 +216,12 @@ def test_every_csv_file_is_taken_in_once_however_old(spark, tmp_path):
         os.utime(tmp_path / "in" / name, (1e9, 1e9))
     expected = parse_movies(read_csv(spark, folder, RAW_COLUMNS)).collect()
     assert_rows(live.catch_up(stream_csv(spark, folder)), expected)
+
+
+def test_a_streamed_file_is_shared_among_tasks_and_read_exactly(spark, tmp_path, configure):
+    files = {**awkward.EXACTING_FILES, "long.csv": "header\n" + '6,"two\r\n""lines"""\r\n' * 2000}
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    lines = stream_csv(spark, write_files(tmp_path / "in", files))
+    stored = IngestedRecords(spark, str(tmp_path / "out")).catch_up(lines)
+    expected = [(*row[:3], row[-1]) for row in brute_force.scanned(files)]
+    assert_rows(stored.select("file_name", "movie_id", "title", "summary"), expected)
