@@ -6,6 +6,7 @@ and every report under ``<output>/reports``, and all reports read that one store
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,13 +18,16 @@ from filmsieve.jobs.publish import MOVIES
 from filmsieve.jobs.views import ALL_FILMS, BEST_FILMS, VALID_FILMS, named_relations, register_views
 from filmsieve.operators import cleaning, profiling
 from filmsieve.reports import countries, directors, genres, popularity, rankings, ratings
-from filmsieve.schema import REQUIRED_COLUMNS, require_columns
 from filmsieve.sources.csv_files import read_csv
 from filmsieve.sources.stored import Editions
-from filmsieve.workspace import materialize
+from filmsieve.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
+_CREDITS = "credit_figures"
+
+Builders = dict[str, Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class Report:
@@ -49,9 +53,9 @@ ANALYSIS_REPORTS = {
     "genre_pairs": Report(VALID_FILMS, genres.genre_pairs, None, "pair_count"),
     "country_stats": Report(VALID_FILMS, countries.country_stats, "avg_rating"),
     "coproduction_stats": Report(VALID_FILMS, countries.coproduction_stats, "avg_rating"),
-    "prolific_directors": Report(VALID_FILMS, directors.prolific_directors, "avg_rating"),
-    "best_directors": Report(VALID_FILMS, directors.best_directors, "avg_rating"),
-    "steadiest_directors": Report(VALID_FILMS, directors.steadiest_directors, "avg_rating"),
+    "prolific_directors": Report(_CREDITS, directors.most_prolific, "avg_rating"),
+    "best_directors": Report(_CREDITS, directors.best_rated, "avg_rating"),
+    "steadiest_directors": Report(_CREDITS, directors.steadiest, "avg_rating"),
     "top_rated_genres": Report(BEST_FILMS, genres.top_genres),
     "top_rated_countries": Report(BEST_FILMS, countries.top_countries),
     "top_rated_decades": Report(BEST_FILMS, ratings.decade_counts),
@@ -78,38 +82,50 @@ def clean_catalog(
     spark: SparkSession, source: str, output: str, columns: Sequence[str] | None = None
 ) -> Cleaning:
     """Clean the CSV files at ``source``, report on the cleaning, and name the films for SQL."""
-    records = read_csv(spark, source, columns).drop("file_name")
-    require_columns(records, REQUIRED_COLUMNS)
-    raw = materialize(records, "records")
+    with scratch_scope():
+        movies, profile = _store_films(spark, source, output, columns)
+        return Cleaning(movies, _ordered(deliver_reports(report_shelf(spark, output), profile)))
+
+
+def analyze_catalog(
+    spark: SparkSession, source: str, output: str, columns: Sequence[str] | None = None
+) -> Analysis:
+    """Do what ``clean_catalog`` does, and deliver every one of ``ANALYSIS_REPORTS`` as well."""
+    with scratch_scope(), ExitStack() as caches:
+        movies, profile = _store_films(spark, source, output, columns)
+        relations = named_relations(movies)
+        relations[_CREDITS] = directors.credit_figures(relations[VALID_FILMS])
+        # Each of these is computed once, for three reports.
+        for shared in (BEST_FILMS, _CREDITS):
+            caches.callback(relations[shared].cache().unpersist)
+        builders = {
+            name: partial(report.build, relations[report.relation])
+            for name, report in ANALYSIS_REPORTS.items()
+        }
+        stored = deliver_reports(report_shelf(spark, output), profile | builders)
+    profiled = {name: stored.pop(name) for name in profile}
+    return Analysis(movies, _ordered(profiled), _ordered(stored), control_totals(stored))
+
+
+def _store_films(
+    spark: SparkSession, source: str, output: str, columns: Sequence[str] | None
+) -> tuple[DataFrame, Builders]:
+    """The cleaned films as stored, and how to build each report on their cleaning."""
+    raw = read_csv(spark, source, columns).drop("file_name")
     parsed = cleaning.parse_movies(raw)
     median_year = cleaning.median_year(parsed)
     logger.info("parsed as %s; missing years take %s", parsed.schema.simpleString(), median_year)
     films = cleaning.clean_movies(raw, missing_year=median_year)
     movies = Editions(spark, output).publish(MOVIES, films)
     register_views(movies)
-    profile = {
+    return movies, {
         "parsed_schema": partial(profiling.describe_schema, parsed),
         "preview": partial(profiling.preview, parsed),
         "null_profile": partial(profiling.null_profile, parsed),
         "median_year": partial(spark.sql, "SELECT int(?) AS median_year", [median_year]),
-        "cleaning_funnel": partial(profiling.cleaning_funnel, raw),
+        "cleaning_funnel": partial(profiling.cleaning_funnel, raw, median_year),
         "describe_numeric": partial(profiling.describe_numeric, movies),
     }
-    return Cleaning(movies, _ordered(deliver_reports(report_shelf(spark, output), profile)))
-
-
-def analyze_catalog(
-    spark: SparkSession, source: str, output: str, columns: Sequence[str] | None = None
-) -> Analysis:
-    """Do what ``clean_catalog`` does, and deliver every one of ``ANALYSIS_REPORTS`` as well."""
-    cleaned = clean_catalog(spark, source, output, columns)
-    relations = named_relations(cleaned.movies)
-    builders = {
-        name: partial(report.build, relations[report.relation])
-        for name, report in ANALYSIS_REPORTS.items()
-    }
-    stored = deliver_reports(report_shelf(spark, output), builders)
-    return Analysis(cleaned.movies, cleaned.profile, _ordered(stored), control_totals(stored))
 
 
 def report_shelf(spark: SparkSession, output: str) -> Editions:

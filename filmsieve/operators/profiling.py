@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmsieve.functions import as_column
@@ -40,9 +40,13 @@ def preview(parsed: DataFrame, rows: int = 5) -> DataFrame:
     return parsed.select(*PREVIEW_COLUMNS).orderBy(*order).limit(rows)
 
 
-def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """One row: how many records are left after each cleaning stage, and how many were removed."""
-    median = cleaning.clamped_median_year(cleaning.parse_movies(raw)).scalar()
+def cleaning_funnel(raw: DataFrame, median: Column | int | None = None) -> DataFrame:
+    """One row: how many records are left after each cleaning stage, and how many were removed.
+
+    Pass the ``median`` year if it is known already.
+    """
+    if median is None:
+        median = cleaning.clamped_median_year(cleaning.parse_movies(raw)).scalar()
     key = F.col("movie_id")
     if CORRUPT_RECORD in raw.columns:
         key = F.when(F.isnull(CORRUPT_RECORD), key)

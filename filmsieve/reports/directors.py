@@ -19,39 +19,52 @@ def director_credits(movies: DataFrame) -> DataFrame:
     return unnest(movies, distinct_directors(), "director")
 
 
-def _league_table(
-    valid: DataFrame, figures: list[Column], order: Column, min_films: int, k: int, trim_keys: bool
-) -> DataFrame:
-    credits = unnest(valid, split_directors("directors"), "credit")
+def credit_figures(valid: DataFrame, trim_keys: bool = False) -> DataFrame:
+    """Film count, mean score and its spread per credit: what all three league tables rank."""
     return (
-        credits.groupBy((F.trim("credit") if trim_keys else F.col("credit")).alias("director"))
-        .agg(*figures)
-        .filter(F.col("movie_count") >= min_films)
-        .orderBy(order, "director")
-        .limit(k)
-        .withColumn("director", F.trim("director"))
+        unnest(valid, split_directors("directors"), "credit")
+        .groupBy((F.trim("credit") if trim_keys else F.col("credit")).alias("director"))
+        .agg(*count_and_rating(), rounded_stddev("rating_score").alias("rating_stddev"))
     )
 
 
+def _leaders(figures: DataFrame, order: Column, min_films: int, k: int) -> DataFrame:
+    ranked = figures.filter(F.col("movie_count") >= min_films).orderBy(order, "director")
+    return ranked.limit(k).withColumn("director", F.trim("director"))
+
+
+def most_prolific(figures: DataFrame, k: int = 20) -> DataFrame:
+    """``prolific_directors`` from ``credit_figures``."""
+    return _leaders(figures.drop("rating_stddev"), F.desc("movie_count"), 1, k)
+
+
+def best_rated(figures: DataFrame, min_films: int = 5, k: int = 20) -> DataFrame:
+    """``best_directors`` from ``credit_figures``."""
+    return _leaders(figures.drop("rating_stddev"), F.desc("avg_rating"), min_films, k)
+
+
+def steadiest(figures: DataFrame, min_films: int = 3, k: int = 20) -> DataFrame:
+    """``steadiest_directors`` from ``credit_figures``."""
+    return _leaders(figures, F.asc_nulls_last("rating_stddev"), min_films, k)
+
+
 def prolific_directors(valid: DataFrame, k: int = 20, trim_keys: bool = False) -> DataFrame:
     """The ``k`` directors with the most films."""
-    return _league_table(valid, count_and_rating(), F.desc("movie_count"), 1, k, trim_keys)
+    return most_prolific(credit_figures(valid, trim_keys), k)
 
 
 def best_directors(
     valid: DataFrame, min_films: int = 5, k: int = 20, trim_keys: bool = False
 ) -> DataFrame:
     """The ``k`` directors with the highest rounded mean score over at least ``min_films``."""
-    return _league_table(valid, count_and_rating(), F.desc("avg_rating"), min_films, k, trim_keys)
+    return best_rated(credit_figures(valid, trim_keys), min_films, k)
 
 
 def steadiest_directors(
     valid: DataFrame, min_films: int = 3, k: int = 20, trim_keys: bool = False
 ) -> DataFrame:
     """The ``k`` directors with the least rounded standard deviation over at least ``min_films``."""
-    figures = [*count_and_rating(), rounded_stddev("rating_score").alias("rating_stddev")]
-    order = F.asc_nulls_last("rating_stddev")
-    return _league_table(valid, figures, order, min_films, k, trim_keys)
+    return steadiest(credit_figures(valid, trim_keys), min_films, k)
 
 
 def director_profiles(valid: DataFrame) -> DataFrame:
