@@ -3,10 +3,12 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmsieve.jobs import catalog, ingest, publish, views, word_count, year_average
+from filmsieve.jobs import catalog, diff, ingest, publish, repack, views, word_count, year_average
 from filmsieve.jobs.upsert import FilmTable
 from filmsieve.plans.registry import QUERIES
 from filmsieve.schema import UPDATE_SCHEMA
@@ -32,6 +34,7 @@ LIVE_TABLES = {
 
 _HELP = {
     "source": "input files: a file, folder or glob on any Hadoop file system",
+    "previous": "the CSV files of the export to compare with",
     "output": "folder for the stored results",
     "catalog": "output folder of an earlier clean or analyze run",
     "statement": "Spark SQL over movies, valid_movies, high_rate_movies and valid_movies_with_dir",
@@ -94,6 +97,18 @@ def _load_archive(spark: SparkSession, args: Namespace) -> Results:
     return {"refused_files": load.set_aside}
 
 
+def _diff(spark: SparkSession, args: Namespace) -> Results:
+    """Store and count the films that a new export adds, removes or changes."""
+    changes, _ = diff.diff_exports(spark, args.previous, args.source, args.output)
+    return {"changes": diff.rating_changes(changes)}
+
+
+def _repack(spark: SparkSession, args: Namespace) -> Results:
+    """Rewrite CSV files as files of similar size with one record per line."""
+    done = repack.repack_csv(spark, args.source, args.output, file_bytes=args.file_bytes)
+    return {done.folder: done.records}
+
+
 def _merge(spark: SparkSession, args: Namespace) -> Results:
     """Merge Parquet files of later crawls into a stored film table."""
     table = FilmTable(spark, args.output)
@@ -112,8 +127,6 @@ def _stream(spark: SparkSession, args: Namespace) -> Results:
         stream = text_files.stream_lines(spark, args.source, args.files_per_batch)
     else:
         stream = tables.stream_table(spark, args.source, "movie_updates", args.files_per_batch)
-        if args.max_disorder:
-            stream = stream.withWatermark("received_at", args.max_disorder)
     inputs = [publish.read_movies(spark, args.catalog)] if kind is GenreActivity else []
     live = kind(spark, args.output, *inputs)
     live.start(stream, args.every).awaitTermination()
@@ -122,7 +135,10 @@ def _stream(spark: SparkSession, args: Namespace) -> Results:
 
 def _query(spark: SparkSession, args: Namespace) -> Results:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.data_dir)
+    query = QUERIES[args.name]
+    if args.output and "output" in signature(query).parameters:
+        query = partial(query, output=f"{args.output}/tables/{args.name}")
+    result = query(spark, args.data_dir)
     if args.output:
         result = Editions(spark, args.output).publish(args.name, result)
     return {args.name: result}
@@ -152,15 +168,14 @@ def _parser() -> ArgumentParser:
     command("audit", _audit, "source")
     command("load-strict", _load_strict, "source", "output")
     command("load-archive", _load_archive, "source", "output")
+    command("diff", _diff, "previous", "source", "output")
+    repacking = command("repack", _repack, "source", "output")
+    repacking.add_argument("--file-bytes", type=int, default=repack.FILE_BYTES)
     merge = command("merge", _merge, "source", "output")
     merge.add_argument("--start-from", help="raw Parquet records to start a new table from")
     stream = command("stream", _stream, "table", "source", "output")
     stream.add_argument("--every", help="keep running with this trigger, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=tables.FILES_PER_BATCH)
-    stream.add_argument(
-        "--max-disorder",
-        help="bound the state: updates land at most this far out of order, such as '2 days'",
-    )
     stream.add_argument("--catalog", help=f"for genre-activity: {_HELP['catalog']}")
     query = command("query", _query, "name", "data_dir")
     query.add_argument("--output", help=_HELP["output"])

@@ -3,8 +3,12 @@
 import pytest
 
 from filmsieve.cli import main
+from filmsieve.jobs.upsert import FilmTable
+from filmsieve.plans.statements import statement
+from filmsieve.sources.stored import Editions
 from tests.awkward import ARCHIVE_FILES, CSV_FILES
-from tests.builders import write_files
+from tests.builders import HEADER, write_files
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -36,9 +40,27 @@ def test_file_commands(run, tmp_path):
     assert "lacks.csv" in run("load-archive", archive, tmp_path / "archive")
 
 
-def test_merge(run, tmp_path, awkward_dir):
+def test_merge(spark, run, tmp_path, awkward_dir):
     feed, raw = f"{awkward_dir}/movie_updates.parquet", f"{awkward_dir}/raw_movies.parquet"
     assert "last_update_id" in run("merge", feed, tmp_path, "--start-from", raw, "--rows", 1)
+    merged = FilmTable(spark, str(tmp_path)).read()
+    assert_matches_sql(merged, statement("catalog_upsert"), awkward_dir)
+
+
+def test_export_commands(run, tmp_path):
+    source = write_files(tmp_path / "in", CSV_FILES)
+    later = write_files(tmp_path / "later", {"a.csv": f"{HEADER}\nfresh,t,2001,7,100"})
+    assert "fresh|  added" in run("diff", source, later, tmp_path / "diff")
+    assert "repacked/000001" in run("repack", source, tmp_path / "even", "--file-bytes", 200)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [("quarantine_rejected_rows", "quarantine"), ("yearly_trend_refresh", "2026-03-02")],
+)
+def test_the_tables_behind_a_query_go_to_its_output(spark, run, tmp_path, awkward_dir, query, table):
+    run("query", query, awkward_dir, "--output", tmp_path)
+    assert not Editions(spark, f"{tmp_path}/tables/{query}").read(table).isEmpty()
 
 
 def test_queries_are_listed_run_and_stored(run, tmp_path, awkward_dir):
