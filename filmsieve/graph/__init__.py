@@ -2,8 +2,8 @@
 
 A graph is kept as *memberships*, one row per group and node, never as pairs: a group of n nodes
 costs n rows instead of n squared. Every iteration stores its state on shared storage, so a lost
-executor repeats one step only. Joins between stored tables leave hubs to Spark's adaptive skew
-handling; joins that it cannot split are salted.
+executor repeats one step only. Joins on nodes are broadcast if the other side measures
+small, and salted for hubs otherwise.
 """
 
 from filmsieve.graph.components import connected_components

@@ -1,75 +1,47 @@
 """Shortest distances by breadth-first search."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmsieve.graph.components import connected_components
-from filmsieve.workspace import materialize
+from filmsieve.operators.skew import measured_join
+from filmsieve.workspace import GrowingTable, RollingState, materialize
 
-# Well-connected graphs are exhausted sooner than this; what remains afterwards are thin tails.
-STEPS_BEFORE_TAILS = 24
-MAX_TAIL_ROWS = 500_000
+_HOPS_PER_PRUNING = 8
 
 
 def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """The least number of links, as ``hops``, from any ``node`` of ``sources`` to all it reaches.
 
-    Each step joins one level with the memberships. Links go both ways, so it can only lead back
-    into the last two levels, and the levels before those are not read. A long chain would take one
-    step per link; so once all that is left falls apart into small tails, a task walks each of them.
+    Each step joins one level with the memberships, so a chain takes one step per link. Links go
+    both ways, so a step can only lead back into the last two levels. Every few steps, the levels
+    before those join the result, and their nodes leave the graph.
     """
+    found, unfinished = GrowingTable(sources.sparkSession, "hops"), RollingState("unfinished")
+    remaining = memberships.select("node", "group")
     levels = [materialize(sources.select("node", F.lit(0).alias("hops")), "level")]
-    while not levels[-1].isEmpty():
-        if len(levels) % STEPS_BEFORE_TAILS == 0:
-            tails = _tails(memberships, levels)
-            if tails.groupBy("component").count().filter(F.col("count") > MAX_TAIL_ROWS).isEmpty():
-                return _union([*levels, _walk(tails)])
-        levels.append(materialize(_next_level(memberships, levels), "level"))
-    return _union(levels)
-
-
-def _next_level(memberships: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    hops = len(levels)
-    touched = memberships.join(levels[-1], "node", "left_semi").select("group")
+    for hops in count(1):
+        if levels[-1].isEmpty():
+            break
+        levels.append(materialize(_next_level(remaining, levels[-2:], hops), "level"))
+        if hops % _HOPS_PER_PRUNING == 0:
+            finished, levels = _union(levels[:-2]), levels[-2:]
+            found.add(finished)
+            marked = measured_join(remaining, finished, ["node"], spread_by="group", how="left")
+            remaining = unfinished.advance(marked.filter(F.isnull("hops")).drop("hops"))
+    return found.add(_union(levels))
+
+
+def _next_level(memberships: DataFrame, recent: Sequence[DataFrame], hops: int) -> DataFrame:
+    touched = measured_join(memberships, recent[-1], ["node"], spread_by="group").select("group")
+    # A group comes from one row's list of members, so it cannot be a hot key.
     reached = memberships.join(touched, "group", "left_semi").select("node", F.lit(hops))
-    least = _union([*levels[-2:], reached]).groupBy("node").agg(F.min("hops").alias("hops"))
+    least = _union([*recent, reached]).groupBy("node").agg(F.min("hops").alias("hops"))
     return least.filter(F.col("hops") == hops)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, frames)
-
-
-def _tails(memberships: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """The memberships still in reach, by ``component``; only the last level's have ``hops``."""
-    rest = materialize(memberships.join(_union(levels[:-1]), "node", "left_anti"), "unvisited")
-    placed = connected_components(rest).select("node", "component").join(levels[-1], "node", "left")
-    entered = placed.filter(F.isnotnull("hops")).select("component").distinct()
-    in_reach = materialize(placed.join(materialize(entered, "entered"), "component"), "in-reach")
-    return materialize(rest.join(in_reach, "node"), "tails")
-
-
-def _walk(tails: DataFrame) -> DataFrame:
-    """The ``hops`` of the nodes that have none yet, by one local search per tail."""
-
-    def search(tail: pd.DataFrame) -> pd.DataFrame:
-        groups, members = defaultdict(list), defaultdict(list)
-        for node, group in zip(tail["node"], tail["group"], strict=True):
-            groups[node].append(group)
-            members[group].append(node)
-        entries = tail.dropna(subset="hops")
-        hops = dict(zip(entries["node"], entries["hops"].astype(int), strict=True))
-        queue, known = list(hops), len(hops)
-        for node in queue:
-            for other in (other for group in groups[node] for other in members.pop(group, ())):
-                if other not in hops:
-                    hops[other] = hops[node] + 1
-                    queue.append(other)
-        return pd.DataFrame(list(hops.items())[known:], columns=["node", "hops"])
-
-    return tails.groupBy("component").applyInPandas(search, tails.select("node", "hops").schema)

@@ -34,22 +34,34 @@ def nodes(memberships: DataFrame) -> DataFrame:
 def degrees(memberships: DataFrame) -> DataFrame:
     """Each node's exact number of different neighbours, as ``degree``.
 
-    The neighbours in a node's largest group are counted from that group's size. Only its other
-    groups are looked into, so one huge group is never expanded into pairs.
+    Nodes that are in the same groups are twins, and are handled as one with a head count; so two
+    huge groups that overlap come down to three such classes. The neighbours in a class's largest
+    group are counted from that group's size, and only its other groups are looked into.
     """
-    largest = memberships.groupBy("node").agg(F.max(F.struct("size", "group")).alias("home"))
-    homes = materialize(
-        largest.select("node", F.col("home.group").alias("home"), "home.size"), "homes"
+    halves = [F.bit_xor(F.xxhash64("group", F.lit(half))).alias(f"half{half}") for half in (0, 1)]
+    placed = materialize(
+        memberships.groupBy("node").agg(
+            F.struct(*halves).alias("twins"), F.max(F.struct("size", "group")).alias("home")
+        ),
+        "twins",
     )
-    neighbours = memberships.select("group", F.col("node").alias("neighbour"))
-    further = (
-        memberships.select("node", "group")
-        .join(homes, "node")
-        .filter(F.col("group") != F.col("home"))
-        .join(neighbours, "group")
-        .join(neighbours.withColumnRenamed("group", "home"), ["home", "neighbour"], "left_anti")
-        .groupBy("node")
-        .agg(F.count_distinct("neighbour").alias("further"))
+    classes = materialize(
+        measured_join(memberships, placed, ["node"], spread_by="group")
+        .groupBy("group", "twins", F.col("home.group").alias("home"))
+        .agg(F.count("*").alias("heads")),
+        "classes",
     )
-    degree = F.col("size") - 1 + F.coalesce("further", F.lit(0))
-    return homes.join(further, "node", "left").select("node", degree.alias("degree"))
+    others = classes.select("group", F.col("twins").alias("other"), "heads")
+    away = classes.filter(F.col("group") != F.col("home")).drop("heads")
+    further = materialize(
+        measured_join(away, others, ["group"], spread_by="twins")
+        .drop("group")
+        .distinct()
+        .join(others.withColumnRenamed("group", "home"), ["home", "other"], "left_anti")
+        .groupBy("twins")
+        .agg(F.sum("heads").alias("further")),
+        "further",
+    )
+    degree = F.col("home.size") - 1 + F.coalesce("further", F.lit(0))
+    counted = measured_join(placed, further, ["twins"], spread_by="node", how="left")
+    return counted.select("node", degree.alias("degree"))

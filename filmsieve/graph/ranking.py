@@ -1,13 +1,12 @@
 """PageRank with a proven error bound."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmsieve.operators.skew import fits_broadcast, hot_keys, skew_join
-from filmsieve.workspace import RollingState, materialize
+from filmsieve.operators.skew import repeated_join
+from filmsieve.workspace import RollingState
 
 _STEPS_PER_CHECKPOINT = 4
 _HUB_STRENGTH = 100
@@ -32,7 +31,7 @@ def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float =
     }
     ranks = checkpoints.advance(start.withColumns(first_guess))
     step = _rank_step(damping)
-    with _node_join(memberships, ranks) as attach:
+    with repeated_join(memberships, ranks, "node", "group") as attach:
         while True:
             for _ in range(_STEPS_PER_CHECKPOINT):
                 ranks = step(attach(ranks))
@@ -41,22 +40,6 @@ def page_rank(memberships: DataFrame, damping: float = 0.85, tolerance: float =
                 return ranks.select("node", F.col("received").alias("rank"))
 
 
-@contextmanager
-def _node_join(memberships: DataFrame, nodes: DataFrame) -> Iterator[Step]:
-    """Choose once how to join tables of the size of ``nodes`` to the memberships."""
-    if not fits_broadcast(nodes):
-        hubs = materialize(hot_keys(memberships, ["node"]), "hubs")
-        yield lambda state: skew_join(memberships, state, ["node"], spread_by="group", hot=hubs)
-        return
-    # A broadcast join keeps this layout, which spares every step the shuffle by group.
-    tasks = max(memberships.rdd.getNumPartitions(), 2)
-    by_group = memberships.repartition(tasks, "group").sortWithinPartitions("group").cache()
-    try:
-        yield lambda state: by_group.join(F.broadcast(state), "node")
-    finally:
-        by_group.unpersist()
-
-
 def _rank_step(damping: float) -> Step:
     """Pass rank through the groups into ``received``, and extrapolate the next ``rank`` from it.
 

@@ -1,12 +1,14 @@
 """Joins and salting for keys that hold a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmsieve.functions import ColumnOrName
+from filmsieve.workspace import materialize
 
 SALT = "_salt"
 SALT_COUNT = "_salt_count"
@@ -118,3 +120,24 @@ def measured_join(
     Measuring evaluates ``lookup`` once more, so store it first if it is costly.
     """
     return join_for(lookup)(facts, lookup, keys, spread_by, how, hot)
+
+
+@contextmanager
+def repeated_join(
+    facts: DataFrame, sample: DataFrame, key: str, group: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Choose once how an iteration joins lookups as large as ``sample`` to stored ``facts``.
+
+    Hot keys are dealt out by the column ``group``, by which the iteration then gathers the rows.
+    """
+    if not fits_broadcast(sample):
+        hot = materialize(hot_keys(facts, [key]), "hot-keys")
+        yield lambda lookup: skew_join(facts, lookup, [key], spread_by=group, hot=hot)
+        return
+    # A broadcast join keeps this layout, which spares every step the shuffle by group.
+    tasks = max(facts.rdd.getNumPartitions(), 2)
+    by_group = facts.repartition(tasks, group).sortWithinPartitions(group).cache()
+    try:
+        yield lambda lookup: by_group.join(F.broadcast(lookup), key)
+    finally:
+        by_group.unpersist()

@@ -2,10 +2,12 @@
 
 import random
 from contextlib import nullcontext
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from filmsieve.graph import components, distances
+from filmsieve.graph import degrees, memberships_of
 from filmsieve.reports import network
 from tests import brute_force
 from tests.builders import frame
@@ -61,17 +63,29 @@ def test_influence(analysed):
     assert found == pytest.approx(brute_force.influence(graph), rel=5e-4)
 
 
-def test_a_long_chain_is_one_component_after_several_passes(spark, monkeypatch):
-    monkeypatch.setattr(components, "MAX_REMAINING_LINKS", 5)
+def test_a_long_chain_is_one_component_after_several_passes(spark):
     chain = frame(spark, [(f"d{n:03}/d{n + 1:03}",) for n in range(300)], "directors string")
     networks = network.director_components(chain).select("network", "network_size")
     assert_rows(networks, [("d000", 301)] * 301)
 
 
-@pytest.mark.parametrize(("length", "max_tail_rows"), [(1000, 10_000), (8, 10)])
-def test_distances_along_a_long_ring(spark, monkeypatch, length, max_tail_rows):
-    monkeypatch.setattr(distances, "STEPS_BEFORE_TAILS", 2)
-    monkeypatch.setattr(distances, "MAX_TAIL_ROWS", max_tail_rows)
+def test_a_shuffled_chain_is_one_component(spark):
+    names = [f"d{n:04}" for n in random.Random(1).sample(range(2000), 2000)]
+    chain = frame(spark, [("/".join(pair),) for pair in pairwise(names)], "directors string")
+    assert_rows(network.director_components(chain), [(name, "d0000", 2000) for name in names])
+
+
+def test_huge_overlapping_crews_and_a_dominant_hub_are_not_paired_up(spark):
+    spans = [(0, 59_999), (30_000, 89_999)]
+    crews = frame(spark, spans, "first long, last long").select(F.sequence("first", "last"))
+    spokes = spark.range(100_000, 150_000).select(F.array(F.lit(0), "id"))
+    graph = memberships_of(crews.union(spokes).toDF("members"), F.col("members"))
+    expected = [(109_999, 1), (59_999, 59_999), (89_999, 30_000), (1, 50_000)]
+    assert_rows(degrees(graph).groupBy("degree").count(), expected)
+
+
+def test_distances_along_a_long_ring(spark):
+    length = 41
     credits = [(f"d{n}/d{(n + 1) % length}",) for n in range(length)] + [("far/away",)]
     found = network.director_distances(frame(spark, credits, "directors string")).drop("hub")
     expected = [(f"d{n}", min(n, length - n)) for n in range(length)]
