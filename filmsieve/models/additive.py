@@ -1,23 +1,22 @@
 """A number estimated as what is usual for a film's tags plus what is usual for its directors.
 
-Tags are few, so a ridge regression learns them in one pass. Directors grow with the catalogue, so
-their effects are an aggregation and a join, and never become part of a model object.
+A ridge regression learns the effects of all tags, and the directors' effects are damped means of
+what it leaves. Both are tables that are joined to the films, and never part of a model object.
 """
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmsieve.functions.lists import distinct_countries, distinct_directors, distinct_genres
 from filmsieve.models.holdout import is_training
+from filmsieve.models.ridge import fit_effects
+from filmsieve.operators.entries import unnest
 from filmsieve.operators.skew import measured_join
 from filmsieve.workspace import materialize
 
-# The regression has one coefficient for each of the most common tags.
-_MAX_TAGS = 256
-_MIN_TAG_FILMS = 10
-_RIDGE_PENALTY = 0.01
+# A tag's effect is damped as if this many more films had it and were average.
+_RIDGE_PENALTY = 5.0
+_RESIDUAL_REDUCTION = 0.02
 
 
 def content_tags() -> Column:
@@ -38,12 +37,12 @@ def estimate(
         films.select(
             *keep,
             F.when(is_training(), F.col(target)).cast("double").alias("label"),
-            tags.alias("tags"),
+            F.sort_array(F.array_distinct(tags)).alias("tags"),
             distinct_directors().alias("crew"),
         ),
         "model-inputs",
     )
-    credits = _with_usual_value(described, default).select(
+    credits = _with_usual_value(described, keep, default).select(
         *keep,
         "usual",
         (F.col("label") - F.col("usual")).alias("residual"),
@@ -65,23 +64,18 @@ def estimate(
     )
 
 
-def _with_usual_value(described: DataFrame, default: float) -> DataFrame:
+def _with_usual_value(described: DataFrame, keep: list[str], default: float) -> DataFrame:
     """Add ``usual``: the regression of ``label`` on ``tags``, fitted where there is a label."""
     training = described.filter(F.isnotnull("label"))
-    common = (
-        training.select(F.explode("tags").alias("tag"))
-        .groupBy("tag")
-        .count()
-        .filter(F.col("count") >= _MIN_TAG_FILMS)
-        .orderBy(F.desc("count"), "tag")
-        .take(_MAX_TAGS)
+    mean = training.agg(F.coalesce(F.avg("label"), F.lit(default))).first()[0]
+    observations = training.select("tags", F.col("label") - mean).toDF("features", "target")
+    effects = fit_effects(observations, _RIDGE_PENALTY, reduction=_RESIDUAL_REDUCTION)
+    tag_sets = unnest(described.select("tags").distinct(), "tags", "feature")
+    surplus = materialize(
+        measured_join(tag_sets, effects, ["feature"], spread_by="tags")
+        .groupBy("tags")
+        .agg(F.sum("effect").alias("surplus")),
+        "tag-effects",
     )
-    if not common:
-        mean = training.agg(F.coalesce(F.avg("label"), F.lit(default))).first()[0]
-        return described.withColumn("usual", F.lit(mean))
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [row["tag"] for row in common], inputCol="tags", outputCol="features", binary=True
-    )
-    regression = LinearRegression(predictionCol="usual", regParam=_RIDGE_PENALTY, solver="normal")
-    model = regression.fit(vectorizer.transform(training))
-    return model.transform(vectorizer.transform(described))
+    explained = measured_join(described, surplus, ["tags"], spread_by=F.struct(*keep), how="left")
+    return explained.withColumn("usual", mean + F.coalesce("surplus", F.lit(0.0)))

@@ -1,136 +1,41 @@
-"""Director scores with the effects of year and genre taken out: a three-way ridge regression.
+"""Director scores with the effects of year and genre taken out: a three-way ridge regression."""
 
-There is one unknown per director, far too many for a model object. But a director's effect depends
-only on that director's own films once the effects of the *contexts*, the years and genres, are
-known. Substituting it leaves a small system in the contexts alone (the Schur complement), which
-the executors add up in one pass. Its exact solution then gives every director's effect.
-"""
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmsieve.models.matrices import summed_matrix
+from filmsieve.models.ridge import fit_effects
 from filmsieve.reports.directors import director_credits
-from filmsieve.schema import YEAR_RANGE
-from filmsieve.workspace import RollingState, materialize
+from filmsieve.workspace import materialize
 
-# Contexts are numbered: a missing year, the plausible years, and then the most common genres.
-_YEAR_SLOTS = YEAR_RANGE[1] - YEAR_RANGE[0] + 2
-_SETTLED = 1e-6
+_DIRECTOR, _YEAR, _GENRE = "dyg"
 
 
 def director_adjusted_scores(
-    valid: DataFrame, penalty: float = 5.0, direct_genres: int = 384
+    valid: DataFrame, penalty: float = 5.0, max_error: float = 1e-3
 ) -> DataFrame:
     """Each director's film count and ``adjusted_score``: the mean score plus their own effect.
 
     A score is explained by one effect each for director, year and first genre. The effects minimise
-    the squared errors plus ``penalty`` times their own squares, which damps short careers.
-
-    The ``direct_genres`` most common genres are solved for directly. Should there be more, the
-    effects of the others are refined in turn with that solution until nothing moves.
+    the squared errors plus ``penalty`` times their own squares, which damps short careers. Every
+    adjusted score is provably within ``max_error`` points of the exact one.
     """
-    year_slot = F.coalesce(F.col("year") - YEAR_RANGE[0] + 1, F.lit(0)).alias("year_slot")
-    first_genre = F.coalesce(F.get("genres_array", 0), F.lit("")).alias("genre")
-    totals = materialize(
-        director_credits(valid)
-        .groupBy("director", year_slot, first_genre)
-        .agg(F.count("*").alias("films"), F.sum("rating_score").alias("scores")),
-        "cells",
-    )
-    mean = F.lit(totals.agg(F.sum("scores") / F.sum("films")).first()[0]).cast("double")
-    by_size = totals.groupBy("genre").agg(F.sum("films").alias("films"))
-    genres = [row[0] for row in by_size.orderBy(F.desc("films"), "genre").take(direct_genres + 1)]
-    common = genres[:direct_genres]
-    slots = _YEAR_SLOTS + len(common)
-    # All other genres share one more slot.
-    place = F.array_position(F.lit(common).cast("array<string>"), F.col("genre")).cast("int")
-    cells = totals.withColumns(
-        {
-            "genre_slot": F.when(place > 0, _YEAR_SLOTS + place - 1).otherwise(slots),
-            "surplus": F.col("scores") - F.col("films") * mean,
-        }
+    features = F.array(
+        _feature(_DIRECTOR, F.col("director")),
+        _feature(_YEAR, F.col("year").cast("string")),
+        _feature(_GENRE, F.get("genres_array", 0)),
     )
-    if len(genres) > len(common):
-        directors = _refine_rare_genres(cells, slots, penalty)
-    else:
-        directors = _director_effects(cells, _context_effects(cells, slots, penalty), penalty)
-    adjusted_score = (mean + F.col("effect")).alias("adjusted_score")
-    return directors.select("director", "movie_count", adjusted_score)
-
-
-def _director_effects(cells: DataFrame, contexts: Column, penalty: float) -> DataFrame:
-    """Each director's ``effect``, given the array of the contexts' effects."""
-    explained = F.col("films") * (F.get(contexts, "year_slot") + F.get(contexts, "genre_slot"))
-    return cells.groupBy("director").agg(
-        F.sum("films").alias("movie_count"),
-        (F.sum(F.col("surplus") - explained) / (F.sum("films") + penalty)).alias("effect"),
+    credits = director_credits(valid).select(features.alias("features"), "rating_score")
+    stored = materialize(credits, "credits")
+    mean = stored.agg(F.avg("rating_score")).first()[0] or 0.0
+    centred = stored.withColumn("target", F.col("rating_score") - mean)
+    effects = fit_effects(centred, penalty, max_error)
+    return effects.filter(F.col("feature").startswith(_DIRECTOR)).select(
+        F.substr("feature", F.lit(2)).alias("director"),
+        F.col("rows").alias("movie_count"),
+        (mean + F.col("effect")).alias("adjusted_score"),
     )
 
 
-def _refine_rare_genres(cells: DataFrame, slots: int, penalty: float) -> DataFrame:
-    """``_director_effects`` after solving in turn for the rare genres and for everything else."""
-    is_rare = F.col("genre_slot") == slots
-    rare, state = cells.filter(is_rare), RollingState("rare-genres")
-    offsets = state.advance(rare.select("genre").distinct().withColumn("offset", F.lit(0.0)))
-    rare_genres, offset_sum, moved = offsets.count(), 0.0, np.inf
-    while True:
-        with_offset = rare.join(offsets.select("genre", "offset"), "genre")
-        remainder = F.col("surplus") - F.col("films") * F.col("offset")
-        rest = cells.filter(~is_rare).unionByName(
-            with_offset.withColumn("surplus", remainder).drop("offset")
-        )
-        contexts = _context_effects(rest, slots, penalty, rare_genres, offset_sum)
-        directors = _director_effects(rest, contexts, penalty)
-        if moved < _SETTLED:
-            return directors
-        left = F.col("surplus") - F.col("films") * (F.get(contexts, "year_slot") + F.col("effect"))
-        offsets = state.advance(
-            with_offset.join(directors, "director")
-            .groupBy("genre", F.col("offset").alias("before"))
-            .agg((F.sum(left) / (F.sum("films") + penalty)).alias("offset"))
-        )
-        step = F.abs(F.col("offset") - F.col("before"))
-        offset_sum, moved = offsets.agg(F.sum("offset"), F.max(step)).first()
-
-
-def _context_effects(
-    cells: DataFrame, slots: int, penalty: float, rare_genres: int = 1, offset_sum: float = 0.0
-) -> Column:
-    """The array of effects by slot. The last is a shift of all the rare genres' offsets at once."""
-    system = _reduced_equations(cells, slots, penalty)
-    penalties = penalty * np.diag([1] * slots + [rare_genres])
-    right_side = system[:-1, -1] - penalty * np.array([0] * slots + [offset_sum])
-    return F.lit(np.linalg.solve(system[:-1, :-1] + penalties, right_side))
-
-
-def _reduced_equations(cells: DataFrame, slots: int, penalty: float) -> np.ndarray:
-    """The normal equations that remain for the contexts once the directors are eliminated."""
-    # After the slots come the one shared by the rare genres, and then the right-hand side.
-    target = slots + 1
-    size = slots + 2
-
-    def equations(batch: pa.RecordBatch) -> np.ndarray:
-        owner = batch["career"].value_parent_indices().to_numpy()
-        year, genre, films, surplus = (
-            field.to_numpy() for field in batch["career"].flatten().flatten()
-        )
-        contexts, careers = np.zeros((size, size)), np.zeros((batch.num_rows, size))
-        for column, amount in ((year, films), (genre, films), (target, surplus)):
-            np.add.at(contexts, (year, column), amount)
-            np.add.at(contexts, (genre, column), amount)
-            np.add.at(careers, (owner, column), amount)
-        careers /= np.sqrt(np.bincount(owner, films) + penalty)[:, None]
-        return contexts - careers.T @ careers
-
-    # A career has at most one cell per year and genre slot, however many films it spans.
-    cell = F.struct("year_slot", "genre_slot", "films", "surplus")
-    per_director = (
-        cells.groupBy("director", "year_slot", "genre_slot")
-        .agg(F.sum("films").cast("double").alias("films"), F.sum("surplus").alias("surplus"))
-        .groupBy("director")
-        .agg(F.collect_list(cell).alias("career"))
-    )
-    return summed_matrix(per_director.select("career"), size, equations)
+def _feature(kind: str, value: Column) -> Column:
+    """The value after a letter for its kind; a missing value is one of its own."""
+    return F.concat_ws("", F.lit(kind), value)

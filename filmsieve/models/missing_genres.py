@@ -1,7 +1,9 @@
-"""A genre proposed from the plot summary alone, for films that list none."""
+"""A genre proposed from the plot summary alone, for films that list none.
+
+The model is naive Bayes, kept as a table of the (term, genre) pairs that occur, so it has room for
+any number of both.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,21 +11,24 @@ from filmsieve.functions.lists import distinct_genres
 from filmsieve.functions.text import terms
 from filmsieve.models.holdout import Outcome, evaluated, is_training, subset
 from filmsieve.operators.entries import unnest
+from filmsieve.operators.skew import measured_join
 from filmsieve.reports.genres import top_genres
+from filmsieve.session import spread
 from filmsieve.workspace import materialize
 
-# Every task holds the model: one weight per genre and term, so 16 MB at most.
-_MAX_GENRES = 64
-_MAX_TERMS = 32_768
-# Rarer terms are mostly noise, which costs over ten points of hit rate.
-_MIN_TERM_FILMS = 5
+# A term is treated as if this many more films had it, with genres in their usual proportions. That
+# lets a rare term speak softly instead of leaving it out.
+_PRIOR_FILMS = 30
+# Evidence is added as integers, so equal summaries get equal sums in any order.
+_UNITS_PER_NAT = 1_000_000
 
 
 def infer_missing_genres(movies: DataFrame) -> Outcome:
-    """A ``predicted_genre`` for every film with a summary, by naive Bayes over its terms.
+    """A ``predicted_genre`` for every film with a summary, from all of its terms.
 
-    A film teaches each of its genres. A prediction is a hit if it is one of the film's own genres;
-    the evaluation sets the hit rate beside that of always naming the most common genre.
+    A film teaches each of its genres. A summary without a known term gets the most common genre. A
+    prediction is a hit if it is one of the film's own genres; the evaluation sets the hit rate
+    beside that of always naming the most common genre.
     """
     films = materialize(
         movies.filter(F.col("summary") != "").select(
@@ -34,9 +39,8 @@ def infer_missing_genres(movies: DataFrame) -> Outcome:
         ),
         "summaries",
     )
-    taught = top_genres(films.filter(is_training()), _MAX_GENRES)
-    genres = [row["genre"] for row in taught.collect()]
-    most_common = F.lit(genres[0] if genres else None).cast("string")
+    leader = top_genres(films.filter(is_training()), 1).first()
+    most_common = F.lit(leader and leader["genre"]).cast("string")
 
     def hit_rates(tested: DataFrame, _: DataFrame) -> DataFrame:
         return tested.agg(
@@ -45,9 +49,9 @@ def infer_missing_genres(movies: DataFrame) -> Outcome:
             _hit_rate(most_common).alias("baseline_hit_rate"),
         )
 
-    predictions = _with_prediction(films, genres, most_common).select(
-        "movie_id", "subset", "predicted_genre", "genres_array"
-    )
+    predicted = F.coalesce("genre", most_common).alias("predicted_genre")
+    judged = films.join(_likeliest_genres(films), "movie_id", "left")
+    predictions = judged.select("movie_id", "subset", predicted, "genres_array")
     return evaluated("genre model", predictions, hit_rates, "genres_array")
 
 
@@ -55,18 +59,31 @@ def _hit_rate(guess: Column) -> Column:
     return F.avg(F.array_contains("genres_array", guess).cast("int"))
 
 
-def _with_prediction(films: DataFrame, genres: list[str], fallback: Column) -> DataFrame:
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS, minDF=_MIN_TERM_FILMS
-    ).fit(films.filter(is_training()))
-    vectors = vectorizer.transform(films)
-    if len(genres) < 2 or not vectors.schema["features"].metadata["ml_attr"].get("num_attrs"):
-        return films.withColumn("predicted_genre", fallback)
-    examples = (
-        unnest(vectors.filter(is_training()), "genres_array", "genre")
-        .withColumn("label", F.array_position(F.lit(genres), F.col("genre")) - 1)
-        .filter(F.col("label") >= 0)
+def _in_units(log_odds: Column) -> Column:
+    return (log_odds * _UNITS_PER_NAT).cast("long")
+
+
+def _likeliest_genres(films: DataFrame) -> DataFrame:
+    """The ``genre`` with the highest posterior, for each film that has a known term."""
+    taught = unnest(films.filter(is_training()), "genres_array", "genre")
+    sizes = materialize(taught.groupBy("genre").agg(F.count("*").alias("films")), "genres")
+    share = F.col("films") / (sizes.agg(F.sum("films")).first()[0] or 1)
+    counts = unnest(taught, "terms", "term").groupBy("term", "genre").count()
+    # A genre that never met the term has evidence 0, so it needs no entry.
+    evidence = _in_units(F.log1p(F.col("count") / (_PRIOR_FILMS * share))).alias("evidence")
+    hint = F.struct("genre", _in_units(F.log(share)).alias("prior"), evidence)
+    model = materialize(
+        measured_join(counts, sizes, ["genre"], spread_by="term")
+        .groupBy("term")
+        .agg(F.collect_list(hint).alias("hints")),
+        "genre-model",
+    )
+    asked = unnest(spread(films.select("movie_id", "terms")), "terms", "term").drop("terms")
+    return (
+        measured_join(asked, model, ["term"], spread_by="movie_id")
+        .select("movie_id", F.inline("hints"))
+        .groupBy("movie_id", "genre")
+        .agg((F.max("prior") + F.sum("evidence")).alias("posterior"))
+        .groupBy("movie_id")
+        .agg(F.max(F.struct("posterior", "genre"))["genre"].alias("genre"))
     )
-    model = NaiveBayes(probabilityCol="", rawPredictionCol="").fit(examples)
-    genre = F.get(F.lit(genres), F.col("prediction").cast("int"))
-    return model.transform(vectors).withColumn("predicted_genre", genre)

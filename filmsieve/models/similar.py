@@ -1,17 +1,18 @@
 """Each film's most similar films, by the Jaccard similarity of their tags.
 
 A few tags, such as drama or the 2010s, are on a large share of all films, so comparing the films
-that share a tag would be quadratic. But of the films that hold a given subset of a film's tags, the
-ones with the fewest tags are guaranteed the highest similarity to it. So every subset lists its
-k + 1 smallest holders, and every film looks up its own subsets. No better neighbour is lost: for
-any holder left off a list, k listed ones are at least as similar.
+that share a tag would be quadratic. Instead, all of a film's tags are put into several orders that
+are the same for every film, and each beginning or ending names a subset. The more alike two
+films are, the likelier they name the same large subset. Of a subset's holders, those with the
+fewest tags are guaranteed the highest similarity, so every subset lists its smallest few, and every
+film scores the lists of its own subsets exactly. The work per film is linear in its tags.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmsieve.functions.lists import distinct_countries, distinct_directors, distinct_genres
-from filmsieve.operators.barriers import with_computed
+from filmsieve.operators.entries import unnest
 from filmsieve.operators.ordered import top_per_group
 from filmsieve.operators.skew import measured_join
 from filmsieve.schema import UNKNOWN
@@ -20,18 +21,14 @@ from filmsieve.workspace import materialize
 
 INPUT_COLUMNS = ("movie_id", "decade", "genres_array", "countries", "directors")
 
-# No tag can hold a comma, since all three lists are split at commas.
-_TAG_SEPARATOR = ","
 
-
-def similar_films(valid: DataFrame, k: int = 5, subset_tags: int = 10) -> DataFrame:
+def similar_films(valid: DataFrame, k: int = 5, orders: int = 32) -> DataFrame:
     """Up to ``k`` other films per film, in order of ``similarity``, which is always exact.
 
-    The tags are a film's decade, genres, countries and directors. The search is exact among films
-    with at most ``subset_tags`` of them. The rare film with more is searched by the subsets of its
-    first ones and by each further tag alone. The choice among equally similar films is arbitrary.
+    The tags are a film's decade, genres, countries and directors. More ``orders`` miss fewer of the
+    true best. The choice among equally similar films is arbitrary.
     """
-    films = materialize(valid.select("movie_id", _tag_list().alias("tags")), "tagged-films")
+    films = materialize(valid.select("movie_id", _tag_hashes().alias("tags")), "tagged-films")
     # Films with equal tags are searched as one profile; k + 1 of them serve any film as partners.
     profiles = materialize(
         top_per_group(films, ["tags"], ["movie_id"], k + 1)
@@ -40,8 +37,8 @@ def similar_films(valid: DataFrame, k: int = 5, subset_tags: int = 10) -> DataFr
         .withColumn("profile", F.monotonically_increasing_id()),
         "profiles",
     )
-    partners = _partner_profiles(profiles, k + 1, subset_tags)
-    nearest = materialize(_nearest_films(profiles, partners, k + 1), "nearest")
+    candidates = _candidates(materialize(_subsets(profiles, orders), "subsets"), k + 1)
+    nearest = materialize(_nearest_films(profiles, candidates, k + 1), "nearest")
     others = F.filter("nearest", lambda film: film["similar_movie_id"] != F.col("movie_id"))
     return (
         measured_join(films, nearest, ["tags"], spread_by="movie_id")
@@ -55,96 +52,86 @@ def similar_films(valid: DataFrame, k: int = 5, subset_tags: int = 10) -> DataFr
     )
 
 
-def _tag_list() -> Column:
-    """The film's tags as one text, equal for equal sets."""
+def _tag_hashes() -> Column:
+    """The film's tags as sorted 64-bit hashes."""
 
-    def marked(kind: str, entries: Column) -> Column:
-        return F.transform(F.sort_array(entries), lambda entry: F.concat(F.lit(kind), entry))
+    def hashed(kind: str, entries: Column) -> Column:
+        return F.transform(entries, lambda entry: F.xxhash64(F.lit(kind), entry))
 
-    return F.concat_ws(
-        _TAG_SEPARATOR,
-        F.col("decade").cast("string"),
-        marked("g", F.array_remove(distinct_genres(), UNKNOWN)),
-        marked("c", distinct_countries()),
-        marked("d", distinct_directors()),
+    return F.sort_array(
+        F.concat(
+            hashed("decade", F.array("decade")),
+            hashed("genre", F.array_remove(distinct_genres(), UNKNOWN)),
+            hashed("country", distinct_countries()),
+            hashed("director", distinct_directors()),
+        )
     )
 
 
-def _subsets(profiles: DataFrame, subset_tags: int) -> DataFrame:
-    """One row per profile and subset: a hash of the ``subset`` and how many tags are ``shared``."""
-    hashes = F.transform(F.split("tags", _TAG_SEPARATOR), lambda tag: F.xxhash64(tag))
-    hashed = spread(profiles).withColumn("hashes", hashes).withColumn("size", F.size("hashes"))
-    # Choices below 2^subset_tags are bit masks over the first tags; the rest are further tags.
-    first_tags = F.least("size", F.lit(subset_tags))
-    choices = F.pow(F.lit(2), first_tags).cast("int") - 1 + F.col("size") - first_tags
-    is_mask = F.col("choice") < 2**subset_tags
-    masked = " ^ ".join(f"if(getbit(choice, {i}) = 1, hashes[{i}], 0)" for i in range(subset_tags))
-    further = F.get("hashes", F.col("choice") - 2**subset_tags + subset_tags)
-    chosen = hashed.withColumn("choice", F.explode(F.sequence(F.lit(1), choices)))
-    keyed = with_computed(chosen, "subset", F.when(is_mask, F.expr(masked)).otherwise(further))
-    shared = F.when(is_mask, F.bit_count("choice")).otherwise(1).alias("shared")
-    return keyed.select("profile", "size", "subset", shared)
-
-
-def _overlap(partner_size: Column) -> Column:
-    """The similarity with a partner of this size if the subset is all that they share."""
-    return F.col("shared") / (F.col("size") + partner_size - F.col("shared"))
-
-
-def _shortlists(subsets: DataFrame, count: int) -> DataFrame:
-    """For each shared ``subset``, its ``count`` smallest holders and their sizes, as two arrays."""
-    holder = F.struct(F.col("size").alias("partner_size"), F.col("profile").alias("partner"))
-    order = ["size", "profile"]
-    # Most subsets have a single holder, and dropping those is cheaper than listing them.
-    next_holder = F.lead("profile").over(Window.partitionBy("subset").orderBy(*order))
-    return (
-        top_per_group(subsets, ["subset"], order, count)
-        .withColumn("next_holder", next_holder)
-        .filter((F.col("place") > 1) | F.isnotnull("next_holder"))
-        .groupBy("subset")
-        .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
-        .select("subset", "holders.partner", "holders.partner_size")
+def _subsets(profiles: DataFrame, orders: int) -> DataFrame:
+    """One row per ``profile``, with its ``size``, and hash of a ``subset`` that it names."""
+    tagged = unnest(profiles, "tags", "tag").select("profile", F.size("tags").alias("size"), "tag")
+    # A tag that only one profile has can be in no shared subset.
+    shared = materialize(tagged.groupBy("tag").count().filter(F.col("count") > 1), "shared-tags")
+    sharing = materialize(
+        measured_join(tagged, shared, ["tag"], spread_by="profile")
+        .groupBy("profile", "size")
+        .agg(F.collect_list(F.struct("count", "tag")).alias("tags")),
+        "sharing",
     )
 
+    def arranged(order: Column) -> Column:
+        """Rarest first, commonest first, and then pseudo-random."""
+
+        def ranked(entry: Column) -> Column:
+            by_count = F.when(order == 0, entry["count"]).when(order == 1, -entry["count"])
+            rank = by_count.otherwise(F.xxhash64(order, entry["tag"]))
+            return F.struct(rank.alias("rank"), entry["tag"].alias("tag"))
+
+        return F.sort_array(F.transform("tags", ranked))["tag"]
 
-def _partner_profiles(profiles: DataFrame, count: int, subset_tags: int) -> DataFrame:
-    """For each ``profile``, the ``partner`` profiles that hold its most similar films."""
-    subsets = _subsets(profiles, subset_tags)
-    # With the lists stored, both sides are plain shuffles, in which Spark splits the hot subsets.
-    looked_up = subsets.join(materialize(_shortlists(subsets, count), "shortlists"), "subset")
-    by_profile = Window.partitionBy("profile")
-    # A full list proves a floor for the k-th best similarity, below which no holder can matter.
-    proven = F.coalesce(_overlap(F.get("partner_size", count - 1)), F.lit(0.0))
-    # Overlaps understate the similarities of a profile with further tags, so it keeps every holder.
-    is_wide = F.col("size") > subset_tags
-    floor = F.when(is_wide, 0.0).otherwise(F.max(proven).over(by_profile))
-    holders = F.inline(F.arrays_zip("partner", "partner_size"))
-    candidates = (
-        looked_up.withColumn("floor", floor)
-        .filter(_overlap(F.get("partner_size", 0)) >= F.col("floor"))
-        .select("profile", "size", "shared", "floor", holders)
-        .withColumn("overlap", _overlap(F.col("partner_size")))
-        .filter((F.col("overlap") >= F.col("floor")) & (F.col("profile") != F.col("partner")))
-        .groupBy("profile", "size", "partner")
-        .agg(F.max("overlap").alias("overlap"))
-        .withColumn("place", F.row_number().over(by_profile.orderBy(F.desc("overlap"), "partner")))
-        .filter((F.col("place") < count) | is_wide)
+    def extend(beginnings: Column, tag: Column) -> Column:
+        return F.concat(F.array(beginnings[0].bitwiseXOR(tag)), beginnings)
+
+    def with_endings(beginnings: Column) -> Column:
+        return F.concat(beginnings, F.transform(beginnings, lambda one: one.bitwiseXOR(beginnings[0])))
+
+    def named(order: Column) -> Column:
+        return F.aggregate(arranged(order), F.array(F.lit(0).cast("long")), extend, with_endings)
+
+    every = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(orders - 1)), named))
+    subset = F.explode(F.array_remove(F.array_distinct(every), 0)).alias("subset")
+    return spread(sharing).select("profile", "size", subset)
+
+
+def _candidates(subsets: DataFrame, count: int) -> DataFrame:
+    """For each ``profile``, the ``partners`` among the ``count`` smallest holders of its subsets."""
+    shortlists = materialize(
+        top_per_group(subsets, ["subset"], ["size", F.xxhash64("subset", "profile")], count)
+        .groupBy("subset")
+        .agg(F.collect_list("profile").alias("holders"))
+        .filter(F.size("holders") > 1),
+        "shortlists",
     )
-    return candidates.select("profile", "partner").union(profiles.select("profile", "profile"))
+    listed = measured_join(subsets, shortlists, ["subset"], spread_by="profile")
+    partners = F.array_distinct(F.flatten(F.collect_list("holders"))).alias("partners")
+    return materialize(listed.groupBy("profile").agg(partners), "candidates")
 
 
-def _nearest_films(profiles: DataFrame, partners: DataFrame, count: int) -> DataFrame:
+def _nearest_films(profiles: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """For each profile's ``tags``, the ``nearest`` films and exact similarities, best first."""
-    mine, theirs = (F.split(tags, _TAG_SEPARATOR) for tags in ("tags", "partner_tags"))
-    similarity = F.size(F.array_intersect(mine, theirs)) / F.size(F.array_union(mine, theirs))
-    scored = (
-        partners.join(profiles.toDF("partner_tags", "members", "partner"), "partner")
-        .join(profiles.select("profile", "tags"), "profile")
-        .withColumn("similarity", similarity)
-        .withColumn("similar_movie_id", F.explode("members"))
+    itself = F.array("profile")
+    partner = F.explode(F.coalesce(F.array_union("partners", itself), itself)).alias("partner")
+    pairs = profiles.join(candidates, "profile", "left").select("profile", "tags", partner)
+    theirs = profiles.toDF("partner_tags", "members", "partner")
+    common = F.size(F.array_intersect("tags", "partner_tags"))
+    scored = measured_join(pairs, theirs, ["partner"], spread_by="profile").withColumn(
+        "similarity", common / (F.size("tags") + F.size("partner_tags") - common)
     )
+    closest = top_per_group(scored, ["profile"], [F.desc("similarity"), "partner"], count)
+    their_films = unnest(closest, "members", "similar_movie_id")
     return (
-        top_per_group(scored, ["profile"], [F.desc("similarity"), "similar_movie_id"], count)
+        top_per_group(their_films, ["profile"], [F.desc("similarity"), "similar_movie_id"], count)
         .groupBy("profile", "tags")
         .agg(F.collect_list(F.struct("place", "similar_movie_id", "similarity")).alias("nearest"))
         .select("tags", F.sort_array("nearest").alias("nearest"))

@@ -91,14 +91,65 @@ def test_models_answer_for_every_awkward_film(awkward_movies, as_if_large):
 def test_adjusted_scores_are_the_exact_ridge_solution(sample_movies, awkward_movies):
     valid = valid_movies(sample_movies.union(awkward_movies.withColumn("year", F.lit(None))))
     found = adjusted_scores.director_adjusted_scores(valid).drop("movie_count").collect()
-    assert dict(found) == pytest.approx(brute_force.adjusted_scores(valid.collect()), rel=1e-9)
+    assert dict(found) == pytest.approx(brute_force.adjusted_scores(valid.collect()), rel=1e-5)
 
 
-def test_adjusted_scores_handle_more_genres_than_are_solved_directly(awkward_movies):
-    valid = valid_movies(awkward_movies)
-    adjusted = adjusted_scores.director_adjusted_scores(valid, direct_genres=2).drop("movie_count")
-    expected = brute_force.adjusted_scores(valid.collect())
-    assert dict(adjusted.collect()) == pytest.approx(expected, rel=1e-5)
+def test_adjusted_scores_with_five_hundred_genres(spark):
+    rng = random.Random(2)
+    records = [
+        record(
+            number,
+            genres=f"g{number % 500}",
+            directors=f"d{rng.randrange(80)}",
+            year=rng.randint(1990, 2020),
+            rating_score=rng.randint(1, 10),
+        )
+        for number in range(2000)
+    ]
+    valid = cleaned(spark, records)
+    found = adjusted_scores.director_adjusted_scores(valid, max_error=1e-9).drop("movie_count")
+    assert dict(found.collect()) == pytest.approx(brute_force.adjusted_scores(valid.collect()), 1e-9)
+
+
+def spelled(number):
+    return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+
+def test_every_one_of_eighty_genres_is_predicted(spark):
+    records = [
+        record(number, genres=f"g{number // 10}", summary=f"the {spelled(number // 10)}")
+        for number in range(800)
+    ]
+    predictions, (figures,) = missing_genres.infer_missing_genres(cleaned(spark, records))
+    assert figures.hit_rate == 1 and predictions.select("predicted_genre").distinct().count() == 80
+
+
+def test_the_rarest_of_three_hundred_tags_is_learned(spark):
+    records = [
+        record(f"{tag}-{n}", genres=f"g{tag}", rating_score=4 + 4 * (tag % 2), directors=None)
+        for tag in range(300)
+        for n in range(7 if tag >= 298 else 30)
+    ]
+    predictions = scores.predict_score(cleaned(spark, records)).predictions
+    predicted = dict(predictions.select("movie_id", "predicted_score").collect())
+    assert predicted["298-0"] < 5.2 and predicted["299-0"] > 6.8
+
+
+def test_held_out_answers_change_no_other_prediction(spark, sample_dir, sample_movies):
+    def assert_blind(predict, table, column, other, *answers):
+        held_out = F.col("movie_id").rlike("[05]$")
+        changed = table.withColumn(column, F.when(held_out, other).otherwise(F.col(column)))
+        before, after = (predict(one).predictions.select(*answers) for one in (table, changed))
+        assert_rows(after, before.collect())
+
+    lowered = F.col("rating_score") / 10
+    level = scores.classify_rating_level
+    assert_blind(level, sample_movies, "rating_score", lowered, "movie_id", "predicted_level")
+    genre = missing_genres.infer_missing_genres
+    assert_blind(genre, sample_movies, "genres_array", F.lit(["x"]), "movie_id", "predicted_genre")
+    redated = F.regexp_replace("year", r"^20[01]\d$", "2019")
+    year = missing_years.infer_missing_years
+    assert_blind(year, raw_records(spark, sample_dir), "year", redated, "movie_id", "predicted_year")
 
 
 def test_segments_are_tight_and_settled(sample_movies):
@@ -154,21 +205,35 @@ def test_films_with_huge_crews_find_each_other(spark):
     assert neighbour_quality(cleaned(spark, records)) == pytest.approx(1)
 
 
-def test_topics_recover_planted_themes_and_their_trend(spark):
+def test_films_with_many_tags_are_searched_by_all_of_them(spark):
+    rng = random.Random(4)
+    crews = ["/".join(map(str, rng.sample(range(20), 6))) for _ in range(400)]
+    records = [
+        record(number, genres="a/b/c/d/e", countries="A,B,C,D", directors=crew)
+        for number, crew in enumerate(crews)
+    ]
+    assert neighbour_quality(cleaned(spark, records)) > 0.97
+
+
+def test_topics_recover_planted_themes_across_genres_and_their_trend(spark):
     rng = random.Random(6)
     themes = [[f"{theme}{word}" for word in "klmnopqr"] for theme in "abcdefgh"]
-    filler = [f"z{first}{second}" for first in "abcdefghij" for second in "abcdefghij"]
+    genre_words = [[f"y{genre}{word}" for word in "klmnopqr"] for genre in "abcde"]
+    filler = [f"z{spelled(number)}" for number in range(1500)]
     records = []
     for number in range(1600):
-        theme = number % 8
+        theme, genre = number % 8, number % 5
         summary = ["the", *rng.sample(themes[theme], 4), *rng.sample(filler, 3)]
+        summary += rng.sample(genre_words[genre], 6)
         year = 2005 if theme == 0 or number % 16 < 8 else 1995
-        records.append(record(number, year=year, genres=f"g{theme % 2}", summary=" ".join(summary)))
+        records.append(record(number, year=year, genres=f"g{genre}", summary=" ".join(summary)))
     records += [record("blank", year=1950, summary=" "), record("none", summary=None)]
-    rows = summary_topics(cleaned(spark, records), topics=8).collect()
+    topics = summary_topics(cleaned(spark, records), topics=8)
+    rows = topics.collect()
     recent = {row.top_terms[0][0]: row for row in rows if row.decade == 2000}
     assert sorted(sorted(row.top_terms[:8]) for row in recent.values()) == themes
-    assert len(rows) == 15
+    assert len(rows) == 16 and [row.topic for row in rows if row.decade == 1950] == [None]
+    assert_rows(topics.groupBy("decade").sum("topic_share"), [(1950, 1.0), (1990, 1.0), (2000, 1.0)])
     assert (recent["a"].topic_share, recent["a"].previous_share) == (pytest.approx(2 / 9), None)
     assert recent["b"].previous_share == pytest.approx(1 / 7)
-    assert (recent["b"].closest_genre, recent["b"].genre_overlap) == ("g1", 1)
+    assert recent["b"].genre_overlap == pytest.approx(1 / 5)
