@@ -81,7 +81,8 @@ def format_conversations(
         added = encoder.get_added_tokens_decoder().values()
         template = ChatTemplate(token.content for token in added if token.special)
         return lambda rows: pa.array(
-            [_format(encoder, template, learn_to_stop, **row) for row in rows.to_pylist()], arrow_type
+            [_format(encoder, template, learn_to_stop, **row) for row in rows.to_pylist()],
+            arrow_type,
         )
 
     conversation = F.struct(
@@ -115,7 +116,7 @@ def audit_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part`` and ``whole``. Only oversized conversations need a running sum over their turns."""
+    """Add ``part`` and ``whole``. Only oversized conversations need a running sum."""
     size = F.octet_length("said.role").cast("long") + F.octet_length("said.text") + _TURN_BYTES
     key = F.struct("conv_id")
     sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("value")).withColumn("key", key)
@@ -124,7 +125,8 @@ def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     if oversized.isEmpty():
         return rows.withColumns(uncut)
     marked = look_up(rows, key, oversized, "total", spread_by=F.xxhash64("said"))
-    summed = scan_groups(marked.dropna(subset="total"), ["conv_id"], ["said"], running={"end": size})
+    long = marked.dropna(subset="total")
+    summed = scan_groups(long, ["conv_id"], ["said"], running={"end": size})
     part = F.floor((F.col("end") - size) / part_bytes)
     short = marked.filter(F.isnull("total")).drop("total").withColumns(uncut)
     return short.union(summed.select("conv_id", "said", part, F.lit(False)))

@@ -1,4 +1,4 @@
-"""The text form of conversations: markers around turns, and escapes that keep texts from forging one.
+"""Conversations as text: markers around turns, and escapes that keep texts from forging one.
 
 ``<s>[INST]Hello[/INST][ANSWER]Hi</s>`` is a question and its answer. Inside a text, a backslash is
 doubled, and one is put after the first character of every control string, as in ``<\\/s>``.
@@ -42,7 +42,7 @@ class ChatTemplate:
     def render(
         self, turns: Iterable[tuple[str, str]], begins: bool = True
     ) -> tuple[str, list[tuple[int, int]]]:
-        """The (role, text) turns as one text, and the span of code points that each text has in it."""
+        """The (role, text) turns as one text, and each text's span of code points in it."""
         parts, spans = [BEGIN * begins], []
         position = len(parts[0])
         for role, text in turns:

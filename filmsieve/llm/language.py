@@ -59,7 +59,8 @@ def train_language_model(
     rows = labelled.select(
         F.col(label_column).cast("string").alias("label"), _readable(text_column).alias("text")
     )
-    sample, languages = _sample(rows.dropna().filter(F.col("text").rlike(_LETTER)), texts_per_language)
+    usable = rows.dropna().filter(F.col("text").rlike(_LETTER))
+    sample, languages = _sample(usable, texts_per_language)
     if not languages:
         return LanguageModel([], longest_ngram, np.empty(0, np.int32), np.empty((0, 0), np.float32))
 
@@ -156,7 +157,8 @@ def _columns(features: np.ndarray) -> tuple[np.ndarray, int]:
 def _sample(rows: DataFrame, per_label: int) -> tuple[DataFrame, list[str]]:
     """The distinct texts with each label's smallest hashes. No other text is shuffled."""
     drawn = rows.withColumn("draw", F.xxhash64("text"))
-    smallest = top_per_group(drawn.select("label", "draw").distinct(), ["label"], ["draw"], per_label)
+    draws = drawn.select("label", "draw").distinct()
+    smallest = top_per_group(draws, ["label"], ["draw"], per_label)
     limits = materialize(smallest.groupBy("label").agg(F.max("draw").alias("limit")), "limits")
     languages = sorted(row["label"] for row in limits.take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:

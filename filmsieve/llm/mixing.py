@@ -48,7 +48,7 @@ def repeating_weights(*pattern: float) -> SourceWeights:
 
 
 def prose_quality(text: Column | str) -> Column:
-    """A plain quality weight: 1, halved for a very short text and for one that ends mid-sentence."""
+    """A plain quality weight: 1, halved for a very short text and for an unfinished one."""
     text = or_empty(text)
     is_short = F.octet_length(text) < _SHORT_TEXT_BYTES
     is_finished = F.right(text, F.lit(16)).rlike(_SENTENCE_END)
@@ -168,7 +168,7 @@ def _source_key(source: Column) -> Column:
 
 
 def _cutoffs(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the largest key whose document lies more than half within the last, part epoch."""
+    """Per source, the largest key whose document lies more than half within the part epoch."""
     units = draws.dropna(subset="draw").groupBy("source", "draw").agg(F.sum("size").alias("size"))
     summed = scan_groups(units, ["source"], ["draw"], running={"so_far": "size"})
     key = _source_key(F.col("source"))

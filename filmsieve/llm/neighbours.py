@@ -29,7 +29,7 @@ _LENGTH_RATIO_PER_BAND = 1.15
 _MAX_LOG_SQUARE = 700.0
 # A direction this close to a pivot would add nothing to the permutations.
 _MAX_PIVOT_COSINE = 0.8
-# Permutations cannot order near copies, so all within this share of the largest footrule are scored.
+# Permutations cannot order near copies, so all within this share of the top footrule are scored.
 _NEAR_COPY_FOOTRULE = 0.4
 _ROWS_PER_PRODUCT = 1024
 
@@ -241,7 +241,8 @@ def _tile_search(
         for query_id, query, permutation in zip(*asked, block["permutation"], strict=True):
             distances = footrules(permutation.values.to_numpy().tolist(), slots, ranks, len(ids))
             near_copies = _NEAR_COPY_FOOTRULE * prefix * (prefix + 1)
-            listed = np.flatnonzero(distances <= max(np.partition(distances, last)[last], near_copies))
+            cutoff = max(np.partition(distances, last)[last], near_copies)
+            listed = np.flatnonzero(distances <= cutoff)
             if skip_own_id:
                 listed = listed[ids[listed] != query_id]
             # Unlike a BLAS product, this rounds equal rows alike wherever they stand.

@@ -20,7 +20,7 @@ UNKNOWN_SURFACE = " ⁇ ".encode()
 
 
 class PieceModel(NamedTuple):
-    """A vocabulary. Pieces are spelled with plain spaces; ``surfaces`` holds the bytes of each id."""
+    """A vocabulary. Pieces are spelled with plain spaces; ``surfaces`` has each id's bytes."""
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -36,7 +36,8 @@ def read_piece_model(path: str | Path) -> PieceModel:
     Any other model is refused, since its texts could not be decoded as they were.
     """
     message = list(_fields(Path(path).read_bytes()))
-    trainer, normalizer = (dict(_fields(dict(message).get(n, b""))) for n in (_TRAINER, _NORMALIZER))
+    sections = dict(message)
+    trainer, normalizer = (dict(_fields(sections.get(n, b""))) for n in (_TRAINER, _NORMALIZER))
     ids, scores, byte_ids, surfaces = {}, {}, {}, []
     for piece in (dict(_fields(value)) for number, value in message if number == _PIECES):
         text = piece[_PIECE_TEXT].decode().replace(_SPACE_MARK, " ")

@@ -113,7 +113,8 @@ class Decoder:
     def __call__(self, id_lists: pa.ListArray) -> pa.Array:
         unknown = len(self._surfaces) - 1
         ids = id_lists.flatten().fill_null(unknown).to_numpy()
-        offsets, data = _flat(self._surfaces.take(np.where(ids < 0, unknown, ids.clip(max=unknown))))
+        known = np.where(ids < 0, unknown, ids.clip(max=unknown))
+        offsets, data = _flat(self._surfaces.take(known))
         bounds = offsets[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())]
         texts = [
             str(spelled, "utf-8", "replace").removeprefix(self._lead)

@@ -39,7 +39,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def training_mix() -> mixing.Mix:
-    """A mix as large as the corpus that prefers finished prose and uses nothing over three times."""
+    """A mix as large as the corpus that prefers finished prose, with three epochs at most."""
     return mixing.Mix(mixing.repeating_weights(*SOURCE_WEIGHTS), mixing.prose_quality("text"))
 
 

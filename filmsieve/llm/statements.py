@@ -1,11 +1,12 @@
-"""DuckDB statements of what the two passage-removing queries return. They compare texts, not hashes."""
+"""DuckDB statements of what the two passage-removing queries return, without any hashing."""
 
 SUBSTRING_REMOVALS = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), words AS (
-    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS total
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           len(words) AS total
     FROM texts
 ), windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER (
@@ -21,7 +22,8 @@ WITH texts AS (
     FROM words LEFT JOIN later USING (doc_id, place)
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

@@ -29,7 +29,8 @@ ODD_TEXTS = [
 def prose(seed: int, words: int) -> str:
     """Random words that another seed will not repeat."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("abcdefghilmnoprstu", k=rng.randint(2, 8))) for _ in range(words))
+    letters = "abcdefghilmnoprstu"
+    return " ".join("".join(rng.choices(letters, k=rng.randint(2, 8))) for _ in range(words))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -38,7 +39,8 @@ def words_of(text: str | None) -> list[str]:
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A table of (doc_id, text, lang, source) rows; values left off at the end are null."""
-    return spark.createDataFrame([(*row, None, None)[:4] for row in rows], DOCUMENT_SCHEMA).coalesce(3)
+    padded = [(*row, None, None)[:4] for row in rows]
+    return spark.createDataFrame(padded, DOCUMENT_SCHEMA).coalesce(3)
 
 
 def with_clashes(frame: DataFrame) -> DataFrame:

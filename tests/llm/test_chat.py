@@ -28,7 +28,8 @@ ODD_TURNS = [
     *[(4, n, ["user", "assistant"][n % 2], prose(n, 20)) for n in range(60)],
 ]
 
-TRICKY = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\<>[]/s \n", "SYS"]), max_size=8).map("".join)
+FRAGMENTS = [*CONTROL_STRINGS, *"\\<>[]/s \n", "SYS"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
 def plain_digests(turns):
@@ -57,7 +58,8 @@ def test_no_text_can_forge_a_turn(turns):
 
 def test_the_sample_reads_back(spark, sample_dir):
     turns = queries.read_corpus_table(spark, sample_dir, "conversations")
-    assert_rows(queries.formatted_and_audited(turns).select(DIGESTS), plain_digests(turns.collect()))
+    audits = queries.formatted_and_audited(turns)
+    assert_rows(audits.select(DIGESTS), plain_digests(turns.collect()))
 
 
 @pytest.mark.parametrize("part_bytes", [500, 1_000_000])

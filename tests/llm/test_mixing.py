@@ -62,7 +62,8 @@ def test_odd_rows_and_a_hot_source_under_any_partitioning(spark, as_if_large):
     mixed = mix.apply(docs.repartition(5))
     rows = mixed.collect()
     assert mixed.columns == docs.columns
-    assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in plan for _ in range(r.copies))
+    planned = Counter(row.doc_id for row in plan for _ in range(row.copies))
+    assert Counter(row.doc_id for row in rows) == planned
     corpus.assert_clashes_survive(rows)
 
 

@@ -52,7 +52,8 @@ def unfolded(text):
 
 
 def line_documents(spark):
-    return corpus.with_clashes(documents(spark, [(n, unfolded(text)) for n, text, *_ in LINE_CASES]))
+    rows = [(doc_id, unfolded(text)) for doc_id, text, *_ in LINE_CASES]
+    return corpus.with_clashes(documents(spark, rows))
 
 
 def test_line_cases_worked_out_by_hand(spark, as_if_large):
@@ -77,7 +78,8 @@ def test_only_emptied_documents_are_dropped(spark):
 def test_lines_of_a_very_long_text(spark):
     lines = [f"line {n}" for n in range(40_000)]
     patched = [line if n % 5 else f"new {n}" for n, line in enumerate(lines)]
-    found = remove_repeated_lines(documents(spark, [(1, "\n".join(lines)), (2, "\n".join(patched))]))
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(patched))])
+    found = remove_repeated_lines(docs)
     expected = [(1, "\n".join(lines)), (2, "\n".join(patched[::5]))]
     assert_rows(found.select("doc_id", "text"), expected)
 
@@ -92,7 +94,8 @@ def plain_substring_removal(rows, length):
         for window in windows(text) if doc_id is not None else []:
             first[window] = min(first.get(window, doc_id), doc_id)
     for doc_id, text in rows:
-        later = [at for at, one in enumerate(windows(text)) if doc_id is not None and first[one] < doc_id]
+        own = windows(text) if doc_id is not None else []
+        later = [at for at, window in enumerate(own) if first[window] < doc_id]
         covered = {at + offset for at in later for offset in range(length)}
         kept = [word for at, word in enumerate(words_of(text)) if at not in covered]
         spans = sum(at - 1 not in covered for at in covered)
@@ -120,7 +123,9 @@ def test_substrings_of_odd_rows_over_few_words(spark, as_if_large, monkeypatch,
 
 def test_passages_of_fifty_words_go_and_shorter_ones_stay(spark):
     shared = prose(0, 60).split()
-    rows = [(n, f"{prose(n, 30)} {' '.join(shared[: 61 - n])} {prose(-n - 99, 5)}") for n in range(1, 15)]
+    rows = [
+        (n, " ".join([prose(n, 30), *shared[: 61 - n], prose(n + 99, 5)])) for n in range(1, 15)
+    ]
     long_text = prose(50, 120_000)
     assert_substrings_match(spark, [*rows, (20, long_text), (21, f"new {long_text} end")], 50)
 

@@ -95,7 +95,8 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
 
 def test_ids_that_no_text_gives(model, library):
     word = library.encode("word")
-    decoded = pieces.Decoder(model)(pa.array([[1, *word, 2], [*word, None, -1, 99_999], [3 + 0xFF]]))
+    ids = [[1, *word, 2], [*word, None, -1, 99_999], [model.byte_ids[0xFF]]]
+    decoded = pieces.Decoder(model)(pa.array(ids))
     assert decoded.to_pylist() == ["word", "word" + " ⁇ " * 3, "\ufffd"]
 
 

@@ -43,7 +43,8 @@ def test_an_empty_corpus(spark, tmp_path):
 
 
 def test_native_operators_run_no_python(spark, sample_dir):
-    fingerprints = queries.read_corpus_table(spark, sample_dir).select(MinHash().fingerprint("text"))
+    docs = queries.read_corpus_table(spark, sample_dir)
+    fingerprints = docs.select(MinHash().fingerprint("text"))
     others = (query(spark, sample_dir) for query in (queries.source_mix, queries.line_removals))
     for frame in (fingerprints, *others):
         plan = frame._jdf.queryExecution().executedPlan().toString()
