@@ -41,7 +41,8 @@ def diff_exports(
     with scratch_scope():
         exports = [_records(spark, source, columns) for source in (old_source, new_source)]
         year = F.lit(cleaning.median_year(cleaning.parse_movies(exports[0]))).cast("int")
-        compared = compare_films(*(cleaning.clean_movies(raw, RAW_COLUMNS, year) for raw in exports))
+        old, new = (cleaning.clean_movies(raw, RAW_COLUMNS, year) for raw in exports)
+        compared = compare_films(old, new)
         tally, change = Observation(), F.col("change")
         counted = compared.observe(tally, *[F.count_if(change == n).alias(n) for n in OUTCOMES])
         changes = Editions(spark, output).publish("changes", counted.filter(change != UNCHANGED))
@@ -50,10 +51,10 @@ def diff_exports(
 
 
 def compare_films(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per film of either table: its ``change``, ``changed_columns``, and ``old`` and ``new`` values."""
+    """Per film of either table: ``change``, ``changed_columns``, ``old`` and ``new`` values."""
     before, after = F.col("old"), F.col("new")
     in_both = before.isNotNull() & after.isNotNull()
-    differing = [F.when(in_both & ~before[name].eqNullSafe(after[name]), name) for name in _COMPARED]
+    differing = [F.when(in_both & ~before[n].eqNullSafe(after[n]), n) for n in _COMPARED]
     change = (
         F.when(before.isNull(), ADDED)
         .when(after.isNull(), REMOVED)

@@ -51,7 +51,8 @@ def fit_effects(
             pushed = attached.select("feature", from_cell.alias("from_cells"))
             state = state.select("feature", *_STATE).unionByName(pushed, allowMissingColumns=True)
             watch, totals = Observation(), [F.sum(term).alias(name) for name, term in inner.items()]
-            state = checkpoints.advance(state.groupBy("feature").agg(*gathered).observe(watch, *totals))
+            per_feature = state.groupBy("feature").agg(*gathered)
+            state = checkpoints.advance(per_feature.observe(watch, *totals))
             energy, curvature, squares = (watch.get[name] or 0.0 for name in inner)
             first_energy = first_energy or energy
             # No eigenvalue of the equations is below the penalty, which bounds the error.

@@ -94,7 +94,8 @@ def _subsets(profiles: DataFrame, orders: int) -> DataFrame:
         return F.concat(F.array(beginnings[0].bitwiseXOR(tag)), beginnings)
 
     def with_endings(beginnings: Column) -> Column:
-        return F.concat(beginnings, F.transform(beginnings, lambda one: one.bitwiseXOR(beginnings[0])))
+        endings = F.transform(beginnings, lambda one: one.bitwiseXOR(beginnings[0]))
+        return F.concat(beginnings, endings)
 
     def named(order: Column) -> Column:
         return F.aggregate(arranged(order), F.array(F.lit(0).cast("long")), extend, with_endings)
@@ -105,7 +106,7 @@ def _subsets(profiles: DataFrame, orders: int) -> DataFrame:
 
 
 def _candidates(subsets: DataFrame, count: int) -> DataFrame:
-    """For each ``profile``, the ``partners`` among the ``count`` smallest holders of its subsets."""
+    """Each ``profile``'s ``partners``: the ``count`` smallest holders of its subsets."""
     shortlists = materialize(
         top_per_group(subsets, ["subset"], ["size", F.xxhash64("subset", "profile")], count)
         .groupBy("subset")

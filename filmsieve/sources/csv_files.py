@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from filmsieve.operators.barriers import with_computed
 from filmsieve.schema import CORRUPT_RECORD
-from filmsieve.sources.csv_records import PLACE_COLUMNS, is_record, located_lines, pieces_of, settled
+from filmsieve.sources.csv_records import (
+    PLACE_COLUMNS,
+    is_record,
+    located_lines,
+    pieces_of,
+    settled,
+)
 from filmsieve.sources.csv_syntax import field_texts, field_value
 from filmsieve.sources.listing import file_name
 from filmsieve.sources.tables import FILES_PER_BATCH, landing_files
@@ -34,7 +40,8 @@ def header_columns(spark: SparkSession, path: str, must_agree: bool = True) -> l
         .agg(F.min_by("text", "position").alias("text"))
     )
     headers = (
-        first_lines.groupBy(F.transform(field_texts(_without_line_end()), field_value).alias("names"))
+        first_lines.withColumn("names", F.transform(field_texts(_without_line_end()), field_value))
+        .groupBy("names")
         .agg(F.count("*").alias("files"), F.min("file_name").alias("example"))
         .orderBy(F.desc("files"), "example")
         .take(2)

@@ -17,12 +17,16 @@ from filmsieve.sources.listing import file_name, list_files
 
 # Columns that older exports may have, beyond the required ones.
 OPTIONAL_COLUMNS = ("summary", "original_title", "runtime")
+MAX_PACKED_BYTES = 256 * 1024 * 1024
 
 
 def pack_files(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of small text files as a packed table. Each file must fit into a task's memory."""
+    """A folder of small text files as a packed table; a file too large for one row is refused."""
+    listed = list_files(spark, path)
+    if large := listed.filter(F.col("byte_size") > MAX_PACKED_BYTES).first():
+        raise ValueError(f"{large['file_name']} is too large to pack; repack it as smaller files")
     texts = spark.read.text(path, wholetext=True)
-    empty = list_files(spark, path).filter(F.col("byte_size") == 0)
+    empty = listed.filter(F.col("byte_size") == 0)
     return texts.select(file_name().alias("file_name"), F.col("value").alias("content")).union(
         empty.select("file_name", F.lit(""))
     )

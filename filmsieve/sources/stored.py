@@ -142,7 +142,9 @@ class MergedTable:
         """The notes that the last batch was added with."""
         return self._parts.notes(_batch_name(self._last_batch()))["notes"]
 
-    def add(self, number: int, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
+    def add(
+        self, number: int, rows: DataFrame, notes: Mapping[str, Any] | None = None
+    ) -> DataFrame:
         """Take in batch ``number``, with one row per non-null key, and return it as stored.
 
         Numbers count up from 0. Adding the last batch again replaces it, so a job may repeat that
@@ -191,7 +193,9 @@ class MergedTable:
         return {part: held for part, held in parts.items() if part not in due} | {name: size}
 
     def _laid_out(self, rows: DataFrame, across_files: bool = False) -> DataFrame:
-        return buckets.in_bucket_order(rows, self._found_by, across_files) if self._found_by else rows
+        if not self._found_by:
+            return rows
+        return buckets.in_bucket_order(rows, self._found_by, across_files)
 
     def _merged(self, oldest: str, *later: str) -> DataFrame:
         base = self._parts.read(oldest).drop(buckets.BUCKET)

@@ -28,7 +28,8 @@ class IngestedRecords(LiveTable):
 
     def _append(self, lines: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            self.batches.publish(batch_label(batch_id), parse_movies(records_of(lines, RAW_COLUMNS)))
+            records = records_of(lines, RAW_COLUMNS)
+            self.batches.publish(batch_label(batch_id), parse_movies(records))
 
 
 class CleanUpdates(LiveTable):

@@ -24,7 +24,7 @@ class LevelChanges(LiveTable):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.verdicts = upsert_table(spark, f"{output}/verdicts", ["update_id"], found_by="movie_id")
+        self.verdicts = upsert_table(spark, f"{output}/verdicts", ["update_id"], "movie_id")
 
     def read(self) -> DataFrame:
         changes = self.verdicts.read().filter(F.col("old_level") != F.col("new_level"))

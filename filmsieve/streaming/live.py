@@ -35,7 +35,7 @@ def each_update_once(deliveries: DataFrame) -> DataFrame:
     discard new updates that land late, so a stream that has one is refused.
     """
     if any(_WATERMARK in field.metadata for field in deliveries.schema):
-        raise ValueError("a watermark would silently drop late updates; pass the stream without one")
+        raise ValueError("a watermark would silently drop late updates; pass a stream without one")
     return deliveries.dropDuplicates(["update_id", "received_at"])
 
 

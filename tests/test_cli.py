@@ -58,7 +58,7 @@ def test_export_commands(run, tmp_path):
     ("query", "table"),
     [("quarantine_rejected_rows", "quarantine"), ("yearly_trend_refresh", "2026-03-02")],
 )
-def test_the_tables_behind_a_query_go_to_its_output(spark, run, tmp_path, awkward_dir, query, table):
+def test_a_querys_own_tables_go_to_its_output(spark, run, tmp_path, awkward_dir, query, table):
     run("query", query, awkward_dir, "--output", tmp_path)
     assert not Editions(spark, f"{tmp_path}/tables/{query}").read(table).isEmpty()
 

@@ -88,7 +88,7 @@ def test_repacked_files_are_even_and_read_alike_by_record_and_by_line(spark, dum
     assert_rows(repack.repack_csv(spark, folder, output).records, expected)
 
 
-def test_files_that_fail_their_check_do_not_replace_the_last_good_ones(spark, tmp_path, monkeypatch):
+def test_files_that_fail_their_check_leave_the_last_good_ones(spark, tmp_path, monkeypatch):
     source, output = write_files(tmp_path / "in", CSV_FILES), str(tmp_path / "out")
     good = repack.repack_csv(spark, source, output)
     monkeypatch.setattr(repack, "read_csv_lines", lambda *_: good.records.limit(1))

@@ -108,7 +108,8 @@ def test_adjusted_scores_with_five_hundred_genres(spark):
     ]
     valid = cleaned(spark, records)
     found = adjusted_scores.director_adjusted_scores(valid, max_error=1e-9).drop("movie_count")
-    assert dict(found.collect()) == pytest.approx(brute_force.adjusted_scores(valid.collect()), 1e-9)
+    expected = brute_force.adjusted_scores(valid.collect())
+    assert dict(found.collect()) == pytest.approx(expected, rel=1e-9)
 
 
 def spelled(number):
@@ -149,7 +150,8 @@ def test_held_out_answers_change_no_other_prediction(spark, sample_dir, sample_m
     assert_blind(genre, sample_movies, "genres_array", F.lit(["x"]), "movie_id", "predicted_genre")
     redated = F.regexp_replace("year", r"^20[01]\d$", "2019")
     year = missing_years.infer_missing_years
-    assert_blind(year, raw_records(spark, sample_dir), "year", redated, "movie_id", "predicted_year")
+    raw = raw_records(spark, sample_dir)
+    assert_blind(year, raw, "year", redated, "movie_id", "predicted_year")
 
 
 def test_segments_are_tight_and_settled(sample_movies):
@@ -233,7 +235,8 @@ def test_topics_recover_planted_themes_across_genres_and_their_trend(spark):
     recent = {row.top_terms[0][0]: row for row in rows if row.decade == 2000}
     assert sorted(sorted(row.top_terms[:8]) for row in recent.values()) == themes
     assert len(rows) == 16 and [row.topic for row in rows if row.decade == 1950] == [None]
-    assert_rows(topics.groupBy("decade").sum("topic_share"), [(1950, 1.0), (1990, 1.0), (2000, 1.0)])
+    totals = topics.groupBy("decade").sum("topic_share")
+    assert_rows(totals, [(1950, 1.0), (1990, 1.0), (2000, 1.0)])
     assert (recent["a"].topic_share, recent["a"].previous_share) == (pytest.approx(2 / 9), None)
     assert recent["b"].previous_share == pytest.approx(1 / 7)
     assert recent["b"].genre_overlap == pytest.approx(1 / 5)

@@ -143,6 +143,12 @@ def test_packing_a_folder_is_exact(spark, exports, folder):
     assert_rows(packed.pack_files(spark, folder), exports.items())
 
 
+def test_a_file_too_large_for_one_row_is_not_packed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packed, "MAX_PACKED_BYTES", 5)
+    with pytest.raises(ValueError, match="big.csv is too large"):
+        packed.pack_files(spark, write_files(tmp_path, {"a.csv": "id", "big.csv": HEADER}))
+
+
 def test_archives_are_read_by_their_own_headers(spark, sample_dir):
     files = {**dict(read_table(spark, sample_dir, "archive_files").collect()), **ARCHIVE_FILES}
     files.update(CSV_FILES)

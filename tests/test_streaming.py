@@ -181,7 +181,8 @@ def test_late_updates_correct_and_then_withdraw_a_logged_change(deliver):
 
 @pytest.mark.parametrize("kind", [CleanUpdates, HourlyQuality, LatestFilms])
 def test_a_watermark_is_refused_because_it_would_lose_updates(spark, tmp_path, kind):
-    feed = stream_table(spark, str(tmp_path), "movie_updates").withWatermark("received_at", "2 days")
+    updates = stream_table(spark, str(tmp_path), "movie_updates")
+    feed = updates.withWatermark("received_at", "2 days")
     with pytest.raises(ValueError, match="watermark"):
         kind(spark, str(tmp_path / "out")).start(feed)
 

@@ -71,7 +71,7 @@ def test_weekly_vote_gains(run):
 def test_relisted_films(run):
     records = [
         record(9, title="The End!", directors="A/B"),
-        record(10, title="the　end", directors="B, A,Unknown", year=None),
+        record(10, title="the\u3000end", directors="B, A,Unknown", year=None),
         record(1, title="THE-END", directors="A/B", rating_count=None),
         record(2, title="The End", directors="A"),
         record(3, title="The End", directors="A/B", year=2016),
@@ -121,7 +121,8 @@ def test_weighted_film_ranking(run):
     films += [("few", 10, 99), ("unrated", 0, 500)]
     records = [record(name, rating_score=score, rating_count=votes) for name, score, votes in films]
     ranked = run("weighted_film_ranking", records).select("movie_id", "weighted_score", "film_rank")
-    expected = [("z", 7.5, 1), ("10", 7.5, 2), ("9", 7.5, 3), ("low", 4.0, 4), ("lower", 3.333333, 5)]
+    tied = [("z", 7.5, 1), ("10", 7.5, 2), ("9", 7.5, 3)]
+    expected = [*tied, ("low", 4.0, 4), ("lower", 3.333333, 5)]
     assert_rows(ranked, expected)
 
 
@@ -173,7 +174,7 @@ def test_genre_country_decade_totals(run):
 def test_genre_summary_words(run):
     records = [
         record(1, genres="x", summary="war war the War"),
-        record(2, genres="y/y", summary="the\x1fa​b"),
+        record(2, genres="y/y", summary="the\x1fa\u200bb"),
         record(3, genres=None, summary="war"),
         record(4, genres="x", summary=" "),
     ]
@@ -181,7 +182,7 @@ def test_genre_summary_words(run):
         ("x", 1, "War", 1, 1, 0.5),
         ("x", 2, "war", 1, 1, 0.5),
         ("x", 3, "the", 1, 2, 0.0),
-        ("y", 1, "a​b", 1, 1, 0.5),
+        ("y", 1, "a\u200bb", 1, 1, 0.5),
         ("y", 2, "the", 1, 2, 0.0),
     ]
     assert_rows(run("genre_summary_words", records), expected)
@@ -189,7 +190,7 @@ def test_genre_summary_words(run):
 
 def test_country_partners(run):
     films = [("a, B,a", 8.0), ("B,a,Unknown", 8.15), ("B", 1), ("B/a", 1), ("Unknown, ", 1)]
-    records = [record(n, countries=names, rating_score=score) for n, (names, score) in enumerate(films)]
+    records = [record(n, countries=film[0], rating_score=film[1]) for n, film in enumerate(films)]
     assert_rows(run("country_partners", records), [("B", "a", 2, 8.08, 2 * 4 / (3 * 2))])
 
 
@@ -219,7 +220,7 @@ def test_country_stats(run):
 def test_coproduction_stats(run):
     films = [("中国大陆,", 8), ("法国,中国香港", 8.15), ("中国大陆/美国", 5), ("", 3), ("法国", 4)]
     films += [("法国,美国", 1), (None, 1)]
-    records = [record(n, countries=names, rating_score=score) for n, (names, score) in enumerate(films)]
+    records = [record(n, countries=film[0], rating_score=film[1]) for n, film in enumerate(films)]
     expected = [("中外合拍", 2, 8.08), ("纯国产", 1, 5.0), ("纯引进", 2, 3.5)]
     assert_rows(run("coproduction_stats", records), expected)
 
@@ -228,6 +229,6 @@ def test_best_directors(run):
     # Z's exact mean is the highest, but rounds to the same 8.00 as the others'.
     films = [("B, B", 8)] * 5 + [("Z", 8)] * 4 + [("Z", 8.02)] + [("four", 10)] * 4
     films += [(None, 8.5)] * 5
-    records = [record(n, directors=names, rating_score=score) for n, (names, score) in enumerate(films)]
+    records = [record(n, directors=film[0], rating_score=film[1]) for n, film in enumerate(films)]
     expected = [("Unknown", 5, 8.5), ("B", 5, 8.0), ("B", 5, 8.0), ("Z", 5, 8.0)]
     assert_rows(run("best_directors", records), expected, ordered=True)
