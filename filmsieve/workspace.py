@@ -78,9 +78,13 @@ class RollingState:
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Store ``state`` and return a scan of it. Earlier scans can no longer be read."""
-        spark = state.sparkSession
+        return self.advance_by(state.sparkSession, lambda: state)
+
+    def advance_by(self, spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+        """``advance`` to the result of ``step``, and free the scratch tables that it has made."""
         outdated, self._folder = self._folder, scratch_folder(spark, self._label)
-        stored = _store(state, self._folder)
+        with scratch_scope():
+            stored = _store(step(), self._folder)
         if outdated:
             _remove_scratch(spark, outdated)
         return stored
