@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the last return the columns that they were given. An empty table passes through as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents`` in that folder.
 
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read again, which frees the
-    result before it.
+    result before it and the stage's working tables.
     """
     docs, results = queries.read_corpus_table(spark, sf_dir), RollingState("corpus")
     for _, stage in STAGES:
-        docs = results.advance(stage(spark, docs, sf_dir))
+        docs = results.advance_by(spark, partial(stage, spark, docs, sf_dir))
     return docs
