@@ -124,7 +124,7 @@ def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     uncut = {"part": F.lit(0).cast("long"), "whole": F.lit(True)}
     if oversized.isEmpty():
         return rows.withColumns(uncut)
-    marked = look_up(rows, key, oversized, "total", spread_by=F.xxhash64("said"))
+    marked = look_up(rows, key, oversized, "total")
     long = marked.dropna(subset="total")
     summed = scan_groups(long, ["conv_id"], ["said"], running={"end": size})
     part = F.floor((F.col("end") - size) / part_bytes)
@@ -158,7 +158,8 @@ def _decoded_parts(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterato
     decoder = None
     for batch in batches:
         decoder = decoder or Tokenizer.from_str(tokenizer)
-        for conv_id, *lists in zip(*batch.select(["conv_id", "token_ids", "loss_mask"]).columns):
+        columns = batch.select(["conv_id", "token_ids", "loss_mask"]).columns
+        for conv_id, *lists in zip(*columns, strict=True):
             ids, mask = (one.values.to_numpy(zero_copy_only=False) for one in lists)
             rendered = decoder.decode(ids.tolist(), skip_special_tokens=False)
             masked = decoder.decode(ids[mask].tolist(), skip_special_tokens=False)

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,16 +89,15 @@ def with_fields(frame: DataFrame, value: Column, *fields: str) -> DataFrame:
     return with_computed(frame, name, value).withColumns(unpacked).drop(name)
 
 
-def look_up(
-    frame: DataFrame, key: Column, table: DataFrame, name: str, spread_by: Column
-) -> DataFrame:
+def look_up(frame: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """Add, as ``name``, the ``value`` that ``table`` has for each row's ``key``, or null.
 
     The table is stored and measured. If it is small it is broadcast and the rows stay where they
-    are; otherwise the rows of a hot key are dealt out by ``spread_by``. Nulls inside a struct key
-    match each other. The rows travel as one struct, so their column names cannot clash.
+    are; otherwise the rows of a hot key are dealt out by input partition, which also parts equal
+    rows. Nulls inside a struct key match each other. The rows travel as one struct, so their column
+    names cannot clash.
     """
-    rows = frame.select(F.struct("*").alias("row"), key.alias("key"), spread_by.alias("spread"))
+    rows = frame.select(F.struct("*"), key, F.spark_partition_id()).toDF("row", "key", "spread")
     stored = materialize(table.select("key", "value"), "lookup")
     joined = measured_join(rows, stored, ["key"], spread_by="spread", how="left")
     return joined.select("row.*", F.col("value").alias(name))

@@ -59,7 +59,7 @@ def _cut(
     key, lines = identity(id_column, text_column), F.split(text_column, "\n")
     found, kept = spare_name(), spare_name()
     removals = _later_spans(docs.select(key.alias("key"), lines.alias("lines")), window_lines)
-    marked = look_up(docs, key, removals, found, spread_by=F.col(id_column))
+    marked = look_up(docs, key, removals, found)
     shortened = let(lines, lambda known: _without(known, F.col(found)))
     text = F.when(F.isnull(found), F.col(text_column)).otherwise(shortened)
     return with_computed(marked, kept, text), found, kept

@@ -87,7 +87,7 @@ class Mix:
         Documents are taken whole, so a source misses its target by at most half a document.
         """
         draws = self._draws(docs)
-        decided = self._with_quota(draws, F.col("source"), F.col("draw"), draws, "quota")
+        decided = self._with_quota(draws, F.col("source"), draws, "quota")
         copies = _copies(F.col("quota"), F.col("draw"))
         return decided.select(
             "doc_id",
@@ -102,9 +102,8 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix itself: every row, unchanged, as many times as ``plan`` says."""
         quota, epoch = spare_name(), spare_name()
-        source, draw = F.col(self.source_column), self._draw()
-        decided = self._with_quota(docs, source, draw, self._draws(docs), quota)
-        epochs = F.explode(F.array_repeat(F.lit(0), _copies(F.col(quota), draw)))
+        decided = self._with_quota(docs, F.col(self.source_column), self._draws(docs), quota)
+        epochs = F.explode(F.array_repeat(F.lit(0), _copies(F.col(quota), self._draw())))
         return decided.withColumn(epoch, epochs).drop(quota, epoch)
 
     def _draw(self) -> Column:
@@ -124,13 +123,13 @@ class Mix:
         return materialize(narrow, "draws")
 
     def _with_quota(
-        self, rows: DataFrame, source: Column, draw: Column, draws: DataFrame, name: str
+        self, rows: DataFrame, source: Column, draws: DataFrame, name: str
     ) -> DataFrame:
         """Add each row's source's ``source_size``, ``target``, ``epochs`` and ``cutoff``."""
         targets = self._targets(draws)
         quota = F.struct("source_size", "target", "epochs", "cutoff").alias("value")
         quotas = targets.join(_cutoffs(draws, targets), "key", "left").select("key", quota)
-        return look_up(rows, _source_key(source), quotas, name, spread_by=draw)
+        return look_up(rows, _source_key(source), quotas, name)
 
     def _targets(self, draws: DataFrame) -> DataFrame:
         """Share the budget by weight under the ceilings, in closed form.
@@ -174,7 +173,7 @@ def _cutoffs(draws: DataFrame, targets: DataFrame) -> DataFrame:
     key = _source_key(F.col("source"))
     rests = targets.withColumn("value", F.col("target") - F.col("epochs") * F.col("source_size"))
     return (
-        look_up(summed, key, rests, "rest", spread_by=F.col("draw"))
+        look_up(summed, key, rests, "rest")
         .filter(F.col("so_far") - F.col("size") / 2 < F.col("rest"))
         .groupBy(key.alias("key"))
         .agg(F.max("draw").alias("cutoff"))

@@ -154,7 +154,7 @@ def drop_near_duplicates(
         "verdicts",
     )
     key, stays = identity(id_column, text_column), spare_name()
-    judged = look_up(docs, key, verdicts, stays, spread_by=F.col(id_column))
+    judged = look_up(docs, key, verdicts, stays)
     single = judged.filter(F.isnull(stays)).drop(stays)
     if verdicts.filter("value").isEmpty():
         return single

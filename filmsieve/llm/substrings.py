@@ -82,7 +82,7 @@ def remove_repeated_substrings(
         return pa.array([_cut(one, its_runs, window_words) for one, its_runs in pairs], _CUT)
 
     found = spare_name()
-    marked = look_up(docs, key, runs, found, spread_by=F.col(id_column))
+    marked = look_up(docs, key, runs, found)
     cut = map_column(F.struct(text.alias("text"), found), lambda: cut_all, _CUT_TYPE)
     result = with_fields(marked, cut, *_CUT.names).drop(found)
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
