@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _LETTER = r"\p{L}"
+_FAMILIAR_SHARE = 0.25
 _FEATURE_BITS = 20
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _BLOCK_CHARS = 1 << 18
@@ -82,8 +83,9 @@ def identify_language(
     """Add ``lang_pred`` and its ``score``, from the whole text and nothing else.
 
     The score, from 0 to 1, is the winner's share of all positive outputs; ties go to the language
-    that sorts first. A text that is null or has no letter is ``und`` with score 0, as is every text
-    if the model knows no language. Rows are judged one by one, so repeated rows agree.
+    that sorts first. It falls towards 0 where the landmarks hold under a quarter of the n-grams, as
+    in an unknown script. A text that is null or has no letter is ``und`` with score 0, as is every
+    text if the model knows no language. Rows are judged one by one, so repeated rows agree.
     """
     return with_fields(docs, _prediction(text_column, model), "lang_pred", "score")
 
@@ -207,15 +209,19 @@ def _prediction(text_column: str, model: LanguageModel) -> Column:
 
     def make_classifier() -> Kernel:
         column_of, _ = _columns(model.features)
-        weights = np.ascontiguousarray(np.pad(model.weights, ((0, 0), (0, 1))))
+        # One more row counts a text's known features; one more column takes the unknown ones.
+        counting = np.ones(len(model.features), np.float32)
+        weights = np.pad(np.array([*model.weights, counting]), ((0, 0), (0, 1)))
         names = pa.array([*model.languages, UNDETERMINED])
 
         def classify(batch: pa.Array) -> pa.Array:
             texts = batch.to_pylist()
             rows = [ngram_features(text, model.longest_ngram) for text in texts]
-            outputs = _presence_product(rows, column_of, weights)
+            products = _presence_product(rows, column_of, weights)
+            outputs, known_share = products[:, :-1], products[:, -1] / _norms(rows)
             positive = np.maximum(outputs, 0)
             scores = positive.max(axis=1) / np.maximum(positive.sum(axis=1), np.finfo(float).tiny)
+            scores *= np.minimum(known_share / _FAMILIAR_SHARE, 1)
             has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
             winners = np.where(has_letter, outputs.argmax(axis=1), len(model.languages))
             fields = [names.take(winners), pa.array(scores * has_letter)]

@@ -92,6 +92,11 @@ def test_odd_rows(spark, model):
     assert_rows(kept.select("text"), [(text,) for text, _ in ODD_CASES[4:]])
 
 
+def test_an_unknown_script_is_rejected(spark, model):
+    docs = documents(spark, [(1, "λόγος χωρίς νόημα για δοκιμή"), (2, speech("bb", 80, 2))])
+    assert_rows(language.keep_identified(docs, model).select("doc_id"), [(2,)])
+
+
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, model):
     ignorant = language.train_language_model(documents(spark, []))
     docs = documents(spark, [(1, "text"), (2, "123")])
