@@ -29,7 +29,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_where_unset(spark, _FALLBACK_SETTINGS)
+    set_where_unset(spark, _FALLBACK_SETTINGS)
     return spark
 
 
@@ -52,7 +52,7 @@ def spread(scan: DataFrame) -> DataFrame:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the user has not chosen."""
-    applied = _set_where_unset(spark, settings)
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -60,7 +60,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the user has not chosen, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
