@@ -16,7 +16,7 @@ from filmsieve.operators.entries import unnest
 from filmsieve.operators.ordered import top_per_group
 from filmsieve.operators.skew import measured_join
 from filmsieve.schema import UNKNOWN
-from filmsieve.session import spread
+from filmsieve.session import shuffle_partitions, spread
 from filmsieve.workspace import materialize
 
 INPUT_COLUMNS = ("movie_id", "decade", "genres_array", "countries", "directors")
@@ -123,7 +123,9 @@ def _nearest_films(profiles: DataFrame, candidates: DataFrame, count: int) -> Da
     """For each profile's ``tags``, the ``nearest`` films and exact similarities, best first."""
     itself = F.array("profile")
     partner = F.explode(F.coalesce(F.array_union("partners", itself), itself)).alias("partner")
-    pairs = profiles.join(candidates, "profile", "left").select("profile", "tags", partner)
+    # A profile grows into dozens of pairs, so its own size says little about the tasks it needs.
+    dealt = profiles.repartition(shuffle_partitions(profiles.sparkSession), "profile")
+    pairs = dealt.join(candidates, "profile", "left").select("profile", "tags", partner)
     theirs = profiles.toDF("partner_tags", "members", "partner")
     common = F.size(F.array_intersect("tags", "partner_tags"))
     scored = measured_join(pairs, theirs, ["partner"], spread_by="profile").withColumn(
