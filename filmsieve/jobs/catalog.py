@@ -8,12 +8,12 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmsieve.jobs.delivery import deliver_reports, in_order
+from filmsieve.jobs.delivery import Delivery, in_order
 from filmsieve.jobs.publish import MOVIES
 from filmsieve.jobs.views import ALL_FILMS, BEST_FILMS, VALID_FILMS, named_relations, register_views
 from filmsieve.operators import cleaning, profiling
@@ -26,8 +26,6 @@ logger = logging.getLogger(__name__)
 
 _CREDITS = "credit_figures"
 
-Builders = dict[str, Callable[[], DataFrame]]
-
 
 @dataclass(frozen=True)
 class Report:
@@ -82,50 +80,45 @@ def clean_catalog(
     spark: SparkSession, source: str, output: str, columns: Sequence[str] | None = None
 ) -> Cleaning:
     """Clean the CSV files at ``source``, report on the cleaning, and name the films for SQL."""
-    with scratch_scope():
-        movies, profile = _store_films(spark, source, output, columns)
-        return Cleaning(movies, _ordered(deliver_reports(report_shelf(spark, output), profile)))
+    with scratch_scope(), Delivery(report_shelf(spark, output)) as delivery:
+        movies = _store_films(read_csv(spark, source, columns), output, delivery)
+        return Cleaning(movies, _ordered(delivery.finish()))
 
 
 def analyze_catalog(
     spark: SparkSession, source: str, output: str, columns: Sequence[str] | None = None
 ) -> Analysis:
     """Do what ``clean_catalog`` does, and deliver every one of ``ANALYSIS_REPORTS`` as well."""
-    with scratch_scope(), ExitStack() as caches:
-        movies, profile = _store_films(spark, source, output, columns)
+    with scratch_scope(), ExitStack() as caches, Delivery(report_shelf(spark, output)) as delivery:
+        movies = _store_films(read_csv(spark, source, columns), output, delivery)
         relations = named_relations(movies)
         relations[_CREDITS] = directors.credit_figures(relations[VALID_FILMS])
         # Each of these is computed once, for three reports.
         for shared in (BEST_FILMS, _CREDITS):
             caches.callback(relations[shared].cache().unpersist)
-        builders = {
-            name: partial(report.build, relations[report.relation])
-            for name, report in ANALYSIS_REPORTS.items()
-        }
-        stored = deliver_reports(report_shelf(spark, output), profile | builders)
-    profiled = {name: stored.pop(name) for name in profile}
-    return Analysis(movies, _ordered(profiled), _ordered(stored), control_totals(stored))
-
-
-def _store_films(
-    spark: SparkSession, source: str, output: str, columns: Sequence[str] | None
-) -> tuple[DataFrame, Builders]:
-    """The cleaned films as stored, and how to build each report on their cleaning."""
-    raw = read_csv(spark, source, columns).drop("file_name")
+        for name, report in ANALYSIS_REPORTS.items():
+            delivery.start(name, report.build, relations[report.relation])
+        profile = delivery.finish()
+    reports = {name: profile.pop(name) for name in ANALYSIS_REPORTS}
+    return Analysis(movies, _ordered(profile), _ordered(reports), control_totals(reports))
+
+
+def _store_films(records: DataFrame, output: str, delivery: Delivery) -> DataFrame:
+    """Clean and store the films, while the reports on that cleaning are already under way."""
+    spark, raw = records.sparkSession, records.drop("file_name")
     parsed = cleaning.parse_movies(raw)
+    delivery.start("parsed_schema", profiling.describe_schema, parsed)
+    delivery.start("preview", profiling.preview, parsed)
+    delivery.start("null_profile", profiling.null_profile, parsed)
     median_year = cleaning.median_year(parsed)
     logger.info("parsed as %s; missing years take %s", parsed.schema.simpleString(), median_year)
+    delivery.start("median_year", spark.sql, "SELECT int(?) AS median_year", [median_year])
+    delivery.start("cleaning_funnel", profiling.cleaning_funnel, raw, median_year)
     films = cleaning.clean_movies(raw, missing_year=median_year)
     movies = Editions(spark, output).publish(MOVIES, films)
+    delivery.start("describe_numeric", profiling.describe_numeric, movies)
     register_views(movies)
-    return movies, {
-        "parsed_schema": partial(profiling.describe_schema, parsed),
-        "preview": partial(profiling.preview, parsed),
-        "null_profile": partial(profiling.null_profile, parsed),
-        "median_year": partial(spark.sql, "SELECT int(?) AS median_year", [median_year]),
-        "cleaning_funnel": partial(profiling.cleaning_funnel, raw, median_year),
-        "describe_numeric": partial(profiling.describe_numeric, movies),
-    }
+    return movies
 
 
 def report_shelf(spark: SparkSession, output: str) -> Editions:

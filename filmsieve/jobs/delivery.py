@@ -1,8 +1,10 @@
 """Storing a set of reports so that each can be read back in full and in its own order."""
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -15,27 +17,35 @@ logger = logging.getLogger(__name__)
 ROW_ORDER = "row_order"
 
 # A report ends in stages of one or two tasks; running several at once keeps the cluster busy.
-_REPORTS_AT_ONCE = 6
+_REPORTS_AT_ONCE = 10
 
 
-def deliver_reports(
-    shelf: Editions, reports: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
-    """Build and publish each report under its name; return them as stored, with ``ROW_ORDER``."""
+class Delivery(AbstractContextManager):
+    """Builds and publishes reports in the background, for the length of a ``with`` block."""
 
-    def deliver(name: str) -> DataFrame:
-        numbered = reports[name]().withColumn(ROW_ORDER, F.monotonically_increasing_id())
-        stored = shelf.publish(name, numbered)
-        logger.info("delivered %s to %s", name, shelf.root)
-        return stored
+    def __init__(self, shelf: Editions) -> None:
+        self._shelf = shelf
+        self._pool = ThreadPoolExecutor(_REPORTS_AT_ONCE)
+        self._pending: dict[str, Future] = {}
+
+    def __exit__(self, *_: object) -> None:
+        self._pool.shutdown(cancel_futures=True)
 
-    with ThreadPoolExecutor(_REPORTS_AT_ONCE) as pool:
+    def start(self, name: str, report: Callable[..., DataFrame], *inputs: object) -> None:
+        """Queue ``report(*inputs)``, to be published under ``name``."""
         # Wrapped once per report, so that each thread has job properties of its own.
-        pending = {
-            name: pool.submit(inheritable_thread_target(shelf.spark)(deliver), name)
-            for name in reports
-        }
-        return {name: delivery.result() for name, delivery in pending.items()}
+        deliver = inheritable_thread_target(self._shelf.spark)(self._deliver)
+        self._pending[name] = self._pool.submit(deliver, name, partial(report, *inputs))
+
+    def finish(self) -> dict[str, DataFrame]:
+        """Wait for all reports, and return them as stored, with ``ROW_ORDER``."""
+        return {name: delivery.result() for name, delivery in self._pending.items()}
+
+    def _deliver(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        numbered = build().withColumn(ROW_ORDER, F.monotonically_increasing_id())
+        stored = self._shelf.publish(name, numbered)
+        logger.info("delivered %s to %s", name, self._shelf.root)
+        return stored
 
 
 def read_report(shelf: Editions, name: str) -> DataFrame:
