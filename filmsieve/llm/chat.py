@@ -9,7 +9,6 @@ import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
-from tokenizers import Tokenizer
 
 from filmsieve.llm.batches import Kernel, map_column
-from filmsieve.llm.chat_template import ASSISTANT, CONTROL_STRINGS, ChatTemplate, parse, unescape
+from filmsieve.llm.chat_template import ASSISTANT, ChatTemplate, parse, unescape
+from filmsieve.llm.chat_tokenizer import ChatTokenizer, ChatVocabulary
 from filmsieve.llm.columns import look_up, or_empty
 from filmsieve.operators.ordered import scan_groups
 from filmsieve.workspace import materialize
@@ -38,21 +37,11 @@ _TURN_BYTES = 32
 _AUDITS_PER_BATCH = 1024
 
 
-def read_chat_tokenizer(path: str | Path) -> str:
-    """A byte-level tokenizer file as JSON, with the template's markers added as special tokens."""
-    tokenizer = Tokenizer.from_file(str(path))
-    if tokenizer.normalizer is not None:
-        raise ValueError(f"{path} rewrites text, so conversations could not be read back")
-    # A post-processor would add tokens of its own and trim white space off the offsets.
-    tokenizer.post_processor = None
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens(list(CONTROL_STRINGS))
-    return tokenizer.to_str()
-
-
 def format_conversations(
-    turns: DataFrame, tokenizer: str, part_bytes: int = 1024 * 1024, learn_to_stop: bool = False
+    turns: DataFrame,
+    vocabulary: ChatVocabulary,
+    part_bytes: int = 1024 * 1024,
+    learn_to_stop: bool = False,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per conversation.
 
@@ -77,11 +66,9 @@ def format_conversations(
     arrow_type = to_arrow_type(T.DataType.fromDDL(_FORMATTED))
 
     def make_formatter() -> Kernel:
-        encoder = Tokenizer.from_str(tokenizer)
-        added = encoder.get_added_tokens_decoder().values()
-        template = ChatTemplate(token.content for token in added if token.special)
+        tokenizer, template = ChatTokenizer(vocabulary), ChatTemplate(vocabulary.special)
         return lambda rows: pa.array(
-            [_format(encoder, template, learn_to_stop, **row) for row in rows.to_pylist()],
+            [_format(tokenizer, template, learn_to_stop, **row) for row in rows.to_pylist()],
             arrow_type,
         )
 
@@ -94,7 +81,7 @@ def format_conversations(
     return formatted.select("conv_id", "part", "whole", "made.*")
 
 
-def audit_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
+def audit_conversations(formatted: DataFrame, vocabulary: ChatVocabulary) -> DataFrame:
     """Read conversations back from their ids and masks alone, and give one row of digests for each.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
@@ -104,7 +91,7 @@ def audit_conversations(formatted: DataFrame, tokenizer: str) -> DataFrame:
     schema = pa.schema(to_arrow_type(T.DataType.fromDDL(_AUDIT)))
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_decoded_parts(batches, tokenizer), itemgetter(0))
+        conversations = groupby(_decoded_parts(batches, vocabulary), itemgetter(0))
         audits = ((conv_id, *_digests(parts)) for conv_id, parts in conversations)
         while rows := list(islice(audits, _AUDITS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=schema)
@@ -133,7 +120,7 @@ def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _format(
-    encoder: Tokenizer,
+    tokenizer: ChatTokenizer,
     template: ChatTemplate,
     learn_to_stop: bool,
     roles: list[str],
@@ -141,29 +128,28 @@ def _format(
     begins: bool,
 ) -> tuple:
     rendered, spans = template.render(zip(roles, texts, strict=True), begins)
-    encoding = encoder.encode(rendered, add_special_tokens=False)
-    token_starts, token_ends = np.array(encoding.offsets).T
+    ids, token_starts, token_ends = tokenizer.encode(rendered)
     starts, ends = np.array(spans).T
     firsts = np.searchsorted(token_ends, starts, side="right")
     lasts = np.searchsorted(token_starts, ends, side="left")
     turns = list(zip(roles, starts, ends, firsts, lasts, strict=True))
-    mask = np.zeros(len(encoding), bool)
+    mask = np.zeros(len(ids), bool)
     for role, _, _, first, last in turns:
         mask[first : last + learn_to_stop] = role == ASSISTANT
-    return rendered, np.array(encoding.ids, np.int32), mask, turns
+    return rendered, ids, mask, turns
 
 
-def _decoded_parts(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple]:
+def _decoded_parts(
+    batches: Iterator[pa.RecordBatch], vocabulary: ChatVocabulary
+) -> Iterator[tuple]:
     """Each row's conversation, its text, its masked text and its mask."""
-    decoder = None
+    tokenizer = None
     for batch in batches:
-        decoder = decoder or Tokenizer.from_str(tokenizer)
+        tokenizer = tokenizer or ChatTokenizer(vocabulary)
         columns = batch.select(["conv_id", "token_ids", "loss_mask"]).columns
         for conv_id, *lists in zip(*columns, strict=True):
             ids, mask = (one.values.to_numpy(zero_copy_only=False) for one in lists)
-            rendered = decoder.decode(ids.tolist(), skip_special_tokens=False)
-            masked = decoder.decode(ids[mask].tolist(), skip_special_tokens=False)
-            yield conv_id.as_py(), rendered, masked, mask
+            yield conv_id.as_py(), tokenizer.decode(ids), tokenizer.decode(ids[mask]), mask
 
 
 def _digests(parts: Iterable[tuple]) -> tuple:

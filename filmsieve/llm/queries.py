@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmsieve.llm import chat, language, lines, mixing, neighbours, pieces, sharding, simhash
+from filmsieve.llm.chat_tokenizer import read_chat_vocabulary
 from filmsieve.llm.columns import or_empty
 from filmsieve.llm.piece_model import read_piece_model
 from filmsieve.llm.substrings import remove_repeated_substrings
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
-CHAT_TOKENIZER_FILE = "byte_bpe_50k.json"
+CHAT_VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 40
@@ -51,8 +52,8 @@ def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def formatted_and_audited(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format conversations for training, and digest what their ids and masks really hold."""
-    tokenizer = chat.read_chat_tokenizer(tokenizer_file(CHAT_TOKENIZER_FILE, tokenizer_dir))
-    return chat.audit_conversations(chat.format_conversations(turns, tokenizer), tokenizer)
+    vocabulary = read_chat_vocabulary(tokenizer_file(CHAT_VOCABULARY_FILE, tokenizer_dir))
+    return chat.audit_conversations(chat.format_conversations(turns, vocabulary), vocabulary)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from filmsieve.llm import chat, queries
 from filmsieve.llm.chat_template import CONTROL_STRINGS, ChatTemplate, parse, unescape
+from filmsieve.llm.chat_tokenizer import ChatTokenizer, read_chat_vocabulary
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
@@ -25,6 +26,7 @@ ODD_TURNS = [
     (2, None, "tool[TEXT]", "no number <"),
     (None, 0, "assistant", "no conversation"),
     (3, 7, "assistant", prose(1, 30_000)),
+    (5, 0, "user", " " * 1_200_000 + "far"),
     *[(4, n, ["user", "assistant"][n % 2], prose(n, 20)) for n in range(60)],
 ]
 
@@ -44,8 +46,24 @@ def plain_digests(turns):
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return chat.read_chat_tokenizer(queries.tokenizer_file(queries.CHAT_TOKENIZER_FILE))
+def vocabulary():
+    return read_chat_vocabulary(queries.tokenizer_file(queries.CHAT_VOCABULARY_FILE))
+
+
+@pytest.fixture(scope="module")
+def other_library():
+    """The same vocabulary and markers in a library that works out offsets by itself."""
+    loaded = Tokenizer.from_file(str(queries.tokenizer_file("byte_bpe_50k.json")))
+    loaded.post_processor = None
+    loaded.add_special_tokens(list(CONTROL_STRINGS))
+    return loaded
+
+
+def test_ids_and_offsets_agree_with_another_library(vocabulary, other_library):
+    rendered, _ = ChatTemplate().render(("user", text or "") for text in [*ODD_TEXTS, "it's  \n\n"])
+    ids, starts, ends = ChatTokenizer(vocabulary).encode(rendered)
+    expected = other_library.encode(rendered)
+    assert ids.tolist() == expected.ids and list(zip(starts, ends, strict=True)) == expected.offsets
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -63,27 +81,27 @@ def test_the_sample_reads_back(spark, sample_dir):
 
 
 @pytest.mark.parametrize("part_bytes", [500, 1_000_000])
-def test_odd_turns_read_back(spark, tokenizer, as_if_large, part_bytes):
+def test_odd_turns_read_back(spark, vocabulary, as_if_large, part_bytes):
     turns = with_clashes(spark.createDataFrame(ODD_TURNS, SCHEMA))
-    formatted = chat.format_conversations(turns, tokenizer, part_bytes)
-    audits = chat.audit_conversations(formatted, tokenizer)
+    formatted = chat.format_conversations(turns, vocabulary, part_bytes)
+    audits = chat.audit_conversations(formatted, vocabulary)
     assert_rows(audits.select(DIGESTS), plain_digests(ODD_TURNS))
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, tokenizer):
+def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, vocabulary):
     turns = spark.createDataFrame(ODD_TURNS, SCHEMA).filter("conv_id = 4")
-    (whole,) = chat.format_conversations(turns, tokenizer).collect()
-    parts = sorted(chat.format_conversations(turns, tokenizer, part_bytes=1000).collect())
+    (whole,) = chat.format_conversations(turns, vocabulary).collect()
+    parts = sorted(chat.format_conversations(turns, vocabulary, part_bytes=1000).collect())
     assert whole.whole and len(parts) > 5 and not any(part.whole for part in parts)
     assert "".join(part.text for part in parts) == whole.text
     for column in ("token_ids", "loss_mask"):
         assert [value for part in parts for value in part[column]] == whole[column]
 
 
-def test_spans_and_learning_to_stop(spark, tokenizer):
+def test_spans_and_learning_to_stop(spark, vocabulary, other_library):
     turns = spark.createDataFrame([(1, 0, "user", "雪? "), (1, 1, "assistant", " 🙂 yes")], SCHEMA)
-    row = chat.format_conversations(turns, tokenizer, learn_to_stop=True).first()
-    decode = Tokenizer.from_str(tokenizer).decode
+    row = chat.format_conversations(turns, vocabulary, learn_to_stop=True).first()
+    decode = other_library.decode
     assert row.text == "<s>[INST]雪? [/INST][ANSWER] 🙂 yes</s>"
     for turn in row.turns:
         tokens = row.token_ids[turn.token_start : turn.token_end]
