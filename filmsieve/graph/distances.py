@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmsieve.operators.skew import measured_join
-from filmsieve.workspace import GrowingTable, RollingState, materialize
+from filmsieve.operators.skew import StoredLookup, measured_join
+from filmsieve.workspace import GrowingTable, RollingState
 
 _HOPS_PER_PRUNING = 8
 
@@ -22,11 +21,14 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     found, unfinished = GrowingTable(sources.sparkSession, "hops"), RollingState("unfinished")
     remaining = memberships.select("node", "group")
-    levels = [materialize(sources.select("node", F.lit(0).alias("hops")), "level")]
-    for hops in count(1):
-        if levels[-1].isEmpty():
-            break
-        levels.append(materialize(_next_level(remaining, levels[-2:], hops), "level"))
+    frontier = StoredLookup(sources.select("node", F.lit(0).alias("hops")), "level")
+    levels, hops = [frontier.rows], 0
+    while frontier.size:
+        hops += 1
+        reached = _neighbours(remaining, frontier).withColumn("hops", F.lit(hops))
+        least = _union([*levels[-2:], reached]).groupBy("node").agg(F.min("hops").alias("hops"))
+        frontier = StoredLookup(least.filter(F.col("hops") == hops), "level")
+        levels.append(frontier.rows)
         if hops % _HOPS_PER_PRUNING == 0:
             finished, levels = _union(levels[:-2]), levels[-2:]
             found.add(finished)
@@ -35,12 +37,10 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return found.add(_union(levels))
 
 
-def _next_level(memberships: DataFrame, recent: Sequence[DataFrame], hops: int) -> DataFrame:
-    touched = measured_join(memberships, recent[-1], ["node"], spread_by="group").select("group")
+def _neighbours(memberships: DataFrame, frontier: StoredLookup) -> DataFrame:
+    touched = frontier.join_to(memberships, ["node"], spread_by="group").select("group")
     # A group comes from one row's list of members, so it cannot be a hot key.
-    reached = memberships.join(touched, "group", "left_semi").select("node", F.lit(hops))
-    least = _union([*recent, reached]).groupBy("node").agg(F.min("hops").alias("hops"))
-    return least.filter(F.col("hops") == hops)
+    return memberships.join(touched, "group", "left_semi").select("node")
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,13 +23,17 @@ MAX_HOT_KEYS = 10_000
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` and say whether its rows take up at most ``MAX_BROADCAST_BYTES``."""
+def _total_bytes(frame: DataFrame) -> Column:
     row_bytes = F.lit(8 * (len(frame.columns) + 1))
     for field in frame.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return F.sum(row_bytes).alias("bytes")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure ``frame`` and say whether its rows take up at most ``MAX_BROADCAST_BYTES``."""
+    return (frame.agg(_total_bytes(frame)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,11 +121,27 @@ def measured_join(
 ) -> DataFrame:
     """Broadcast ``lookup`` if it measures small, and otherwise use ``skew_join``.
 
-    Measuring evaluates ``lookup`` once more, so store it first if it is costly.
+    Measuring evaluates ``lookup`` once more, so make a costly one a ``StoredLookup``.
     """
     return join_for(lookup)(facts, lookup, keys, spread_by, how, hot)
 
 
+class StoredLookup:
+    """A scratch table for ``measured_join`` that is measured while it is being written."""
+
+    def __init__(self, rows: DataFrame, label: str) -> None:
+        measure = Observation()
+        self.rows = materialize(rows.observe(measure, _total_bytes(rows)), label)
+        self.size = measure.get["bytes"] or 0
+
+    def join_to(
+        self, facts: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, how: str = "inner"
+    ) -> DataFrame:
+        """Broadcast the rows to ``facts`` if they are small, and otherwise use ``skew_join``."""
+        join = _broadcast_join if self.size <= MAX_BROADCAST_BYTES else skew_join
+        return join(facts, self.rows, keys, spread_by, how)
+
+
 @contextmanager
 def repeated_join(
     facts: DataFrame, sample: DataFrame, key: str, group: str
