@@ -29,6 +29,8 @@ _BUCKET_BASE = 0xD1342543DE82EF95
 _WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("checksum", "<u4"), ("start", "<i4")])
 _SLICE_BYTES = 4 * 1024 * 1024
 _WINDOWS_PER_MERGE = 2_000_000
+# Beyond this many buckets, a task takes several of them in turn.
+_MAX_TASKS = 100_000
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _CUT = pa.struct(
@@ -65,10 +67,13 @@ def remove_repeated_substrings(
     if window_words < 1 or bucket_bytes < 1:
         raise ValueError("a window has at least one word, and a bucket at least one byte")
     text = or_empty(text_column).cast("binary")
-    # The checksum tells apart different texts under one id.
-    key = F.struct(F.col(id_column).cast("long").alias("doc_id"), F.crc32(text).alias("checksum"))
+    per_id = docs.groupBy(id_column).agg(F.count("*"), F.sum(F.octet_length(text)))
+    sizes = per_id.toDF("doc_id", "rows", "size").dropna()
+    most_rows, total_bytes = sizes.agg(F.max("rows"), F.sum("size")).fillna(0).first()
+    # The checksum tells apart texts under one id. Where ids are unique, a constant costs no bytes.
+    checksum = F.crc32(text) if most_rows > 1 else F.lit(0).cast("long")
+    key = F.struct(F.col(id_column).cast("long").alias("doc_id"), checksum.alias("checksum"))
     texts = docs.select(key.alias("key"), text.alias("text")).select("key.*", "text").dropna()
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     runs = (
         _later_windows(texts, window_words, max(1, math.ceil(total_bytes / bucket_bytes)))
         .groupBy("doc_id", "checksum")
@@ -103,9 +108,12 @@ def _later_windows(texts: DataFrame, window_words: int, buckets: int) -> DataFra
             places = {name: later[name].astype(np.int64) for name in ("doc_id", "checksum")}
             yield pa.record_batch({**places, "start": later["start"].astype(np.int32)})
 
+    tasks = min(buckets, _MAX_TASKS)
     return (
         texts.mapInArrow(scatter, "bucket long, settled boolean, windows binary")
-        .groupBy("bucket")
+        .withColumn("task", (F.col("bucket") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "bucket")
         .applyInArrow(judge, "doc_id long, checksum long, start int")
     )
 
