@@ -8,7 +8,7 @@ kernel machines", 2001). With presence matrices X for the texts and L for the la
 are (X Lᵀ) A. The model stores Lᵀ A, so that scoring a batch takes a single matrix product.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -159,12 +159,16 @@ def _columns(features: np.ndarray) -> tuple[np.ndarray, int]:
 def _sample(rows: DataFrame, per_label: int) -> tuple[DataFrame, list[str]]:
     """The distinct texts with each label's smallest hashes. No other text is shuffled."""
     drawn = rows.withColumn("draw", F.xxhash64("text"))
-    draws = drawn.select("label", "draw").distinct()
-    smallest = top_per_group(draws, ["label"], ["draw"], per_label)
-    limits = materialize(smallest.groupBy("label").agg(F.max("draw").alias("limit")), "limits")
-    languages = sorted(row["label"] for row in limits.take(MAX_LANGUAGES + 1))
+    draws = materialize(drawn.select("label", "draw").distinct(), "language-draws")
+    sizes = materialize(draws.groupBy("label").count(), "language-sizes")
+    languages = sorted(row["label"] for row in sizes.take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
+    # Hashes are uniform, so about twice the sample lies below this; only those meet in one task.
+    is_low = F.col("draw") / 2.0**64 + 0.5 <= (2 * per_label + 100) / F.col("count")
+    low = draws.join(F.broadcast(sizes), "label").filter(is_low)
+    smallest = top_per_group(low, ["label"], ["draw"], per_label)
+    limits = smallest.groupBy("label").agg(F.max("draw").alias("limit"))
     within = drawn.join(F.broadcast(limits), "label").filter(F.col("draw") <= F.col("limit"))
     return first_per_group(within, ["label", "draw"], ["text"]), languages
 
