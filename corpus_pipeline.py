@@ -4,12 +4,15 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the last return the columns that they were given. An empty table passes through as an empty table.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmsieve.llm import language, lines, queries, simhash
+from filmsieve.session import build_session
 from filmsieve.workspace import RollingState
 
 
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = results.advance_by(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line. Master and resources are left to ``spark-submit``."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args(argv)
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

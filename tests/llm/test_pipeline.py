@@ -39,7 +39,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "ids")])
+    assert spark.read.parquet(str(tmp_path / "ids")).select("token_ids").collect() == []
 
 
 def test_native_operators_run_no_python(spark, sample_dir):
