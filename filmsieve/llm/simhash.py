@@ -26,6 +26,8 @@ from filmsieve.workspace import materialize
 BITS = 64
 _HASH_SEED = 42
 _SHINGLES_PER_COUNT = 32_768
+# A stored fingerprint takes eight bytes, but grows into dozens of rows.
+_POINTS_PER_TASK = 250_000
 
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
@@ -69,18 +71,19 @@ def close_fingerprints(
     if segment_bits not in (2, 4, 8, 16, 32) or max_distance < 0:
         raise ValueError("segments have 2, 4, 8, 16 or 32 bits, and a distance is not negative")
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct(), "distinct")
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    dealt = distinct.repartition(max(cores, distinct.count() // _POINTS_PER_TASK), "fingerprint")
     point = _segment_counts(F.col("fingerprint"), segment_bits)
-    points = distinct.select("fingerprint", point.alias("cell"), F.lit(0).alias("moves"))
-    near = _within(points, max_distance - max_distance // 2, segment_bits)
-    far = _within(points, max_distance // 2, segment_bits).toDF("other", "cell", "other_moves")
+    points = dealt.withColumns({"cell": point, "moves": F.lit(0)})
+    near = _within(points, max_distance - max_distance // 2, segment_bits).alias("near")
+    far = _within(points, max_distance // 2, segment_bits).alias("far")
+    one, other = F.col("near.fingerprint"), F.col("far.fingerprint")
     # Two fingerprints with the same point share all their cells; they only meet at the point.
-    in_step = (F.col("moves") == F.col("other_moves")) & (F.col("moves") != 0)
-    differing_bits = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))
+    in_step = (F.col("near.moves") == F.col("far.moves")) & (F.col("near.moves") != 0)
     return (
         near.join(far.hint("merge"), "cell")
-        .filter((F.col("fingerprint") < F.col("other")) & ~in_step)
-        .filter(differing_bits <= max_distance)
-        .select("fingerprint", "other")
+        .filter((one < other) & ~in_step & (F.bit_count(one.bitwiseXOR(other)) <= max_distance))
+        .select(one, other.alias("other"))
     )
 
 
