@@ -6,6 +6,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.builders import frame
+
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string"
 
 # Names that the operators, or the joins under them, use for their own working columns.
@@ -40,7 +42,7 @@ def words_of(text: str | None) -> list[str]:
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A table of (doc_id, text, lang, source) rows; values left off at the end are null."""
     padded = [(*row, None, None)[:4] for row in rows]
-    return spark.createDataFrame(padded, DOCUMENT_SCHEMA).coalesce(3)
+    return frame(spark, padded, DOCUMENT_SCHEMA).coalesce(3)
 
 
 def with_clashes(frame: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from filmsieve.llm import chat, queries
 from filmsieve.llm.chat_template import CONTROL_STRINGS, ChatTemplate, parse, unescape
 from filmsieve.llm.chat_tokenizer import ChatTokenizer, read_chat_vocabulary
+from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
@@ -82,14 +83,14 @@ def test_the_sample_reads_back(spark, sample_dir):
 
 @pytest.mark.parametrize("part_bytes", [500, 1_000_000])
 def test_odd_turns_read_back(spark, vocabulary, as_if_large, part_bytes):
-    turns = with_clashes(spark.createDataFrame(ODD_TURNS, SCHEMA))
+    turns = with_clashes(frame(spark, ODD_TURNS, SCHEMA))
     formatted = chat.format_conversations(turns, vocabulary, part_bytes)
     audits = chat.audit_conversations(formatted, vocabulary)
     assert_rows(audits.select(DIGESTS), plain_digests(ODD_TURNS))
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, vocabulary):
-    turns = spark.createDataFrame(ODD_TURNS, SCHEMA).filter("conv_id = 4")
+    turns = frame(spark, ODD_TURNS, SCHEMA).filter("conv_id = 4")
     (whole,) = chat.format_conversations(turns, vocabulary).collect()
     parts = sorted(chat.format_conversations(turns, vocabulary, part_bytes=1000).collect())
     assert whole.whole and len(parts) > 5 and not any(part.whole for part in parts)
@@ -99,7 +100,7 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, vocabulary)
 
 
 def test_spans_and_learning_to_stop(spark, vocabulary, other_library):
-    turns = spark.createDataFrame([(1, 0, "user", "雪? "), (1, 1, "assistant", " 🙂 yes")], SCHEMA)
+    turns = frame(spark, [(1, 0, "user", "雪? "), (1, 1, "assistant", " 🙂 yes")], SCHEMA)
     row = chat.format_conversations(turns, vocabulary, learn_to_stop=True).first()
     decode = other_library.decode
     assert row.text == "<s>[INST]雪? [/INST][ANSWER] 🙂 yes</s>"
@@ -111,4 +112,4 @@ def test_spans_and_learning_to_stop(spark, vocabulary, other_library):
 
 
 def test_an_empty_table(spark):
-    assert queries.formatted_and_audited(spark.createDataFrame([], SCHEMA)).collect() == []
+    assert queries.formatted_and_audited(frame(spark, [], SCHEMA)).collect() == []

@@ -7,6 +7,7 @@ from xxhash import xxh64_intdigest
 
 from filmsieve.llm import minhash
 from filmsieve.llm.minhash import MinHash, as_hex, compare_revisions
+from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 
@@ -54,7 +55,7 @@ def test_similarity_estimates_jaccard_without_bias(spark, scheme, length):
     ]
     truth = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
     estimate = scheme.similarity(scheme.fingerprint("a"), scheme.fingerprint("b"))
-    found = spark.createDataFrame(pairs, "a string, b string").select(estimate).collect()
+    found = frame(spark, pairs, "a string, b string").select(estimate).collect()
     errors = np.ravel(found) - truth
     assert abs(errors.mean()) < 0.025 and errors.std() < 0.08
 
@@ -63,7 +64,7 @@ def test_revisions_with_nulls_and_repeated_rows(spark):
     text = prose(1, 300)
     rows = [(1, text, text.replace(" ", "\n"), 2), (2, text, prose(2, 300), 9), (None, None, "", 3)]
     rows += [(3, "", None, None)] * 2
-    found = compare_revisions(with_clashes(spark.createDataFrame(rows, REVISIONS)))
+    found = compare_revisions(with_clashes(frame(spark, rows, REVISIONS)))
     rounded = found.select("doc_id", "n_chars", F.round("near_edited", 1), "near_next")
     expected = [(1, len(text), 1.0, 1.0), (2, len(text), 0.0, None), (None, 0, 1.0, 1.0)]
     assert_rows(rounded, expected + [(3, 0, 1.0, None)] * 2)
@@ -71,6 +72,6 @@ def test_revisions_with_nulls_and_repeated_rows(spark):
 
 
 def test_an_empty_table_and_an_unknown_format(spark):
-    assert compare_revisions(spark.createDataFrame([], REVISIONS)).collect() == []
+    assert compare_revisions(frame(spark, [], REVISIONS)).collect() == []
     with pytest.raises(ValueError, match="power of two"):
         MinHash(bins=100)

@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from filmsieve.llm import queries, simhash
+from tests.builders import frame
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
@@ -70,8 +71,8 @@ def test_the_grid_join_loses_no_pair(spark, distance, segment_bits):
         for pair in combinations(values, 2)
         if (pair[0] ^ pair[1]).bit_count() <= distance
     ]
-    frame = spark.createDataFrame([(signed(value),) for value in values], "fingerprint long")
-    assert_rows(simhash.close_fingerprints(frame, distance, segment_bits).distinct(), expected)
+    table = frame(spark, [(signed(value),) for value in values], "fingerprint long")
+    assert_rows(simhash.close_fingerprints(table, distance, segment_bits).distinct(), expected)
 
 
 ODD_ROWS = [
