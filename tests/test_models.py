@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from filmsieve.plans.inputs import raw_records
 from tests import brute_force
 from tests.builders import cleaned, raw_frame, record
 from tests.compare import assert_rows
+from tests.sessions import side_by_side
 
 
 def test_predicted_scores_beat_the_mean_and_ignore_held_out_scores(sample_movies):
@@ -137,21 +139,22 @@ def test_the_rarest_of_three_hundred_tags_is_learned(spark):
 
 
 def test_held_out_answers_change_no_other_prediction(spark, sample_dir, sample_movies):
-    def assert_blind(predict, table, column, other, *answers):
+    def assert_blind(predict, table, column, other, answer):
         held_out = F.col("movie_id").rlike("[05]$")
         changed = table.withColumn(column, F.when(held_out, other).otherwise(F.col(column)))
-        before, after = (predict(one).predictions.select(*answers) for one in (table, changed))
-        assert_rows(after, before.collect())
-
-    lowered = F.col("rating_score") / 10
-    level = scores.classify_rating_level
-    assert_blind(level, sample_movies, "rating_score", lowered, "movie_id", "predicted_level")
-    genre = missing_genres.infer_missing_genres
-    assert_blind(genre, sample_movies, "genres_array", F.lit(["x"]), "movie_id", "predicted_genre")
-    redated = F.regexp_replace("year", r"^20[01]\d$", "2019")
-    year = missing_years.infer_missing_years
-    raw = raw_records(spark, sample_dir)
-    assert_blind(year, raw, "year", redated, "movie_id", "predicted_year")
+        before, after = (predict(one).predictions for one in (table, changed))
+        assert_rows(after.select("movie_id", answer), before.select("movie_id", answer).collect())
+
+    level, genre = scores.classify_rating_level, missing_genres.infer_missing_genres
+    year, raw = missing_years.infer_missing_years, raw_records(spark, sample_dir)
+    changes = {
+        "predicted_level": (level, sample_movies, "rating_score", F.col("rating_score") / 10),
+        "predicted_genre": (genre, sample_movies, "genres_array", F.lit(["x"])),
+        "predicted_year": (year, raw, "year", F.regexp_replace("year", r"^20[01]\d$", "2019")),
+    }
+    checks = {answer: partial(assert_blind, *change, answer) for answer, change in changes.items()}
+    for check in side_by_side(checks).values():
+        check.result()
 
 
 def test_segments_are_tight_and_settled(sample_movies):
