@@ -4,13 +4,18 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from filmsieve.session import set_where_unset
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+# A batch is held several times over, in the JVM and in Python, and Spark's default is 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
+
 
 def slices(
     batch: pa.Array | pa.RecordBatch, max_bytes: int = SLICE_BYTES
@@ -24,7 +29,11 @@ def slices(
 
 
 def map_column(values: Column, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
-    """Apply a kernel, which each task makes once, to the slices of a column."""
+    """Apply a kernel, which each task makes once, to the slices of a column.
+
+    Unless the session has chosen a size for its Arrow batches, it is given a small one.
+    """
+    set_where_unset(SparkSession.active(), _SMALL_BATCHES)
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
