@@ -6,6 +6,7 @@ text several times. Windows therefore travel packed, one row per slice of input
 1. A task hashes a slice of documents and settles the repeats within it. Each distinct window then
    leaves the slice once, however common it is.
 2. Spark groups the packs by bucket, and each bucket finds the first document of every window.
+   Millions of buckets are reached in two splits, as in a radix sort, so that packs stay full.
 3. The starts of all later occurrences are gathered per document, and merged into maximal spans.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,9 +27,16 @@ from filmsieve.llm.columns import look_up, merged_spans, or_empty, spare_name, w
 _NAME_BASE = 0x9E3779B97F4A7C15
 _BUCKET_BASE = 0xD1342543DE82EF95
 
-_WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("checksum", "<u4"), ("start", "<i4")])
+_WINDOW = np.dtype(
+    [("hash", "<u8"), ("doc_id", "<i8"), ("checksum", "<u4"), ("start", "<i4"), ("route", "<u4")]
+)
+_PACK_TYPE = "bucket long, settled boolean, windows binary"
+_START_TYPE = "doc_id long, checksum long, start int"
+
 _SLICE_BYTES = 4 * 1024 * 1024
 _WINDOWS_PER_MERGE = 2_000_000
+# A slice split more ways than this would leave few windows per pack.
+_MAX_FAN_OUT = 4096
 # Beyond this many buckets, a task takes several of them in turn.
 _MAX_TASKS = 100_000
 
@@ -95,27 +103,38 @@ def remove_repeated_substrings(
 
 def _later_windows(texts: DataFrame, window_words: int, buckets: int) -> DataFrame:
     """The ``start`` of windows that an earlier document has too; at least one of equal windows."""
+    splits = max(1, math.ceil(math.log(buckets, _MAX_FAN_OUT)))
+    fan_out = math.ceil(buckets ** (1 / splits))
+    buckets = fan_out**splits
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, _SLICE_BYTES)):
-            windows, routes = _windows_of(part, window_words)
-            first, later = _first_and_later(windows)
-            yield _packs(windows[first], routes[first] % buckets, settled=False)
-            yield _packs(windows[later], windows["doc_id"][later] % buckets, settled=True)
+            windows = _windows_of(part, window_words, buckets)
+            first, later = (windows[mask] for mask in _first_and_later(windows))
+            # Settled windows only pass through a bucket, so a common one need not crowd its own.
+            later["route"] = later["doc_id"] % buckets
+            yield _packs(first, 0, fan_out, settled=False)
+            yield _packs(later, 0, fan_out, settled=True)
+
+    def split_further(packs: pa.Table) -> pa.Table:
+        bucket, settled = (packs[name][0].as_py() for name in ("bucket", "settled"))
+        return pa.table(_packs(_unpacked(packs["windows"]), bucket, fan_out, settled))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for later in _later_in_bucket(batches):
             places = {name: later[name].astype(np.int64) for name in ("doc_id", "checksum")}
             yield pa.record_batch({**places, "start": later["start"].astype(np.int32)})
 
-    tasks = min(buckets, _MAX_TASKS)
-    return (
-        texts.mapInArrow(scatter, "bucket long, settled boolean, windows binary")
-        .withColumn("task", (F.col("bucket") % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "bucket")
-        .applyInArrow(judge, "doc_id long, checksum long, start int")
-    )
+    def grouped(packs: DataFrame, number: Column, *keys: str) -> GroupedData:
+        tasks = min(buckets, _MAX_TASKS)
+        placed = packs.withColumns({"number": number, "task": (number % tasks).cast("int")})
+        return placed.repartitionById(tasks, "task").groupBy("task", "number", *keys)
+
+    packs = texts.mapInArrow(scatter, _PACK_TYPE)
+    for shares in (fan_out**left for left in reversed(range(1, splits))):
+        share = F.col("bucket") * shares + F.pmod(F.xxhash64("windows"), F.lit(shares))
+        packs = grouped(packs, share, "settled").applyInArrow(split_further, _PACK_TYPE)
+    return grouped(packs, F.col("bucket")).applyInArrow(judge, _START_TYPE)
 
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
@@ -131,8 +150,8 @@ def _rolling_hashes(tokens: np.ndarray, length: int, base: int) -> np.ndarray:
     return (sums[length:] - sums[:-length]) * powers[length - 1 :]
 
 
-def _windows_of(texts: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """All windows of these documents, in order, and the hash that routes each to its bucket."""
+def _windows_of(texts: pa.RecordBatch, length: int, buckets: int) -> np.ndarray:
+    """All windows of these documents, in order, each with the ``route`` to its bucket."""
     hashed = [_word_hashes(text.split()) for text in texts["text"].to_pylist()]
     word_counts = np.array([len(words) for words in hashed])
     counts = np.maximum(word_counts - length + 1, 0)
@@ -143,7 +162,8 @@ def _windows_of(texts: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndar
     places = windows["start"] + np.repeat(offsets_of(word_counts)[:-1], counts)
     tokens = np.concatenate(hashed)
     windows["hash"] = _rolling_hashes(tokens, length, _NAME_BASE)[places]
-    return windows, (_rolling_hashes(tokens, length, _BUCKET_BASE)[places] >> 24).astype(np.int64)
+    windows["route"] = (_rolling_hashes(tokens, length, _BUCKET_BASE)[places] >> 24) % buckets
+    return windows
 
 
 def _first_and_later(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -162,15 +182,18 @@ def _first_and_later(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, later
 
 
-def _packs(windows: np.ndarray, buckets: np.ndarray, settled: bool) -> pa.RecordBatch:
-    """One row per bucket. Like bytes of the windows are stored together, so that they compress."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(opens_run(buckets[order]))
+def _packs(windows: np.ndarray, bucket: int, fan_out: int, settled: bool) -> pa.RecordBatch:
+    """Split a bucket's windows by the next digit of their routes, into one row per finer bucket."""
+    rest, digits = np.divmod(windows["route"], fan_out)
+    order = np.argsort(digits.astype(np.uint16), kind="stable")
+    starts = np.flatnonzero(opens_run(digits[order]))
     table = windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).take(order, axis=0)
+    table.view(_WINDOW)["route"][:, 0] = rest[order]
+    # Like bytes of the windows are stored together, so that they compress.
     packed = [rows.T.tobytes() for rows in np.split(table, starts)[1:]]
     return pa.record_batch(
         {
-            "bucket": buckets[order[starts]],
+            "bucket": bucket * fan_out + digits[order[starts]].astype(np.int64),
             "settled": np.full(len(starts), settled),
             "windows": pa.array(packed, pa.binary()),
         }

@@ -109,10 +109,11 @@ def assert_substrings_match(spark, rows, length, **options):
     return cut
 
 
-@pytest.mark.parametrize("length", [1, 6])
-def test_substrings_of_odd_rows_over_few_words(spark, as_if_large, monkeypatch, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(1, 100), (6, 100), (5, 2)])
+def test_substrings_of_odd_rows_over_few_words(spark, as_if_large, monkeypatch, length, fan_out):
     monkeypatch.setattr(substrings, "_SLICE_BYTES", 300)
     monkeypatch.setattr(substrings, "_WINDOWS_PER_MERGE", 10)
+    monkeypatch.setattr(substrings, "_MAX_FAN_OUT", fan_out)
     rng = random.Random(length)
     ids = [None, -(2**62), 2**62, *range(40)]
     texts = [" ".join(rng.choices(["a", "A", "b\n"], k=rng.randrange(40))) for _ in range(70)]
