@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmsieve.operators.skew import measured_join
+from filmsieve.operators.skew import StoredLookup, measured_join
 from filmsieve.workspace import materialize
 
+# Decides how finely the members of a group are told apart, and never what is counted.
+_NARROW_GROUP_SIZE = 16
+
 
 def memberships_of(frame: DataFrame, members: Column) -> DataFrame:
     """The stored graph given by each row's array of distinct ``members``.
@@ -35,34 +38,59 @@ def nodes(memberships: DataFrame) -> DataFrame:
 def degrees(memberships: DataFrame) -> DataFrame:
     """Each node's exact number of different neighbours, as ``degree``.
 
-    Nodes that are in the same groups are twins, and are handled as one with a head count; so two
-    huge groups that overlap come down to three such classes. The neighbours in a class's largest
-    group are counted from that group's size, and only its other groups are looked into.
+    Nodes are counted in classes with a head count. In a narrow group, a class is a set of twins:
+    nodes with the same groups. In a wide group it is a circle: nodes with the same wide groups. So
+    two huge groups that overlap come down to three classes, whatever narrow ones their members are
+    in. A node's largest group is counted from its size, and only the others are looked into.
     """
-    halves = [F.bit_xor(F.xxhash64("group", F.lit(half))).alias(f"half{half}") for half in (0, 1)]
-    placed = materialize(
+    is_wide = F.col("size") > _NARROW_GROUP_SIZE
+    placed = StoredLookup(
         memberships.groupBy("node").agg(
-            F.struct(*halves).alias("twins"), F.max(F.struct("size", "group")).alias("home")
+            _signature(F.col("size") > 1).alias("twins"),
+            _signature(is_wide).alias("circle"),
+            F.max(F.struct("size", "group")).alias("home"),
         ),
         "twins",
     )
     classes = materialize(
-        measured_join(memberships, placed, ["node"], spread_by="group")
-        .groupBy("group", "twins", F.col("home.group").alias("home"))
+        placed.join_to(linked(memberships), ["node"], spread_by="group")
+        .withColumn("class", F.when(is_wide, F.col("circle")).otherwise(F.col("twins")))
+        .groupBy("group", "class", "circle", F.col("home.group").alias("home"))
         .agg(F.count("*").alias("heads")),
         "classes",
     )
-    others = classes.select("group", F.col("twins").alias("other"), "heads")
+    further = StoredLookup(_neighbours_beyond_home(classes), "further")
+    own = placed.rows.withColumn("class", F.explode(F.array_distinct(F.array("twins", "circle"))))
+    degree = F.max("home.size") - 1 + F.coalesce(F.sum("further"), F.lit(0))
+    counted = further.join_to(own, ["class"], spread_by="node", how="left")
+    return counted.groupBy("node").agg(degree.alias("degree"))
+
+
+def _signature(counts: Column) -> Column:
+    """An aggregate: 128 bits that name the set of groups for which ``counts``; null if none."""
+    hashes = [F.when(counts, F.xxhash64("group", F.lit(half))) for half in (0, 1)]
+    high, low = map(F.bit_xor, hashes)
+    return F.when(F.isnotnull(high), F.struct(high.alias("high"), low.alias("low")))
+
+
+def _neighbours_beyond_home(classes: DataFrame) -> DataFrame:
+    """The ``further`` heads that each ``class`` meets; for twins, less those their circle meets."""
+    others = classes.select("group", "class", "circle", "heads")
+    others = others.toDF("group", "other", "other_circle", "heads")
     away = classes.filter(F.col("group") != F.col("home")).drop("heads")
-    further = materialize(
-        measured_join(away, others, ["group"], spread_by="twins")
-        .drop("group")
-        .distinct()
-        .join(others.withColumnRenamed("group", "home"), ["home", "other"], "left_anti")
-        .groupBy("twins")
-        .agg(F.sum("heads").alias("further")),
-        "further",
-    )
-    degree = F.col("home.size") - 1 + F.coalesce("further", F.lit(0))
-    counted = measured_join(placed, further, ["twins"], spread_by="node", how="left")
-    return counted.select("node", degree.alias("degree"))
+    met = measured_join(away, others, ["group"], spread_by="class").drop("group").distinct()
+    # The home of a class that has a circle is wide, and so lists its members by their circles.
+    listed_as = F.when(F.isnull("circle"), F.col("other")).otherwise(F.col("other_circle"))
+    members = classes.select("group", "class").toDF("home", "member")
+    outside = materialize(_unmatched(met.withColumn("member", listed_as), members), "meetings")
+    is_circle = F.col("class").eqNullSafe(F.col("circle"))
+    wide, narrow = outside.filter(is_circle), outside.filter(~is_circle)
+    new = wide.unionByName(_unmatched(narrow, wide.select("circle", "other_circle")))
+    return new.groupBy("class").agg(F.sum("heads").alias("further"))
+
+
+def _unmatched(meetings: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti-join on all columns of the distinct ``keys``, which a hub cannot overload."""
+    marked = keys.withColumn("matched", F.lit(True))
+    joined = measured_join(meetings, marked, keys.columns, F.struct("class", "other"), "left")
+    return joined.filter(F.isnull("matched")).drop("matched")

@@ -84,6 +84,32 @@ def test_huge_overlapping_crews_and_a_dominant_hub_are_not_paired_up(spark):
     assert_rows(degrees(graph).groupBy("degree").count(), expected)
 
 
+def test_huge_crews_stay_cheap_when_every_member_has_other_credits(spark):
+    spans = [(0, 59_999), (30_000, 89_999)]
+    crews = frame(spark, spans, "first long, last long").select(F.sequence("first", "last"))
+    side_work = ["array(id)", "array(id, id + 100000)", "array(id, id ^ 1)"]
+    for members in side_work:
+        crews = crews.union(spark.range(90_000).selectExpr(members))
+    graph = memberships_of(crews.toDF("members"), F.col("members"))
+    expected = [(60_000, 60_000), (90_000, 30_000), (1, 90_000)]
+    assert_rows(degrees(graph).groupBy("degree").count(), expected)
+
+
+@pytest.mark.parametrize("plans", ["small", "large"])
+def test_degrees_in_crews_of_all_sizes_match_set_unions(spark, plans):
+    rng = random.Random(8)
+    sizes = [1] * 30 + [2] * 80 + [3, 5, 9, 16] * 5 + [17, 17, 24, 40, 40, 70]
+    crews = [rng.sample(range(200), size) for size in sizes] + [[500], [501, 502]]
+    table = frame(spark, [(",".join(map(str, crew)),) for crew in crews], "members string")
+    circles = {}
+    for crew in crews:
+        for node in crew:
+            circles.setdefault(str(node), set()).update(crew)
+    with large_scale_plans(spark) if plans == "large" else nullcontext():
+        found = degrees(memberships_of(table, F.split("members", ",")))
+        assert_rows(found, [(node, len(circle) - 1) for node, circle in circles.items()])
+
+
 def test_distances_along_a_long_ring(spark):
     length = 41
     credits = [(f"d{n}/d{(n + 1) % length}",) for n in range(length)] + [("far/away",)]
