@@ -7,7 +7,7 @@ import corpus_pipeline
 from filmsieve.llm import queries
 from filmsieve.llm.minhash import MinHash
 from filmsieve.workspace import materialize
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
@@ -37,6 +37,65 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids[4] == ids[3] and all(row.round_trip and row.n_tokens for row in kept[4])
 
 
+@pytest.fixture(scope="module")
+def odd_documents(spark):
+    """Odd texts, a very long one, repeated rows and ids, nulls, and columns of clashing names."""
+    verse = "\n".join(prose(seed, 9) for seed in range(4))
+    rows = [(n, text, None, "odd") for n, text in enumerate(ODD_TEXTS)]
+    rows += [(20, prose(20, 200_000), "en", "long"), (21, prose(21, 80), "en", None)]
+    rows += [(22, verse, "en", "verse")] * 2 + [(23, verse, "en", "verse")]
+    rows += [(24, prose(seed, 80), "en", "ties") for seed in (24, 25)]
+    rows += [(None, prose(26, 80), None, None), (None, None, None, None)]
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    outputs = ("lang_pred", "score", "n_removed", "fingerprint", "size", "copies", "token_ids")
+    return materialize(with_clashes(docs.withColumns(dict.fromkeys(outputs, F.lit("own")))), "odd")
+
+
+@pytest.fixture(params=["small plans", "large plans"])
+def after_stage(request, spark, odd_documents, tmp_path):
+    """A function that gives the rows which the stage of some name makes of the odd documents."""
+    if request.param == "large plans":
+        request.getfixturevalue("as_if_large")
+    stages = dict(corpus_pipeline.STAGES)
+    return lambda name: stages[name](spark, odd_documents, str(tmp_path)).collect()
+
+
+def lost_ids(before, after):
+    """The ids of the rows that went. No row may have been added or changed in any column."""
+    assert not Counter(after) - Counter(before)
+    return Counter(row.doc_id for row in (Counter(before) - Counter(after)).elements())
+
+
+def test_the_language_stage_drops_odd_rows_without_letters(odd_documents, after_stage):
+    lost = lost_ids(odd_documents.collect(), after_stage("language_id"))
+    assert lost >= Counter([0, 1, 2, 7, None])
+    assert lost[None] == 1 and not lost.keys() & range(20, 25)
+
+
+def test_the_line_stage_takes_repeated_rows_for_one_document(odd_documents, after_stage):
+    assert lost_ids(odd_documents.collect(), after_stage("line_dedup")) == Counter([23])
+
+
+def test_the_near_dedup_stage_keeps_one_row_of_each_odd_group(odd_documents, after_stage):
+    lost = lost_ids(odd_documents.collect(), after_stage("simhash_near_dedup"))
+    assert lost == Counter([1, 2, None, 22, 23])
+
+
+def test_the_mixing_stage_repeats_odd_rows_unchanged(odd_documents, after_stage):
+    given, mixed = Counter(odd_documents.collect()), after_stage("source_mixing")
+    assert_clashes_survive(mixed)
+    # Beside the long text, every other source is small enough to reach its three epochs.
+    assert Counter(mixed) == {row: n if row.doc_id == 20 else 3 * n for row, n in given.items()}
+
+
+def test_the_encoding_stage_restores_every_odd_text(odd_documents, after_stage):
+    encoded = after_stage("sentencepiece_encoding")
+    assert all(row.round_trip for row in encoded)
+    found = Counter((row.doc_id, row.token_ids is None, row.n_tokens > 0) for row in encoded)
+    given = odd_documents.collect()
+    assert found == Counter((row.doc_id, row.text is None, bool(row.text)) for row in given)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "ids")])
