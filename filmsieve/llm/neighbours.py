@@ -7,7 +7,9 @@ between the two orders, and computes exact products for the best of them.
 
 Permutations only see directions. So the index is cut into segments whose vectors have nearly the
 same length, and within a length by a hash of the id, which also deals out any crowd of copies. One
-task searches one segment for one block of queries; neither side is broadcast or collected.
+task searches one segment for one block of queries; neither side is broadcast or collected. Blocks
+are searched in waves, each stored before the next begins, so a shuffle holds a fixed number of
+copies of the index however many queries there are, and a lost executor sets back one wave only.
 """
 
 import math
@@ -17,13 +19,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from filmsieve.llm.batches import map_column, offsets_of
 from filmsieve.llm.columns import constant, count_at_most, let
 from filmsieve.operators.ordered import first_per_group, top_per_group
-from filmsieve.workspace import materialize
+from filmsieve.workspace import GrowingTable, materialize
 
 _LENGTH_RATIO_PER_BAND = 1.15
 _MAX_LOG_SQUARE = 700.0
@@ -32,6 +34,11 @@ _MAX_PIVOT_COSINE = 0.8
 # Permutations cannot order near copies, so all within this share of the top footrule are scored.
 _NEAR_COPY_FOOTRULE = 0.4
 _ROWS_PER_PRODUCT = 1024
+# Beyond this many tiles, a task takes several of them in turn.
+_MAX_TASKS = 100_000
+
+# Takes the rows of a segment and a block of queries, and gives the best finds of each query.
+TileSearch = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 class PermutationIndex(NamedTuple):
@@ -102,6 +109,7 @@ def search(
     rerank_share: float = 0.05,
     skip_own_id: bool = True,
     block_rows: int = 8192,
+    blocks_per_wave: int = 4,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -110,10 +118,13 @@ def search(
     The score is the inner product of the original vectors in double precision, and ties go to the
     smaller id. In each segment the ``rerank_share`` with the least footrule, but at least twelve
     times ``k``, are scored; a share of 1 makes the search exact. Queries are sifted like the rows
-    of ``build_index``, and get fewer than ``k`` rows only if the index has no more.
+    of ``build_index``, and get fewer than ``k`` rows only if the index has no more. ``block_rows``
+    bounds a task's memory and ``blocks_per_wave`` the shuffle; neither changes the result.
     """
     if k < 1 or not 0 < rerank_share <= 1:
         raise ValueError("k is at least 1, and the share to rerank lies above 0 and up to 1")
+    if block_rows < 1 or blocks_per_wave < 1:
+        raise ValueError("a block has at least one query, and a wave at least one block")
     pivots, prefix = index.pivots, index.prefix
 
     def describe(vectors: pa.Array) -> pa.Array:
@@ -124,20 +135,35 @@ def search(
     usable = _usable(queries, id_column, vector_column)
     asked = materialize(usable.withColumn("permutation", permutation), "queries")
     blocks = max(1, math.ceil(asked.count() / block_rows))
-    query_side = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    index_side = index.vectors.unionByName(index.postings, allowMissingColumns=True)
-    tile = ["segment", "block"]
-    found = (
-        index_side.withColumn("block", _each_below(blocks))
-        .groupBy(*tile)
-        .cogroup(query_side.withColumn("segment", _each_below(index.segments)).groupBy(*tile))
-        .applyInArrow(
-            _tile_search(pivots.shape[1], prefix, k, rerank_share, skip_own_id),
-            "query_id long, vec_id long, score double",
-        )
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    search_tile = _tile_search(pivots.shape[1], prefix, k, rerank_share, skip_own_id)
+    results = GrowingTable(queries.sparkSession, "neighbours")
+    for first in range(0, blocks, blocks_per_wave):
+        width = min(blocks_per_wave, blocks - first)
+        wave = asked.withColumn("block", block - first).filter(F.col("block").between(0, width - 1))
+        found = _search_tiles(index, wave, width, search_tile)
+        best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        so_far = results.add(best.select("query_id", "rank", "vec_id", "score"))
+    return so_far
+
+
+def _search_tiles(
+    index: PermutationIndex, wave: DataFrame, blocks: int, search_tile: TileSearch
+) -> DataFrame:
+    """The finds of each ``block`` of the wave in each segment, with one task for each such tile."""
+    tasks = min(index.segments * blocks, _MAX_TASKS)
+    tile = F.col("segment").cast("long") * blocks + F.col("block")
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        placed = rows.withColumns({"tile": tile, "task": (tile % tasks).cast("int")})
+        return placed.repartitionById(tasks, "task").groupBy("task", "tile")
+
+    segments = index.vectors.unionByName(index.postings, allowMissingColumns=True)
+    return (
+        by_tile(segments.withColumn("block", _each_below(blocks)))
+        .cogroup(by_tile(wave.withColumn("segment", _each_below(index.segments))))
+        .applyInArrow(search_tile, "query_id long, vec_id long, score double")
     )
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -220,12 +246,14 @@ def footrules(
     posted = [slots[pivot] for pivot in permutation]
     own_ranks = np.repeat(np.arange(prefix, dtype=np.int16), list(map(len, posted)))
     worse = np.maximum(own_ranks, np.concatenate([ranks[pivot] for pivot in permutation]))
-    return prefix * (prefix + 1) - 2 * np.bincount(np.concatenate(posted), prefix - worse, vectors)
+    closeness = np.zeros(vectors, np.int32)
+    np.add.at(closeness, np.concatenate(posted), (prefix - worse).astype(np.int32))
+    return prefix * (prefix + 1) - 2 * closeness
 
 
 def _tile_search(
     dimensions: int, prefix: int, k: int, rerank_share: float, skip_own_id: bool
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
+) -> TileSearch:
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
     def search_tile(segment: pa.Table, block: pa.Table) -> pa.Table:
@@ -234,7 +262,8 @@ def _tile_search(
         rows = segment.select(["vec_id", "vector"]).drop_null().sort_by("vec_id")
         ids, matrix = rows["vec_id"].to_numpy(), _matrix(rows["vector"], dimensions)
         files = segment.select(["pivot", "slots", "ranks"]).drop_null().sort_by("pivot")
-        slots, ranks = ([row.values.to_numpy() for row in files[n]] for n in ("slots", "ranks"))
+        slots = [row.values.to_numpy().astype(np.intp) for row in files["slots"]]
+        ranks = [row.values.to_numpy() for row in files["ranks"]]
         last = min(len(ids) - 1, max(12 * k, math.ceil(rerank_share * len(ids))))
         asked = block["vec_id"].to_numpy(), _matrix(block["vector"], dimensions)
         finds = []

@@ -60,6 +60,15 @@ def test_odd_vectors_ties_and_repeated_rows(spark, as_if_large):
     assert_rows(found, [*expected, (5, 1, 3, 5.0), (5, 2, 0, 2.0), (5, 3, 4, -2.0)])
 
 
+def test_blocks_and_waves_do_not_change_the_result(spark):
+    vectors = list(np.random.default_rng(3).normal(size=(600, 8)))
+    table = spark.createDataFrame(pa.table({"vec_id": range(600), "embedding": vectors}))
+    index = neighbours.build_index(table, pivots=32, prefix=6)
+    at_once = neighbours.search(index, table, k=3).collect()
+    assert len(at_once) == 3 * 600
+    assert_rows(neighbours.search(index, table, k=3, block_rows=130, blocks_per_wave=2), at_once)
+
+
 def test_footrules_from_inverted_files_equal_the_definition():
     rng = np.random.default_rng(2)
     query, *prefixes = (rng.permutation(12)[:4].tolist() for _ in range(30))
