@@ -11,7 +11,7 @@ from filmsieve.session import set_where_unset
 
 Kernel = Callable[[pa.Array], pa.Array]
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 # A batch is held several times over, in the JVM and in Python, and Spark's default is 64 MB.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}

@@ -5,7 +5,7 @@ such places at once, and the search runs over each distinct stretch between them
 """
 
 from array import array
-from functools import lru_cache
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,10 @@ from filmsieve.llm.columns import spare_name
 from filmsieve.llm.piece_model import UNKNOWN_SURFACE, PieceModel
 from filmsieve.llm.viterbi import Segmenter
 
-_CACHED_STRETCHES = 1 << 18
+_CACHED_STRETCHES = 1 << 17
 _LONGEST_CACHED_STRETCH = 32
+# Kept in Arrow, a stretch and its ids take a fraction of the memory that Python objects would.
+_ENCODED = pa.schema({"stretch": pa.large_string(), "ids": pa.large_binary()})
 
 
 def encode_texts(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
@@ -66,9 +68,8 @@ class Encoder:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._segmenter = Segmenter(model)
-        self._packed = {piece: array("i", [n]).tobytes() for piece, n in model.ids.items()}
-        self._remembered = lru_cache(_CACHED_STRETCHES)(self._search)
+        self._search = _stretch_encoder(model)
+        self._recent = _ENCODED.empty_table()
         # Indexed by two bytes. A byte that continues a character is never cut off.
         self._separable = np.ones((256, 256), bool)
         self._separable[:, 0x80:0xC0] = False
@@ -86,21 +87,32 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
         stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-        packed = [
-            self._remembered(one) if len(one) <= _LONGEST_CACHED_STRETCH else self._search(one)
-            for one in stretches.dictionary.to_pylist()
-        ]
-        offsets, ids = _flat(pa.array(packed, pa.large_binary()).take(stretches.indices))
+        offsets, ids = _flat(self._ids_of(stretches.dictionary).take(stretches.indices))
         id_starts = (offsets[np.searchsorted(cuts, text_starts)] // 4).astype(np.int32)
         return pa.ListArray.from_arrays(id_starts, ids.view(np.int32), mask=texts.is_null())
 
-    def _search(self, stretch: str) -> bytes:
-        """The ids of a stretch, four bytes each."""
-        packed, pieces = self._packed.get, self._segmenter.pieces(stretch)
-        return b"".join([packed(piece) or self._as_bytes(piece) for piece in pieces])
+    def _ids_of(self, stretches: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of distinct stretches. Only those not met recently are searched."""
+        met_again = pc.is_in(self._recent["stretch"], stretches)
+        known, idle = self._recent.filter(met_again), self._recent.filter(pc.invert(met_again))
+        new = stretches.filter(pc.invert(pc.is_in(stretches, known["stretch"])))
+        searched = pa.table([new, list(map(self._search, new.to_pylist()))], schema=_ENCODED)
+        current = pa.concat_tables([known, searched])
+        is_short = pc.less_equal(pc.utf8_length(current["stretch"]), _LONGEST_CACHED_STRETCH)
+        latest_first = pa.concat_tables([current.filter(is_short), idle])
+        self._recent = latest_first.slice(0, _CACHED_STRETCHES).combine_chunks()
+        return current["ids"].take(pc.index_in(stretches, current["stretch"])).combine_chunks()
+
+
+def _stretch_encoder(model: PieceModel) -> Callable[[str], bytes]:
+    """A function that gives the ids of a stretch, four bytes each."""
+    pieces = Segmenter(model).pieces
+    packed = {piece: array("i", [n]).tobytes() for piece, n in model.ids.items()}.get
+
+    def as_bytes(character: str) -> bytes:
+        return array("i", [model.byte_ids[byte] for byte in character.encode()]).tobytes()
 
-    def _as_bytes(self, character: str) -> bytes:
-        return array("i", [self._model.byte_ids[byte] for byte in character.encode()]).tobytes()
+    return lambda stretch: b"".join([packed(piece) or as_bytes(piece) for piece in pieces(stretch)])
 
 
 class Decoder:

@@ -13,14 +13,13 @@ leaves one path to each boundary, and that path is what the merges would give.
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 
 from filmsieve.llm.piece_model import PieceModel
 
 # What SentencePiece charges, beyond its rarest piece, for a character that it does not know.
 _UNKNOWN_PENALTY = 10.0
-_CACHED_TRANSITIONS = 1 << 18
+_CACHED_TRANSITIONS = 1 << 19
 
 # A path is a list: where it ends, its score, its last piece, and the path before that piece.
 _END, _SCORE, _PIECE, _BACK = range(4)
@@ -32,33 +31,35 @@ class Segmenter:
     def __init__(self, model: PieceModel) -> None:
         self._priorities = model.scores
         self._longest = max(map(len, model.scores), default=1)
-        # A node is a list: its children by character, and the piece that it spells with its score.
+        # A node is a list: its children by character, the piece that it spells with its score, and
+        # the verdicts so far on which pieces it may follow.
         self._trie: dict[str, list] = {}
         for piece, score in model.scores.items():
             node = [self._trie]
             for character in piece:
-                node = node[0].setdefault(character, [{}, None, -math.inf])
-            node[1:] = piece, 0.0 if model.is_bpe else score
-        if model.is_bpe:
-            self._may_follow = lru_cache(_CACHED_TRANSITIONS)(self._survives_merging)
-            self._unknown_score = 0.0
-        else:
-            self._may_follow = lambda before, piece: True
-            self._unknown_score = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
+                node = node[0].setdefault(character, [{}, None, -math.inf, None])
+            node[1:] = (piece, 0.0, {}) if model.is_bpe else (piece, score, None)
+        self._verdicts_in_use: list[dict[str, bool]] = []
+        rarest = min(model.scores.values(), default=0.0)
+        self._unknown_score = 0.0 if model.is_bpe else rarest - _UNKNOWN_PENALTY
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield the pieces of a text of any length while reading it."""
-        trie, may_follow, known = self._trie, self._may_follow, self._priorities
+        trie, known = self._trie, self._priorities
         best, open_pieces, next_look = [0, 0.0, "", None], [], self._longest
         for end, character in enumerate(characters, 1):
             open_pieces.append((best, trie))
             latest, top, still_open = best, -math.inf, []
             for path, children in open_pieces:
                 if character in children:
-                    longer, piece, score = children[character]
+                    longer, piece, score, verdicts = children[character]
                     score += path[_SCORE]
-                    if score > top and may_follow(path[_PIECE], piece):
-                        best, top = [end, score, piece, path], score
+                    if score > top:
+                        may_follow = verdicts is None or verdicts.get(path[_PIECE])
+                        if may_follow is None:
+                            may_follow = self._judge(path[_PIECE], piece, verdicts)
+                        if may_follow:
+                            best, top = [end, score, piece, path], score
                     if longer:
                         still_open.append((path, longer))
             if character not in known and latest[_SCORE] + self._unknown_score > top:
@@ -71,17 +72,32 @@ class Segmenter:
                 next_look = meeting[_END] + max(self._longest, 2 * (end - meeting[_END]))
         yield from _commit(best)
 
-    def _survives_merging(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of two pieces, best pair first, gives those two back."""
-        parts, priority = list(before + piece), self._priorities.get
-        while len(parts) > 1:
-            offers = [priority(left + right, -math.inf) for left, right in pairwise(parts)]
-            top = max(offers)
-            if top == -math.inf:
-                break
-            at = offers.index(top)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([before, piece] if before else [piece])
+    def _judge(self, before: str, piece: str, verdicts: dict[str, bool]) -> bool:
+        """Add a transition to the piece's ``verdicts``; if there are too many, forget them all."""
+        if len(self._verdicts_in_use) >= _CACHED_TRANSITIONS:
+            while self._verdicts_in_use:
+                self._verdicts_in_use.pop().clear()
+        self._verdicts_in_use.append(verdicts)
+        return verdicts.setdefault(before, _survives_merging(self._priorities, before, piece))
+
+
+def _survives_merging(priorities: dict[str, float], before: str, piece: str) -> bool:
+    """Whether merging the characters of two pieces, best pair first, gives those two back."""
+    parts, priority, never = list(before + piece), priorities.get, -math.inf
+    offers = [priority(left + right, never) for left, right in pairwise(parts)]
+    seam = len(before) - 1
+    while offers and (top := max(offers)) != never:
+        at = offers.index(top)
+        if at == seam:
+            return False
+        seam -= at < seam
+        parts[at] += parts.pop(at + 1)
+        del offers[at]
+        if at:
+            offers[at - 1] = priority(parts[at - 1] + parts[at], never)
+        if at < len(offers):
+            offers[at] = priority(parts[at] + parts[at + 1], never)
+    return parts == ([before, piece] if before else [piece])
 
 
 def _convergence(paths: list[list]) -> list:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from filmsieve.llm import pieces, queries
+from filmsieve.llm import pieces, queries, viterbi
 from filmsieve.llm.piece_model import read_piece_model
 from filmsieve.llm.viterbi import Segmenter
 from tests.compare import assert_rows
@@ -58,6 +58,15 @@ def test_any_text_has_the_ids_of_sentencepiece_and_decodes(model, library):
     check()
 
 
+def test_overflowing_caches_do_not_change_the_ids(model, library, monkeypatch):
+    monkeypatch.setattr(pieces, "_CACHED_STRETCHES", 40)
+    monkeypatch.setattr(viterbi, "_CACHED_TRANSITIONS", 7)
+    encoder = pieces.Encoder(model)
+    for seed in (1, 2, 1, 1, 3, 2):
+        texts = [prose(seed, 30), "", f"{'long' * 20} {prose(seed + 1, 5)}"]
+        assert encoder(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_gets_the_path_with_the_best_score(model_file, tmp_path):
     unigram_file = tmp_path / "unigram.model"
     # SentencePiece adds in single precision, which the scores of the runs of spaces would swamp.
