@@ -1,5 +1,7 @@
 """Running NumPy and Arrow code over a column in slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -41,10 +43,19 @@ def map_column(values: Column, make_kernel: Callable[[], Kernel], result_type: s
         for batch in batches:
             kernel = kernel or make_kernel()
             yield from map(kernel, slices(batch))
+        kernel = batch = None
+        _return_freed_memory()
 
     return in_slices(values)
 
 
+def _return_freed_memory() -> None:
+    """Spark keeps idle Python workers, whose allocators would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
