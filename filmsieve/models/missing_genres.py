@@ -1,19 +1,21 @@
 """A genre proposed from the plot summary alone, for films that list none.
 
 The model is naive Bayes, kept as a table of the (term, genre) pairs that occur, so it has room for
-any number of both.
+any number of both. Films are judged in blocks, so that no row per film and genre is ever made.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmsieve.functions.lists import distinct_genres
 from filmsieve.functions.text import terms
+from filmsieve.models.blocks import BlockRunner, term_blocks
 from filmsieve.models.holdout import Outcome, evaluated, is_training, subset
 from filmsieve.operators.entries import unnest
 from filmsieve.operators.skew import measured_join
 from filmsieve.reports.genres import top_genres
-from filmsieve.session import spread
 from filmsieve.workspace import materialize
 
 # A term is treated as if this many more films had it, with genres in their usual proportions. That
@@ -50,9 +52,11 @@ def infer_missing_genres(movies: DataFrame) -> Outcome:
         )
 
     predicted = F.coalesce("genre", most_common).alias("predicted_genre")
-    judged = films.join(_likeliest_genres(films), "movie_id", "left")
-    predictions = judged.select("movie_id", "subset", predicted, "genres_array")
-    return evaluated("genre model", predictions, hit_rates, "genres_array")
+    model = _hints_by_term(films)
+    with term_blocks(films, "movie_id") as in_blocks:
+        judged = _with_likeliest_genre(films, model, in_blocks)
+        predictions = judged.select("movie_id", "subset", predicted, "genres_array")
+        return evaluated("genre model", predictions, hit_rates, "genres_array")
 
 
 def _hit_rate(guess: Column) -> Column:
@@ -63,8 +67,8 @@ def _in_units(log_odds: Column) -> Column:
     return (log_odds * _UNITS_PER_NAT).cast("long")
 
 
-def _likeliest_genres(films: DataFrame) -> DataFrame:
-    """The ``genre`` with the highest posterior, for each film that has a known term."""
+def _hints_by_term(films: DataFrame) -> DataFrame:
+    """Each ``term``'s ``hints``: the genres it was seen with, their prior and its evidence."""
     taught = unnest(films.filter(is_training()), "genres_array", "genre")
     sizes = materialize(taught.groupBy("genre").agg(F.count("*").alias("films")), "genres")
     share = F.col("films") / (sizes.agg(F.sum("films")).first()[0] or 1)
@@ -72,18 +76,35 @@ def _likeliest_genres(films: DataFrame) -> DataFrame:
     # A genre that never met the term has evidence 0, so it needs no entry.
     evidence = _in_units(F.log1p(F.col("count") / (_PRIOR_FILMS * share))).alias("evidence")
     hint = F.struct("genre", _in_units(F.log(share)).alias("prior"), evidence)
-    model = materialize(
+    return materialize(
         measured_join(counts, sizes, ["genre"], spread_by="term")
         .groupBy("term")
         .agg(F.collect_list(hint).alias("hints")),
         "genre-model",
     )
-    asked = unnest(spread(films.select("movie_id", "terms")), "terms", "term").drop("terms")
-    return (
-        measured_join(asked, model, ["term"], spread_by="movie_id")
-        .select("movie_id", F.inline("hints"))
-        .groupBy("movie_id", "genre")
-        .agg((F.max("prior") + F.sum("evidence")).alias("posterior"))
-        .groupBy("movie_id")
-        .agg(F.max(F.struct("posterior", "genre"))["genre"].alias("genre"))
-    )
+
+
+def _with_likeliest_genre(films: DataFrame, model: DataFrame, in_blocks: BlockRunner) -> DataFrame:
+    """Replace ``terms`` by the ``genre`` with the highest posterior, of those they hint at."""
+
+    def judge(block: pa.Table, known: pa.Table, rows: np.ndarray, starts: np.ndarray) -> pa.Table:
+        hints = known["hints"].combine_chunks()
+        genres = (
+            pa.Table.from_struct_array(hints.flatten())
+            .append_column("row", hints.value_parent_indices())
+            .group_by(["genre", "prior"], use_threads=False)
+            .aggregate([("row", "list"), ("evidence", "list")])
+            .sort_by("genre")
+        )
+        highest, best = np.full(len(block), np.iinfo(np.int64).min), np.full(len(block), -1)
+        for number, prior in enumerate(genres["prior"].to_numpy()):
+            evidence = np.zeros(len(known) + 1, np.int64)
+            hinting = genres["row_list"][number].values.to_numpy()
+            evidence[hinting] = genres["evidence_list"][number].values.to_numpy()
+            posterior = prior + np.add.reduceat(evidence[rows], starts)
+            wins = (posterior > prior) & (posterior >= highest)
+            highest[wins], best[wins] = posterior[wins], number
+        genre = genres["genre"].take(pa.array(best, mask=best < 0))
+        return block.drop_columns(["block", "terms"]).append_column("genre", genre)
+
+    return in_blocks(model, judge, films.drop("terms").schema.toDDL() + ", genre string")

@@ -1,8 +1,10 @@
-"""Running parts of the tests under other settings, or side by side."""
+"""Running parts of the tests under other settings, side by side, or measured."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import SparkSession
@@ -44,3 +46,29 @@ def side_by_side(tasks: Mapping[str, Callable]) -> dict[str, Future]:
     """Finish all tasks, a few at a time, since a query over small tables leaves most cores idle."""
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(task) for name, task in tasks.items()}
+
+
+def rows_moved(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
+    """The rows that ``work`` shuffles or stores, read from an event log kept in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty(60_000)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        + task["Output Metrics"]["Records Written"]
+        for event in events
+        if (task := event.get("Task Metrics"))
+    )
