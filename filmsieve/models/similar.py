@@ -5,22 +5,35 @@ that share a tag would be quadratic. Instead, all of a film's tags are put into
 are the same for every film, and each beginning or ending names a subset. The more alike two
 films are, the likelier they name the same large subset. Of a subset's holders, those with the
 fewest tags are guaranteed the highest similarity, so every subset lists its smallest few, and every
-film scores the lists of its own subsets exactly. The work per film is linear in its tags.
+film scores the lists of its own subsets exactly. The subsets of a film are linear in its tags.
+
+Subsets and pairs far outnumber the films, so both are made only within blocks of bounded size. All
+holders of a rare tag meet in one block, which settles the subsets that the tag is rarest in. For
+subsets of common tags alone, the blocks exchange their shortlists.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmsieve.functions.lists import distinct_countries, distinct_directors, distinct_genres
+from filmsieve.models.blocks import block_count
+from filmsieve.models.shortlists import Holdings, closest, named_subsets, shortlisted
+from filmsieve.operators import skew
 from filmsieve.operators.entries import unnest
 from filmsieve.operators.ordered import top_per_group
 from filmsieve.operators.skew import measured_join
 from filmsieve.schema import UNKNOWN
-from filmsieve.session import shuffle_partitions, spread
-from filmsieve.workspace import materialize
+from filmsieve.session import single_row
+from filmsieve.workspace import RollingState, materialize
 
 INPUT_COLUMNS = ("movie_id", "decade", "genres_array", "countries", "directors")
 
+SUBSETS_PER_BLOCK = 1_500_000
+
+_PAIRS = "profile long, partner long, similarity double"
+
 
 def similar_films(valid: DataFrame, k: int = 5, orders: int = 32) -> DataFrame:
     """Up to ``k`` other films per film, in order of ``similarity``, which is always exact.
@@ -37,8 +50,10 @@ def similar_films(valid: DataFrame, k: int = 5, orders: int = 32) -> DataFrame:
         .withColumn("profile", F.monotonically_increasing_id()),
         "profiles",
     )
-    candidates = _candidates(materialize(_subsets(profiles, orders), "subsets"), k + 1)
-    nearest = materialize(_nearest_films(profiles, candidates, k + 1), "nearest")
+    pairs = RollingState("closest").advance_by(
+        valid.sparkSession, lambda: _closest_profiles(_shared_tags(profiles), k, orders)
+    )
+    nearest = materialize(_nearest_films(profiles, pairs, k + 1), "nearest")
     others = F.filter("nearest", lambda film: film["similar_movie_id"] != F.col("movie_id"))
     return (
         measured_join(films, nearest, ["tags"], spread_by="movie_id")
@@ -47,7 +62,7 @@ def similar_films(valid: DataFrame, k: int = 5, orders: int = 32) -> DataFrame:
             "movie_id",
             (F.col("position") + 1).alias("place"),
             "film.similar_movie_id",
-            "film.similarity",
+            (-F.col("film.negated")).alias("similarity"),
         )
     )
 
@@ -68,74 +83,115 @@ def _tag_hashes() -> Column:
     )
 
 
-def _subsets(profiles: DataFrame, orders: int) -> DataFrame:
-    """One row per ``profile``, with its ``size``, and hash of a ``subset`` that it names."""
+def _shared_tags(profiles: DataFrame) -> DataFrame:
+    """Each ``profile``'s ``size``, its shared ``tags`` from the rarest on, and their ``counts``."""
     tagged = unnest(profiles, "tags", "tag").select("profile", F.size("tags").alias("size"), "tag")
     # A tag that only one profile has can be in no shared subset.
     shared = materialize(tagged.groupBy("tag").count().filter(F.col("count") > 1), "shared-tags")
-    sharing = materialize(
+    return materialize(
         measured_join(tagged, shared, ["tag"], spread_by="profile")
         .groupBy("profile", "size")
-        .agg(F.collect_list(F.struct("count", "tag")).alias("tags")),
+        .agg(F.sort_array(F.collect_list(F.struct("count", "tag"))).alias("shared"))
+        .select("profile", "size", "shared.tag", "shared.count")
+        .toDF("profile", "size", "tags", "counts"),
         "sharing",
     )
 
-    def arranged(order: Column) -> Column:
-        """Rarest first, commonest first, and then pseudo-random."""
 
-        def ranked(entry: Column) -> Column:
-            by_count = F.when(order == 0, entry["count"]).when(order == 1, -entry["count"])
-            rank = by_count.otherwise(F.xxhash64(order, entry["tag"]))
-            return F.struct(rank.alias("rank"), entry["tag"].alias("tag"))
+def _closest_profiles(sharing: DataFrame, k: int, orders: int) -> DataFrame:
+    """Each ``profile``'s ``k`` best others, as ``partner`` with its ``similarity``."""
+    spark, width = sharing.sparkSession, F.size("tags")
+    subsets = sharing.agg(F.sum(F.least(F.pow(2.0, width), 2 * orders * width))).first()[0]
+    blocks = block_count(spark, int(subsets or 0), SUBSETS_PER_BLOCK)
+    seeds = list(single_row(spark, *[F.xxhash64(F.lit(order)) for order in range(orders)]).first())
+    rare = _by_rare_tags(sharing, blocks, seeds, k)
+    common = _by_common_tags(sharing, blocks, seeds, k)
+    found = rare.unionByName(common).repartition("profile").distinct()
+    return top_per_group(found, ["profile"], [F.desc("similarity"), "partner"], k).drop("place")
 
-        return F.sort_array(F.transform("tags", ranked))["tag"]
 
-    def extend(beginnings: Column, tag: Column) -> Column:
-        return F.concat(F.array(beginnings[0].bitwiseXOR(tag)), beginnings)
+def _is_rare(count: Column) -> Column:
+    return count <= skew.ROWS_PER_SALT
 
-    def with_endings(beginnings: Column) -> Column:
-        endings = F.transform(beginnings, lambda one: one.bitwiseXOR(beginnings[0]))
-        return F.concat(beginnings, endings)
 
-    def named(order: Column) -> Column:
-        return F.aggregate(arranged(order), F.array(F.lit(0).cast("long")), extend, with_endings)
+def _by_rare_tags(sharing: DataFrame, blocks: int, seeds: list[int], k: int) -> DataFrame:
+    """The best pairs that subsets with a rare tag lead to, up to ``k`` per profile and block."""
 
-    every = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(orders - 1)), named))
-    subset = F.explode(F.array_remove(F.array_distinct(every), 0)).alias("subset")
-    return spread(sharing).select("profile", "size", subset)
+    def search(block: pa.Table) -> pa.Table:
+        named = named_subsets(block, seeds)
+        return closest(block, named, block, shortlisted(block, named, k + 1), k)
 
+    def home(tag: Column, count: Column) -> Column:
+        return F.when(_is_rare(count), F.pmod(tag, F.lit(blocks)).cast("int"))
 
-def _candidates(subsets: DataFrame, count: int) -> DataFrame:
-    """Each ``profile``'s ``partners``: the ``count`` smallest holders of its subsets."""
-    shortlists = materialize(
-        top_per_group(subsets, ["subset"], ["size", F.xxhash64("subset", "profile")], count)
-        .groupBy("subset")
-        .agg(F.collect_list("profile").alias("holders"))
-        .filter(F.size("holders") > 1),
-        "shortlists",
+    homes = F.zip_with("tags", "counts", home)
+    return (
+        unnest(sharing, F.array_distinct(homes), "block")
+        .repartitionById(blocks, "block")
+        .withColumn("anchors", F.transform(homes, lambda block: block.eqNullSafe(F.col("block"))))
+        .groupBy("block")
+        .applyInArrow(search, _PAIRS)
+    )
+
+
+def _by_common_tags(sharing: DataFrame, blocks: int, seeds: list[int], k: int) -> DataFrame:
+    """The best pairs that subsets without a rare tag lead to, up to ``k`` per profile."""
+
+    def nominate(block: pa.Table) -> pa.Table:
+        listed = shortlisted(block, named_subsets(block, seeds), k + 1)
+        holders = block.select(["block", "profile", "size", "tags"]).take(listed.rows)
+        nominees = holders.append_column("subset", pa.array(listed.subsets))
+        return pa.Table.from_batches(nominees.to_batches(10_000), nominees.schema)
+
+    def search(block: pa.Table, shortlists: pa.Table) -> pa.Table:
+        ordered = shortlists.sort_by("subset")
+        lists = ordered["holders"].combine_chunks()
+        holders = pa.Table.from_struct_array(lists.flatten())
+        _, distinct, rows = np.unique(holders["profile"], return_index=True, return_inverse=True)
+        listed = Holdings(rows, np.repeat(ordered["subset"].to_numpy(), lists.value_lengths()))
+        return closest(block, named_subsets(block, seeds), holders.take(distinct), listed, k)
+
+    # Profiles with like common tags name like subsets, so as neighbours they ask for fewer lists.
+    common = F.filter("tags", lambda _, place: ~_is_rare(F.col("counts")[place]))
+    ranged = sharing.filter(F.size(common) > 0).repartitionByRange(blocks, common, "profile")
+    by_block = (
+        materialize(ranged.withColumn("block", F.spark_partition_id()), "profile-blocks")
+        .repartitionById(blocks, "block")
+        .withColumn("anchors", F.transform("counts", lambda count: ~_is_rare(count)))
+        .groupBy("block")
     )
-    listed = measured_join(subsets, shortlists, ["subset"], spread_by="profile")
-    partners = F.array_distinct(F.flatten(F.collect_list("holders"))).alias("partners")
-    return materialize(listed.groupBy("profile").agg(partners), "candidates")
-
-
-def _nearest_films(profiles: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """For each profile's ``tags``, the ``nearest`` films and exact similarities, best first."""
-    itself = F.array("profile")
-    partner = F.explode(F.coalesce(F.array_union("partners", itself), itself)).alias("partner")
-    # A profile grows into dozens of pairs, so its own size says little about the tasks it needs.
-    dealt = profiles.repartition(shuffle_partitions(profiles.sparkSession), "profile")
-    pairs = dealt.join(candidates, "profile", "left").select("profile", "tags", partner)
-    theirs = profiles.toDF("partner_tags", "members", "partner")
-    common = F.size(F.array_intersect("tags", "partner_tags"))
-    scored = measured_join(pairs, theirs, ["partner"], spread_by="profile").withColumn(
-        "similarity", common / (F.size("tags") + F.size("partner_tags") - common)
+    lot = F.xxhash64("subset", "profile").alias("lot")
+    leading = F.slice(F.sort_array(F.collect_list(F.struct("size", lot, "holder"))), 1, k + 1)
+    sent = (
+        by_block.applyInArrow(
+            nominate, "block int, profile long, size int, tags array<long>, subset long"
+        )
+        .repartition(blocks, "subset")
+        .withColumn("holder", F.struct("profile", "size", "tags"))
+        .groupBy("subset")
+        .agg(leading["holder"].alias("holders"), F.collect_set("block").alias("blocks"))
+        .filter(F.size("holders") > 1)
+        .select(F.explode("blocks").alias("block"), "subset", "holders")
+        .repartitionById(blocks, "block")
     )
-    closest = top_per_group(scored, ["profile"], [F.desc("similarity"), "partner"], count)
-    their_films = unnest(closest, "members", "similar_movie_id")
+    return by_block.cogroup(sent.groupBy("block")).applyInArrow(search, _PAIRS)
+
+
+def _nearest_films(profiles: DataFrame, pairs: DataFrame, count: int) -> DataFrame:
+    """For each profile's ``tags``, the ``nearest`` films with negated similarities, best first."""
+
+    def ranked(member: Column) -> Column:
+        return F.struct((-F.col("similarity")).alias("negated"), member.alias("similar_movie_id"))
+
+    theirs = profiles.select(F.col("profile").alias("partner"), "members")
+    others = measured_join(pairs, theirs, ["partner"], spread_by="profile").drop("partner")
+    every = F.flatten(F.collect_list(F.transform("members", ranked)))
     return (
-        top_per_group(their_films, ["profile"], [F.desc("similarity"), "similar_movie_id"], count)
-        .groupBy("profile", "tags")
-        .agg(F.collect_list(F.struct("place", "similar_movie_id", "similarity")).alias("nearest"))
-        .select("tags", F.sort_array("nearest").alias("nearest"))
+        profiles.withColumn("similarity", F.lit(1.0))
+        .unionByName(others, allowMissingColumns=True)
+        .groupBy("profile")
+        .agg(
+            F.first("tags", ignorenulls=True).alias("tags"),
+            F.slice(F.sort_array(every), 1, count).alias("nearest"),
+        )
     )

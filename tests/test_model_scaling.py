@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 
 from filmsieve.models.missing_genres import infer_missing_genres
+from filmsieve.models.similar import similar_films
 from filmsieve.operators import skew
 from tests.builders import cleaned, record
 from tests.compare import assert_rows
@@ -47,3 +48,32 @@ def test_genres_in_many_blocks_with_ties_and_unknown_terms(spark, monkeypatch, b
     movies = cleaned(spark, [record(film[0], genres=film[1], summary=film[2]) for film in films])
     predictions = infer_missing_genres(movies).predictions.drop("subset")
     assert_rows(predictions, [(film[0], film[3]) for film in films])
+
+
+def tagged_films(spark, films):
+    rng = random.Random(2)
+    records = [
+        record(
+            number,
+            genres="/".join(rng.sample("abcdefgh", 4)),
+            countries=",".join(rng.sample("ABCDE", 2)),
+            directors="/".join(rng.sample(WORDS, 2)),
+        )
+        for number in range(films)
+    ]
+    return cleaned(spark, records)
+
+
+def test_similar_films_are_found_without_a_row_per_subset_or_candidate(spark, tmp_path):
+    movies = tagged_films(spark, 300)
+    assert 300 < rows_moved(spark, tmp_path, lambda: similar_films(movies).collect()) < 300 * 40
+
+
+@pytest.mark.parametrize("rare_up_to", [0, 30])
+def test_similar_films_do_not_depend_on_the_blocks(spark, monkeypatch, rare_up_to):
+    movies = tagged_films(spark, 200)
+    in_one_block = similar_films(movies).collect()
+    monkeypatch.setattr("filmsieve.models.similar.SUBSETS_PER_BLOCK", 25_000)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rare_up_to)
+    assert len(in_one_block) == 200 * 5
+    assert_rows(similar_films(movies), in_one_block)
