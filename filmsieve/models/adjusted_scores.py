@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmsieve.models.ridge import fit_effects
+from filmsieve.models.ridge import fit_owner_effects
 from filmsieve.reports.directors import director_credits
 from filmsieve.workspace import materialize
 
-_DIRECTOR, _YEAR, _GENRE = "dyg"
+_YEAR, _GENRE = "yg"
 
 
 def director_adjusted_scores(
@@ -20,17 +20,17 @@ def director_adjusted_scores(
     adjusted score is provably within ``max_error`` points of the exact one.
     """
     features = F.array(
-        _feature(_DIRECTOR, F.col("director")),
         _feature(_YEAR, F.col("year").cast("string")),
         _feature(_GENRE, F.get("genres_array", 0)),
     )
-    credits = director_credits(valid).select(features.alias("features"), "rating_score")
+    credits = director_credits(valid).select(
+        F.col("director").alias("owner"), features.alias("features"), "rating_score"
+    )
     stored = materialize(credits, "credits")
     mean = stored.agg(F.avg("rating_score")).first()[0] or 0.0
     centred = stored.withColumn("target", F.col("rating_score") - mean)
-    effects = fit_effects(centred, penalty, max_error)
-    return effects.filter(F.col("feature").startswith(_DIRECTOR)).select(
-        F.substr("feature", F.lit(2)).alias("director"),
+    return fit_owner_effects(centred, penalty, max_error).select(
+        F.col("owner").alias("director"),
         F.col("rows").alias("movie_count"),
         (mean + F.col("effect")).alias("adjusted_score"),
     )

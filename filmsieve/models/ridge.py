@@ -5,13 +5,15 @@ pass per step (Chronopoulos and Gear, "s-step iterative methods for symmetric li
 1989). Only three sums per step leave the executors.
 """
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from filmsieve.operators.skew import repeated_join
+from filmsieve.operators.skew import measured_join, repeated_join
 from filmsieve.workspace import RollingState, materialize
 
-_STATE = ("rows", "effect", "residual", "direction", "response")
+_VECTORS = ("effect", "residual", "direction", "response")
+_OWNER_VECTORS = tuple(f"owner_{name}" for name in _VECTORS)
+_STATE = ("rows", *_VECTORS, *_OWNER_VECTORS)
 
 
 def fit_effects(
@@ -24,8 +26,46 @@ def fit_effects(
     squares. Solving stops once no effect can be off by more than ``max_error``, or the residual has
     shrunk by the factor ``reduction``.
     """
-    if penalty <= 0 or reduction <= 0:
-        raise ValueError("the penalty and the reduction must lie above 0")
+    solved = _solve(_cell_entries(observations), penalty, max_error, reduction)
+    return solved.select("feature", "rows", "effect")
+
+
+def fit_owner_effects(
+    observations: DataFrame, penalty: float, max_error: float = 0.0, reduction: float = 1e-13
+) -> DataFrame:
+    """Each ``owner``'s ``rows`` and ``effect``, as if it were a feature in ``fit_effects``.
+
+    Every observation has one ``owner``, and its ``features`` are non-empty strings. Owners may be
+    nearly as many as the observations, yet no step stores or shuffles a row per owner: whatever the
+    solver holds for one is a weighted sum of its total target and its count of each feature, with
+    weights that are the same for all owners, so only the weights are kept.
+    """
+    # The total target is listed like the count of a feature without a name.
+    feature = F.explode(F.array_append("features", "")).alias("feature")
+    value = F.sum(F.when(F.col("feature") == "", F.col("target")).otherwise(1.0)).alias("value")
+    owners = materialize(
+        observations.select("owner", "target", feature)
+        .groupBy("owner", "feature")
+        .agg(value, F.count("*").alias("rows"))
+        .groupBy("owner")
+        .agg(F.max("rows").alias("rows"), F.collect_list(F.struct("feature", "value")).alias("has"))
+        .withColumn("cell", -1 - F.monotonically_increasing_id()),
+        "owners",
+    )
+    weight = (1 / (F.col("rows") + penalty)).alias("owner_weight")
+    owned = owners.select("cell", weight, F.inline("has"))
+    entries = _cell_entries(observations).unionByName(owned, allowMissingColumns=True)
+    solved = _solve(entries, penalty, max_error, reduction).select("feature", "owner_effect")
+    parts = owners.select("owner", "rows", F.inline("has"))
+    return (
+        measured_join(parts, solved, ["feature"], spread_by="owner")
+        .groupBy("owner", "rows")
+        .agg(F.sum(weight * F.col("value") * F.col("owner_effect")).alias("effect"))
+    )
+
+
+def _cell_entries(observations: DataFrame) -> DataFrame:
+    """One row per ``feature`` of each ``cell``: the observations that have the same features."""
     cells = observations.groupBy(F.sort_array("features").alias("features")).agg(
         F.count("*").alias("weight"), F.sum("target").alias("total")
     )
@@ -33,22 +73,46 @@ def fit_effects(
     entries = materialize(
         numbered.select("cell", "weight", "total", F.explode("features").alias("feature")), "cells"
     )
+    return entries.withColumns({"value": F.lit(1.0), "owner_weight": F.lit(None).cast("double")})
+
+
+def _solve(entries: DataFrame, penalty: float, max_error: float, reduction: float) -> DataFrame:
+    """The final state per ``feature``. An owner's cell has ``owner_weight`` and no ``weight``."""
+    if penalty <= 0 or reduction <= 0:
+        raise ValueError("the penalty and the reduction must lie above 0")
     checkpoints = RollingState("effects")
-    sums = F.sum("weight").alias("rows"), F.sum("total").alias("residual")
-    zeros = dict.fromkeys(("effect", "direction", "response"), F.lit(0.0))
-    state = checkpoints.advance(entries.groupBy("feature").agg(*sums).withColumns(zeros))
+    is_total = F.col("rows") == 0
+    sums = F.zeroifnull(F.sum("weight")).alias("rows"), F.sum("total").alias("residual")
+    start = dict.fromkeys(_VECTORS + _OWNER_VECTORS, F.lit(0.0)) | {
+        "residual": F.when(is_total, 0.0).otherwise(F.col("residual")),
+        "owner_residual": is_total.cast("double"),
+    }
+    state = checkpoints.advance(entries.groupBy("feature").agg(*sums).withColumns(start))
 
-    residual = F.col("residual")
+    residual, owner_residual = F.col("residual"), F.col("owner_residual")
     guess = residual / (F.col("rows") + penalty)
-    from_cell = F.col("weight") * F.sum("guess").over(Window.partitionBy("cell"))
-    product = F.col("from_cells") + penalty * guess
-    gathered = [F.sum(name).alias(name) for name in (*_STATE, "from_cells")]
-    inner = {"energy": residual * guess, "curvature": product * guess, "squares": residual**2}
+    guesses = "feature", guess.alias("guess"), "owner_residual"
+    is_owner = F.isnotnull("owner_weight")
+    part = F.col("value") * F.when(is_owner, owner_residual).otherwise(F.col("guess"))
+    load = F.col("value") * F.sum(part).over(Window.partitionBy("cell"))
+    pushes = {
+        "from_cells": F.col("weight") * F.col("load"),
+        "from_owners": F.col("owner_weight") * F.col("load"),
+        "unweighted": F.when(is_owner, F.col("load")),
+    }
+    from_owners, owner_product = F.zeroifnull("from_owners"), owner_residual + guess
+    product = F.when(is_total, 0.0).otherwise(F.col("from_cells") + from_owners + penalty * guess)
+    gathered = [F.sum(name).alias(name) for name in (*_STATE, *pushes)]
+    inner = {
+        "energy": residual * guess + owner_residual * from_owners,
+        "curvature": product * guess + owner_product * from_owners,
+        "squares": residual**2 + owner_residual * F.zeroifnull("unweighted"),
+    }
     first_energy = last_energy = step = None
-    with repeated_join(entries.drop("total"), state, "feature", "cell") as attach:
+    with repeated_join(entries.drop("total"), state.select(*guesses), "feature", "cell") as attach:
         while True:
-            attached = attach(state.select("feature", guess.alias("guess")))
-            pushed = attached.select("feature", from_cell.alias("from_cells"))
+            loaded = attach(state.select(*guesses)).withColumn("load", load)
+            pushed = loaded.withColumns(pushes).select("feature", *pushes)
             state = state.select("feature", *_STATE).unionByName(pushed, allowMissingColumns=True)
             watch, totals = Observation(), [F.sum(term).alias(name) for name, term in inner.items()]
             per_feature = state.groupBy("feature").agg(*gathered)
@@ -56,16 +120,20 @@ def fit_effects(
             energy, curvature, squares = (watch.get[name] or 0.0 for name in inner)
             first_energy = first_energy or energy
             # No eigenvalue of the equations is below the penalty, which bounds the error.
-            if squares**0.5 <= penalty * max_error or energy <= reduction**2 * first_energy:
-                return state.select("feature", "rows", "effect")
+            if squares <= (penalty * max_error) ** 2 or energy <= reduction**2 * first_energy:
+                return state
             memory = energy / last_energy if last_energy else 0.0
             step = energy / (curvature - (memory * energy / step if step else 0.0))
-            direction = guess + memory * F.col("direction")
-            response = product + memory * F.col("response")
-            advanced = {
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * response,
-                "direction": direction,
-                "response": response,
-            }
+            advanced = _advanced(_VECTORS, guess, product, memory, step)
+            advanced |= _advanced(_OWNER_VECTORS, owner_residual, owner_product, memory, step)
             state, last_energy = state.withColumns(advanced), energy
+
+
+def _advanced(
+    vectors: tuple[str, ...], guess: Column, product: Column, memory: float, step: float
+) -> dict[str, Column]:
+    """The columns ``vectors`` after one step."""
+    effect, residual, direction, response = map(F.col, vectors)
+    direction, response = guess + memory * direction, product + memory * response
+    moved = effect + step * direction, residual - step * response, direction, response
+    return dict(zip(vectors, moved, strict=True))

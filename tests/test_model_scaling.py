@@ -8,9 +8,11 @@ from itertools import product
 
 import pytest
 
+from filmsieve.models.adjusted_scores import director_adjusted_scores
 from filmsieve.models.missing_genres import infer_missing_genres
 from filmsieve.models.similar import similar_films
 from filmsieve.operators import skew
+from tests import brute_force
 from tests.builders import cleaned, record
 from tests.compare import assert_rows
 from tests.sessions import rows_moved
@@ -77,3 +79,26 @@ def test_similar_films_do_not_depend_on_the_blocks(spark, monkeypatch, rare_up_t
     monkeypatch.setattr(skew, "ROWS_PER_SALT", rare_up_to)
     assert len(in_one_block) == 200 * 5
     assert_rows(similar_films(movies), in_one_block)
+
+
+def test_no_solver_step_moves_a_row_per_director(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    rng = random.Random(3)
+    records = [
+        record(
+            number,
+            directors=f"d{rng.randrange(1000)}" if number % 10 else "studio",
+            genres=rng.choice("abcd"),
+            year=rng.randint(2000, 2005),
+            rating_score=rng.randint(1, 10),
+        )
+        for number in range(2000)
+    ]
+    valid, found = cleaned(spark, records), []
+    moved = rows_moved(
+        spark, tmp_path, lambda: found.extend(director_adjusted_scores(valid).collect())
+    )
+    scores = {row.director: row.adjusted_score for row in found}
+    assert scores == pytest.approx(brute_force.adjusted_scores(valid.collect()), rel=1e-5)
+    assert sum(row.movie_count for row in found) == 2000
+    assert 2000 < moved < 2000 * 15
