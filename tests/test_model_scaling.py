@@ -6,14 +6,17 @@ Every film, name and word here is made up.
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 
 from filmsieve.models.adjusted_scores import director_adjusted_scores
 from filmsieve.models.missing_genres import infer_missing_genres
 from filmsieve.models.similar import similar_films
+from filmsieve.models.term_space import text_vectors
+from filmsieve.models.topics import summary_topics
 from filmsieve.operators import skew
 from tests import brute_force
-from tests.builders import cleaned, record
+from tests.builders import cleaned, frame, record
 from tests.compare import assert_rows
 from tests.sessions import rows_moved
 
@@ -102,3 +105,27 @@ def test_no_solver_step_moves_a_row_per_director(spark, tmp_path, monkeypatch):
     assert scores == pytest.approx(brute_force.adjusted_scores(valid.collect()), rel=1e-5)
     assert sum(row.movie_count for row in found) == 2000
     assert 2000 < moved < 2000 * 15
+
+
+def test_topics_are_found_without_a_row_per_text_and_term(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 50_000)
+    movies = wordy_films(spark, 600, 40)
+    moved = rows_moved(spark, tmp_path, lambda: summary_topics(movies, topics=2).collect())
+    assert 600 < moved < 600 * 20
+
+
+def test_text_vectors_do_not_depend_on_the_blocks(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [(number, number % 3 - 1, rng.sample(WORDS, rng.randint(1, 9))) for number in range(200)]
+    rows += [(200, 0, []), (201, 5, ["unshared"])]
+    texts = frame(spark, rows, "text long, stratum long, terms array<string>")
+
+    def inner_products():
+        numbers, vectors = zip(*sorted(text_vectors(texts, 3).collect()), strict=True)
+        assert numbers == tuple(range(200))
+        return np.inner(vectors, vectors)
+
+    in_one_block = inner_products()
+    monkeypatch.setattr("filmsieve.models.blocks.TERMS_PER_BLOCK", 500)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert np.abs(inner_products() - in_one_block).max() < 1e-9 * in_one_block.max()
