director_profiles: aggregate once per director

Symptom: director_profiles shuffled 90 MB for a catalogue of 56 MB (600,000 records).
Evidence: after the 35 MB of cleaning, a full set of totals moved per director and genre (590,135 rows, 34 MB) and again per director (303,396 rows, 20 MB), only to find the main genre.
Fix: group by director alone and take the main genre with Spark's deterministic mode, in a sort aggregate; each task still reduces a director to one row before the shuffle, so a busy studio does not pile up in one task.
Effect: at 1 GB of input CPU 344 -> 304 s, shuffle 1.00 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 193 -> 159 MB; at 6 GB of input CPU 959 -> 832 s, shuffle 6.18 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 331 -> 287 s, shuffle 0.74 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -70,32 +70,31 @@ def steadiest_directors(
 def director_profiles(valid: DataFrame) -> DataFrame:
     """One row per director: output, active years, votes, mean score, best film and main genre.
 
-    Two aggregations and no join: first per director and genre, where a film adds to the totals
-    only under its first genre, and then per director.
+    One aggregation and no join. A film is unfolded by genre, and adds to the totals only under its
+    first one. Each task sends one row per director, with a count per genre, so a studio credit
+    that holds a large share of all films does not gather them in one task.
     """
     entries = director_credits(valid).select(
         "*", F.posexplode_outer(distinct_genres()).alias("position", "genre")
     )
     is_first = F.coalesce("position", F.lit(0)) == 0
     merit = F.struct(-F.col("rating_score"), -F.col("rating_count"), "movie_id")
-    per_genre = entries.groupBy("director", "genre").agg(
-        F.count("genre").alias("genre_films"),
-        F.count_if(is_first).alias("films"),
-        F.sum(F.when(is_first, F.col("rating_count"))).alias("votes"),
-        exact_sum(F.when(is_first, F.col("rating_score"))).alias("scores"),
+    films = F.sum(is_first.cast("int"))
+    # At this width the ratio drops the last digits, so noise as in 7.099999999999999 tips no half.
+    scores = exact_sum(F.when(is_first, F.col("rating_score"))).cast("decimal(38,16)")
+    # Names are trimmed, so this collation merges none. It makes Spark run ``mode`` in a sort
+    # aggregate; the object hash aggregate would sort too, with a second copy of every row's key.
+    entries = entries.withColumn("director", F.collate("director", "UTF8_BINARY_RTRIM"))
+    profiles = entries.groupBy("director").agg(
+        films.alias("movie_count"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.min(merit).alias("best"),
-    )
-    return per_genre.groupBy("director").agg(
-        F.sum("films").alias("movie_count"),
-        F.min("first_year").alias("first_year"),
-        F.max("last_year").alias("last_year"),
-        F.sum("votes").alias("total_votes"),
-        rounded_ratio(F.sum("scores"), F.sum("films"), 2).alias("avg_rating"),
-        F.min("best")["movie_id"].alias("best_movie_id"),
-        F.min(F.struct(-F.col("genre_films"), "genre"))["genre"].alias("main_genre"),
+        F.sum(F.when(is_first, F.col("rating_count"))).alias("total_votes"),
+        rounded_ratio(scores, films, 2).alias("avg_rating"),
+        F.min(merit)["movie_id"].alias("best_movie_id"),
+        F.mode("genre", deterministic=True).alias("main_genre"),
     )
+    return profiles.withColumn("director", F.col("director").cast("string"))
 
 
 def director_career_steps(valid: DataFrame) -> DataFrame:

@@ -46,6 +46,13 @@ def test_cleaning_reduces_each_key_before_its_only_keyed_shuffle(plan_of):
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_profiles_reduce_each_director_before_their_only_shuffle(plan_of):
+    plan = plan_of("director_profiles")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["director", "movie_id"]
+    # An object hash aggregate in this place would need more memory.
+    assert re.search(r"hashpartitioning\(director.*\n.*SortAggregate.*partial_", plan)
+
+
 def test_a_narrow_report_reads_no_long_text(plan_of):
     plan = plan_of("yearly_trend")
     read = set(re.findall(r"(\w+):string", plan))

@@ -194,6 +194,46 @@ def test_country_partners(run):
     assert_rows(run("country_partners", records), [("B", "a", 2, 8.08, 2 * 4 / (3 * 2))])
 
 
+def test_director_profiles(run, as_if_large):
+    # The records and their faults are made up for the test.
+    records = [
+        *[record(9, year=2001, rating_score=8, genres="b,c,b", directors="A/A , B")] * 2,
+        record(9, rating_score=10, rating_count=499, directors="A"),
+        record(10, year=2020, rating_score=8, genres="a/c", directors="Unknown, A"),
+        record(1, year=None, rating_score=6.1, genres=None, directors="A,C"),
+        record(2, rating_score=8, rating_count=100, genres="", directors="A"),
+        record(3, directors="a/A\t/A\u00a0/A\u3000"),
+        record(4, rating_count=99, directors="A"),
+        record(5, rating_score=None, directors="A"),
+        record(6, directors=None),
+        record(7, directors=" ,/"),
+        record(None, directors="A"),
+    ]
+    expected = [
+        ("A", 4, 2001, 2020, 1600, 7.53, "10", "c"),
+        ("B", 1, 2001, 2001, 500, 8.0, "9", "b"),
+        ("C", 1, 2015, 2015, 500, 6.1, "1", None),
+        *[
+            (name, 1, 2015, 2015, 500, 7.0, "3", "drama")
+            for name in ("a", "A\t", "A\u00a0", "A\u3000")
+        ],
+    ]
+    assert_rows(run("director_profiles", records), expected)
+
+
+def test_director_profiles_break_genre_ties_by_code_point(run, as_if_large):
+    genres = ["\U0001f600", "\uff5e"] * 6 + ["a"] * 5 + [None] * 7
+    records = [record(number, genres=genre) for number, genre in enumerate(genres)]
+    profiles = run("director_profiles", records)
+    assert_rows(profiles.select("movie_count", "main_genre"), [(24, "\uff5e")])
+
+
+def test_director_profiles_round_a_half_up_despite_float_noise(run):
+    scores = ["7.099999999999999", 7, 7, 7]
+    records = [record(number, rating_score=score) for number, score in enumerate(scores)]
+    assert_rows(run("director_profiles", records).select("avg_rating"), [(7.03,)])
+
+
 def test_director_career_steps(run):
     records = [
         record(9, year=2001, rating_score=6, directors="A/A"),
